@@ -1,0 +1,220 @@
+"""The arithmetic that a task applies to one mini-batch.
+
+Texts are not padded: a batch is all their words in a row, so a long review costs only its own
+length. A layer's ``apply`` returns its output and a function that takes the output's gradient,
+records the gradients of the layer's weights and returns the gradient of its input.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+
+Weights = dict[str, np.ndarray]
+Backward = Callable[[np.ndarray], np.ndarray | None]
+
+
+class Texts:
+    """Word ids of several texts, one text after another. No text is empty."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray):
+        self.ids, self.lengths, self.starts = ids, lengths, np.cumsum(lengths) - lengths
+
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> "Texts":
+        return cls(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
+    def take(self, rows: np.ndarray) -> "Texts":
+        lengths = self.lengths[rows]
+        shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
+        return Texts(self.ids[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
+
+
+@dataclass
+class Pass:
+    """One pass of a batch through a network. Dropout is on if there is an ``rng``."""
+
+    weights: Weights
+    texts: Texts
+    rng: np.random.Generator | None = None
+    # Per weight: which of its rows have a gradient, and that gradient.
+    gradients: dict[str, tuple[np.ndarray | slice, np.ndarray]] = field(default_factory=dict)
+
+    def record(self, name: str, gradient: np.ndarray, rows: np.ndarray | None = None) -> None:
+        self.gradients[name] = (slice(None) if rows is None else rows, gradient)
+
+
+class Layer:
+    """A step of a network."""
+
+    def initial_weights(self, rng: np.random.Generator) -> Weights:
+        return {}
+
+    def apply(self, x: np.ndarray, run: Pass) -> tuple[np.ndarray, Backward]:
+        raise NotImplementedError
+
+
+@dataclass
+class Embedding(Layer):
+    """A learned vector for each word id."""
+
+    words: int
+    size: int
+
+    def initial_weights(self, rng):
+        return {"embedding": rng.uniform(-0.05, 0.05, (self.words, self.size))}
+
+    def apply(self, x, run):
+        def backward(gradient):
+            rows, places = np.unique(x, return_inverse=True)
+            cells = (places[:, None] * self.size + np.arange(self.size)).ravel()
+            sums = np.bincount(cells, gradient.ravel()).reshape(len(rows), self.size)
+            run.record("embedding", sums.astype(gradient.dtype), rows)
+
+        return run.weights["embedding"][x], backward
+
+
+class MeanPool(Layer):
+    """Each text's mean over its words."""
+
+    def apply(self, x, run):
+        starts, lengths = run.texts.starts, run.texts.lengths
+        share = (1 / lengths[:, None]).astype(x.dtype)
+        sums = np.stack([words.sum(axis=0) for words in np.split(x, starts[1:])])
+        return sums * share, lambda gradient: np.repeat(gradient * share, lengths, axis=0)
+
+
+class MaxPool(Layer):
+    """Each text's maximum over its words."""
+
+    def apply(self, x, run):
+        starts, lengths = run.texts.starts, run.texts.lengths
+        peaks = np.stack([words.max(axis=0) for words in np.split(x, starts[1:])])
+
+        def backward(gradient):
+            return np.repeat(gradient, lengths, axis=0) * (x == np.repeat(peaks, lengths, axis=0))
+
+        return peaks, backward
+
+
+@dataclass
+class Dropout(Layer):
+    """Silences a random share of the values while training."""
+
+    rate: float
+
+    def apply(self, x, run):
+        if run.rng is None:
+            return x, lambda gradient: gradient
+        mask = (run.rng.random(x.shape, np.float32) >= self.rate) / x.dtype.type(1 - self.rate)
+        return x * mask, lambda gradient: gradient * mask
+
+
+@dataclass
+class Dense(Layer):
+    """A fully connected layer, rectified unless it is the output."""
+
+    name: str
+    inputs: int
+    units: int
+    relu: bool = True
+
+    def initial_weights(self, rng):
+        kernel = _glorot(rng, self.inputs, self.units)
+        return {f"{self.name}.kernel": kernel, f"{self.name}.bias": np.zeros(self.units)}
+
+    def apply(self, x, run):
+        kernel = run.weights[f"{self.name}.kernel"]
+        linear = x @ kernel + run.weights[f"{self.name}.bias"]
+        active = linear > 0 if self.relu else True
+
+        def backward(gradient):
+            gradient = gradient * active
+            run.record(f"{self.name}.kernel", x.T @ gradient)
+            run.record(f"{self.name}.bias", gradient.sum(axis=0))
+            return gradient @ kernel.T
+
+        return linear * active, backward
+
+
+@dataclass
+class BidirectionalLSTM(Layer):
+    """Two LSTMs (Hochreiter and Schmidhuber, 1997) that read each text from opposite ends.
+
+    The first axis of the weights and states is the direction, so one loop advances both.
+    """
+
+    name: str
+    inputs: int
+    units: int
+
+    def initial_weights(self, rng):
+        gates = 4 * self.units
+        # Gates are input, forget, candidate and output. The forget gate starts open.
+        bias = np.tile(np.repeat([0.0, 1.0, 0.0, 0.0], self.units), (2, 1, 1))
+        return {
+            f"{self.name}.kernel": _glorot(rng, 2, self.inputs, gates),
+            f"{self.name}.recurrent": _glorot(rng, 2, self.units, gates),
+            f"{self.name}.bias": bias,
+        }
+
+    def apply(self, x, run):
+        names = [f"{self.name}.{part}" for part in ("kernel", "recurrent", "bias")]
+        kernel, recurrent, bias = (run.weights[name] for name in names)
+        order, steps = _reading_order(run.texts)
+        back_in_place = np.argsort(order)
+        inputs = x[order]
+        gates = inputs @ kernel + bias
+        enter, forget, candidate, leave = np.split(gates, 4, axis=2)
+        # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so a single tanh activates all four gates.
+        half = np.repeat([0.5, 0.5, 1, 0.5], self.units).astype(x.dtype)
+        outputs, squashed, last_outputs, last_cells = np.empty((4, *enter.shape), x.dtype)
+        output = cell = np.zeros((2, len(run.texts.lengths), self.units), x.dtype)
+        for now, reading in steps:
+            last_outputs[now], last_cells[now] = output[reading], cell[reading]
+            gates[now] = np.tanh((gates[now] + output[reading] @ recurrent) * half) * half + (1 - half)
+            cell = forget[now] * cell[reading] + enter[now] * candidate[now]
+            outputs[now] = output = leave[now] * np.tanh(cell, out=squashed[now])
+
+        def backward(gradient):
+            incoming = np.stack([g[o] for g, o in zip(np.split(gradient, 2, axis=1), order)])
+            into_cell = leave * (1 - squashed**2)
+            slopes = [
+                candidate * enter * (1 - enter),
+                last_cells * forget * (1 - forget),
+                enter * (1 - candidate**2),
+                squashed * leave * (1 - leave),
+            ]
+            d_gates = np.concatenate(slopes, axis=2)
+            d_output, d_cell = np.zeros((2, 2, len(run.texts.lengths), self.units), x.dtype)
+            for now, reading in reversed(steps):
+                by_output = d_output[reading] + incoming[now]
+                by_cell = d_cell[reading] + by_output * into_cell[now]
+                d_gates[now] *= np.concatenate([by_cell, by_cell, by_cell, by_output], axis=2)
+                d_output[reading], d_cell[reading] = d_gates[now] @ recurrent.mT, by_cell * forget[now]
+            sums = inputs.mT @ d_gates, last_outputs.mT @ d_gates, d_gates.sum(1, keepdims=True)
+            for name, total in zip(names, sums):
+                run.record(name, total)
+            return sum(d[o] for d, o in zip(d_gates @ kernel.mT, back_in_place))
+
+        return np.hstack([out[o] for out, o in zip(outputs, back_in_place)]), backward
+
+
+def _reading_order(texts: Texts) -> tuple[np.ndarray, list[tuple]]:
+    """Word positions step by step in both directions, with the longest texts first in each step.
+
+    Each step comes as two indexes: its words in that order, and the texts that are still running.
+    """
+    longest_first = np.argsort(-texts.lengths, kind="stable")
+    running = texts.lengths[longest_first] > np.arange(texts.lengths.max())[:, None]
+    step, rank = np.nonzero(running)
+    first, length = texts.starts[longest_first][rank], texts.lengths[longest_first][rank]
+    sizes = running.sum(axis=1)
+    steps = [(np.s_[:, end - n : end], np.s_[:, :n]) for n, end in zip(sizes, sizes.cumsum())]
+    return np.stack([first + step, first + length - 1 - step]), steps
+
+
+def _glorot(rng: np.random.Generator, *shape: int) -> np.ndarray:
+    limit = np.sqrt(6 / (shape[-2] + shape[-1]))
+    return rng.uniform(-limit, limit, shape)
