@@ -1,19 +1,21 @@
 """TF-IDF over words and word pairs, with smoothed idf and unit-length vectors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.functions.expressions import let, ratio
+from starsift.functions.expressions import ratio
 from starsift.functions.terms import ngram_terms, words_in_term
-from starsift.operators.lookup import Dictionary
 from starsift.operators.ranking import top_k
 from starsift.sources.scratch import materialize
-from starsift.sources.small_tables import compute_once
+from starsift.sources.small_tables import collect_if_small, compute_once
 from starsift.sources.store import Saveable
 
 MAX_FEATURES = 5000
@@ -77,42 +79,33 @@ class TfidfVocabulary(Saveable):
         columns = ["term", index.alias("term_index"), "occurrences", "reviews", idf.alias("idf")]
         return cls(compute_once(chosen.select(*columns).where("term_index >= 0")))
 
-    @cached_property
-    def size(self) -> int:
-        """The number of terms."""
-        return self.terms.count()
-
     def feature_names(self, count: int = 20, by: str = "term_index") -> DataFrame:
         """The first terms by position, or those highest in "occurrences", "reviews" or "idf"."""
         order = [F.asc(by)] if by == "term_index" else [F.desc(by), F.asc("term")]
         return top_k(self.terms, count, order).select("rank", *self.terms.columns)
 
-    def weights(self, df: DataFrame, id_col: str, text_col: str = "review_text") -> DataFrame:
-        """The matrix in long form: ``id_col, term, term_index, occurrences, weight``."""
-        entries = self.with_entries(df, id_col, text_col)
-        return entries.select(id_col, F.inline_outer("entries")).dropna(subset="term_index")
-
-    def with_entries(self, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """Add ``entries``: the review's non-zero weights, ordered by term index."""
-        found = self._dictionary.translate(df, id_col, ngram_terms(F.col(text_col)), "entries")
-        counted = let(F.sort_array(F.array_compact("entries")), _count_runs)
-        return found.withColumn("entries", let(counted, _unit_weights))
-
-    def with_vectors(self, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    def weights(
+        self, df: DataFrame, id_col: str, text_col: str = "review_text", keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The matrix in long form: ``id_col, *keep, term, term_index, occurrences, weight``."""
+        if self._vectorizer is None:
+            entries = self._weights_by_join(df, [id_col, *keep], text_col)
+        else:
+            counts, weights = F.unwrap_udt("_counts"), F.unwrap_udt("features")
+            non_zero = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
+            entries = (
+                self._vectorize(df, text_col)
+                .select(id_col, *keep, F.inline(non_zero).alias("term_index", "count", "weight"))
+                .join(F.broadcast(self.terms.select("term_index", "term")), "term_index", "left")
+            )
+        occurrences = F.col("count").cast("int").alias("occurrences")
+        return entries.select(id_col, *keep, "term", "term_index", occurrences, "weight")
+
+    def with_vectors(self, df: DataFrame, id_col: str, text_col: str = "review_text") -> DataFrame:
         """Add ``features``: the review's weights as a sparse Spark ML vector."""
-        entries = self.with_entries(df, id_col, text_col)
-        return entries.withColumn("features", self.vector(F.col("entries"))).drop("entries")
-
-    def vector(self, entries: Column) -> Column:
-        """A sparse vector from ``entries``. JSON is the one way to build it without Python."""
-        sparse = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(max(self.size, 1)).alias("size"),
-            entries["term_index"].alias("indices"),
-            entries["weight"].alias("values"),
-        )
-        schema = StructType().add("vector", VectorUDT())
-        return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), schema)["vector"]
+        if self._vectorizer is None:
+            return self._vectors_by_join(df, id_col, text_col)
+        return self._vectorize(df, text_col).select(*df.columns, "features")
 
     def write_to(self, folder: str) -> None:
         self.terms.coalesce(1).write.parquet(f"{folder}/terms")
@@ -122,46 +115,48 @@ class TfidfVocabulary(Saveable):
         return cls(spark.read.parquet(f"{folder}/terms"))
 
     @cached_property
-    def _dictionary(self) -> Dictionary:
-        return Dictionary(self.terms, "term", F.struct("term_index", "term", "idf"))
-
-
-def _count_runs(ordered: Column) -> Column:
-    """Collapse a sorted array of vocabulary entries into distinct ones with ``occurrences``."""
-
-    def end_of_run(entry: Column, i: Column) -> Column:
-        is_last = ~entry["term_index"].eqNullSafe(F.get(ordered, i + 1)["term_index"])
-        return F.when(is_last, i + 1)
-
-    def runs(ends: Column) -> Column:
-        def run(end: Column, i: Column) -> Column:
-            length = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.struct(ordered[end - 1].alias("entry"), length.alias("occurrences"))
-
-        return F.transform(ends, run)
-
-    return let(F.array_compact(F.transform(ordered, end_of_run)), runs)
-
-
-def _unit_weights(runs: Column) -> Column:
-    """Weigh each run by occurrences times idf, scaled so that the squares sum to 1."""
-
-    def product(run: Column) -> Column:
-        return run["occurrences"] * run["entry"]["idf"]
-
-    def scaled(length: Column) -> Column:
-        return F.transform(
-            runs,
-            lambda run: F.struct(
-                run["entry"]["term"].alias("term"),
-                run["entry"]["term_index"].alias("term_index"),
-                run["occurrences"].alias("occurrences"),
-                (product(run) / length).alias("weight"),
-            ),
+    def _vectorizer(self) -> PipelineModel | None:
+        """Weighs each review in place. None if the vocabulary is too large to broadcast."""
+        table = collect_if_small(self.terms.select("term_index", "term", "idf"))
+        if table is None:
+            return None
+        ordered = table.sort_by("term_index").to_pydict()
+        # Spark ML has no vectors of length zero, so an empty vocabulary gets a term no text has.
+        terms, idf = ordered["term"] or [""], Vectors.dense(ordered["idf"] or [1.0])
+        stages = [
+            CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_counts"),
+            ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_products"),
+            Normalizer(inputCol="_products", outputCol="features"),
+        ]
+        return PipelineModel(stages)
+
+    def _vectorize(self, df: DataFrame, text_col: str) -> DataFrame:
+        return self._vectorizer.transform(df.withColumn("_terms", ngram_terms(F.col(text_col))))
+
+    def _weights_by_join(self, df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        product = F.col("count") * F.col("idf")
+        length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys)))
+        return (
+            df.select(*keys, F.explode(ngram_terms(F.col(text_col))).alias("term"))
+            .join(self.terms, "term")
+            .groupBy(*keys, "term", "term_index", "idf")
+            .count()
+            .withColumn("weight", product / length)
         )
 
-    squares = F.aggregate(runs, F.lit(0.0), lambda total, run: total + product(run) ** 2)
-    return let(F.sqrt(squares), scaled)
+    def _vectors_by_join(self, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("_entries")
+        per_review = self._weights_by_join(df, [id_col], text_col).groupBy(id_col).agg(entries)
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.terms.count()).alias("size"),
+            F.coalesce("_entries.term_index", F.array()).alias("indices"),
+            F.coalesce("_entries.weight", F.array()).alias("values"),
+        )
+        # JSON is the one way to build a sparse vector from columns without leaving the JVM.
+        as_json = F.to_json(F.struct(sparse.alias("features")))
+        vector = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+        return df.join(per_review, id_col, "left").select(*df.columns, vector.alias("features"))
 
 
 def distinctive_terms(
@@ -173,9 +168,9 @@ def distinctive_terms(
     count: int = 20,
 ) -> DataFrame:
     """Per label, the terms whose mean weight most exceeds their mean in all other reviews."""
-    weights = vocabulary.with_entries(df, id_col, text_col).select(label, F.inline_outer("entries"))
-    sums = weights.dropna(subset="term").groupBy(label, "term").agg(F.sum("weight").alias("own"))
-    sizes = df.groupBy(label).agg(F.count("*").alias("reviews"))
+    weights = vocabulary.weights(df, id_col, text_col, keep=[label])
+    sums = weights.groupBy(label, "term").agg(F.sum("weight").alias("own"))
+    sizes = compute_once(df.groupBy(label).agg(F.count("*").alias("reviews")))
     others = sizes.agg(F.sum("reviews")).scalar() - F.col("reviews")
     elsewhere = F.sum("own").over(Window.partitionBy("term")) - F.col("own")
     means = sums.withColumn("elsewhere", elsewhere).join(sizes, label)
