@@ -23,13 +23,20 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def count_each(
-    label: str, prefix: str = "", labels: Sequence[str] = SENTIMENTS
-) -> list[Column]:
+def count_each(label: str, prefix: str = "", labels: Sequence[str] = SENTIMENTS) -> list[Column]:
     """Aggregates that count the rows of each label, named ``<prefix><label>``."""
     return [F.count_if(F.col(label) == name).alias(prefix + name) for name in labels]
 
 
+def stacked(**columns: Column) -> Column:
+    """A generator of one ``name, value`` row per column.
+
+    For arrays, ``unpivot`` leads to generated code that Spark 4.1 fails to compile.
+    """
+    cells = [cell for name, value in columns.items() for cell in (F.lit(name), value)]
+    return F.stack(F.lit(len(columns)), *cells)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
-from starsift.functions.text import or_empty
+from starsift.functions.text import matches
 
 _NGRAM_WORD = r"[\p{L}\p{N}_]{2,}"
 _CLOUD_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
@@ -21,7 +21,7 @@ def ngram_terms(text: Column) -> Column:
         pairs = F.transform(following, lambda word, i: F.concat_ws(" ", words[i], word))
         return F.concat(words, pairs)
 
-    return let(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_NGRAM_WORD), 0), with_pairs)
+    return let(matches(F.lower(text), _NGRAM_WORD), with_pairs)
 
 
 def words_in_term(term: Column) -> Column:
@@ -31,12 +31,12 @@ def words_in_term(term: Column) -> Column:
 
 def sequence_words(text: Column) -> Column:
     """The lowercase words that a sequence model numbers, in order."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_SEQUENCE_WORD), 0)
+    return matches(F.lower(text), _SEQUENCE_WORD)
 
 
 def cloud_words(text: Column) -> Column:
     """The candidate words of a word cloud, in order and as they are spelled."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_CLOUD_WORD), 0)
+    return matches(text, _CLOUD_WORD)
 
 
 def without_possessive(word: Column) -> Column:

@@ -7,21 +7,23 @@ Every pattern takes time linear in the length of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
-
 PREVIEW_LENGTH = 100
 
 # The second branch keeps a "<" that is never closed, and the rest of its line with it, so the
 # search does not start over at every further "<".
 _TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
 _LINK = r"(?U)(?:http|www)\S+"
-_TOKEN = r"(?U)[\p{L}\p{N}']+|\S"
+
+# A stretch that needs no cleaning. Taking it whole is much cheaper than taking word after word.
+_CLEAN_STRETCH = r"[a-z']++(?: [a-z']++)*+"
 
 # Word endings that become tokens of their own: n't, 'll, 're, 've, 's, 'm, 'd and a lone '.
-_CONTRACTION_ENDINGS = (
-    r"(?i)n't(?<=[\p{L}\p{N}]n't)(?![\p{L}\p{N}'])",
-    r"(?i)'(?<=[\p{L}\p{N}]')(?:ll|re|ve|s|m|d)?(?![\p{L}\p{N}'])",
-)
+_ENDING = r"(?i:n't|'(?:ll|re|ve|s|m|d)?)(?![\p{L}\p{N}'])"
+_PLAIN_WORD = r"[\p{L}\p{N}]++(?!')"
+_WORD_BEFORE_ENDING = r"[\p{L}\p{N}']*?[\p{L}\p{N}]" + f"(?={_ENDING})"
+_ANY_WORD = r"[\p{L}\p{N}']++"
+_MARK = r"(?U:\S)"
+_TOKEN = "|".join([_PLAIN_WORD, _WORD_BEFORE_ENDING, _ANY_WORD, _MARK])
 
 
 def or_empty(text: Column) -> Column:
@@ -29,64 +31,49 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """All matches of a regular expression, in order."""
+    return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
+
+
 def has_content(text: Column) -> Column:
     """True if the text holds anything but white space."""
-    return or_empty(text).rlike(r"(?U)\S")
+    return or_empty(text).rlike(_MARK)
 
 
 def strip_tags(text: Column) -> Column:
     """Delete every ``<...>`` that lies within one line, leaving no space behind."""
-    return let(
-        text, lambda t: F.when(t.contains("<"), F.regexp_replace(t, _TAG, "$1")).otherwise(t)
-    )
+    return F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
 
 
 def strip_links(text: Column) -> Column:
     """Delete everything from ``http`` or ``www`` up to the next white space."""
+    return F.regexp_replace(text, _LINK, "")
 
-    def strip(t: Column) -> Column:
-        has_link = t.contains("http") | t.contains("www")
-        return F.when(has_link, F.regexp_replace(t, _LINK, "")).otherwise(t)
-
-    return let(text, strip)
 
-
-def plain_letters(text: Column) -> Column:
-    """Like :func:`clean_text`, but runs of spaces stay: enough for text about to be tokenised."""
-    stripped = strip_links(strip_tags(F.lower(or_empty(text))))
-    return F.array_join(F.regexp_extract_all(stripped, F.lit("[a-z' ]+"), 0), " ")
+def keep_plain_words(text: Column) -> Column:
+    """Keep only the runs of a-z and apostrophes, with single spaces between them."""
+    return F.concat_ws(" ", matches(text, _CLEAN_STRETCH))
 
 
 def clean_text(text: Column) -> Column:
-    """Lowercase, drop tags and links, and keep only a-z and apostrophes between single spaces."""
-    return F.array_join(split_on_spaces(plain_letters(text)), " ")
+    """Lowercase the text, drop its tags and links, and keep its plain words."""
+    return keep_plain_words(strip_links(F.lower(strip_tags(text))))
 
 
 def split_on_spaces(text: Column) -> Column:
     """The non-empty pieces between plain spaces."""
-    return F.array_remove(F.split(text, " "), "")
+    return F.array_remove(F.split(or_empty(text), " "), "")
 
 
 def split_on_white_space(text: Column) -> Column:
     """The runs between white space of any kind."""
-    return F.regexp_extract_all(or_empty(text), F.lit(r"(?U)\S+"), 0)
-
-
-def split_contractions(text: Column) -> Column:
-    """Put a space before a word's contraction ending: "don't" becomes "do n't"."""
-    for ending in _CONTRACTION_ENDINGS:
-        text = F.regexp_replace(text, ending, " $0")
-    return text
+    return matches(text, r"(?U)\S+")
 
 
 def tokenize(text: Column) -> Column:
-    """Words, contraction endings and single punctuation marks, in order and with case kept."""
-    return F.regexp_extract_all(split_contractions(or_empty(text)), F.lit(_TOKEN), 0)
-
-
-def tokenize_cleaned(cleaned: Column) -> Column:
-    """A cheaper :func:`tokenize` for text that holds only letters, apostrophes and spaces."""
-    return split_on_spaces(split_contractions(cleaned))
+    """Words, contraction endings and single marks, with case kept: "Don't!" is Do, n't and !."""
+    return matches(text, _TOKEN)
 
 
 def text_length(text: Column) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from starsift.concurrency import concurrently
 from starsift.functions.scores import BLEND_TOLERANCE, ENSEMBLE_WEIGHTS, blend, normalized
 from starsift.models.examples import TrainingData
-from starsift.models.forest import ForestClassifier, ForestSettings
+from starsift.models.forest import ForestClassifier
 from starsift.models.neural import NeuralClassifier
 from starsift.models.training import TrainingSettings
+from starsift.models.tree_growing import ForestSettings
 from starsift.operators.scoring import Model
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable

@@ -1,45 +1,38 @@
-"""A Spark ML random forest on TF-IDF features."""
+"""The random forest on TF-IDF features: fitting, scoring, saving and loading."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.concurrency import concurrently
+from starsift.functions.expressions import random_draw
+from starsift.models.arrays import as_lists, as_matrix
 from starsift.models.examples import TrainingData
+from starsift.models.sharing import Shared
+from starsift.models.tree_growing import ForestSettings, grow
+from starsift.models.trees import NODE, Postings, Trees
 from starsift.operators.ranking import most_frequent
-from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.scoring import Model
-from starsift.operators.tfidf import MAX_FEATURES, TfidfVocabulary
-from starsift.sources import filesystem
-from starsift.sources.scratch import enable_checkpoints, materialize
+from starsift.operators.tfidf import TfidfVocabulary
+from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of the forest and of its vocabulary."""
-
-    trees: int = 100
-    max_depth: int = 20
-    max_features: int = MAX_FEATURES
-    # Candidate thresholds per term, plus one. A term mostly matters by being there at all.
-    max_bins: int = 4
-    seed: int = DEFAULT_SEED
-
-
 @dataclass
 class ForestClassifier(Model, Saveable):
-    """A forest with its vocabulary and classes. Without a forest, all classes score alike."""
+    """Trees with the vocabulary and the classes that they were grown for."""
 
     vocabulary: TfidfVocabulary
     classes: tuple[str, ...]
-    forest: RandomForestClassificationModel | None
+    trees: Trees
 
     @classmethod
     def fit(
@@ -52,53 +45,59 @@ class ForestClassifier(Model, Saveable):
         if vocabulary is None:
             vocabulary = TfidfVocabulary.fit(data.train, data.text_col, settings.max_features)
         if not data.class_sizes:
-            log.warning("There are no rows to train on; the forest stays empty.")
-            return cls(vocabulary, data.classes, None)
-
-        # Declaring the classes spares Spark ML a pass to count them; it wants at least two.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(data.classes), 2)}}
-        label = data.label_id(data.classes).cast("double").alias("label", metadata=declared)
-        vectors = vocabulary.with_vectors(data.train, data.id_col, data.text_col)
-        examples = materialize(vectors.select("features", label).dropna(subset="label"))
-
-        enable_checkpoints(examples.sparkSession)
-        estimator = RandomForestClassifier(
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            cacheNodeIds=True,
-            predictionCol="",
-            rawPredictionCol="",
+            log.warning("There are no rows to train on; the forest scores all classes alike.")
+        examples = vocabulary.with_vectors(data.train, data.id_col, data.text_col).select(
+            *_non_zero_entries(),
+            data.label_id(data.classes).alias("label_id"),
+            random_draw(data.id_col, settings.seed, "bootstrap").alias("draw"),
         )
-        return cls(vocabulary, data.classes, estimator.fit(examples))
+        stored = materialize(examples.where("label_id >= 0"))
+        trees = grow(stored, vocabulary.terms.count(), len(data.classes), settings)
+        return cls(vocabulary, data.classes, trees)
 
     def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
-        classes = len(self.classes)
-        if self.forest is None:
-            return df.withColumn("scores", F.array_repeat(F.lit(1 / classes), classes))
-        voted = self.forest.transform(self.vocabulary.with_vectors(df, id_col, text_col))
-        scores = F.slice(vector_to_array("probability"), 1, classes)
-        return voted.withColumn("scores", scores).drop("features", "probability")
+        trees = Shared(df.sparkSession, self.trees)
+
+        @F.arrow_udf("array<double>")
+        def forest_scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for indices, values in batches:
+                yield as_lists(trees.value.probabilities(Postings(indices, values)))
+
+        vectors = self.vocabulary.with_vectors(df, id_col, text_col)
+        return vectors.withColumn("scores", forest_scores(*_non_zero_entries())).drop("features")
 
     def important_terms(self, count: int = 20) -> DataFrame:
         """The terms with the greatest share in the forest's reduction of class impurity."""
-        terms = self.vocabulary.terms
-        shares = [] if self.forest is None else self.forest.featureImportances.toArray()
-        importance = table_of(terms.sparkSession, enumerate(shares), "term_index int, importance double")
+        terms, nodes = self.vocabulary.terms, self.trees.nodes
+        splits = nodes[nodes["depth"] > 0]
+        shares = enumerate(np.bincount(splits["term_index"], splits["gain"] / splits["gain"].sum()))
+        importance = table_of(terms.sparkSession, shares, "term_index int, importance double")
         every_term = terms.join(importance, "term_index", "left").fillna(0.0)
-        return most_frequent(every_term, count, "term", "importance").select("rank", "term", "importance")
+        top = most_frequent(every_term, count, "term", "importance")
+        return top.select("rank", "term", "importance")
 
     def write_to(self, folder: str) -> None:
-        spark = self.vocabulary.terms.sparkSession
-        self.vocabulary.write_to(folder)
-        table_of(spark, [(self.classes,)], "classes array<string>").write.parquet(f"{folder}/labels")
-        if self.forest is not None:
-            self.forest.save(f"{folder}/forest")
+        spark, nodes = self.vocabulary.terms.sparkSession, self.trees.nodes
+        columns = {"node": np.arange(len(nodes))} | {name: nodes[name] for name in NODE.names}
+        table = pa.table(columns | {"counts": as_lists(self.trees.counts)})
+        labels = table_of(spark, [(self.classes,)], "classes array<string>")
+        concurrently(
+            spark,
+            lambda: self.vocabulary.write_to(folder),
+            lambda: labels.write.parquet(f"{folder}/labels"),
+            lambda: spark.createDataFrame(table).write.parquet(f"{folder}/nodes"),
+        )
 
     @classmethod
     def read_from(cls, spark: SparkSession, folder: str) -> "ForestClassifier":
-        classes, forest = spark.read.parquet(f"{folder}/labels").first().classes, None
-        if filesystem.exists(spark, f"{folder}/forest"):
-            forest = RandomForestClassificationModel.load(f"{folder}/forest")
-        return cls(TfidfVocabulary.read_from(spark, folder), tuple(classes), forest)
+        classes = tuple(spark.read.parquet(f"{folder}/labels").first().classes)
+        table = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by("node")
+        nodes = np.empty(len(table), NODE)
+        for name in NODE.names:
+            nodes[name] = table[name]
+        trees = Trees(nodes, as_matrix(table["counts"], len(classes)))
+        return cls(TfidfVocabulary.read_from(spark, folder), classes, trees)
+
+
+def _non_zero_entries() -> list[Column]:
+    return [F.unwrap_udt("features")[part].alias(part) for part in ("indices", "values")]

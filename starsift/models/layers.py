@@ -26,10 +26,17 @@ class Texts:
         return cls(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
 
     def take(self, rows: np.ndarray) -> "Texts":
+        """The texts at the given positions."""
         lengths = self.lengths[rows]
         shift = self.starts[rows] - (np.cumsum(lengths) - lengths)
         return Texts(self.ids[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
 
+    def passages(self, length: int) -> "Texts":
+        """The same words, with every longer text cut into texts of at most ``length`` words."""
+        positions = np.arange(len(self.ids)) - np.repeat(self.starts, self.lengths)
+        starts = np.flatnonzero(positions % length == 0)
+        return Texts(self.ids, np.diff(starts, append=len(self.ids)))
+
 
 @dataclass
 class Pass:
@@ -75,12 +82,12 @@ class Embedding(Layer):
         return run.weights["embedding"][x], backward
 
 
-class MeanPool(Layer):
-    """Each text's mean over its words."""
+class SumPool(Layer):
+    """Each text's sum over its words, divided by the square root of their number."""
 
     def apply(self, x, run):
         starts, lengths = run.texts.starts, run.texts.lengths
-        share = (1 / lengths[:, None]).astype(x.dtype)
+        share = (1 / np.sqrt(lengths[:, None])).astype(x.dtype)
         sums = np.stack([words.sum(axis=0) for words in np.split(x, starts[1:])])
         return sums * share, lambda gradient: np.repeat(gradient * share, lengths, axis=0)
 
@@ -142,12 +149,14 @@ class Dense(Layer):
 class BidirectionalLSTM(Layer):
     """Two LSTMs (Hochreiter and Schmidhuber, 1997) that read each text from opposite ends.
 
-    The first axis of the weights and states is the direction, so one loop advances both.
+    The first axis of the weights and states is the direction, so one loop advances both. A long
+    text is read as several passages side by side: every word counts, but the loop stays short.
     """
 
     name: str
     inputs: int
     units: int
+    passage_length: int = 100
 
     def initial_weights(self, rng):
         gates = 4 * self.units
@@ -162,7 +171,9 @@ class BidirectionalLSTM(Layer):
     def apply(self, x, run):
         names = [f"{self.name}.{part}" for part in ("kernel", "recurrent", "bias")]
         kernel, recurrent, bias = (run.weights[name] for name in names)
-        order, steps = _reading_order(run.texts)
+        passages = run.texts.passages(self.passage_length)
+        order, steps = _reading_order(passages)
+        state_shape = (2, len(passages.lengths), self.units)
         back_in_place = np.argsort(order)
         inputs = x[order]
         gates = inputs @ kernel + bias
@@ -170,10 +181,11 @@ class BidirectionalLSTM(Layer):
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so a single tanh activates all four gates.
         half = np.repeat([0.5, 0.5, 1, 0.5], self.units).astype(x.dtype)
         outputs, squashed, last_outputs, last_cells = np.empty((4, *enter.shape), x.dtype)
-        output = cell = np.zeros((2, len(run.texts.lengths), self.units), x.dtype)
+        output = cell = np.zeros(state_shape, x.dtype)
         for now, reading in steps:
             last_outputs[now], last_cells[now] = output[reading], cell[reading]
-            gates[now] = np.tanh((gates[now] + output[reading] @ recurrent) * half) * half + (1 - half)
+            linear = gates[now] + output[reading] @ recurrent
+            gates[now] = np.tanh(linear * half) * half + (1 - half)
             cell = forget[now] * cell[reading] + enter[now] * candidate[now]
             outputs[now] = output = leave[now] * np.tanh(cell, out=squashed[now])
 
@@ -187,12 +199,13 @@ class BidirectionalLSTM(Layer):
                 squashed * leave * (1 - leave),
             ]
             d_gates = np.concatenate(slopes, axis=2)
-            d_output, d_cell = np.zeros((2, 2, len(run.texts.lengths), self.units), x.dtype)
+            d_output, d_cell = np.zeros((2, *state_shape), x.dtype)
             for now, reading in reversed(steps):
                 by_output = d_output[reading] + incoming[now]
                 by_cell = d_cell[reading] + by_output * into_cell[now]
                 d_gates[now] *= np.concatenate([by_cell, by_cell, by_cell, by_output], axis=2)
-                d_output[reading], d_cell[reading] = d_gates[now] @ recurrent.mT, by_cell * forget[now]
+                d_output[reading] = d_gates[now] @ recurrent.mT
+                d_cell[reading] = by_cell * forget[now]
             sums = inputs.mT @ d_gates, last_outputs.mT @ d_gates, d_gates.sum(1, keepdims=True)
             for name, total in zip(names, sums):
                 run.record(name, total)

@@ -11,8 +11,8 @@ from starsift.models.layers import (
     Embedding,
     Layer,
     MaxPool,
-    MeanPool,
     Pass,
+    SumPool,
     Texts,
     Weights,
 )
@@ -27,9 +27,9 @@ _WORDS_PER_PASS = 8192
 class Network:
     """Word embeddings, a summary of the text, and two dense layers.
 
-    The summary is the mean embedding, or with ``recurrent`` the maximum over two bidirectional
-    LSTM layers, which see word order. For two classes there is a single output: the log-odds of
-    the second.
+    The summary is the scaled sum of the embeddings, or with ``recurrent`` the maximum over two
+    bidirectional LSTM layers, which see word order. For two classes there is a single output: the
+    log-odds of the second.
     """
 
     words: int
@@ -38,9 +38,11 @@ class Network:
     recurrent: bool = False
 
     def layers(self) -> list[Layer]:
-        summary, width = [MeanPool()], self.embedding_size
+        """The layers from input to output."""
+        summary, width = [SumPool()], self.embedding_size
         if self.recurrent:
-            first, second = BidirectionalLSTM("lstm1", width, 64), BidirectionalLSTM("lstm2", 128, 32)
+            first = BidirectionalLSTM("lstm1", width, 64)
+            second = BidirectionalLSTM("lstm2", 2 * first.units, 32)
             summary, width = [first, Dropout(0.2), second, MaxPool()], 2 * second.units
         return [
             Embedding(self.words, self.embedding_size),
@@ -53,6 +55,7 @@ class Network:
         ]
 
     def initial_weights(self, seed: int) -> Weights:
+        """Random weights to start training from."""
         rng = np.random.default_rng(seed)
         drawn = [item for layer in self.layers() for item in layer.initial_weights(rng).items()]
         return {name: values.astype(np.float32) for name, values in drawn}
@@ -103,6 +106,7 @@ class Adam:
         self._moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in weights.items()}
 
     def step(self, gradients: dict) -> None:
+        """Move the weights, in place, against the gradients of one batch."""
         self._steps += 1
         correction = (1 - self.SQUARE_DECAY**self._steps) ** 0.5 / (1 - self.DECAY**self._steps)
         rate = self._learning_rate * correction

@@ -3,16 +3,17 @@
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import concurrently
 from starsift.functions.expressions import random_draw
 from starsift.models import training
+from starsift.models.arrays import as_matrix
 from starsift.models.examples import TrainingData
 from starsift.models.layers import Weights
 from starsift.models.network import EMBEDDING_SIZE, Network
+from starsift.models.sharing import Shared
 from starsift.models.training import EPOCH_SCHEMA, Epoch, TrainingSettings
 from starsift.operators.scoring import Model
 from starsift.operators.sequences import MAX_WORDS, PADDING_ID, WordIndex
@@ -60,8 +61,7 @@ class NeuralClassifier(Model, Saveable):
         weights = network.initial_weights(settings.seed)
         if word_vectors is not None:
             known = word_index.words.join(word_vectors.select("word", "vector"), "word").toArrow()
-            vectors = pc.list_flatten(known["vector"]).to_numpy()
-            weights["embedding"][known["word_id"]] = vectors.reshape(len(known), embedding_size)
+            weights["embedding"][known["word_id"]] = as_matrix(known["vector"], embedding_size)
         return cls(word_index, classes, network, weights).train_further(data, settings)
 
     def train_further(
@@ -84,15 +84,16 @@ class NeuralClassifier(Model, Saveable):
         return replace(self, weights=weights, history=history)
 
     def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
-        weights = df.sparkSession.sparkContext.broadcast(self.weights)
-        scores = training.class_probabilities(self.network, weights, _never_empty(F.col("word_ids")))
+        weights, word_ids = Shared(df.sparkSession, self.weights), _never_empty(F.col("word_ids"))
+        scores = training.class_probabilities(self.network, weights, word_ids)
         scored = self.word_index.encode(df, id_col, text_col).withColumn("scores", scores)
         return scored.drop("word_ids", "known_words", "unknown_words")
 
     def history_table(self) -> DataFrame:
         """The last training's epochs. ``is_best`` marks the one whose weights were kept."""
+        spark = self.word_index.words.sparkSession
         rows = [(*epoch, epoch == training.best_epoch(self.history)) for epoch in self.history]
-        return table_of(self.word_index.words.sparkSession, rows, f"{EPOCH_SCHEMA}, is_best boolean")
+        return table_of(spark, rows, f"{EPOCH_SCHEMA}, is_best boolean")
 
     def write_to(self, folder: str) -> None:
         spark = self.word_index.words.sparkSession
@@ -113,8 +114,8 @@ class NeuralClassifier(Model, Saveable):
         }
         words, embedding_size = weights["embedding"].shape
         network = Network(words, len(saved.classes), embedding_size, saved.recurrent)
-        history = [Epoch(*epoch) for epoch in saved.history]
-        return cls(WordIndex.read_from(spark, folder), tuple(saved.classes), network, weights, history)
+        classes, history = tuple(saved.classes), [Epoch(*epoch) for epoch in saved.history]
+        return cls(WordIndex.read_from(spark, folder), classes, network, weights, history)
 
 
 def _never_empty(word_ids: Column) -> Column:

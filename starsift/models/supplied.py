@@ -12,6 +12,7 @@ from starsift.functions.expressions import let, ratio
 from starsift.functions.scores import softmax
 from starsift.functions.text import or_empty, split_on_spaces
 from starsift.labels import SENTIMENTS
+from starsift.models.arrays import as_lists
 from starsift.operators.lookup import Dictionary
 from starsift.operators.scoring import Model
 
@@ -38,7 +39,7 @@ class TokenWeightModel(Model):
             scale = WEIGHT_SCALE * F.size(found)
             return F.array(*[ratio(total(i), scale) for i in range(len(self.classes))])
 
-        tokens = split_on_spaces(or_empty(F.col(text_col)))
+        tokens = split_on_spaces(F.col(text_col))
         weighted = self._weights.translate(df, id_col, tokens, "scores")
         return weighted.withColumn("scores", softmax(let(F.array_compact("scores"), logits)))
 
@@ -65,8 +66,7 @@ class BatchModel(Model):
         def supplied_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 parts = [batch[i : i + size].to_pylist() for i in range(0, len(batch), size)]
-                scores = np.vstack([_as_matrix(predict(p), len(p), classes) for p in parts]).ravel()
-                yield pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(classes)), scores)
+                yield as_lists(np.vstack([_by_class(predict(p), len(p), classes) for p in parts]))
 
         return df.withColumn("scores", supplied_scores(or_empty(F.col(text_col))))
 
@@ -78,9 +78,10 @@ def as_model(model: Any) -> Model:
     return model if isinstance(model, Model) else BatchModel(model)
 
 
-def _as_matrix(answer: Any, texts: int, classes: tuple[str, ...]) -> np.ndarray:
+def _by_class(answer: Any, texts: int, classes: tuple[str, ...]) -> np.ndarray:
     """A model's answer as one row per text and one column per class."""
-    scores = np.asarray(answer[1] if isinstance(answer, tuple) else answer, float).reshape(texts, -1)
+    given = answer[1] if isinstance(answer, tuple) else answer
+    scores = np.asarray(given, float).reshape(texts, -1)
     if scores.shape[1] == 1:
         scores = np.hstack([1 - scores, scores])
     if scores.shape[1] == 2 and classes == SENTIMENTS:

@@ -8,20 +8,20 @@ seeds, so a lost task is simply run again, and only one copy of the model ever l
 
 import logging
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import PROBABILITY_MARGIN
+from starsift.models.arrays import as_lists
 from starsift.models.layers import Pass, Texts, Weights
 from starsift.models.network import Adam, Network
+from starsift.models.sharing import Shared
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.sources.scratch import materialize
 
@@ -30,34 +30,20 @@ log = logging.getLogger(__name__)
 # Fewer rows than this are not worth a task of their own.
 _MIN_ROWS_PER_TASK = 1000
 
+# Averaging damps each task's steps, so the rate grows with the tasks, up to this factor.
+_MAX_RATE_FACTOR = 8
+
 # Weights are averaged in blocks of this many, so a group holds 64 KB from each task.
 _BLOCK_SIZE = 16_384
 
 _VALIDATION_LEG = -1
 
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """How to train. The watched loss is that of the validation rows, or else of the train rows."""
-
-    epochs: int = 5
-    batch_size: int = 64
-    # The rate for a single task. Averaging damps each step, so more tasks take larger ones.
-    learning_rate: float = 0.001
-    min_learning_rate: float = 0.0001
-    # Epochs in a row without a new best watched loss that halve the rate, and that end training.
-    slow_down_after: int = 2
-    stop_after: int = 3
-    # The most tasks that train at once (by default one per core), and their rows per leg.
-    max_tasks: int | None = None
-    rows_per_task: int = 50_000
-    seed: int = DEFAULT_SEED
-
-
 class Epoch(NamedTuple):
     """Loss and accuracy over the whole of both sets, after one epoch."""
 
     epoch: int
+    learning_rate: float
     train_rows: int
     val_rows: int
     train_loss: float
@@ -67,15 +53,38 @@ class Epoch(NamedTuple):
 
     @property
     def watched_loss(self) -> float:
+        """The loss of the validation rows, or else of the train rows."""
         return self.val_loss if self.val_rows else self.train_loss
 
 
 EPOCH_SCHEMA = (
-    "epoch int, train_rows bigint, val_rows bigint, train_loss double, train_accuracy double, "
-    "val_loss double, val_accuracy double"
+    "epoch int, learning_rate double, train_rows bigint, val_rows bigint, train_loss double, "
+    "train_accuracy double, val_loss double, val_accuracy double"
 )
 
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How long and how fast to train, and on how much of the cluster."""
+
+    epochs: int = 5
+    batch_size: int = 64
+    # The rates for a single task.
+    learning_rate: float = 0.001
+    min_learning_rate: float = 0.0001
+    # Epochs in a row without a new best watched loss that halve the rate, and that end training.
+    slow_down_after: int = 2
+    stop_after: int = 3
+    # Called after every epoch; a true answer ends training.
+    on_epoch: Callable[[Epoch], bool | None] | None = None
+    # The most tasks that train at once; by default one per core.
+    max_tasks: int | None = None
+    # Weights are averaged after this many rows per task, but at most ``max_legs`` times an epoch.
+    rows_per_leg: int = 50_000
+    max_legs: int = 100
+    seed: int = DEFAULT_SEED
+
+
 def best_epoch(history: list[Epoch]) -> Epoch:
     """The earliest epoch with the lowest watched loss."""
     return min(history, key=lambda epoch: epoch.watched_loss)
@@ -98,90 +107,70 @@ def train(
         return weights, []
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = min(settings.max_tasks or cores, math.ceil(train_rows / _MIN_ROWS_PER_TASK))
-    legs = math.ceil(train_rows / (tasks * settings.rows_per_task))
+    legs = min(settings.max_legs, math.ceil(train_rows / (tasks * settings.rows_per_leg)))
     shards = _deal(examples, legs, tasks)
 
-    best_weights, history, rate = weights, [], settings.learning_rate
+    factor = min(tasks, _MAX_RATE_FACTOR)
+    best_weights, history, rate = weights, [], factor * settings.learning_rate
     for number in range(1, settings.epochs + 1):
         for leg in range(legs):
             rows = shards.where(F.col("leg") == leg)
-            weights = _train_leg(network, weights, rows, _scaled(rate, tasks), number, settings)
-        history.append(_measure(network, weights, shards, number))
+            weights = _train_leg(network, weights, rows, rate, number, settings.batch_size)
+        history.append(Epoch(number, rate, *_measure(network, weights, shards)))
         log.info("%s", history[-1])
+
         stalled = number - best_epoch(history).epoch
         if stalled == 0:
             best_weights = weights
-        elif stalled >= settings.stop_after:
-            break
         elif stalled % settings.slow_down_after == 0:
-            rate = min(rate, max(rate / 2, settings.min_learning_rate))
+            rate = min(rate, max(rate / 2, factor * settings.min_learning_rate))
+        if (settings.on_epoch and settings.on_epoch(history[-1])) or stalled >= settings.stop_after:
+            break
     return best_weights, history
 
 
-def class_probabilities(network: Network, weights: Broadcast, word_ids: Column) -> Column:
+def class_probabilities(
+    network: Network, weights: Shared, word_ids: Column, precision: type = np.float64
+) -> Column:
     """The network's array of class probabilities for each non-empty array of word ids."""
 
     @F.arrow_udf("array<double>")
     def network_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        precise = {name: values.astype(np.float64) for name, values in weights.value.items()}
+        converted = {name: values.astype(precision) for name, values in weights.value.items()}
         for batch in batches:
-            scores = network.probabilities(precise, Texts.from_arrow(batch)).ravel()
-            yield pa.ListArray.from_arrays(np.arange(0, scores.size + 1, network.classes), scores)
+            yield as_lists(network.probabilities(converted, Texts.from_arrow(batch)))
 
     return network_scores(word_ids)
 
 
-def _scaled(learning_rate: float, tasks: int) -> float:
-    """The rate grows with the number of tasks, up to a point where single steps get unstable."""
-    return learning_rate * min(tasks, 8)
-
-
-@contextmanager
-def _shared(df: DataFrame, weights: Weights) -> Iterator[Broadcast]:
-    """Broadcast weights for one job. Their size is fixed by the network, not by the data."""
-    broadcast = df.sparkSession.sparkContext.broadcast(weights)
-    try:
-        yield broadcast
-    finally:
-        broadcast.destroy()
-
-
 def _deal(examples: DataFrame, legs: int, tasks: int) -> DataFrame:
     """Store the examples in random order, as a folder per leg with a file per task."""
     shard = F.pmod("draw", F.lit(legs * tasks)).cast("int")
-    leg = F.when(F.col("is_train"), shard % legs).otherwise(_VALIDATION_LEG)
-    dealt = examples.withColumn("leg", leg).repartitionById(legs * tasks, shard)
+    leg = F.when(F.col("is_train"), F.floor(shard / tasks)).otherwise(_VALIDATION_LEG)
+    dealt = examples.withColumn("leg", leg).repartitionById(tasks, shard % tasks)
     return materialize(dealt.sortWithinPartitions("leg", "draw"), partition_by=["leg"])
 
 
 def _train_leg(
-    network: Network,
-    weights: Weights,
-    rows: DataFrame,
-    learning_rate: float,
-    epoch: int,
-    settings: TrainingSettings,
+    network: Network, weights: Weights, rows: DataFrame, rate: float, epoch: int, batch_size: int
 ) -> Weights:
     """Train a copy of the weights on each shard, and average the copies by their row counts."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, seen = Adam({name: w.copy() for name, w in start.value.items()}, learning_rate), 0
+        adam, seen = Adam({name: w.copy() for name, w in start.value.items()}, rate), 0
         for batch in batches:
             texts, labels = Texts.from_arrow(batch["word_ids"]), batch["label_id"].to_numpy()
             rng = np.random.default_rng([epoch, abs(batch["draw"][0].as_py())])
-            steps = math.ceil(len(batch) / settings.batch_size)
+            steps = math.ceil(len(batch) / batch_size)
             for chosen in np.array_split(rng.permutation(len(batch)), steps):
                 run = Pass(adam.weights, texts.take(chosen), rng)
                 adam.step(network.gradients(run, labels[chosen]))
             seen += len(batch)
         if seen:
-            flat = np.concatenate([values.ravel() for values in adam.weights.values()])
-            blocks = [flat[i : i + _BLOCK_SIZE].tobytes() for i in range(0, flat.size, _BLOCK_SIZE)]
-            numbers = np.arange(len(blocks))
-            yield pa.record_batch({"block": numbers, "rows": [seen] * len(blocks), "values": blocks})
+            yield _as_blocks(adam.weights, seen)
 
     schema = "block bigint, rows bigint, values binary"
-    with _shared(rows, weights) as start:
+    with Shared(rows.sparkSession, weights) as start:
         copies = rows.select("word_ids", "label_id", "draw").mapInArrow(train_shard, schema)
         mean = F.arrow_udf(_weighted_mean, "binary")("values", "rows").alias("values")
         blocks = copies.groupBy("block").agg(mean).toArrow().sort_by("block")
@@ -190,19 +179,28 @@ def _train_leg(
     return {name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces)}
 
 
+def _as_blocks(weights: Weights, rows: int) -> pa.RecordBatch:
+    flat = np.concatenate([values.ravel() for values in weights.values()])
+    blocks = [flat[i : i + _BLOCK_SIZE].tobytes() for i in range(0, flat.size, _BLOCK_SIZE)]
+    numbers = np.arange(len(blocks))
+    return pa.record_batch({"block": numbers, "rows": [rows] * len(blocks), "values": blocks})
+
+
 def _weighted_mean(blocks: pa.Array, rows: pa.Array) -> bytes:
     copies = np.stack([np.frombuffer(block.as_buffer(), np.float32) for block in blocks])
     return np.average(copies, axis=0, weights=rows.to_numpy()).astype(np.float32).tobytes()
 
 
-def _measure(network: Network, weights: Weights, shards: DataFrame, epoch: int) -> Epoch:
+def _measure(network: Network, weights: Weights, shards: DataFrame) -> tuple:
+    """The rows of both sets, then loss and accuracy on the train rows and on the others."""
     scores, label = F.col("scores"), F.col("label_id")
-    loss = -F.log(F.greatest(scores[label], F.lit(PROBABILITY_MARGIN)))
-    right = F.array_position(scores, F.array_max(scores)) == label + 1
-    with _shared(shards, weights) as shared:
-        scored = shards.withColumn("scores", class_probabilities(network, shared, F.col("word_ids")))
-        measures = scored.groupBy("is_train").agg(F.count("*"), F.avg(loss), F.avg(right.cast("int")))
+    loss = F.avg(-F.log(F.greatest(scores[label], F.lit(PROBABILITY_MARGIN))))
+    accuracy = F.avg((F.array_position(scores, F.array_max(scores)) == label + 1).cast("int"))
+    with Shared(shards.sparkSession, weights) as shared:
+        probabilities = class_probabilities(network, shared, F.col("word_ids"), np.float32)
+        scored = shards.withColumn("scores", probabilities)
+        measures = scored.groupBy("is_train").agg(F.count("*"), loss, accuracy)
         by_set = {row.is_train: row[1:] for row in measures.collect()}
     train_rows, *on_train = by_set[True]
     val_rows, *on_val = by_set.get(False, (0, None, None))
-    return Epoch(epoch, train_rows, val_rows, *on_train, *on_val)
+    return train_rows, val_rows, *on_train, *on_val

@@ -1,0 +1,182 @@
+"""Growing a random forest on sparse vectors, with one aggregation per level (Panda et al., 2009).
+
+Tasks count the rows of each class that every candidate split would move. Spark sums those counts
+and picks each node's best split. A level reads only the stored examples and the trees so far, so a
+lost task is simply run again.
+
+Spark ML's forest would first turn every review into a dense array, 20 KB for 5,000 terms, and visit
+every candidate of every tree for it. Here the work follows the terms that a review holds: the nodes
+on one level of a tree share their candidate terms, so each term concerns only a tree or two. Along
+any path from a root the candidates are still drawn independently, as in any random forest.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.models.sharing import Shared
+from starsift.models.trees import NODE, Postings, Trees
+from starsift.operators.sampling import DEFAULT_SEED
+from starsift.operators.tfidf import MAX_FEATURES
+
+# A gain this small, relative to the rows of its node, is rounding noise.
+_NO_GAIN = 1e-12
+
+_BOOTSTRAP_BITS = 16
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of the forest and of its vocabulary."""
+
+    trees: int = 100
+    max_depth: int = 20
+    max_features: int = MAX_FEATURES
+    # The TF-IDF weights at which a split may cut. A term mostly matters by being there at all.
+    thresholds: Sequence[float] = (0.0, 0.15, 0.3)
+    # Nodes with less than this share of the rows stay whole, which bounds the model at any scale.
+    min_split_share: float = 1e-4
+    seed: int = DEFAULT_SEED
+
+
+class Bootstrap:
+    """How often each tree samples each row: a Poisson count that follows from the row's draw."""
+
+    def __init__(self, rng: np.random.Generator, trees: int):
+        self._copies = rng.poisson(1.0, 1 << _BOOTSTRAP_BITS).astype(np.uint8)
+        self._multipliers = rng.integers(1 << 64, size=trees, dtype=np.uint64) | 1
+
+    def copies(self, trees: np.ndarray | int, draws: np.ndarray) -> np.ndarray:
+        """The number of copies of the rows with these ``draws`` in the samples of ``trees``."""
+        hashes = draws.view(np.uint64) * self._multipliers[trees]
+        return self._copies[hashes >> (64 - _BOOTSTRAP_BITS)]
+
+
+def grow(examples: DataFrame, terms: int, classes: int, settings: ForestSettings) -> Trees:
+    """Grow trees on a stored table of ``indices, values``, ``label_id`` and a random ``draw``."""
+    rng = np.random.default_rng(settings.seed)
+    bootstrap = Bootstrap(rng, settings.trees)
+    trees = Trees.unsplit(_root_counts(examples, bootstrap, settings.trees, classes))
+    min_rows = settings.min_split_share * trees.counts.sum() / settings.trees
+    gain = _gini_gain(classes)
+
+    for depth in range(1, settings.max_depth + 1):
+        rows = trees.counts.sum(axis=1)
+        is_open = (rows >= min_rows) & (trees.counts.max(axis=1) < rows)
+        if not (terms and is_open.any()):
+            break
+        per_tree = math.ceil(math.sqrt(terms))
+        drawn = [rng.choice(terms, per_tree, replace=False) for _ in range(settings.trees)]
+        level = Level(trees, is_open, np.array(drawn, np.int32), settings.thresholds, bootstrap)
+        splits = _best_splits(examples, level, gain)
+
+        children = np.empty(len(splits), NODE)
+        for name in ("parent", "term_index", "threshold", "gain"):
+            children[name] = splits[name]
+        children["tree"], children["depth"] = trees.nodes["tree"][children["parent"]], depth
+        moved = np.column_stack([splits[name] for name in _per_class("moved", classes)])
+        trees = trees.with_children(children, moved)
+    return trees
+
+
+@dataclass(frozen=True)
+class Level:
+    """The splits to choose from: every open node, with its tree's candidates, at any threshold."""
+
+    trees: Trees
+    is_open: np.ndarray
+    candidates: np.ndarray
+    thresholds: Sequence[float]
+    bootstrap: Bootstrap
+
+    def count_moves(self, examples: pa.RecordBatch) -> pa.RecordBatch:
+        """Per split that would move any of these rows: how many of each class, of what totals."""
+        postings = Postings(examples["indices"], examples["values"])
+        terms, classes = self.candidates.ravel(), self.trees.counts.shape[1]
+        which, rows, weights = postings.of(terms)
+        tree = which // self.candidates.shape[1]
+        node = self.trees.locate(postings)[tree, rows]
+        copies = self.bootstrap.copies(tree, examples["draw"].to_numpy()[rows]) * self.is_open[node]
+
+        questions, question = np.unique(node * len(terms) + which, return_inverse=True)
+        shape = (len(self.thresholds) + 1, classes, len(questions))
+        exceeded = sum(weights > threshold for threshold in self.thresholds)
+        labels = examples["label_id"].to_numpy()[rows]
+        cells = np.ravel_multi_index((exceeded, labels, question), shape)
+        histogram = np.bincount(cells, copies, math.prod(shape)).astype(np.int64).reshape(shape)
+        moved = (histogram.sum(axis=0) - histogram.cumsum(axis=0))[:-1]
+
+        threshold, question = np.nonzero(moved.any(axis=1))
+        node, which = np.divmod(questions[question], len(terms))
+        return pa.record_batch(
+            {
+                "parent": node,
+                "term_index": terms[which],
+                "threshold": np.sort(np.array(self.thresholds, float))[threshold],
+                **dict(zip(_per_class("total", classes), self.trees.counts[node].T)),
+                **dict(zip(_per_class("moved", classes), moved[threshold, :, question].T)),
+            }
+        )
+
+
+def _best_splits(examples: DataFrame, level: Level, gain: Column) -> pa.Table:
+    """For every open node that some split makes purer, the split that does so most."""
+
+    def count_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(shared.value.count_moves, batches)
+
+    classes = level.trees.counts.shape[1]
+    totals, moved = _per_class("total", classes), _per_class("moved", classes)
+    counts = ", ".join(f"{name} bigint" for name in totals + moved)
+    schema = f"parent bigint, term_index int, threshold double, {counts}"
+    with Shared(examples.sparkSession, level) as shared:
+        splits = (
+            examples.mapInArrow(count_moves, schema)
+            .groupBy("parent", "term_index", "threshold", *totals)
+            .agg(*[F.sum(name).alias(name) for name in moved])
+            .select("*", gain.alias("gain"))
+            .dropna(subset="gain")
+            .groupBy("parent")
+            .agg(F.max(F.struct("gain", "term_index", "threshold", *moved)).alias("best"))
+        )
+        return splits.select("parent", "best.*").toArrow().sort_by("parent")
+
+
+def _gini_gain(classes: int) -> Column:
+    """By how much a split lowers the Gini impurity, summed over rows; null if not at all."""
+
+    def purity(counts: list[Column]) -> Column:
+        return F.try_divide(sum(count * count for count in counts), sum(counts))
+
+    totals = [F.col(name).cast("double") for name in _per_class("total", classes)]
+    moved = [F.col(name).cast("double") for name in _per_class("moved", classes)]
+    staying = [total - gone for total, gone in zip(totals, moved)]
+    gain = purity(moved) + purity(staying) - purity(totals)
+    return F.when(gain > _NO_GAIN * sum(totals), gain)
+
+
+def _root_counts(examples: DataFrame, bootstrap: Bootstrap, trees: int, classes: int) -> np.ndarray:
+    """The rows of each class in the sample of each tree."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, draws = batch["label_id"].to_numpy(), batch["draw"].to_numpy()
+            samples = (bootstrap.copies(tree, draws) for tree in range(trees))
+            counts = [np.bincount(labels, copies, classes) for copies in samples]
+            rows = np.concatenate(counts).astype(np.int64)
+            yield pa.record_batch({"cell": np.arange(len(rows)), "rows": rows})
+
+    partial = examples.select("label_id", "draw").mapInArrow(count, "cell bigint, rows bigint")
+    totals = partial.groupBy("cell").agg(F.sum("rows").alias("rows")).toArrow()
+    counts = np.zeros(trees * classes, np.int64)
+    counts[totals["cell"].to_numpy()] = totals["rows"]
+    return counts.reshape(trees, classes)
+
+
+def _per_class(name: str, classes: int) -> list[str]:
+    return [f"{name}_{i}" for i in range(classes)]

@@ -1,0 +1,99 @@
+"""The nodes of a forest, and how a task finds the ones that its reviews belong to.
+
+A split *moves* the reviews that weigh a term above some threshold to a new node. All others stay
+where they are, so only the few terms that a review holds ever have to be looked at.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+# One row per node: the split that made it, and the impurity that this split removed.
+NODE = np.dtype(
+    [
+        ("tree", np.int32),
+        ("depth", np.int32),
+        ("parent", np.int32),
+        ("term_index", np.int32),
+        ("threshold", np.float64),
+        ("gain", np.float64),
+    ]
+)
+
+
+class Postings:
+    """A batch of sparse vectors, arranged by term."""
+
+    def __init__(self, indices: pa.ListArray, values: pa.ListArray):
+        terms = indices.flatten().to_numpy()
+        by_term = np.argsort(terms)
+        self.size = len(indices)
+        self._terms = terms[by_term]
+        self._rows = np.repeat(np.arange(self.size), indices.value_lengths())[by_term]
+        self._weights = values.flatten().to_numpy()[by_term]
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every occurrence of one of ``terms``: which of them it is, its row and its weight."""
+        starts, ends = np.searchsorted(self._terms, [terms, terms + 1])
+        which = np.repeat(np.arange(len(terms)), ends - starts)
+        at = np.arange(len(which)) + (ends - np.cumsum(ends - starts))[which]
+        return which, self._rows[at], self._weights[at]
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The ``nodes`` of all trees, roots first, and the train rows of each class left in each."""
+
+    nodes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def unsplit(cls, counts: np.ndarray) -> "Trees":
+        """Trees that are only their roots."""
+        roots = [(tree, 0, -1, -1, 0, 0) for tree in range(len(counts))]
+        return cls(np.array(roots, NODE), counts)
+
+    def with_children(self, children: np.ndarray, moved: np.ndarray) -> "Trees":
+        """The trees one level deeper, where ``moved`` rows have left each child's parent."""
+        counts = np.vstack([self.counts, moved])
+        counts[children["parent"]] -= moved
+        return Trees(np.concatenate([self.nodes, children]), counts)
+
+    def locate(self, postings: Postings) -> np.ndarray:
+        """The node of each row, tree by tree."""
+        roots = np.flatnonzero(self.nodes["depth"] == 0)
+        located = np.repeat(roots, postings.size)
+        node_terms, thresholds = self.nodes["term_index"].copy(), self.nodes["threshold"]
+        for child_of, trees, terms in self._levels:
+            which, rows, weights = postings.of(terms)
+            places = (trees * postings.size)[which] + rows
+            children = child_of[located[places]]
+            asked = np.flatnonzero(node_terms[children] == terms[which])
+            moving = asked[weights[asked] > thresholds[children[asked]]]
+            located[places[moving]] = children[moving]
+        return located.reshape(len(roots), postings.size)
+
+    def probabilities(self, postings: Postings) -> np.ndarray:
+        """Per row, the mean over the trees of the class shares in its node."""
+        votes = sum(self._shares[nodes] for nodes in self.locate(postings))
+        votes[~votes.any(axis=1)] = 1
+        return votes / votes.sum(axis=1, keepdims=True)
+
+    @cached_property
+    def _shares(self) -> np.ndarray:
+        return self.counts / np.maximum(self.counts.sum(axis=1, keepdims=True), 1)
+
+    @cached_property
+    def _levels(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per depth: each node's child there (else a root), and which tree asks for which term."""
+        levels = []
+        for depth in np.unique(self.nodes["depth"])[1:]:
+            numbers = np.flatnonzero(self.nodes["depth"] == depth)
+            children = self.nodes[numbers]
+            child_of = np.zeros(numbers[-1] + 1, np.int64)
+            child_of[children["parent"]] = numbers
+            questions = np.unique(children["tree"].astype(np.int64) << 32 | children["term_index"])
+            levels.append((child_of, questions >> 32, questions.astype(np.int32)))
+        return levels

@@ -47,6 +47,7 @@ def fit_word_vectors(
         seed=seed,
     )
     vectors = estimator.fit(sentences).getVectors().select(
-        F.col("word").cast("int").alias("word_id"), vector_to_array("vector", "float32").alias("vector")
+        F.col("word").cast("int").alias("word_id"),
+        vector_to_array("vector", "float32").alias("vector"),
     )
     return index.words.join(vectors, "word_id").select(*index.words.columns, "vector")

@@ -7,7 +7,7 @@ copies, late arrivals and replays change nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.labels import SENTIMENTS
@@ -43,15 +43,16 @@ def product_count_changes(states: DataFrame) -> DataFrame:
     """How :func:`newer_states` change each product's number of reviews, in all and by sentiment."""
     fields = ("product_id", "sentiment", "deleted")
     moves = F.stack(F.lit(2), *fields, F.lit(1), *[f"previous.{f}" for f in fields], F.lit(-1))
-    step = F.col("step")
+
+    def net_steps(sentiment: str) -> Column:
+        own = F.when(F.col("sentiment") == sentiment, F.col("step")).otherwise(0)
+        return F.sum(own).alias(sentiment)
+
     return (
         states.select(moves.alias(*fields, "step"))
         .where(F.col("product_id").isNotNull() & ~F.col("deleted"))
         .groupBy("product_id")
-        .agg(
-            F.sum(step).alias("reviews"),
-            *[F.sum(F.when(F.col("sentiment") == s, step).otherwise(0)).alias(s) for s in SENTIMENTS],
-        )
+        .agg(F.sum("step").alias("reviews"), *map(net_steps, SENTIMENTS))
     )
 
 

@@ -28,7 +28,7 @@ def with_lexicon_features(
         "negative_word_count": lexicon.count_listed(words, negative_words),
     }
     return (
-        df.withColumn("_words", text.split_on_spaces(F.lower(text.or_empty(F.col(text_col)))))
+        df.withColumn("_words", text.split_on_spaces(F.lower(text_col)))
         .withColumns(counts)
         .withColumn("sentiment_ratio", lexicon.sentiment_ratio(*map(F.col, counts)))
         .drop("_words")

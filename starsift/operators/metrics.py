@@ -21,7 +21,10 @@ _MEASURES = ("precision", "recall", "f1")
 
 
 def label_pairs(
-    df: DataFrame, true_col: str = "true_label", pred_col: str = "pred_label", by: Sequence[str] = ()
+    df: DataFrame,
+    true_col: str = "true_label",
+    pred_col: str = "pred_label",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Count the rows for each combination of true and predicted label, nulls included."""
     labels = [F.col(true_col).alias("true_label"), F.col(pred_col).alias("pred_label")]
@@ -64,9 +67,10 @@ def classification_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame
         names = [F.lit(kind).alias("kind"), F.lit("all").alias("label")]
         return F.struct(*names, *named, F.sum(support).alias("support"))
 
+    weighted = [ratio(F.sum(support * F.col(name)), F.sum(support)) for name in _MEASURES]
     summaries = F.array(
         summary("macro_avg", [F.avg(name) for name in _MEASURES]),
-        summary("weighted_avg", [ratio(F.sum(support * F.col(m)), F.sum(support)) for m in _MEASURES]),
+        summary("weighted_avg", weighted),
         summary("accuracy", [ratio(F.sum(right), F.sum(support))] * len(_MEASURES)),
     )
     totals = classes.groupBy(*by).agg(summaries.alias("rows")).select(*by, F.inline("rows"))
@@ -76,6 +80,7 @@ def classification_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def confusion_matrix(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell of the matrix, empty ones included, over the labels found on either axis."""
     axis = F.col("axis")
+    all_labels = F.sort_array(F.collect_list("true_label").over(Window.partitionBy(*by)))
     labelled = _labelled(pairs)
     # A label that is only ever predicted gets its row from an entry without a count.
     entries = F.stack(
@@ -85,7 +90,7 @@ def confusion_matrix(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         labelled.select(*by, entries.alias("true_label", "entry"))
         .groupBy(*by, "true_label")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("counts"))
-        .withColumn("axis", F.sort_array(F.collect_list("true_label").over(Window.partitionBy(*by))))
+        .withColumn("axis", all_labels)
     )
     return rows.select("*", F.posexplode(axis).alias("pred_index", "pred_label")).select(
         *by,

@@ -49,20 +49,17 @@ def prepare(
     if drop_unrated:
         reviews = reviews.where(~fields.is_missing(F.col("review_rating").cast("string")))
 
-    title, body, has_title = F.col("review_title"), F.col("_body"), F.col("has_title")
+    texts = ("review_title", "review_text")
     filled = label_reviews(reviews).withColumns(
-        {c: text.or_empty(fields.null_if_missing(F.col(c))) for c in ("review_title", "review_text")}
+        {name: text.or_empty(fields.null_if_missing(F.col(name))) for name in texts}
     )
-    lead = F.concat(text.clean_text(title) if clean_title else title, F.lit(". "))
-    parts = filled.withColumn("has_title", title != "").withColumns(
-        {
-            "_lead": F.when(has_title, lead).otherwise(""),
-            "_body": text.clean_text(F.col("review_text")),
-        }
+    title, body = map(F.col, texts)
+    lead = F.when(F.col("has_title"), text.clean_text(title) if clean_title else title)
+    cleaned = filled.withColumn("has_title", title != "").withColumn(
+        "cleaned_text", F.concat_ws(". ", lead, text.clean_text(body))
     )
-    cleaned = parts.withColumn("cleaned_text", F.concat("_lead", body))
-    tokens = F.concat(text.tokenize(F.col("_lead")), text.tokenize_cleaned(body))
-    processed = preprocessor.normalize(cleaned, id_col, tokens).drop("_lead", "_body", "token_count")
+    tokens = text.tokenize(F.col("cleaned_text"))
+    processed = preprocessor.normalize(cleaned, id_col, tokens).drop("token_count")
     return _without_empty(processed, "processed_text").withColumns(
         {
             "text_length": F.length("cleaned_text"),
@@ -86,7 +83,7 @@ def audit_fields(reviews: DataFrame) -> DataFrame:
     """
     unusable = {
         "review_title": F.lit(False),
-        "review_text": F.trim(text.plain_letters(F.col("review_text"))) == "",
+        "review_text": text.clean_text(F.col("review_text")) == "",
         "review_rating": fields.parse_number(F.col("review_rating")).isNull(),
         "categories": F.lit(False),
     }

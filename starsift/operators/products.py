@@ -14,7 +14,7 @@ from starsift.operators.ranking import most_frequent
 
 
 def product_summary(reviews: DataFrame) -> DataFrame:
-    """Per product, its reviews by rated ``sentiment`` and by ``hybrid_label``, and their clashes."""
+    """Per product, its reviews by ``sentiment`` and by ``hybrid_label``, and their clashes."""
     rated, read = F.col("sentiment"), F.col("hybrid_label")
     opposite = (rated != read) & (rated != NEUTRAL) & (read != NEUTRAL)
     return (

@@ -50,7 +50,9 @@ def box_stats(df: DataFrame, label: str, lengths: Column) -> DataFrame:
     length, rows, q1, q3 = map(F.col, ("length", "count", "q1", "q3"))
     histogram = df.groupBy(label, lengths.alias("length")).count()
     of_label = Window.partitionBy(label)
-    quartiles = {name: F.percentile(length, p, rows).over(of_label) for name, p in QUARTILES.items()}
+    quartiles = {
+        name: F.percentile(length, share, rows).over(of_label) for name, share in QUARTILES.items()
+    }
     low_fence, high_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
     inside = length.between(low_fence, high_fence)
     return (

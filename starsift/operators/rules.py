@@ -26,8 +26,8 @@ def with_rule_labels(
     """
 
     def hits(polarity: str) -> Column:
-        found = [F.col("_lowered").contains(p).cast("int") for p in phrases.get(polarity, ())]
-        return sum(found, F.lit(0))
+        listed = dict.fromkeys(phrase.lower() for phrase in phrases.get(polarity, ()))
+        return sum((F.col("_lowered").contains(phrase).cast("int") for phrase in listed), F.lit(0))
 
     counts = {column: hits(polarity) for polarity, column in rules.HIT_COLUMNS.items()}
     return (
@@ -39,9 +39,9 @@ def with_rule_labels(
 
 
 def with_hybrid_labels(df: DataFrame, trusted: float = rules.TRUSTED_CONFIDENCE) -> DataFrame:
-    """From ``rule_label``, ``model_label`` and ``confidence``, add ``hybrid_label``, ``decided_by``.
+    """Choose between ``rule_label`` and ``model_label``; add ``hybrid_label`` and ``decided_by``.
 
-    A review that the model did not score gets a middling confidence and goes to the rules.
+    A review that the model did not score gets a middling ``confidence`` and goes to the rules.
     """
     rule, model = F.col("rule_label"), F.col("model_label")
     by_rule = model.isNull() | rules.rule_decides(rule, model, F.col("confidence"), trusted)

@@ -9,12 +9,15 @@ from starsift.operators.ranking import top_k
 
 DEFAULT_SEED = 42
 
-BUCKET_BITS = 12
 
+def draw_bucket(draw: Column, rows: int) -> Column:
+    """Which of several equally likely, ordered ranges a random draw falls into.
 
-def draw_bucket(draw: Column) -> Column:
-    """Which of ``2 ** BUCKET_BITS`` equally likely, ordered ranges a random draw falls into."""
-    return F.shiftright(draw, 64 - BUCKET_BITS)
+    The number of ranges and the ``rows`` in each both grow only with the square root of all rows: a
+    trillion rows make 65,536 ranges of 15 million.
+    """
+    bits = max(rows.bit_length() // 2 - 4, 1)
+    return F.shiftright(draw, 64 - bits)
 
 
 def sample_exact(
@@ -29,16 +32,20 @@ def sample_exact(
         raise ValueError(f"the sample size must not be negative, got {size}")
     if size == 0:
         return df.limit(0)
+    rows = df.count()
+    if rows <= size:
+        return df
+
     draw = random_draw(id_col, seed, "sample")
-    wanted = size
-    for bucket, rows in sorted(df.groupBy(draw_bucket(draw)).count().collect()):
-        if wanted <= rows:
-            order = F.struct(draw.alias("draw"), F.col(id_col).alias("id"))
-            in_bucket = df.where(draw_bucket(draw) == bucket).select(order.alias("order"))
-            last = in_bucket.orderBy("order").limit(wanted).agg(F.max("order")).first()[0]
-            return df.where((draw < last.draw) | ((draw == last.draw) & (F.col(id_col) <= last.id)))
-        wanted -= rows
-    return df
+    bucket, wanted = draw_bucket(draw, rows), size
+    for last_bucket, bucket_rows in sorted(df.groupBy(bucket).count().collect()):
+        if wanted <= bucket_rows:
+            break
+        wanted -= bucket_rows
+    order = F.struct(draw.alias("draw"), F.col(id_col).alias("id"))
+    on_the_edge = df.where(bucket == last_bucket).select(order.alias("order"))
+    last = on_the_edge.orderBy("order").limit(wanted).agg(F.max("order")).first()[0]
+    return df.where((draw < last.draw) | ((draw == last.draw) & (F.col(id_col) <= last.id)))
 
 
 def examples_per_label(
@@ -52,7 +59,8 @@ def examples_per_label(
     """Up to ``count`` random reviews of each label, shortened, with the label's number of rows."""
     labelled = df.where(F.col(label).isNotNull())
     candidates = labelled.select(label, id_col, preview(F.col(text_col)).alias("preview"))
-    drawn = top_k(candidates, count, [random_draw(id_col, seed, "examples"), F.col(id_col)], [label])
+    at_random = [random_draw(id_col, seed, "examples"), F.col(id_col)]
+    drawn = top_k(candidates, count, at_random, by=[label])
     sizes = labelled.groupBy(label).agg(F.count("*").alias("label_reviews"))
     return drawn.join(sizes, label).select(
         label, F.col("rank").alias("pick"), "label_reviews", id_col, "preview"

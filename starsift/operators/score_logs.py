@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import scores as score
+from starsift.functions.expressions import stacked
 from starsift.labels import SENTIMENTS
 
 SEQUENCE, FOREST = "sequence", "forest"
@@ -45,8 +46,8 @@ def _usable_rows(log: DataFrame) -> DataFrame:
 
 def usable_scores(log: DataFrame) -> DataFrame:
     """One row of ``audit_id, model_name, scores`` for each review that a model has scored."""
-    side_by_side = scores_by_model(log, list(SCORE_WIDTHS))
-    return side_by_side.unpivot("audit_id", None, "model_name", "scores").dropna(subset="scores")
+    each = stacked(**{model: F.col(model) for model in SCORE_WIDTHS}).alias("model_name", "scores")
+    return scores_by_model(log, list(SCORE_WIDTHS)).select("audit_id", each).dropna(subset="scores")
 
 
 def scores_by_model(log: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -81,11 +82,11 @@ def blend_scores(
     def vote(task: str) -> Column:
         first, second = map(F.col, TASKS[task])
         both = first.isNotNull() & second.isNotNull()
-        return F.when(both, score.blend(first, second, shares)).alias(task)
+        return F.when(both, score.blend(first, second, shares))
 
     side_by_side = scores_by_model(log, [model for task in tasks for model in TASKS[task]])
-    votes = side_by_side.select("audit_id", *map(vote, tasks))
-    return votes.unpivot("audit_id", None, "task", "scores").dropna(subset="scores")
+    votes = stacked(**{task: vote(task) for task in tasks}).alias("task", "scores")
+    return side_by_side.select("audit_id", votes).dropna(subset="scores")
 
 
 def alignment_problems(
@@ -111,5 +112,7 @@ def alignment_problems(
 
     logged = log.where(F.col("model_name").isin(*models)).withColumn("usable", _is_usable())
     tallies = logged.groupBy("audit_id").agg(*map(tally, models))
-    both = audited.select("audit_id", F.lit(True).alias("reviewed")).join(tallies, "audit_id", "full")
-    return both.select("audit_id", F.inline(F.array(*map(finding, models)))).dropna(subset="problem")
+    reviewed = audited.select("audit_id", F.lit(True).alias("reviewed"))
+    findings = F.inline(F.array(*map(finding, models)))
+    both = reviewed.join(tallies, "audit_id", "full")
+    return both.select("audit_id", findings).dropna(subset="problem")

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import best_class, score_columns
 from starsift.labels import SENTIMENTS
 from starsift.operators.preprocessing import Preprocessor
 from starsift.operators.rules import with_hybrid_labels, with_rule_labels
+from starsift.sources.small_tables import table_of
 
 SCORE_COLUMNS = tuple(f"{sentiment}_score" for sentiment in SENTIMENTS)
 
@@ -83,3 +84,15 @@ def hybrid_reviews(
     """Add ``model_label``, ``rule_label`` and the ``hybrid_label`` that combines the two."""
     scored = score_reviews(reviews, model, preprocessor, id_col, text_col, output="model_label")
     return with_hybrid_labels(with_rule_labels(scored, text_col))
+
+
+def analyze_texts(
+    spark: SparkSession, texts: Sequence[str], model: Model, preprocessor: Preprocessor | None
+) -> DataFrame:
+    """Try a model on a few texts: their scores and all three labels, in the order given."""
+    reviews = table_of(spark, enumerate(texts), "position int, review string")
+    labelled = hybrid_reviews(reviews, model, preprocessor, "position", "review")
+    class_scores = [name for name in labelled.columns if name.endswith("_score")]
+    return labelled.orderBy("position").select(
+        "review", "model_label", "confidence", *class_scores, "rule_label", "hybrid_label"
+    )

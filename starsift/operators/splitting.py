@@ -53,7 +53,7 @@ def split_rows(
     """Add ``split``, stratified by ``label``; without a label, 60/20/20 at random.
 
     Only ids are shuffled, and only those of the two cells per label that a cut runs through.
-    ``df`` is read three times, twice for its id and label alone, so pass a stored table.
+    ``df`` is counted, read twice for its id and label and once whole, so pass a stored table.
     """
     rows = _with_cells(df, F.lit(0), label, id_col, seed)
     cells = _plan_cells(rows, shares, stratified=label is not None)
@@ -62,15 +62,15 @@ def split_rows(
     size, draw = F.col("_rows"), F.col("_draw")
     ends = {TRAIN: F.col("_train_end"), VAL: F.col("_val_end")}
     is_cut = ends[TRAIN].between(1, size - 1) | ends[VAL].between(1, size - 1)
-    last_draws = (
-        _with_places(rows.select("_cell", "_draw").join(cells.where(is_cut), "_cell"))
-        .groupBy("_cell")
-        .agg(*[F.max(F.when(F.col("_place") <= e, draw)).alias(f"_last_{s}") for s, e in ends.items()])
-    )
+
+    def last_draw(split: str) -> Column:
+        return F.max(F.when(F.col("_place") <= ends[split], draw)).alias(f"_last_{split}")
 
     def up_to(split: str) -> Column:
         return (ends[split] >= size) | (draw <= F.col(f"_last_{split}"))
 
+    in_cut_cells = _with_places(rows.select("_cell", "_draw").join(cells.where(is_cut), "_cell"))
+    last_draws = in_cut_cells.groupBy("_cell").agg(last_draw(TRAIN), last_draw(VAL))
     planned = rows.join(cells, "_cell").join(broadcast_if_small(last_draws), "_cell", "left")
     return planned.select(*df.columns, _split_name(up_to(TRAIN), up_to(VAL)))
 
@@ -99,11 +99,14 @@ def _split_name(in_train: Column, in_train_or_val: Column) -> Column:
     return F.when(in_train, TRAIN).when(in_train_or_val, VAL).otherwise(TEST).alias("split")
 
 
-def _with_cells(df: DataFrame, group: Column, label: str | None, id_col: str, seed: int) -> DataFrame:
+def _with_cells(
+    df: DataFrame, group: Column, label: str | None, id_col: str, seed: int
+) -> DataFrame:
     """Add each row's ``_draw`` and ``_cell``. As a struct, the cell joins on null parts too."""
     draw = random_draw(id_col, seed, "split")
     stratum = F.col(label) if label else F.lit(0)
-    cell = F.struct(group.alias("group"), stratum.alias("label"), draw_bucket(draw).alias("bucket"))
+    bucket = draw_bucket(draw, df.count())
+    cell = F.struct(group.alias("group"), stratum.alias("label"), bucket.alias("bucket"))
     return df.withColumns({"_draw": F.struct(draw.alias("draw"), id_col), "_cell": cell})
 
 
@@ -116,7 +119,7 @@ def _with_places(rows: DataFrame) -> DataFrame:
 def _plan_cells(rows: DataFrame, shares: SplitShares, stratified: bool) -> DataFrame:
     """Per cell, the last places that still belong to train and to val, and its group's sizes.
 
-    The windows below run over a group's cells, of which there are at most a few thousand per label.
+    The windows below run over a group's cells, never over its rows.
     """
     group = Window.partitionBy("_group")
     label = Window.partitionBy("_group", "_label")

@@ -163,10 +163,11 @@ def _sweep(
     reviews: DataFrame, setting: str, percents: Sequence[int], **conditions: Column
 ) -> DataFrame:
     """Count the ``conditions`` at every value of ``setting`` in one pass; add the accuracy."""
+    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     counts = (
         reviews.withColumn(setting, F.explode(F.lit(list(percents))))
         .groupBy(setting)
-        .agg(F.count("*").alias("reviews"), *[F.count_if(c).alias(n) for n, c in conditions.items()])
+        .agg(F.count("*").alias("reviews"), *tallies)
     )
     settings = table_of(reviews.sparkSession, zip(percents), f"{setting} int")
     complete = settings.join(counts, setting, "left").fillna(0)

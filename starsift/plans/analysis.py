@@ -11,7 +11,9 @@ from starsift.sources.store import Store
 from starsift.sources.tables import read_table, read_texts
 
 
-def analyze_misclassifications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analyze_misclassifications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the misclassified reviews with their number, transitions, top words and examples."""
     store = Store.open(spark, output_dir, "analyze_misclassifications")
     errors = ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).misclassified()

@@ -53,7 +53,9 @@ def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return encoded.withColumn("target", _as_text(F.col("target")))
 
 
-def encode_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_model_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save word and label ids, and store the audited reviews as model inputs.
 
     Sequences and targets are stored as arrays of numbers, and returned as text. Reviews whose

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starsift.concurrency import concurrently
 from starsift.labels import TEST
 from starsift.models.examples import TrainingData
 from starsift.models.neural import NeuralClassifier
+from starsift.models.saved import MODEL
 from starsift.models.training import TrainingSettings
 from starsift.operators.features import with_all_features
 from starsift.operators.preparation import prepare
@@ -18,11 +21,12 @@ from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.scoring import predict
 from starsift.operators.splitting import split_rows
 from starsift.operators.tfidf import TfidfVocabulary
+from starsift.plans.inputs import word_lists
 from starsift.plans.outputs import evaluation_tables, store_profile, store_splits
 from starsift.sources.csv_exports import LOADED, QUARANTINE, load_exports, with_stable_ids
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Store
-from starsift.sources.tables import read_table, read_texts
+from starsift.sources.tables import read_texts
 from starsift.sources.uploads import land_uploads
 
 log = logging.getLogger(__name__)
@@ -45,8 +49,7 @@ def run_files_to_predictions(
     inbox = store.path("inbox")
     if not store.has(LOADED):
         land_uploads(read_texts(spark, data_dir, "review_files"), inbox)
-    word_lists = [read_table(spark, data_dir, name) for name in ("stop_words", "noun_lemmas")]
-    return run_exports(spark, inbox, store.root, sample_size, seed, *word_lists)
+    return run_exports(spark, inbox, store.root, sample_size, seed, *word_lists(spark, data_dir))
 
 
 def run_exports(
@@ -64,54 +67,83 @@ def run_exports(
     again after a stop, the job skips the stages that had finished. Without ``stop_words`` Spark's
     English list is used, and without ``lemmas`` words stay as they are.
     """
-    store = Store(spark, output_dir)
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
-    _pin_arguments(store, input_dir, sample_size, seed)
-
-    def stage(run: Callable[[], object], *results: str) -> None:
-        if all(map(store.has, results)):
+    run = _Run(Store(spark, output_dir), input_dir, sample_size, seed, stop_words, lemmas)
+    run.pin_arguments()
+    run.stage(run.load, LOADED, QUARANTINE)
+    run.stage(run.prepare, "prepared_reviews")
+    run.stage(run.split, "splits", "split_sizes")
+    concurrently(
+        spark,
+        partial(run.stage, run.profile, "profile", "sentiment_coverage"),
+        partial(run.stage, run.fit_vocabulary, "tfidf_vocabulary"),
+        partial(run.stage, run.train, MODEL),
+    )
+    model = NeuralClassifier.load(run.store, MODEL)
+    run.stage(partial(run.label, model), "predictions")
+    run.evaluate(model)
+    return run.store.read("predictions").select(*_RESULT_COLUMNS)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The arguments of one run, and its stages."""
+
+    store: Store
+    input_dir: str
+    sample_size: int | None
+    seed: int
+    stop_words: DataFrame
+    lemmas: DataFrame | None
+
+    def pin_arguments(self) -> None:
+        """Refuse to resume with other arguments, which would mix the results of two runs."""
+        arguments = (self.input_dir, self.sample_size, self.seed)
+        if not self.store.has("arguments"):
+            schema = "input_dir string, sample_size bigint, seed bigint"
+            self.store.write("arguments", table_of(self.store.spark, [arguments], schema))
+        elif tuple(pinned := self.store.read("arguments").first()) != arguments:
+            raise ValueError(f"{self.store.root} holds a run with other arguments: {pinned}")
+
+    def stage(self, step: Callable[[], None], *results: str) -> None:
+        """Take ``step``, unless an earlier run has stored all its ``results``."""
+        if all(map(self.store.has, results)):
             log.info("Keeping %s from an earlier run.", ", ".join(results))
         else:
-            run()
-
-    def prepare_loaded() -> DataFrame:
-        loaded, preprocessor = with_stable_ids(store.read(LOADED)), Preprocessor(stop_words, lemmas)
-        return prepare(loaded, preprocessor, sample_size=sample_size, seed=seed)
-
-    def split() -> None:
-        store_splits(store, with_all_features(split_rows(prepared, seed=seed)))
-
-    def fit_vocabulary() -> None:
-        TfidfVocabulary.fit(data.train, data.text_col).save(store, "tfidf_vocabulary")
-
-    def train() -> None:
-        NeuralClassifier.fit(data, TrainingSettings(seed=seed)).save(store, "model")
-
-    stage(lambda: load_exports(input_dir, store), LOADED, QUARANTINE)
-    prepared = store.read_or_write("prepared_reviews", prepare_loaded)
-    stage(split, "splits", "split_sizes")
-    reviews = store.read("splits")
-    data = TrainingData.from_splits(reviews)
-    stage(lambda: store_profile(store, prepared, stop_words), "profile", "sentiment_coverage")
-    stage(fit_vocabulary, "tfidf_vocabulary")
-    stage(train, "model")
-
-    model = NeuralClassifier.load(store, "model")
-    predictions = store.read_or_write("predictions", lambda: _label(reviews, model))
-    reports = {"training_history": model.history_table()} | evaluation_tables(predictions, model, TEST)
-    store.write_all({name: table for name, table in reports.items() if not store.has(name)})
-    return predictions.select(*_RESULT_COLUMNS)
-
-
-def _label(reviews: DataFrame, model: NeuralClassifier) -> DataFrame:
-    predicted = predict(reviews, model).withColumn("model_label", F.col("predicted_sentiment"))
-    labelled = with_hybrid_labels(with_rule_labels(predicted))
-    return labelled.select("review_id", *_RESULT_COLUMNS, "scores")
-
-
-def _pin_arguments(store: Store, input_dir: str, sample_size: int | None, seed: int) -> None:
-    """Refuse to resume with other arguments, which would mix the results of two different runs."""
-    arguments, schema = (input_dir, sample_size, seed), "input string, sample_size bigint, seed bigint"
-    pinned = store.read_or_write("arguments", lambda: table_of(store.spark, [arguments], schema)).first()
-    if tuple(pinned) != arguments:
-        raise ValueError(f"{store.root} holds a run with other arguments: {pinned.asDict()}")
+            log.info("Computing %s.", ", ".join(results))
+            step()
+
+    def load(self) -> None:
+        load_exports(self.input_dir, self.store)
+
+    def prepare(self) -> None:
+        loaded = with_stable_ids(self.store.read(LOADED))
+        preprocessor = Preprocessor(self.stop_words, self.lemmas)
+        prepared = prepare(loaded, preprocessor, sample_size=self.sample_size, seed=self.seed)
+        self.store.write("prepared_reviews", prepared)
+
+    def split(self) -> None:
+        reviews = split_rows(self.store.read("prepared_reviews"), seed=self.seed)
+        store_splits(self.store, with_all_features(reviews))
+
+    def profile(self) -> None:
+        store_profile(self.store, self.store.read("prepared_reviews"), self.stop_words)
+
+    def fit_vocabulary(self) -> None:
+        data = TrainingData.from_splits(self.store.read("splits"))
+        TfidfVocabulary.fit(data.train, data.text_col).save(self.store, "tfidf_vocabulary")
+
+    def train(self) -> None:
+        data = TrainingData.from_splits(self.store.read("splits"))
+        NeuralClassifier.fit(data, TrainingSettings(seed=self.seed)).save(self.store, MODEL)
+
+    def label(self, model: NeuralClassifier) -> None:
+        predicted = predict(self.store.read("splits"), model, output="model_label")
+        labelled = with_hybrid_labels(with_rule_labels(predicted))
+        results = labelled.withColumnRenamed("model_label", "predicted_sentiment")
+        self.store.write("predictions", results.select("review_id", *_RESULT_COLUMNS, "scores"))
+
+    def evaluate(self, model: NeuralClassifier) -> None:
+        reports = evaluation_tables(self.store.read("predictions"), model, TEST)
+        reports["training_history"] = model.history_table()
+        self.store.write_all({name: df for name, df in reports.items() if not self.store.has(name)})

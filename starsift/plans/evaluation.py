@@ -29,7 +29,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_stored_pairs(spark, data_dir))
 
 
-def evaluate_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each logged model's loss, accuracy, precision, recall, class report and confusions."""
     store = Store.open(spark, output_dir, "evaluate_model_scores")
     by, labels = ["model_name"], ("true_label", "pred_label")
@@ -43,7 +45,9 @@ def evaluate_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
     return store.write_all(reports)["metrics"]
 
 
-def evaluate_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_ensemble(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the class report and the confusion matrix of the logged models' weighted vote."""
     store = Store.open(spark, output_dir, "evaluate_ensemble")
     audited, log = _audited_and_log(spark, data_dir)

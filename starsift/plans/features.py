@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.text import plain_letters
+from starsift.functions.text import clean_text
 from starsift.operators import features, tfidf
 from starsift.operators.features import LEXICON_FEATURES, SYNTACTIC_FEATURES
 from starsift.operators.phrases import with_listed_lexicon_features
@@ -14,7 +14,9 @@ from starsift.sources.store import Store
 from starsift.sources.tables import read_table, read_texts
 
 
-def extract_all_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_all_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the lexicon, length, punctuation and title features of the prepared reviews."""
     store = Store.open(spark, output_dir, "extract_all_features")
     columns = ("review_id", "sentiment", *LEXICON_FEATURES, *SYNTACTIC_FEATURES)
@@ -25,7 +27,7 @@ def extract_all_features(spark: SparkSession, data_dir: str, output_dir: str | N
 def lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the built-in positive and negative words of each review, and give their ratio."""
     reviews = read_texts(spark, data_dir, "product_reviews")
-    cleaned = reviews.withColumn("cleaned_text", plain_letters(F.col("review_text")))
+    cleaned = reviews.withColumn("cleaned_text", clean_text(F.col("review_text")))
     return features.with_lexicon_features(cleaned).select("review_id", *LEXICON_FEATURES)
 
 
@@ -58,7 +60,8 @@ def tfidf_vocabulary(
 ) -> DataFrame:
     """Choose the TF-IDF features with their positions and idf, and store the first twenty names."""
     reviews = read_texts(spark, data_dir, "product_reviews")
-    fitted = TfidfVocabulary.fit(reviews, "review_text", max_features, min_reviews, max_review_share)
+    limits = (max_features, min_reviews, max_review_share)
+    fitted = TfidfVocabulary.fit(reviews, "review_text", *limits)
     Store.open(spark, output_dir, "tfidf_vocabulary").write("feature_names", fitted.feature_names())
     return fitted.terms
 
@@ -83,7 +86,9 @@ def label_top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.distinctive_terms(reviews, TfidfVocabulary.fit(reviews), "sentiment", "review_id")
 
 
-def build_tfidf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_tfidf_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save a vocabulary on the prepared reviews, and store the audited reviews' vectors."""
     store = Store.open(spark, output_dir, "build_tfidf_features")
     preprocessor = load_preprocessor(spark, data_dir)

@@ -11,14 +11,18 @@ from starsift.sources.tables import read_table, read_texts
 from starsift.sources.uploads import land_uploads
 
 
-def load_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_review_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the uploaded CSV exports into one stored table, and quarantine what cannot be read."""
     store = Store.open(spark, output_dir, "load_review_files")
     folder = land_uploads(read_texts(spark, data_dir, "review_files"), new_folder(spark, "uploads"))
     return csv_exports.load_exports(folder, store).select("file_id", *csv_exports.EXPORT_HEADERS)
 
 
-def export_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_reviews_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the reviews as CSV files that replace any earlier export, and read them back."""
     store = Store.open(spark, output_dir, "export_reviews_csv")
     with store.publish("export") as folder:
@@ -26,7 +30,9 @@ def export_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return csv_exports.read_export(spark, store.current("export"))
 
 
-def merge_review_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_review_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed of new, edited and deleted reviews into the stored table; safe to rerun."""
     table = ReviewTable(Store.open(spark, output_dir, "merge_review_changes"))
     table.create(read_table(spark, data_dir, "product_reviews"))

@@ -5,16 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.concurrency import concurrently
 from starsift.models.supplied import as_model
 from starsift.operators.preparation import label_reviews, prepare
-from starsift.operators.preprocessing import Preprocessor
+from starsift.operators.preprocessing import Preprocessor, english_stop_words
 from starsift.operators.scoring import Model
 from starsift.sources.tables import read_table, read_texts
 
 
+def word_lists(spark: SparkSession, data_dir: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """A data folder's stop words and lemmas; without a folder, just Spark's English stop words."""
+    if data_dir is None:
+        return english_stop_words(spark), None
+    return read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "noun_lemmas")
+
+
 def load_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
     """A preprocessor with the data folder's stop words and lemmas."""
-    return Preprocessor(
-        read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "noun_lemmas")
-    )
+    return Preprocessor(*word_lists(spark, data_dir))
 
 
 def load_scorer(

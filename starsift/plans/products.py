@@ -9,7 +9,9 @@ from starsift.plans.inputs import labelled_texts, load_preprocessor, load_scorer
 from starsift.sources.tables import read_table
 
 
-def product_sentiment_summary(spark: SparkSession, data_dir: str, model: object = None) -> DataFrame:
+def product_sentiment_summary(
+    spark: SparkSession, data_dir: str, model: object = None
+) -> DataFrame:
     """Summarise each product by its ratings and by its texts, and count where the two clash."""
     reviews = hybrid_reviews(labelled_texts(spark, data_dir), *load_scorer(spark, data_dir, model))
     return products.product_summary(reviews)

@@ -50,7 +50,7 @@ def word_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent words of each sentiment, with the weights that size a word cloud."""
+    """Each sentiment's hundred most frequent words, with the weights that size a word cloud."""
     reviews, stop_words = labelled_texts(spark, data_dir), read_table(spark, data_dir, "stop_words")
     return word_clouds.term_frequencies(reviews, "sentiment", "review_text", stop_words)
 
@@ -62,7 +62,7 @@ def label_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentiment's finished word cloud, with plurals and spellings merged and phrases joined."""
+    """Each sentiment's finished word cloud: plurals and spellings merged, phrases joined."""
     reviews, stop_words = labelled_texts(spark, data_dir), read_table(spark, data_dir, "stop_words")
     lemmas = read_table(spark, data_dir, "noun_lemmas")
     return word_clouds.word_cloud(reviews, "sentiment", "review_text", stop_words, lemmas)

@@ -52,7 +52,8 @@ def labelled(table: str) -> str:
                      case when coalesce(review_rating, '') in ({MARKERS}) then 0
                           when isfinite(parsed) then parsed end as rating
               from (select *,
-                           try_cast(regexp_extract(review_rating, '{number}', 1) as double) as parsed
+                           try_cast(regexp_extract(review_rating, '{number}', 1) as double)
+                               as parsed
                     from {table})))"""
 
 

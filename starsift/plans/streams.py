@@ -5,6 +5,7 @@ new. To keep one running, use :mod:`starsift.streaming` with an interval.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,16 +34,21 @@ _PRODUCTS_SCHEMA = (
 )
 
 
-def stream_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_review_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add each uploaded CSV export to the prepared review table, exactly once."""
     store = Store.open(spark, output_dir, "stream_review_files")
     inbox = land_uploads(read_texts(spark, data_dir, "review_files"), store.path("inbox"))
     query = uploads.start_upload_intake(inbox, load_preprocessor(spark, data_dir), store)
-    prepared = _caught_up(query, store, lambda: store.read_appended(uploads.PREPARED), _UPLOADS_SCHEMA)
+    read = partial(store.read_appended, uploads.PREPARED)
+    prepared = _caught_up(query, store, read, _UPLOADS_SCHEMA)
     return prepared.select("file_id", "sentiment", "processed_text", "word_count")
 
 
-def stream_rule_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rule_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label each delivered review by the phrase rules, and append it to a folder."""
     store = Store.open(spark, output_dir, "stream_rule_sentiment")
     events = stream_table(spark, data_dir, "review_feed")
@@ -57,7 +63,8 @@ def stream_score_reviews(
     store = Store.open(spark, output_dir, "stream_score_reviews")
     events = stream_table(spark, data_dir, "review_feed")
     query = scoring.start_scoring(events, *load_scorer(spark, data_dir, model), store)
-    return _caught_up(query, store, lambda: store.read_appended(scoring.SCORED_EVENTS), _SCORES_SCHEMA)
+    read = partial(store.read_appended, scoring.SCORED_EVENTS)
+    return _caught_up(query, store, read, _SCORES_SCHEMA)
 
 
 def stream_daily_agreement(
@@ -70,7 +77,9 @@ def stream_daily_agreement(
     return _caught_up(query, store, scoring.daily_agreement_table(store).read, _AGREEMENT_SCHEMA)
 
 
-def stream_product_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_product_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep live sentiment counts per product as reviews are added, edited and deleted."""
     store = Store.open(spark, output_dir, "stream_product_sentiment")
     query = products.start_product_counts(stream_table(spark, data_dir, "review_feed"), store)

@@ -7,7 +7,8 @@ RATING_LABELS = f"select review_id, rating, sentiment from {LABELLED_REVIEWS}"
 CLEANED_TEXTS = f"select review_id, {cleaned('review_text')} as cleaned_text from product_reviews"
 
 TOKENS = f"""
-    select review_id, coalesce(array_to_string(cut, ' '), '') as tokens, len(cut)::int as token_count
+    select review_id, coalesce(array_to_string(cut, ' '), '') as tokens,
+           len(cut)::int as token_count
     from (select review_id, {tokens("review_text")} as cut from product_reviews)"""
 
 PROCESSED_TEXTS = f"""

@@ -1,7 +1,5 @@
 """Reading and writing review exports in CSV form."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,18 +49,15 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_exports(folder: str, store: Store, multiline: bool = True) -> DataFrame:
-    """Store the reviews of all CSV files in ``folder`` as ``LOADED``, the rest as ``QUARANTINE``."""
+    """Store the reviews of a folder's CSV files as ``LOADED``, and the rest as ``QUARANTINE``."""
     scanned = materialize(scan_exports(store.spark, folder, multiline=multiline))
     return store.write_all({LOADED: accepted(scanned), QUARANTINE: rejected(scanned)})[LOADED]
 
 
 def scan_exports(
-    spark: SparkSession,
-    folder: str,
-    file_names: Sequence[str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, glob: str = "*", multiline: bool = True
 ) -> DataFrame:
-    """Read the CSV files of a folder, or those in ``file_names``, each by its own header.
+    """Read the CSV files of a folder whose names match ``glob``, each by its own header.
 
     The result has one row per record and per rejected file: ``file_id``, ``file_name``,
     ``review_id``, the review columns, and for rejects a ``reason`` and the offending ``record``.
@@ -72,24 +67,20 @@ def scan_exports(
     whose fields may hold line breaks has to be parsed from its start, as a stream; pass
     ``multiline=False`` for exports without them, and large files are split over many tasks.
     """
-
-    def of_files(scan: DataFrame) -> DataFrame:
-        scan = scan.withColumn("file_name", F.col("_metadata.file_name"))
-        return scan if file_names is None else scan.where(F.col("file_name").isin(*file_names))
-
-    lines = spark.read.text(folder)
-    headers = _first_lines(of_files(lines))
-    if file_names is None:
-        # Files of length zero have no line to be found by, but are in the listing.
-        listed = [(path.rsplit("/", 1)[-1],) for path in lines.inputFiles()]
-        headers = table_of(spark, listed, "file_name string").join(headers, "file_name", "left")
+    file_name = F.col("_metadata.file_name")
+    lines = spark.read.text(folder, pathGlobFilter=glob)
+    # Files of length zero have no line to be found by, but are in the listing.
+    names = [(path.rsplit("/", 1)[-1],) for path in lines.inputFiles()]
+    listed = table_of(spark, names, "file_name string")
+    headers = listed.join(_first_lines(lines.select("value", file_name)), "file_name", "left")
     layouts = broadcast_if_small(_layouts(headers))
     readable = layouts.where(F.col("reason").isNull()).drop("reason", "record")
 
     positions = [f"_c{i}" for i in range(readable.agg(F.max("width")).first()[0] or 1)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*positions, "record"]))
     reader = reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
-    records = _records(of_files(reader.csv(folder)), positions, readable)
+    parsed = reader.csv(folder, pathGlobFilter=glob).select("*", file_name)
+    records = _records(parsed, positions, readable)
 
     rejected_files = layouts.where(F.col("reason").isNotNull())
     rows = records.unionByName(
@@ -115,9 +106,10 @@ def with_stable_ids(reviews: DataFrame) -> DataFrame:
     The scan's own ids are unique but depend on how files were dealt to tasks. These do not, so a
     seed selects the same reviews on any cluster.
     """
-    firsts = broadcast_if_small(reviews.groupBy("file_name").agg(F.min("review_id").alias("_first")))
+    firsts = reviews.groupBy("file_name").agg(F.min("review_id").alias("_first"))
+    joined = reviews.join(broadcast_if_small(firsts), "file_name")
     stable = F.concat_ws(":", "file_name", F.col("review_id") - F.col("_first"))
-    return reviews.join(firsts, "file_name").withColumn("review_id", stable).select(*reviews.columns)
+    return joined.withColumn("review_id", stable).select(*reviews.columns)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ class KeyedTable:
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the same keys as ``rows``. Few keys spare the table a shuffle."""
-        keys = broadcast_if_small(rows.select(*self.key))
+        keys = broadcast_if_small(rows.select(*self.key).distinct())
         return self._resolve(lambda part: part.join(keys, list(self.key), "left_semi"))
 
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

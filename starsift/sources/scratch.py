@@ -32,12 +32,6 @@ def _local_folder() -> str:
     return Path(tempfile.mkdtemp(prefix="starsift-")).as_uri()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark ML cut the lineage of its iterations, in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in the shared space that nothing else uses."""
     application = spark.sparkContext.applicationId

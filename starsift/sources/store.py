@@ -8,7 +8,7 @@ nothing is ever deleted or overwritten.
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -96,10 +96,6 @@ class Store:
         """The current version of a table."""
         return self.spark.read.parquet(self.current(name))
 
-    def read_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table, built first unless an earlier run has finished it."""
-        return self.read(name) if self.has(name) else self.write(name, build())
-
     def append(self, tables: Mapping[str, DataFrame], batch_id: int) -> None:
         """Add a numbered batch to growing tables, skipping those that have it already."""
         behind = {name: df for name, df in tables.items() if self.latest_version(name) < batch_id}

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 
 from starsift.sources import filesystem
@@ -16,8 +16,8 @@ def land_uploads(uploads: DataFrame, folder: str) -> str:
     """Write each upload's ``content`` to ``<folder>/<file_id>.csv`` and return the folder.
 
     Executors write the files, under a hidden name first, so a stream that watches the folder
-    never sees half of one and a retried task lands the same file again. Spark's own writers would
-    need a folder per file, which makes every later listing slow.
+    never sees half of one. A file that has landed before is left as it is. Spark's own writers
+    would need a folder per file, which makes every later listing slow.
     """
     spark = uploads.sparkSession
     filesystem.make_folder(spark, folder)
@@ -27,11 +27,13 @@ def land_uploads(uploads: DataFrame, folder: str) -> str:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                hidden = f"{root}/.{uuid.uuid4().hex}"
+                path, hidden = f"{root}/{file_id}.csv", f"{root}/.{uuid.uuid4().hex}"
+                if system.get_file_info(path).type != FileType.NotFound:
+                    continue
                 with system.open_output_stream(hidden) as file:
                     # Streams overlook files of length zero; an empty line gets them reported.
                     file.write(content.as_buffer() or b"\n")
-                system.move(hidden, f"{root}/{file_id}.csv")
+                system.move(hidden, path)
             yield batch.select(["file_id"])
 
     landed = uploads.select("file_id", "content").mapInArrow(write_files, "file_id bigint")

@@ -20,7 +20,9 @@ def product_sentiment_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "product_sentiment", key=["product_id"], removed_when="reviews = 0")
 
 
-def start_product_counts(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_product_counts(
+    events: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`product_sentiment_table` current.
 
     State is kept per review, not per product: a batch withdraws each changed review's old

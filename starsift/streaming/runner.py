@@ -9,7 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starsift.sources.scratch import cached
 from starsift.sources.store import Store
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Copies may arrive arbitrarily late, so state only grows. RocksDB keeps it off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
@@ -19,17 +25,8 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     has arrived, and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {
-        # Copies may arrive arbitrarily late, so state only grows. RocksDB keeps it off the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # By default Spark starts a task for each file of a batch just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            store.spark.sparkContext.defaultParallelism
-        ),
-    }
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _unless_set(store.spark, defaults):
+    with _unless_set(store.spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start()
 
 

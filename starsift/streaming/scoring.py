@@ -1,5 +1,9 @@
 """Labelling reviews as they arrive, with the same functions that serve batches."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,10 +31,13 @@ def has_text() -> Column:
     return or_empty(F.col("review_text")) != ""
 
 
-def start_rule_labelling(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_rule_labelling(
+    events: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append the rule label of every delivered text to the Parquet folder ``RULE_LABELS``."""
-    labelled = with_rule_labels(events.where(has_text())).select("event_id", "review_id", *RULE_COLUMNS)
-    writer = labelled.writeStream.format("parquet").option("path", store.path(RULE_LABELS))
+    labelled = with_rule_labels(events.where(has_text()))
+    results = labelled.select("event_id", "review_id", *RULE_COLUMNS)
+    writer = results.writeStream.format("parquet").option("path", store.path(RULE_LABELS))
     return start(writer, store, RULE_LABELS, every)
 
 
@@ -90,4 +97,11 @@ def start_agreement_monitor(
 def _distinct_changes(events: DataFrame, *columns: str) -> DataFrame:
     """The first delivery of each new or edited review. A watermark would drop late events."""
     changes = events.where(F.col("change_kind") != DELETE).select("event_id", *columns)
-    return changes.dropDuplicates(["event_id"])
+    return changes.mapInArrow(_without_nearby_copies, changes.schema).dropDuplicates(["event_id"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle. A stream would send all copies of an event to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"], return_index=True)
+        yield batch.take(firsts)

@@ -1,5 +1,9 @@
 """Taking in CSV exports as they are dropped into a folder."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +19,16 @@ QUARANTINE = "quarantined_uploads"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream skips files that are a week older than the newest, and forgets those it took.
+_MAX_FILE_AGE = "36500d"
+
 
 def start_upload_intake(
     folder: str,
     preprocessor: Preprocessor,
     store: Store,
     every: str | None = None,
-    max_files_per_batch: int = 5000,
+    max_files_per_batch: int = 2000,
 ) -> StreamingQuery:
     """Append the reviews of each new file once to ``PREPARED``, and its rejects to ``QUARANTINE``.
 
@@ -30,12 +37,19 @@ def start_upload_intake(
     """
 
     def take_in(files: DataFrame, batch_id: int) -> None:
-        names = files.toArrow()["file_name"].to_pylist()
-        with cached(csv_exports.scan_exports(store.spark, folder, names)) as scanned:
+        names = map(unquote, files.toArrow()["file_name"].to_pylist())
+        records = csv_exports.scan_exports(store.spark, folder, _any_of(names))
+        # One task parses a whole file. The costlier text work is spread evenly, whatever its size.
+        with cached(records.repartition("review_id")) as scanned:
             prepared = prepare(csv_exports.accepted(scanned), preprocessor).drop("review_id")
             store.append({PREPARED: prepared, QUARANTINE: csv_exports.rejected(scanned)}, batch_id)
 
     reader = store.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    listing = reader.option("maxFilesPerTrigger", max_files_per_batch).load(folder)
-    writer = listing.select("_metadata.file_name").writeStream.foreachBatch(take_in)
+    reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    writer = reader.load(folder).select("_metadata.file_name").writeStream.foreachBatch(take_in)
     return start(writer, store, PREPARED, every)
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """A glob that matches exactly these file names."""
+    return "{" + ",".join(re.sub(r"[\\{}\[\]*?,^]", r"\\\g<0>", name) for name in names) + "}"

@@ -7,25 +7,26 @@ from datetime import UTC, datetime, timedelta
 from itertools import cycle, product
 
 TEXTS = [
-    None, "", " ", " 　 ", "N/A", " N/A", "none", "<NA>", "!!!", "the and of", "'",
-    "Great <b>LOVE</b>ly glove, 5 < 6 and 7 > 2", "a <b\n> c <i > d <\r> e <3 <3",
-    "see http://shop.example/a?b=1! then awww... www http", "ht<i>tp://fused.example gone",
+    None, "", " ", "\u00a0\u3000\u2028", "N/A", " N/A", "none", "<NA>", "!!!", "the and of", "'",
+    "Great <b>LOVE</b>ly glove, 5 < 6 and 7 > 2", "a <b\n> c <i\u2028> d <\r> e <3 <3",
+    "see http://shop.example/a?b=1!\u00a0then awww... www http", "ht<i>tp://fused.example gone",
     "Don't, CAN'T, won't; it's we'll they've I'm she'd dogs' rock'n'roll cannot n't 's ''s don't's",
-    "isn’t café’s naïve été İstanbul Kelvin ΟΔΟΣ 𝒜𝒜 ٣٣ ½½ 👍👍 ミルソカ",
+    "isn’t café’s naïve e\u0301té İstanbul \u212aelvin ΟΔΟΣ 𝒜𝒜 ٣٣ ½½ 👍👍 ミルソカ",
     "snake_case x y 42 42's 4x4 o'clock's BOX'S", "tab\tcr\rvt\x0bnel\x85fs\x1cnul\x00end\r",
     ' lead, "quoted", back\\slash\\" \r\nCRLF\nLF trail ', "#not a comment",
     "boxes box buses bus buse glasses glass women woman cities city dishes dish quizzes s men man",
     "Not worth it: broke, junk, WASTE OF MONEY", "bad but good", "wouldn't recommend",
-    "poor poor poor and overpriced?!", "It sucks. Super happy, super terrible.", "a+ (really) <3 ?!",
-    "good good good", "good good good", "tie", "mice feet leaves", "very well-made handle",
-    "well made", " ".join(f"w{i % 70} good" for i in range(130)), "﻿marked",
+    "poor poor poor and overpriced?!", "It sucks. Super happy, super terrible.",
+    "a+ (really) <3 ?!", "good good good", "good good good", "tie", "mice feet leaves",
+    "very well-made handle", "well made", " ".join(f"w{i % 70} good" for i in range(130)),
+    "\ufeffmarked",
     *["battery life beats Battery Life of other batteries; the screen door"] * 12,
 ]
 TITLES = [None, "", " ", "N/A", "This", "Don't BUY <i>these</i> boxes!", "👍", "Great", "the"]
 RATINGS = [
     "5", "1", "3", "4", "2", None, "", "NaN", "-nan", " N/A", " ", " 5 ", "5.", ".5", "+4", "5e0",
     "10", "-1", "3.99", "2.01", "5d", "1f", "0x5", "4,5", "five", "Infinity", "1e999", "1e-999",
-    "\t4\n", " 5", "٥", "5e", ".", "4 5", "1_0",
+    "\t4\n", "\u00a05", "٥", "5e", ".", "4 5", "1_0",
 ]
 CATEGORIES = [None, "", "N/A", "Gifts", "Gifts, Gifts,gifts,Gifts", "Toys,", ",", "N/A,Toys"]
 
@@ -56,9 +57,8 @@ def export(header, records, line_end="\n", quoting=csv.QUOTE_MINIMAL):
 
 def tables():
     """The rows of every input table."""
-    reviews = list(
-        zip(cycle([1, 1, 2, None, 3, 1, 4]), cycle(CATEGORIES), cycle(TITLES), TEXTS * 3, cycle(RATINGS))
-    )
+    products = cycle([1, 1, 2, None, 3, 1, 4])
+    reviews = list(zip(products, cycle(CATEGORIES), cycle(TITLES), TEXTS * 3, cycle(RATINGS)))
     kinds = cycle(["new", "edit", "new", "delete", "new", "DELETE", "edit"])
     arrivals = cycle([START + DAY, START + DAY + TICK, START - DAY])
     events = [
@@ -93,8 +93,9 @@ def tables():
             ("good", "moderate_negative"), ("love", "positive"), ("a+ (really)", "positive"),
             ("?!", "moderate_negative"), ("<3", "positive"), ("Well-made", "positive"),
             ("well-made handle", "positive"), ("junk", "strong_negative"),
-            ("junk", "moderate_negative"), ("waste of money", "strong_negative"), (" it", "positive"),
-            ("👍", "positive"), (None, "positive"), ("", "positive"), ("bad", None), ("poor", "Poor"),
+            ("junk", "moderate_negative"), ("waste of money", "strong_negative"),
+            (" it", "positive"), ("👍", "positive"), (None, "positive"), ("", "positive"),
+            ("bad", None), ("poor", "Poor"),
         ],
         "token_weights": [
             ("good", -900, 0, 2500), ("poor", 3000, 0, -2000), ("tie", 0, 700, 700),
@@ -106,13 +107,15 @@ def tables():
 def _files(reviews):
     header = ["categories", "reviews.title", "reviews.text", "reviews.rating"]
     records = [review[1:] for review in reviews if not (review[3] or "").endswith("\r")]
+    reordered = [("x", *record[::-1], "") for record in records[90:]]
     short_header = "reviews.rating,reviews.title,reviews.text"
     return [
         export(header, records[:60]),
-        "﻿" + export(header, records[40:100], "\r\n", csv.QUOTE_ALL),
-        export(["a,b", *header[::-1], "z"], [("x", *r[::-1], "") for r in records[90:]], "\r\n")[:-2],
+        "\ufeff" + export(header, records[40:100], "\r\n", csv.QUOTE_ALL),
+        export(["a,b", *header[::-1], "z"], reordered, "\r\n")[:-2],
         export(header, records[:60]),
-        f"﻿{short_header}\r\n5,t,crlf\r\n\r\n\n4,t,lf\n3,short\r\n2\n1,t,x,extra\r\n1,t,x,\n,,\n \n",
+        f"\ufeff{short_header}\r\n5,t,crlf\r\n\r\n\n4,t,lf\n3,short\r\n2\n"
+        "1,t,x,extra\r\n1,t,x,\n,,\n \n",
         f'{short_header}\n{short_header}\n"N/A","",NULL\n5,"a,b",c,d,e,f,g,h\n5,,"x\n\ny",,,\n""\n',
         f"{short_header}\n",
         "reviews.text,reviews.title,Reviews.Rating\ngood,t,5\n",
