@@ -1,15 +1,21 @@
 """Helpers for building test tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.sources import filesystem
+from starsift.sources.small_tables import table_of
 from starsift.sources.tables import SCHEMAS
 
 
@@ -28,6 +34,23 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def review(review_id, text="fine", rating="5", title=None, product_id=1):
+    """A row of ``product_reviews``."""
+    return (review_id, product_id, None, title, text, rating, None)
+
+
+def frame(spark, name: str, rows) -> DataFrame:
+    """Tuples as a DataFrame with the schema of the input table ``name``."""
+    return table_of(spark, rows, SCHEMAS[name])
+
+
+def evaluate(spark, function, values) -> list:
+    """What a column function gives for each of some strings."""
+    table = table_of(spark, enumerate(values), "position int, value string").repartition(2)
+    results = table.select("position", function(F.col("value"))).collect()
+    return [result for _, result in sorted(results)]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-memory DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
@@ -72,3 +95,31 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_publishing(table: str):
+    """Expect the block to die after it has written ``table``, but before that version counts."""
+    touch = filesystem.touch
+
+    def failing_touch(spark, path):
+        if f"/{table}/" in path:
+            raise OSError("stopped by the test")
+        touch(spark, path)
+
+    with patch.object(filesystem, "touch", failing_touch):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
