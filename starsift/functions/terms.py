@@ -43,3 +43,8 @@ def without_possessive(word: Column) -> Column:
     """The word without one final 's."""
     possessive = word.endswith("'s") | word.endswith("'S")
     return F.when(possessive, F.left(word, F.length(word) - 2)).otherwise(word)
+
+
+def without_clitics(processed: Column) -> Column:
+    """Processed text without the tokens 'll, 're, 've, 's, 'm and 'd, which say nothing alone."""
+    return F.regexp_replace(processed, "(?i)(?<![^ ])'(?:ll|re|ve|s|m|d)(?![^ ])", "")

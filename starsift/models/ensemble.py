@@ -14,6 +14,7 @@ from starsift.models.neural import NeuralClassifier
 from starsift.models.training import TrainingSettings
 from starsift.models.tree_growing import ForestSettings
 from starsift.operators.scoring import Model
+from starsift.operators.tfidf import TfidfVocabulary
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
@@ -39,12 +40,13 @@ class Ensemble(Model, Saveable):
         data: TrainingData,
         network_settings: TrainingSettings = TrainingSettings(),
         forest_settings: ForestSettings = ForestSettings(),
+        vocabulary: TfidfVocabulary | None = None,
     ) -> "Ensemble":
-        """Fit both models on the same train rows, side by side."""
+        """Fit both models on the same train rows. The forest may be given its ``vocabulary``."""
         network, forest = concurrently(
             data.train.sparkSession,
             lambda: NeuralClassifier.fit(data, network_settings),
-            lambda: ForestClassifier.fit(data, forest_settings),
+            lambda: ForestClassifier.fit(data, forest_settings, vocabulary),
         )
         return cls(network, forest)
 

@@ -5,6 +5,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,28 @@ class BatchModel(Model):
         return df.withColumn("scores", supplied_scores(or_empty(F.col(text_col))))
 
 
+class SparkMLModel(Model):
+    """A fitted Spark ML pipeline from the text in ``input_col`` to a ``probability`` vector."""
+
+    def __init__(
+        self,
+        fitted: Transformer,
+        classes: Sequence[str] = SENTIMENTS,
+        input_col: str = "processed_text",
+    ):
+        self._fitted, self.classes, self._input_col = fitted, tuple(classes), input_col
+
+    def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
+        # Packed into one column, the reviews' own cannot clash with those that the stages add.
+        text = or_empty(F.col(text_col)).alias(self._input_col)
+        scored = self._fitted.transform(df.select(F.struct("*").alias("_review"), text))
+        return scored.select("_review.*", vector_to_array("probability").alias("scores"))
+
+
 def as_model(model: Any) -> Model:
-    """A table of token weights, a batch function or a ready model, as a :class:`Model`."""
+    """A weight table, a Spark ML pipeline, a batch function or a ready model as a ``Model``."""
+    if isinstance(model, Transformer):
+        return SparkMLModel(model)
     if isinstance(model, DataFrame):
         return TokenWeightModel(model)
     return model if isinstance(model, Model) else BatchModel(model)

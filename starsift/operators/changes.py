@@ -5,12 +5,9 @@ highest ``event_id``. Stored rows remember that event, and deleted reviews stay
 copies, late arrivals and replays change nothing.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.labels import SENTIMENTS
 from starsift.operators.preparation import label_reviews
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.scratch import cached
@@ -21,39 +18,23 @@ NEW, DELETE = "new", "delete"
 REVIEW_FIELDS = ("product_id", "review_title", "review_text", "review_rating", "sentiment")
 
 
-def latest_states(events: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per review, the ``fields`` of its deciding event, that event's order and ``deleted``."""
+def latest_states(events: DataFrame) -> DataFrame:
+    """Per review, the fields of its deciding event, that event's time and id, and ``deleted``."""
     deleted = (F.col("change_kind") == DELETE).alias("deleted")
-    state = F.struct("changed_at", F.col("event_id").alias("last_event_id"), deleted, *fields)
+    event_id = F.col("event_id").alias("last_event_id")
+    state = F.struct("changed_at", event_id, deleted, *REVIEW_FIELDS)
     deciding = F.max_by(state, F.struct("changed_at", "event_id")).alias("state")
     return label_reviews(events).groupBy("review_id").agg(deciding).select("review_id", "state.*")
 
 
 def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``states`` that outrank what is stored, each with the stored row as ``previous``."""
+    """The ``states`` that outrank what is stored."""
+    rank = F.struct("changed_at", "last_event_id")
     # Rows that no event has touched yet are outranked by any, so they need not be looked up.
     touched = stored.where(F.col("last_event_id").isNotNull())
-    previous = touched.select("review_id", F.struct(*stored.columns).alias("previous"))
-    rank = F.struct("changed_at", "last_event_id")
-    previous_rank = F.struct("previous.changed_at", "previous.last_event_id")
-    return states.join(previous, "review_id", "left").where(rank > previous_rank)
-
-
-def product_count_changes(states: DataFrame) -> DataFrame:
-    """How :func:`newer_states` change each product's number of reviews, in all and by sentiment."""
-    fields = ("product_id", "sentiment", "deleted")
-    moves = F.stack(F.lit(2), *fields, F.lit(1), *[f"previous.{f}" for f in fields], F.lit(-1))
-
-    def net_steps(sentiment: str) -> Column:
-        own = F.when(F.col("sentiment") == sentiment, F.col("step")).otherwise(0)
-        return F.sum(own).alias(sentiment)
-
-    return (
-        states.select(moves.alias(*fields, "step"))
-        .where(F.col("product_id").isNotNull() & ~F.col("deleted"))
-        .groupBy("product_id")
-        .agg(F.sum("step").alias("reviews"), *map(net_steps, SENTIMENTS))
-    )
+    held = touched.select(F.col("review_id").alias("held_id"), rank.alias("held_rank"))
+    outranked = (F.col("review_id") == F.col("held_id")) & (rank <= F.col("held_rank"))
+    return states.join(held, outranked, "left_anti")
 
 
 def add_counts(table: KeyedTable, changes: DataFrame, version: int) -> None:
@@ -86,9 +67,7 @@ class ReviewTable:
 
     def merge(self, events: DataFrame) -> None:
         """Apply a batch of events, wholly or not at all. Only changed reviews are written."""
-        stored = self._table.read().select("review_id", "changed_at", "last_event_id")
-        changed = newer_states(latest_states(events, REVIEW_FIELDS), stored)
-        self._table.upsert(changed.drop("previous"))
+        self._table.upsert(newer_states(latest_states(events), self._table.read()))
 
     def read(self) -> DataFrame:
         """The live reviews, each with the ``last_event_id`` that changed it."""

@@ -14,7 +14,11 @@ from starsift.sources.tables import read_table, read_texts
 def analyze_misclassifications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the misclassified reviews with their number, transitions, top words and examples."""
+    """Store the misclassified reviews with their number, transitions, top words and examples.
+
+    The place to start when a classifier disappoints. One row per review whose two labels differ, or
+    that lacks either, with its length.
+    """
     store = Store.open(spark, output_dir, "analyze_misclassifications")
     errors = ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).misclassified()
     stored = store.write("misclassified", errors)
@@ -35,12 +39,20 @@ def error_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_transition_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each true label, how often it was mistaken for each sentiment."""
+    """For each true label, how often it was mistaken for each sentiment.
+
+    One row per true label with any error. Predictions that are no sentiment count together, as
+    ``as_other``.
+    """
     return ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).transition_table()
 
 
 def error_top_words(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The most common words in misclassified reviews."""
+    """The most common words in misclassified reviews.
+
+    Words are only lowercased, so that markup and punctuation that may confuse a classifier show up
+    too.
+    """
     return ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).top_words(count)
 
 
@@ -50,7 +62,11 @@ def error_examples(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 
 def error_rate_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether short or long reviews are misclassified more often, for each true label."""
+    """Whether short or long reviews are misclassified more often, for each true label.
+
+    One row per true label and band of lengths. Bands double in width and are named by their fewest
+    words.
+    """
     return ErrorAnalysis(read_texts(spark, data_dir, "audited_reviews")).rate_by_length()
 
 
@@ -60,7 +76,10 @@ def predicted_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Three random reviews for each predicted label, shortened for reading."""
+    """Three random reviews for each predicted label, shortened for reading.
+
+    A spot check of what each label means in practice. Another ``seed`` gives other examples.
+    """
     audited = read_table(spark, data_dir, "audited_reviews")
     return examples_per_label(audited, "pred_label", "audit_id", seed=seed)
 
@@ -72,7 +91,11 @@ def analysis_dashboard(
     true_col: str | None = "true_label",
     pred_col: str | None = "pred_label",
 ) -> DataFrame:
-    """Store the dashboard: accuracy, confusions, class report, shares, words, lengths, examples."""
+    """Store the dashboard: accuracy, confusions, class report, shares, words, lengths, examples.
+
+    Returns one row per section, item and metric. With only one of the two label columns the
+    comparisons are left out; with neither, the job says so and stops.
+    """
     store = Store.open(spark, output_dir, "analysis_dashboard")
     audited = read_texts(spark, data_dir, "audited_reviews")
     stop_words = read_table(spark, data_dir, "stop_words")

@@ -21,14 +21,21 @@ _VOCABULARY_SIZES = (100, 1_000, 10_000, 100_000)
 
 
 def word_index(spark: SparkSession, data_dir: str, max_words: int = MAX_WORDS) -> DataFrame:
-    """Number the most frequent words for a sequence model's vocabulary."""
+    """Number the most frequent words for a sequence model's vocabulary.
+
+    Ids run from 1 in order of frequency and stay below ``max_words``; 0 is kept for padding.
+    """
     return WordIndex.fit(read_texts(spark, data_dir, "product_reviews"), max_words=max_words).words
 
 
 def padded_sequences(
     spark: SparkSession, data_dir: str, max_words: int = MAX_WORDS, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Encode every review as a fixed number of word ids."""
+    """Encode every review as a fixed number of word ids.
+
+    For sequence models that need inputs of equal length. Unknown words are dropped, the last ids
+    are kept, and zeros fill the front. The counts of known and unknown words cover the whole text.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     encoded = WordIndex.fit(reviews, max_words=max_words).encode(reviews, "review_id")
     padded = _as_text(pad_sequence(F.col("word_ids"), length)).alias("word_ids")
@@ -36,7 +43,11 @@ def padded_sequences(
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the audited reviews each vocabulary size loses, and how many overflow 100 ids."""
+    """How much of the audited reviews each vocabulary size loses, and how many overflow 100 ids.
+
+    Use it to choose a sequence model's limits. One row per size; the words are ranked on the
+    product reviews, so the audited ones stand for unseen text.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     index = WordIndex.fit(reviews, max_words=max(_VOCABULARY_SIZES))
     held_out = read_texts(spark, data_dir, "audited_reviews")
@@ -44,7 +55,11 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Map the audited labels to class numbers and targets, and save the table that decodes them."""
+    """Map the audited labels to class numbers and targets, and save the table that decodes them.
+
+    One row per review with a label. Classes are numbered in code point order; the target is one-hot
+    for more than two classes, and else the class number.
+    """
     store = Store.open(spark, output_dir, "encode_labels")
     audited = read_table(spark, data_dir, "audited_reviews").dropna(subset="true_label")
     labels = LabelIndex.fit(audited, "true_label")

@@ -23,7 +23,7 @@ from starsift.operators.splitting import split_rows
 from starsift.operators.tfidf import TfidfVocabulary
 from starsift.plans.inputs import word_lists
 from starsift.plans.outputs import evaluation_tables, store_profile, store_splits
-from starsift.sources.csv_exports import LOADED, QUARANTINE, load_exports, with_stable_ids
+from starsift.sources import csv_exports
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Store
 from starsift.sources.tables import read_texts
@@ -47,7 +47,7 @@ def run_files_to_predictions(
     """Run everything on the uploaded exports: load, prepare, split, profile, train and label."""
     store = Store.open(spark, output_dir, "run_files_to_predictions")
     inbox = store.path("inbox")
-    if not store.has(LOADED):
+    if not store.has(csv_exports.RECORDS):
         land_uploads(read_texts(spark, data_dir, "review_files"), inbox)
     return run_exports(spark, inbox, store.root, sample_size, seed, *word_lists(spark, data_dir))
 
@@ -70,7 +70,7 @@ def run_exports(
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
     run = _Run(Store(spark, output_dir), input_dir, sample_size, seed, stop_words, lemmas)
     run.pin_arguments()
-    run.stage(run.load, LOADED, QUARANTINE)
+    run.stage(run.load, csv_exports.RECORDS, csv_exports.QUARANTINE)
     run.stage(run.prepare, "prepared_reviews")
     run.stage(run.split, "splits", "split_sizes")
     concurrently(
@@ -114,10 +114,10 @@ class _Run:
             step()
 
     def load(self) -> None:
-        load_exports(self.input_dir, self.store)
+        csv_exports.load_exports(self.input_dir, self.store)
 
     def prepare(self) -> None:
-        loaded = with_stable_ids(self.store.read(LOADED))
+        loaded = csv_exports.with_stable_ids(csv_exports.loaded_reviews(self.store))
         preprocessor = Preprocessor(self.stop_words, self.lemmas)
         prepared = prepare(loaded, preprocessor, sample_size=self.sample_size, seed=self.seed)
         self.store.write("prepared_reviews", prepared)

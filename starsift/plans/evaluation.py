@@ -20,19 +20,30 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support of the stored predictions, per class and on average."""
+    """Precision, recall, F1 and support of the stored predictions, per class and on average.
+
+    Shows the weak classes that accuracy alone hides. Reviews that lack either label are left out.
+    """
     return metrics.classification_report(_stored_pairs(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored predictions for every pair of true and predicted label."""
+    """Count the stored predictions for every pair of true and predicted label.
+
+    Shows which classes are taken for which. Every label that occurs is on both axes, and empty
+    cells are listed with 0.
+    """
     return metrics.confusion_matrix(_stored_pairs(spark, data_dir))
 
 
 def evaluate_model_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each logged model's loss, accuracy, precision, recall, class report and confusions."""
+    """Store each logged model's loss, accuracy, precision, recall, class report and confusions.
+
+    Returns one row per model, measured on the reviews whose human label is one of its classes. For
+    precision and recall, a model claims a class only with a score above one half.
+    """
     store = Store.open(spark, output_dir, "evaluate_model_scores")
     by, labels = ["model_name"], ("true_label", "pred_label")
     judged = materialize(_judged_scores(spark, data_dir).select(*by, *labels, "scores"))
@@ -48,7 +59,11 @@ def evaluate_model_scores(
 def evaluate_ensemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the class report and the confusion matrix of the logged models' weighted vote."""
+    """Store the class report and the confusion matrix of the logged models' weighted vote.
+
+    Tells whether blending beats the single models. Returns the class report over the labelled
+    reviews that both have scored.
+    """
     store = Store.open(spark, output_dir, "evaluate_ensemble")
     audited, log = _audited_and_log(spark, data_dir)
     votes = score_logs.blend_scores(log, tasks=["three_class"])
@@ -62,35 +77,59 @@ def evaluate_ensemble(
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each logged model's confidence with its accuracy, in ten bands of confidence."""
+    """Compare each logged model's confidence with its accuracy, in ten bands of confidence.
+
+    The hybrid trusts a model by its confidence, which is sound only where the two are close. One
+    row per model and band with any review.
+    """
     judged = _judged_scores(spark, data_dir)
     return metrics.calibration(judged, "true_label", "pred_label", by=["model_name"])
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the rules, both models, their ensemble and the hybrid on the same reviews."""
+    """Compare the rules, both models, their ensemble and the hybrid on the same reviews.
+
+    One row per method. Only reviews with a human sentiment and usable scores from both models take
+    part, so no method gets easier cases than another.
+    """
     audited = read_texts(spark, data_dir, "audited_reviews")
     return tuning.compare_classifiers(audited, read_table(spark, data_dir, "model_scores"))
 
 
 def hybrid_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the hybrid at each confidence threshold, to choose where the rules take over."""
+    """Measure the hybrid at each confidence threshold, to choose where the rules take over.
+
+    One row for every fifth percent, with the number of reviews that the rules decide and the
+    accuracy.
+    """
     audited = read_texts(spark, data_dir, "audited_reviews")
     return tuning.sweep_hybrid_threshold(audited, read_table(spark, data_dir, "model_scores"))
 
 
 def ensemble_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the ensemble's accuracy at each mix of its two models."""
+    """Measure the ensemble's accuracy at each mix of its two models.
+
+    A check on the default weights. One row for every fifth percent of weight on the sequence model;
+    ``is_best`` marks the lowest of the best.
+    """
     return tuning.sweep_ensemble_weight(*_audited_and_log(spark, data_dir))
 
 
 def fit_ensemble_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the mix of the two models that has the lowest cross-entropy."""
+    """Find the mix of the two models that has the lowest cross-entropy.
+
+    Finer than the sweep, and it rewards good probabilities rather than only right labels. One row,
+    with the loss of the default weights for comparison.
+    """
     return tuning.fit_ensemble_weight(*_audited_and_log(spark, data_dir))
 
 
 def rule_phrase_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each built-in phrase fires and the rating agrees, to find misleading phrases."""
+    """How often each built-in phrase fires and the rating agrees, to find misleading phrases.
+
+    One row per phrase. Its ``agreement`` is the share of the reviews holding it whose rating has
+    its polarity, and null if there are none.
+    """
     return phrase_precision(labelled_texts(spark, data_dir))
 
 

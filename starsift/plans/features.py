@@ -17,7 +17,11 @@ from starsift.sources.tables import read_table, read_texts
 def extract_all_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the lexicon, length, punctuation and title features of the prepared reviews."""
+    """Store the lexicon, length, punctuation and title features of the prepared reviews.
+
+    One row per prepared review, for analysis and for models that take numbers. Words and lengths
+    are those of the processed text; punctuation is counted in the raw text.
+    """
     store = Store.open(spark, output_dir, "extract_all_features")
     columns = ("review_id", "sentiment", *LEXICON_FEATURES, *SYNTACTIC_FEATURES)
     table = features.with_all_features(prepared_reviews(spark, data_dir)).select(*columns)
@@ -25,28 +29,44 @@ def extract_all_features(
 
 
 def lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the built-in positive and negative words of each review, and give their ratio."""
+    """Count the built-in positive and negative words of each review, and give their ratio.
+
+    A cheap sign of a review's tone. Only whole words of the cleaned text match, each once; a ratio
+    above 1 leans positive.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     cleaned = reviews.withColumn("cleaned_text", clean_text(F.col("review_text")))
     return features.with_lexicon_features(cleaned).select("review_id", *LEXICON_FEATURES)
 
 
 def large_lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon features with the supplied opinion terms in place of the built-in words."""
+    """The lexicon features with the supplied opinion terms in place of the built-in words.
+
+    For hand-kept lists of thousands of words and phrases. Terms are cleaned like the text and match
+    as runs of whole words; each counts once per review.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews").select("review_id", "review_text")
     terms = read_table(spark, data_dir, "opinion_terms")
     return with_listed_lexicon_features(reviews, terms, "review_id").drop("review_text")
 
 
 def syntactic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each raw review's length, word length, punctuation and title."""
+    """Measure each raw review's length, word length, punctuation and title.
+
+    These describe how a review is written rather than what it says. One row per review, with zeros
+    where the text or title is null.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     measured = features.with_syntactic_features(reviews, "review_text")
     return measured.select("review_id", *SYNTACTIC_FEATURES)
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word and pair of neighbouring words, in total and by number of reviews."""
+    """Count every word and pair of neighbouring words, in total and by number of reviews.
+
+    The full table from which vocabularies are chosen: one row per term, however rare. A word is a
+    lowercased run of two or more letters, digits or underscores.
+    """
     return tfidf.count_terms(read_texts(spark, data_dir, "product_reviews"))
 
 
@@ -58,7 +78,11 @@ def tfidf_vocabulary(
     min_reviews: int = 1,
     max_review_share: float = 1.0,
 ) -> DataFrame:
-    """Choose the TF-IDF features with their positions and idf, and store the first twenty names."""
+    """Choose the TF-IDF features with their positions and idf, and store the first twenty names.
+
+    One row for each of the ``max_features`` most frequent terms among those that occur in at least
+    ``min_reviews`` and at most ``max_review_share`` of the reviews.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     limits = (max_features, min_reviews, max_review_share)
     fitted = TfidfVocabulary.fit(reviews, "review_text", *limits)
@@ -75,13 +99,21 @@ def tfidf_feature_names(
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's unit-length TF-IDF vector, over a vocabulary fitted on the same reviews."""
+    """Every review's unit-length TF-IDF vector, over a vocabulary fitted on the same reviews.
+
+    The sparse matrix in long form, one row per review and known term, ready for joins or for a
+    model. A review without a known term has no rows.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     return TfidfVocabulary.fit(reviews).weights(reviews, "review_id")
 
 
 def label_top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty terms that most set each sentiment apart, by mean TF-IDF weight."""
+    """The twenty terms that most set each sentiment apart, by mean TF-IDF weight.
+
+    Unlike plain counts, this leaves out words that all reviews use: terms rank by how far their
+    mean weight in a sentiment exceeds that in all other reviews.
+    """
     reviews = labelled_texts(spark, data_dir)
     return tfidf.distinctive_terms(reviews, TfidfVocabulary.fit(reviews), "sentiment", "review_id")
 
@@ -89,7 +121,11 @@ def label_top_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_tfidf_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save a vocabulary on the prepared reviews, and store the audited reviews' vectors."""
+    """Fit and save a vocabulary on the prepared reviews, and store the audited reviews' vectors.
+
+    Held-out reviews are weighed with the vocabulary as it was saved, so they cannot leak into it.
+    One row per audited review and known term.
+    """
     store = Store.open(spark, output_dir, "build_tfidf_features")
     preprocessor = load_preprocessor(spark, data_dir)
     prepared = prepare(read_texts(spark, data_dir, "product_reviews"), preprocessor)

@@ -14,7 +14,12 @@ from starsift.sources.uploads import land_uploads
 def load_review_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the uploaded CSV exports into one stored table, and quarantine what cannot be read."""
+    """Read the uploaded CSV exports into one stored table, and quarantine what cannot be read.
+
+    Exports differ in their columns, so each file is read by its own header. One row per record,
+    repeats included, with missing markers turned into null. Files without a title, text or rating
+    column, and records with surplus fields, are set aside with the reason.
+    """
     store = Store.open(spark, output_dir, "load_review_files")
     folder = land_uploads(read_texts(spark, data_dir, "review_files"), new_folder(spark, "uploads"))
     return csv_exports.load_exports(folder, store).select("file_id", *csv_exports.EXPORT_HEADERS)
@@ -23,7 +28,11 @@ def load_review_files(
 def export_reviews_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the reviews as CSV files that replace any earlier export, and read them back."""
+    """Export the reviews as CSV files that replace any earlier export, and read them back.
+
+    For tools that expect the export layout. Reading back proves the round trip: every value is
+    unchanged, except that the empty string returns as null.
+    """
     store = Store.open(spark, output_dir, "export_reviews_csv")
     with store.publish("export") as folder:
         csv_exports.write_export(read_texts(spark, data_dir, "product_reviews"), folder)
@@ -33,7 +42,11 @@ def export_reviews_csv(
 def merge_review_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed of new, edited and deleted reviews into the stored table; safe to rerun."""
+    """Merge the feed of new, edited and deleted reviews into the stored table; safe to rerun.
+
+    A review takes the state of its latest event, in whatever order and batches the events come. One
+    row per live review, with its sentiment and the event that last changed it.
+    """
     table = ReviewTable(Store.open(spark, output_dir, "merge_review_changes"))
     table.create(read_table(spark, data_dir, "product_reviews"))
     table.merge(read_table(spark, data_dir, "review_feed"))
@@ -41,5 +54,9 @@ def merge_review_changes(
 
 
 def audit_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, blank and unusable values of each raw field."""
+    """Count the missing, blank and unusable values of each raw field.
+
+    Run it before preparing new data, since preparation fills in or mislabels such values without a
+    word. One row per field; its five counts add up to the number of reviews.
+    """
     return audit_fields(read_texts(spark, data_dir, "product_reviews"))

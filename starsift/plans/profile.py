@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import parse_rating
+from starsift.functions.terms import without_clitics
 from starsift.functions.text import word_count
 from starsift.operators import profiling, sketches, word_clouds
 from starsift.operators.preparation import label_reviews
 from starsift.operators.quantiles import box_stats, describe
-from starsift.plans.inputs import labelled_texts, prepared_reviews
+from starsift.plans.inputs import labelled_texts, prepared_reviews, word_lists
 from starsift.plans.outputs import store_profile
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Store
@@ -16,14 +17,22 @@ from starsift.sources.tables import read_table
 
 
 def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the report on the prepared reviews: size, balance, lengths, ratings and top items."""
+    """Store the report on the prepared reviews: size, balance, lengths, ratings and top items.
+
+    A first look at a data set before training on it. One row per section, item and metric. A second
+    table names the sentiments that have no reviews or no words.
+    """
     store = Store.open(spark, output_dir, "profile_dataset")
     prepared = materialize(prepared_reviews(spark, data_dir).select(*profiling.PROFILED_COLUMNS))
     return store_profile(store, prepared, read_table(spark, data_dir, "stop_words"))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, percentage and text coverage of each sentiment, absent ones included."""
+    """Count, percentage and text coverage of each sentiment, absent ones included.
+
+    Shows how unbalanced the classes are, and so what accuracy mere guessing would reach. Always
+    three rows; ``is_smallest`` marks the rarest sentiment that occurs.
+    """
     labelled = label_reviews(read_table(spark, data_dir, "product_reviews"))
     return profiling.sentiment_distribution(labelled)
 
@@ -34,52 +43,89 @@ def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact quartiles of the ratings."""
+    """Count, mean, standard deviation, extremes and exact quartiles of the ratings.
+
+    One row. Missing ratings count as 0 and malformed ones not at all, so a minimum or maximum
+    outside the stars points to dirty data.
+    """
     reviews = read_table(spark, data_dir, "product_reviews")
     return describe(reviews, parse_rating(F.col("review_rating")), count_as="ratings")
 
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The product categories that reviews mention most often."""
+    """The product categories that reviews mention most often.
+
+    Items count exactly as they are written between the commas, so differences in case or spacing
+    show up as categories of their own.
+    """
     return profiling.top_categories(read_table(spark, data_dir, "product_reviews"), count)
 
 
 def word_count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact numbers behind a box plot of review length for each sentiment."""
+    """The exact numbers behind a box plot of review length for each sentiment.
+
+    Shows whether complaints run longer than praise. One row per sentiment with its quartiles, its
+    whiskers at 1.5 interquartile ranges and its number of outliers.
+    """
     return box_stats(labelled_texts(spark, data_dir), "sentiment", word_count(F.col("review_text")))
 
 
 def label_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentiment's hundred most frequent words, with the weights that size a word cloud."""
+    """Each sentiment's hundred most frequent words, with the weights that size a word cloud.
+
+    Words come from the lowercased raw text, without stop words and numbers. A sentiment's most
+    frequent word has the weight 1.
+    """
     reviews, stop_words = labelled_texts(spark, data_dir), read_table(spark, data_dir, "stop_words")
     return word_clouds.term_frequencies(reviews, "sentiment", "review_text", stop_words)
 
 
 def label_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-word phrases that stand out statistically in each sentiment's reviews."""
+    """The two-word phrases that stand out statistically in each sentiment's reviews.
+
+    Finds set phrases that counts of single words hide. One row per sentiment and pair of neighbours
+    that attract each other with a log-likelihood ratio above 30.
+    """
     reviews, stop_words = labelled_texts(spark, data_dir), read_table(spark, data_dir, "stop_words")
     return word_clouds.collocations(reviews, "sentiment", "review_text", stop_words)
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentiment's finished word cloud: plurals and spellings merged, phrases joined."""
-    reviews, stop_words = labelled_texts(spark, data_dir), read_table(spark, data_dir, "stop_words")
-    lemmas = read_table(spark, data_dir, "noun_lemmas")
-    return word_clouds.word_cloud(reviews, "sentiment", "review_text", stop_words, lemmas)
+    """Each sentiment's finished word cloud: plurals and spellings merged, phrases joined.
+
+    Ready for drawing: the hundred top terms of each sentiment's prepared reviews, each in its
+    commonest spelling and with a weight relative to the first. A strong two-word phrase takes its
+    occurrences away from its single words.
+    """
+    prepared = prepared_reviews(spark, data_dir)
+    reviews = prepared.withColumn("text", without_clitics(F.col("processed_text")))
+    return word_clouds.word_cloud(reviews, "sentiment", "text", *word_lists(spark, data_dir))
 
 
 def approx_word_count_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 95th percentile of review length for each sentiment."""
+    """Estimate the quartiles and the 95th percentile of review length for each sentiment.
+
+    One pass with a fixed-size sketch. Each estimate is the length of a real review, well within a
+    percentage point of the wanted rank.
+    """
     reviews, lengths = labelled_texts(spark, data_dir), word_count(F.col("review_text"))
     percents = (25, 50, 75, 95)
     return sketches.approximate_percentiles(reviews, "sentiment", lengths, "word_count", percents)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct words and word pairs, per sentiment and overall."""
+    """Estimate the number of distinct words and word pairs, per sentiment and overall.
+
+    Helps to choose vocabulary limits without shuffling a single term. Occurrences are exact; the
+    distinct counts have a standard error below one percent.
+    """
     return sketches.approximate_vocabulary_size(labelled_texts(spark, data_dir), "sentiment")
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sentiment's most frequent words and word pairs, without counting rare ones."""
+    """Estimate each sentiment's most frequent words and word pairs, without counting rare ones.
+
+    Every term with a thousandth or more of its sentiment's terms is listed, and none with less than
+    half of that. Only sketches are shuffled.
+    """
     return sketches.approximate_frequent_terms(labelled_texts(spark, data_dir), "sentiment")

@@ -26,10 +26,10 @@ def _top_categories(table: str) -> str:
         qualify rank <= 10)"""
 
 
-def _placed_words(text: str) -> str:
+def _placed_words(table: str, text: str) -> str:
     return f"""(
         select review_id, sentiment, unnest(cut) as spelling, generate_subscripts(cut, 1) as place
-        from (select *, {shared.cloud_words(text)} as cut from {LABELLED_REVIEWS}))"""
+        from (select *, {shared.cloud_words(text)} as cut from {table}))"""
 
 
 # From the words in "kept", the pairs that are phrases.
@@ -85,15 +85,19 @@ TERM_FREQUENCIES = "select * from " + shared.term_frequencies(
 
 COLLOCATIONS = f"""
     with kept as materialized (
-        select *, spelling as word from {_placed_words(shared.lowercase("review_text"))}
+        select *, spelling as word
+        from {_placed_words(LABELLED_REVIEWS, shared.lowercase("review_text"))}
         where {shared.is_telling("spelling")}),
     {_PHRASES}
     select * from phrases"""
 
+_WITHOUT_CLITICS = """array_to_string(list_filter(
+    string_split(processed_text, ' '), lambda t: lower(t) !~ '''(ll|re|ve|s|m|d)'), ' ')"""
+
 WORD_CLOUDS = f"""
     with lowered as materialized (
         select * from (select *, {shared.lowercase("spelling")} as token
-                       from {_placed_words("review_text")})
+                       from {_placed_words(shared.PREPARED_REVIEWS, _WITHOUT_CLITICS)})
         where {shared.is_telling("token")}),
     kept as materialized (
         select w.*, coalesce(lemma, singular.token, w.token) as word

@@ -19,13 +19,21 @@ _HYBRID_COLUMNS = ("model_label", "confidence", "rule_label", "hybrid_label")
 
 
 def rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each review without a model, by the built-in phrase lists."""
+    """Label each review without a model, by the built-in phrase lists.
+
+    A baseline that needs no training. Phrases match anywhere in the lowercased text. A strong
+    complaint always makes a review negative; mixed or absent evidence leaves it neutral.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     return with_rule_labels(reviews).select("review_id", *RULE_COLUMNS)
 
 
 def large_phrase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each review by the phrase rules, with the supplied opinion terms as the phrases."""
+    """Label each review by the phrase rules, with the supplied opinion terms as the phrases.
+
+    The same decision as :func:`rule_sentiment`, for lists of thousands of phrases. Each text is
+    scanned once, however long the list.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     terms = read_table(spark, data_dir, "opinion_terms")
     return with_listed_rule_labels(reviews, terms, "review_id").select("review_id", *RULE_COLUMNS)
@@ -48,14 +56,22 @@ def score_review_batch(
 
 
 def hybrid_sentiment(spark: SparkSession, data_dir: str, model: object = None) -> DataFrame:
-    """Label each review by the model, unless it is unsure or misses a complaint the rules find."""
+    """Label each review by the model, unless it is unsure or misses a complaint the rules find.
+
+    Guards against a model that has seen mostly praise. One row per review, with both labels, the
+    outcome and who decided. Below a confidence of 0.7 the model counts as unsure.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     labelled = hybrid_reviews(reviews, *load_scorer(spark, data_dir, model))
     return labelled.select("review_id", *_HYBRID_COLUMNS, "decided_by")
 
 
 def hybrid_from_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hybrid decision on logged scores; the rules step in where there is no usable score."""
+    """The hybrid decision on logged scores; the rules step in where there is no usable score.
+
+    Gives every audited review a label without calling the sequence model again. Where its call
+    failed or is missing, ``model_label`` is null.
+    """
     ruled = with_rule_labels(read_texts(spark, data_dir, "audited_reviews"))
     logged = score_logs.scores_by_model(read_table(spark, data_dir, "model_scores"), [SEQUENCE])
     decided = with_decision(logged.withColumn("scores", F.col(SEQUENCE)), "model_label")
@@ -64,7 +80,11 @@ def hybrid_from_logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decide_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each model's logged probabilities into a label, a confidence and a score per class."""
+    """Turn each model's logged probabilities into a label, a confidence and a score per class.
+
+    Brings three-class and binary models into one shape. One row per review and model; failed calls
+    are left out, and a binary model has no neutral score.
+    """
     usable = score_logs.usable_scores(read_table(spark, data_dir, "model_scores"))
     return with_decision(usable, "sentiment").drop("scores")
 
@@ -72,12 +92,20 @@ def decide_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_ensemble_scores(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = ENSEMBLE_WEIGHTS
 ) -> DataFrame:
-    """Combine two models' logged probabilities by weighted vote, for three classes and for two."""
+    """Combine two models' logged probabilities by weighted vote, for three classes and for two.
+
+    One row per review and task that both models have scored. ``weights`` are those of the sequence
+    model and of the forest, and are divided by their sum.
+    """
     votes = score_logs.blend_scores(read_table(spark, data_dir, "model_scores"), weights)
     return with_decision(votes, "sentiment", tolerance=BLEND_TOLERANCE).drop("scores")
 
 
 def check_score_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reviews that a model failed to score, and scores that belong to no review."""
+    """Find the reviews that a model failed to score, and scores that belong to no review.
+
+    Run it before blending or evaluating, which skip such rows silently. One row per problem:
+    missing, unusable or orphan.
+    """
     audited = read_table(spark, data_dir, "audited_reviews")
     return score_logs.alignment_problems(audited, read_table(spark, data_dir, "model_scores"))

@@ -17,7 +17,11 @@ from starsift.sources.tables import read_table
 def sample_reviews(
     spark: SparkSession, data_dir: str, sample_size: int = 10_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a repeatable random sample of an exact size, for faster development runs."""
+    """Draw a repeatable random sample of an exact size, for faster development runs.
+
+    Every review has the same chance, and a smaller table is returned whole. The same seed draws the
+    same reviews, in any row order.
+    """
     sample = sample_exact(read_table(spark, data_dir, "product_reviews"), sample_size, seed=seed)
     return sample.select("review_id", "product_id", "review_title", "review_text", "review_rating")
 
@@ -25,7 +29,11 @@ def sample_reviews(
 def split_train_val_test(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Store the prepared reviews as 80/15/5 sets that each keep the sentiment shares."""
+    """Store the prepared reviews as 80/15/5 sets that each keep the sentiment shares.
+
+    One row per prepared review with its ``split``. Each set has a folder of its own. With too few
+    reviews for three stratified sets, the validation set stays empty or sentiment is ignored.
+    """
     store = Store.open(spark, output_dir, "split_train_val_test")
     columns = ("review_id", "rating", "sentiment", "processed_text")
     prepared = materialize(prepared_reviews(spark, data_dir).select(*columns))
@@ -34,7 +42,11 @@ def split_train_val_test(
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split all reviews 60/20/20 at random, without regard to sentiment."""
+    """Split all reviews 60/20/20 at random, without regard to sentiment.
+
+    For data without trustworthy labels. One row per review; the three sets are disjoint and have
+    exact sizes.
+    """
     ids = read_table(spark, data_dir, "product_reviews").select("review_id")
     return split_rows(ids, label=None, seed=seed)
 
@@ -46,14 +58,22 @@ def split_custom_shares(
     test_of_held_out: Fraction | float = Fraction(1, 2),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split all reviews by chosen shares, by default in thirds, stratified by sentiment."""
+    """Split all reviews by chosen shares, by default in thirds, stratified by sentiment.
+
+    ``held_out`` is the share that is not train, and ``test_of_held_out`` the share of that which is
+    test. Both are rounded up to whole reviews.
+    """
     labelled = label_reviews(read_table(spark, data_dir, "product_reviews"))
     shares = SplitShares(held_out, test_of_held_out, fallbacks=False)
     return split_rows(labelled.select("review_id", "sentiment"), shares=shares, seed=seed)
 
 
 def split_each_product(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split every product's reviews on their own, more simply where a product has few."""
+    """Split every product's reviews on their own, more simply where a product has few.
+
+    For models that are trained or judged per product. One row per review, with its ``split`` and
+    its product's ``method`` and set sizes. Reviews without a product form one group.
+    """
     labelled = label_reviews(read_table(spark, data_dir, "product_reviews"))
     reviews = labelled.select("review_id", "product_id", "sentiment")
     return split_groups(reviews, "product_id", seed=seed)

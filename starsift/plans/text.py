@@ -25,20 +25,32 @@ def label_ratings(
     positive_from: float = POSITIVE_FROM,
     negative_up_to: float = NEGATIVE_UP_TO,
 ) -> DataFrame:
-    """Parse each star rating and label the review negative, neutral or positive."""
+    """Parse each star rating and label the review negative, neutral or positive.
+
+    These labels are the truth that the classifiers learn. A missing rating counts as 0 and so is
+    negative; a malformed one is null and neutral.
+    """
     reviews = read_table(spark, data_dir, "product_reviews")
     labelled = label_reviews(reviews, positive_from, negative_up_to)
     return labelled.select("review_id", "rating", "sentiment")
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lowercase each text and remove tags, links, digits, punctuation and extra white space."""
+    """Lowercase each text and remove tags, links, digits, punctuation and extra white space.
+
+    One row per review. Only a to z, apostrophes and single spaces are left, so that variants of a
+    word look alike to everything downstream.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     return reviews.select("review_id", clean_text(F.col("review_text")).alias("cleaned_text"))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each raw text into word, contraction and punctuation tokens."""
+    """Cut each raw text into word, contraction and punctuation tokens.
+
+    One row per review, with the tokens joined by spaces and their number. Case is kept, and nothing
+    but white space is lost.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     return reviews.withColumn("cut", tokenize(F.col("review_text"))).select(
         "review_id", F.array_join("cut", " ").alias("tokens"), F.size("cut").alias("token_count")
@@ -46,14 +58,22 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, tokenise and lemmatise each text, and drop its stop words."""
+    """Clean, tokenise and lemmatise each text, and drop its stop words.
+
+    This is the form in which models read new reviews. One row per review, even if nothing of its
+    text is left; the title is not used.
+    """
     reviews = read_texts(spark, data_dir, "product_reviews")
     processed = load_preprocessor(spark, data_dir).process(reviews, "review_id")
     return processed.select("review_id", "processed_text", "token_count")
 
 
 def derive_plural_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a plural-to-singular dictionary from the reviews' own vocabulary."""
+    """Derive a plural-to-singular dictionary from the reviews' own vocabulary.
+
+    It covers the product words that a supplied dictionary lacks. One row per word whose regular
+    singular also occurs in the reviews.
+    """
     return preprocessing.derive_plural_lemmas(read_texts(spark, data_dir, "product_reviews"))
 
 
@@ -64,7 +84,11 @@ def prepare_reviews(
     sample_size: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Store the labelled, cleaned and lemmatised reviews, and their number per sentiment."""
+    """Store the labelled, cleaned and lemmatised reviews, and their number per sentiment.
+
+    Profiling, features and training all start from this table. The title goes in front of the text,
+    and reviews of which no token is left are dropped. ``sample_size`` applies before all else.
+    """
     store = Store.open(spark, output_dir, "prepare_reviews")
     reviews = read_texts(spark, data_dir, "product_reviews")
     preprocessor = load_preprocessor(spark, data_dir)

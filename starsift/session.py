@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# By default Spark starts a task for each new file of a stream, just to look up its size.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 DEFAULT_SETTINGS = {
+    **LISTING_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # By default Spark starts a task for each new file of a stream, just to look up its size.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

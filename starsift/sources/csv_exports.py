@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import null_if_missing
-from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import broadcast_if_small, table_of
 from starsift.sources.store import Store
 
-LOADED = "loaded_reviews"
+RECORDS = "records"
 QUARANTINE = "quarantine"
 
 # The export's header name for each review column. Only the categories may be absent.
@@ -49,15 +48,25 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_exports(folder: str, store: Store, multiline: bool = True) -> DataFrame:
-    """Store the reviews of a folder's CSV files as ``LOADED``, and the rest as ``QUARANTINE``."""
-    scanned = materialize(scan_exports(store.spark, folder, multiline=multiline))
-    return store.write_all({LOADED: accepted(scanned), QUARANTINE: rejected(scanned)})[LOADED]
+    """Store the records of a folder's CSV files, and return the table of their reviews.
+
+    One pass writes ``RECORDS`` as two folders that can each be read alone: ``status=loaded`` and
+    ``status=rejected``. The rejects are also listed, with their reasons, as ``QUARANTINE``.
+    """
+    status = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    scanned = scan_exports(store.spark, folder, multiline=multiline).withColumn("status", status)
+    records = store.write(RECORDS, scanned, partition_by=["status"])
+    store.write(QUARANTINE, rejected(records.where("status = 'rejected'")))
+    return loaded_reviews(store)
+
+
+def loaded_reviews(store: Store) -> DataFrame:
+    """The reviews that :func:`load_exports` has stored."""
+    return accepted(store.read(RECORDS).where("status = 'loaded'")).drop("status")
 
 
-def scan_exports(
-    spark: SparkSession, folder: str, glob: str = "*", multiline: bool = True
-) -> DataFrame:
-    """Read the CSV files of a folder whose names match ``glob``, each by its own header.
+def scan_exports(spark: SparkSession, paths: str | list[str], multiline: bool = True) -> DataFrame:
+    """Read a folder of CSV files, or some of its files, each by its own header.
 
     The result has one row per record and per rejected file: ``file_id``, ``file_name``,
     ``review_id``, the review columns, and for rejects a ``reason`` and the offending ``record``.
@@ -68,7 +77,7 @@ def scan_exports(
     ``multiline=False`` for exports without them, and large files are split over many tasks.
     """
     file_name = F.col("_metadata.file_name")
-    lines = spark.read.text(folder, pathGlobFilter=glob)
+    lines = spark.read.text(paths)
     # Files of length zero have no line to be found by, but are in the listing.
     names = [(path.rsplit("/", 1)[-1],) for path in lines.inputFiles()]
     listed = table_of(spark, names, "file_name string")
@@ -79,7 +88,7 @@ def scan_exports(
     positions = [f"_c{i}" for i in range(readable.agg(F.max("width")).first()[0] or 1)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*positions, "record"]))
     reader = reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
-    parsed = reader.csv(folder, pathGlobFilter=glob).select("*", file_name)
+    parsed = reader.csv(paths).select("*", file_name)
     records = _records(parsed, positions, readable)
 
     rejected_files = layouts.where(F.col("reason").isNotNull())

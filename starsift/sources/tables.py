@@ -1,6 +1,7 @@
 """The input tables: one ``<name>.parquet`` file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources import filesystem
 
@@ -23,8 +24,9 @@ SCHEMAS = {
     "token_weights": "token string, negative_weight int, neutral_weight int, positive_weight int",
 }
 
-# Spark does not cut a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# A piece of a scan is no smaller than the first, and row groups are rarely larger than the second.
+_SMALLEST_PIECE_BYTES = 4 << 20
+_LARGEST_PIECE_BYTES = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,15 +42,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose text is about to be processed.
 
-    Text work costs far more than reading. A table too small to give every core a piece is
+    Text work costs far more than reading. A table whose scan would leave many cores idle is
     therefore spread by its id first; larger ones are not shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     size = filesystem.size_in_bytes(spark, table_path(data_dir, name))
-    if size < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
+    if size >= cores * _LARGEST_PIECE_BYTES:
+        return table
+    if size >= cores * _SMALLEST_PIECE_BYTES:
+        busy_cores = table.select(F.spark_partition_id()).distinct().count()
+        if busy_cores >= 0.75 * cores:
+            return table
+    return table.repartition(cores, table.columns[0])
 
 
 def stream_table(

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.session import LISTING_SETTINGS
 from starsift.sources.scratch import cached
 from starsift.sources.store import Store
 
-# Copies may arrive arbitrarily late, so state only grows. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    **LISTING_SETTINGS,
+    # Copies may arrive arbitrarily late, so state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,7 +28,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _unless_set(store.spark, _STATE_SETTINGS):
+    with _unless_set(store.spark, _STREAM_SETTINGS):
         return writer.trigger(**trigger).start()
 
 

@@ -1,6 +1,7 @@
 """Labelling reviews as they arrive, with the same functions that serve batches."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ RULE_LABELS = "rule_labels"
 SCORED_EVENTS = "scored_events"
 EVENTS_WITHOUT_TEXT = "events_without_text"
 
-LATE_AFTER = "24 hours"
+LATE_AFTER = timedelta(hours=24)
 
 
 def has_text() -> Column:
@@ -80,7 +81,9 @@ def start_agreement_monitor(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         day = utc_date(F.coalesce("changed_at", "received_at")).alias("review_day")
-        late = F.col("received_at") - F.col("changed_at") > F.expr(f"interval {LATE_AFTER}")
+        # Subtracting the timestamps would count clock changes in the session's time zone.
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+        late = delay > LATE_AFTER // timedelta(microseconds=1)
         scored = score_reviews(batch, model, preprocessor, "event_id", output="model_label")
         counts = (
             label_reviews(scored)

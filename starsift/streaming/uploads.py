@@ -1,8 +1,6 @@
 """Taking in CSV exports as they are dropped into a folder."""
 
 import re
-from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +20,8 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 # By default a stream skips files that are a week older than the newest, and forgets those it took.
 _MAX_FILE_AGE = "36500d"
 
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
 
 def start_upload_intake(
     folder: str,
@@ -32,13 +32,13 @@ def start_upload_intake(
 ) -> StreamingQuery:
     """Append the reviews of each new file once to ``PREPARED``, and its rejects to ``QUARANTINE``.
 
-    The stream only tracks which file names are new. Their content is read by the batch loader,
-    since every file has a header of its own.
+    The stream only tracks which paths are new, at most ``max_files_per_batch`` at a time. Their
+    content is read by the batch loader, since every file has a header of its own.
     """
 
     def take_in(files: DataFrame, batch_id: int) -> None:
-        names = map(unquote, files.toArrow()["file_name"].to_pylist())
-        records = csv_exports.scan_exports(store.spark, folder, _any_of(names))
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
+        records = csv_exports.scan_exports(files.sparkSession, paths)
         # One task parses a whole file. The costlier text work is spread evenly, whatever its size.
         with cached(records.repartition("review_id")) as scanned:
             prepared = prepare(csv_exports.accepted(scanned), preprocessor).drop("review_id")
@@ -46,10 +46,5 @@ def start_upload_intake(
 
     reader = store.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_MAX_FILE_AGE)
-    writer = reader.load(folder).select("_metadata.file_name").writeStream.foreachBatch(take_in)
+    writer = reader.load(folder).select("path").writeStream.foreachBatch(take_in)
     return start(writer, store, PREPARED, every)
-
-
-def _any_of(names: Iterable[str]) -> str:
-    """A glob that matches exactly these file names."""
-    return "{" + ",".join(re.sub(r"[\\{}\[\]*?,^]", r"\\\g<0>", name) for name in names) + "}"

@@ -12,7 +12,7 @@ from starsift.sources.uploads import land_uploads
 from tests.support import rows_of, run_sql, stopped_before_publishing
 
 RESULTS = (
-    "loaded_reviews", "quarantine", "prepared_reviews", "splits", "split_sizes", "profile",
+    "records", "quarantine", "prepared_reviews", "splits", "split_sizes", "profile",
     "tfidf_vocabulary", "model", "predictions", "training_history", "test_metrics",
     "test_class_report", "test_confusion_matrix",
 )

@@ -25,7 +25,7 @@ def forbid_broadcasts(monkeypatch):
 @pytest.fixture
 def large_input(spark, monkeypatch):
     """Plan as for tables that fill every core and that Spark would not broadcast by itself."""
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(tables, "_LARGEST_PIECE_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, Tokenizer
 
 from starsift.models.supplied import BatchModel, as_model
 from starsift.operators.rules import with_rule_labels
@@ -27,6 +30,19 @@ def test_a_python_model_scores_like_the_same_weights_as_a_table(spark, awkward_t
     assert_matches_sql(scored, scoring_sql.SCORED_REVIEWS, awkward_tables)
 
 
+def test_a_spark_ml_pipeline_can_be_supplied(spark):
+    rows = [("sad", 0.0), ("plain", 1.0), ("glad", 2.0)]
+    stages = [
+        Tokenizer(inputCol="processed_text", outputCol="review"),
+        CountVectorizer(inputCol="review", outputCol="features"),
+        NaiveBayes(),
+    ]
+    examples = table_of(spark, rows, "processed_text string, label double")
+    model = as_model(Pipeline(stages=stages).fit(examples))
+    labelled = analyze_texts(spark, ["glad", "sad"], model, None).select("review", "model_label")
+    assert labelled.collect() == [("glad", "positive"), ("sad", "negative")]
+
+
 def test_class_names_come_from_the_model(spark):
     class SpamFilter:
         classes_ = np.array(["ham", "spam"])

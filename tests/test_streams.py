@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -11,7 +12,13 @@ from starsift.plans.catalog import JOBS
 from starsift.sources.tables import SCHEMAS, stream_table
 from starsift.streaming import products, uploads
 from tests import awkward
-from tests.support import assert_matches_sql, rows_of, stopped_before_publishing, write_table
+from tests.support import (
+    assert_matches_sql,
+    rows_of,
+    stopped_before_publishing,
+    write_table,
+    write_tables,
+)
 from tests.test_jobs_match_sql import STATEMENTS
 
 
@@ -36,7 +43,6 @@ def deliveries(folder, source):
         ("stream_score_reviews", "review_feed", "events_without_text"),
         ("stream_daily_agreement", "review_feed", "daily_agreement"),
         ("stream_product_sentiment", "review_feed", "product_sentiment"),
-        ("stream_product_sentiment", "review_feed", "review_states"),
     ],
 )
 def test_a_resumed_stream_ends_with_the_batch_result(
@@ -67,6 +73,14 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path, store):
     assert_matches_sql(counts, streams_sql.LIVE_PRODUCT_COUNTS, str(tmp_path))
 
 
+def test_lateness_is_measured_in_hours_that_really_passed(spark, tmp_path):
+    """The session's time zone puts its clocks back within this day."""
+    sent = datetime(2024, 4, 6, tzinfo=UTC)
+    event = (1, 1, "new", 1, None, None, "fine", "5", sent, sent + timedelta(hours=24.5))
+    counts = JOBS["stream_daily_agreement"](spark, write_tables(tmp_path, review_feed=[event]))
+    assert counts.first().late_events == 1
+
+
 def test_uploads_of_any_name_and_age_are_taken_once(spark, tmp_path, store):
     inbox, preprocessor = tmp_path / "inbox", Preprocessor(english_stop_words(spark))
     inbox.mkdir()
