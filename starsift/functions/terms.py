@@ -3,25 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
 from starsift.functions.text import matches
 
 _NGRAM_WORD = r"[\p{L}\p{N}_]{2,}"
+_WORD_PAIR = r"\G(?=([^ ]++ [^ ]++))[^ ]++ "
 _CLOUD_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
 
 # Anything but space, tab, line feed and ASCII punctuation; the apostrophe belongs to words.
 _SEQUENCE_WORD = r"""[^ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+"""
 
 
+def ngram_words(text: Column) -> Column:
+    """The lowercase words of two or more characters, in order."""
+    return matches(F.lower(text), _NGRAM_WORD)
+
+
 def ngram_terms(text: Column) -> Column:
-    """Lowercase words of two or more characters, followed by all pairs of neighbouring words."""
+    """The :func:`ngram_words`, followed by all pairs of neighbouring words.
+
+    Select this as a column before exploding it; a generator would cut the words twice.
+    """
+    words = ngram_words(text)
+    return F.concat(words, F.regexp_extract_all(F.concat_ws(" ", words), F.lit(_WORD_PAIR)))
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.transform(following, lambda word, i: F.concat_ws(" ", words[i], word))
-        return F.concat(words, pairs)
 
-    return let(matches(F.lower(text), _NGRAM_WORD), with_pairs)
+def with_successors(items: str) -> Column:
+    """A generator of each item of an array column with the next one, or with null at the end."""
+    return F.inline(F.arrays_zip(items, F.slice(items, 2, F.size(items))))
 
 
 def words_in_term(term: Column) -> Column:

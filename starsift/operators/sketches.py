@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.terms import ngram_terms, words_in_term
+from starsift.functions.terms import ngram_terms, ngram_words, with_successors
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -35,13 +35,26 @@ def approximate_vocabulary_size(
     df: DataFrame, label: str, text_col: str = "review_text"
 ) -> DataFrame:
     """About how many distinct words and word pairs there are, per label and for "all"."""
-    terms = _terms_in_lanes(df, label, text_col).withColumn("words", words_in_term(F.col("term")))
-    lanes = terms.groupBy(label, "words", "lane").agg(
-        F.count("*").alias("occurrences"),
-        F.hll_sketch_agg("term", _DISTINCT_PRECISION).alias("sketch"),
+    word, following = F.col("word"), F.col("next")
+
+    def summary(words: int, term: Column) -> Column:
+        sketch = F.hll_sketch_agg(term, _DISTINCT_PRECISION).alias("sketch")
+        return F.struct(F.lit(words).alias("words"), F.count(term).alias("occurrences"), sketch)
+
+    # Hashes stand in for the terms, so no pair has to be spelled out.
+    hashes = (
+        _in_lanes(df, label, ngram_words(F.col(text_col)))
+        .select(label, "lane", with_successors("terms").alias("word", "next"))
+        .withColumn("pair", F.when(following.isNotNull(), F.xxhash64(word, following)))
+        .withColumn("single", F.xxhash64(word))
     )
+    summaries = F.array(summary(1, F.col("single")), summary(2, F.col("pair")))
     return (
-        lanes.withColumn(label, F.explode(F.array(label, F.lit("all"))))
+        hashes.groupBy(label, "lane")
+        .agg(summaries.alias("summaries"))
+        .select(label, F.inline("summaries"))
+        .where(F.col("occurrences") > 0)
+        .withColumn(label, F.explode(F.array(label, F.lit("all"))))
         .groupBy(label, "words")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -60,7 +73,9 @@ def approximate_frequent_terms(
     """
     error = min_share / 4
     slots = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    lanes = _terms_in_lanes(df, label, text_col).groupBy(label, "lane").agg(
+    reviews = _in_lanes(df, label, ngram_terms(F.col(text_col)))
+    terms = reviews.select(label, "lane", F.explode("terms").alias("term"))
+    lanes = terms.groupBy(label, "lane").agg(
         F.count("*").alias("total_terms"),
         F.call_function("approx_top_k_accumulate", F.col("term"), slots).alias("sketch"),
     )
@@ -74,7 +89,7 @@ def approximate_frequent_terms(
     return frequent.select(label, "term", "total_terms", "occurrences")
 
 
-def _terms_in_lanes(df: DataFrame, label: str, text_col: str) -> DataFrame:
-    """One row per term. All rows of a task share a lane, so it builds one sketch per label."""
-    laned = df.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-    return laned.select(label, "lane", F.explode(ngram_terms(F.col(text_col))).alias("term"))
+def _in_lanes(df: DataFrame, label: str, terms: Column) -> DataFrame:
+    """Each review's ``terms``. A task's rows share a ``lane``, and so one sketch per label."""
+    lane = F.spark_partition_id() % _MERGE_LANES
+    return df.select(label, lane.alias("lane"), terms.alias("terms"))

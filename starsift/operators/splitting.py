@@ -2,7 +2,8 @@
 
 Rows are ordered by a random draw, and each stratum is cut at two positions. To find a row's
 position without sorting a whole stratum in one task, rows are counted per *cell*: one range of
-draws within one stratum. The counts alone tell how many rows of each cell go to each split.
+draws within one label. Rows are then ranked only within their *pool*, which is their cell or, where
+labels are ignored, all cells of that range. The counts tell at which places each pool is cut.
 """
 
 from dataclasses import dataclass
@@ -52,14 +53,14 @@ def split_rows(
 ) -> DataFrame:
     """Add ``split``, stratified by ``label``; without a label, 60/20/20 at random.
 
-    Only ids are shuffled, and only those of the two cells per label that a cut runs through.
+    Only ids are shuffled, and only those of the two pools per label that a cut runs through.
     ``df`` is counted, read twice for its id and label and once whole, so pass a stored table.
     """
     rows = _with_cells(df, F.lit(0), label, id_col, seed)
-    cells = _plan_cells(rows, shares, stratified=label is not None)
-    cells = broadcast_if_small(cells.select("_cell", "_rows", "_train_end", "_val_end"))
+    cells = broadcast_if_small(_plan_cells(rows, shares, stratified=label is not None))
+    planned = rows.join(cells, "_cell")
 
-    size, draw = F.col("_rows"), F.col("_draw")
+    size, draw = F.col("_pool_rows"), F.col("_draw")
     ends = {TRAIN: F.col("_train_end"), VAL: F.col("_val_end")}
     is_cut = ends[TRAIN].between(1, size - 1) | ends[VAL].between(1, size - 1)
 
@@ -69,10 +70,9 @@ def split_rows(
     def up_to(split: str) -> Column:
         return (ends[split] >= size) | (draw <= F.col(f"_last_{split}"))
 
-    in_cut_cells = _with_places(rows.select("_cell", "_draw").join(cells.where(is_cut), "_cell"))
-    last_draws = in_cut_cells.groupBy("_cell").agg(last_draw(TRAIN), last_draw(VAL))
-    planned = rows.join(cells, "_cell").join(broadcast_if_small(last_draws), "_cell", "left")
-    return planned.select(*df.columns, _split_name(up_to(TRAIN), up_to(VAL)))
+    cuts = _with_places(planned.where(is_cut)).groupBy("_pool").agg(*map(last_draw, ends))
+    decided = planned.join(broadcast_if_small(cuts), "_pool", "left")
+    return decided.select(*df.columns, _split_name(up_to(TRAIN), up_to(VAL)))
 
 
 def split_groups(
@@ -106,52 +106,59 @@ def _with_cells(
     draw = random_draw(id_col, seed, "split")
     stratum = F.col(label) if label else F.lit(0)
     bucket = draw_bucket(draw, df.count())
-    cell = F.struct(group.alias("group"), stratum.alias("label"), bucket.alias("bucket"))
+    cell = F.struct(group.alias("_group"), stratum.alias("_label"), bucket.alias("_bucket"))
     return df.withColumns({"_draw": F.struct(draw.alias("draw"), id_col), "_cell": cell})
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
-    """Add each row's ``_place`` in its cell, from 1."""
-    in_cell = Window.partitionBy("_cell").orderBy("_draw")
-    return rows.withColumn("_place", F.row_number().over(in_cell))
+    """Add each row's ``_place`` in its pool, from 1."""
+    in_pool = Window.partitionBy("_pool").orderBy("_draw")
+    return rows.withColumn("_place", F.row_number().over(in_pool))
 
 
 def _plan_cells(rows: DataFrame, shares: SplitShares, stratified: bool) -> DataFrame:
-    """Per cell, the last places that still belong to train and to val, and its group's sizes.
-
-    The windows below run over a group's cells, never over its rows.
-    """
-    group = Window.partitionBy("_group")
-    label = Window.partitionBy("_group", "_label")
-    size = F.col("_rows")
-    cells = (
-        rows.groupBy("_cell")
-        .agg(F.count("*").alias("_rows"), F.min("_draw.draw").alias("_first_draw"))
-        .withColumns({"_group": F.col("_cell.group"), "_label": F.col("_cell.label")})
-        .repartition("_group")
-        .withColumns(
-            {
-                "_label_rows": F.sum(size).over(label),
-                "_before_in_label": F.sum(size).over(label.orderBy("_first_draw")) - size,
-                "_before_in_group": F.sum(size).over(group.orderBy("_first_draw")) - size,
-            }
-        )
-        .withColumns({"_n": F.sum(size).over(group), "_k": _sum_over_labels(F.lit(1))})
-    )
-    cells = _with_sizes(cells, shares, stratified)
-    held_out = F.col("val_rows") + F.col("test_rows")
+    """Per cell: its group's sizes, its pool, and the pool's last places in train and in val."""
+    cells = _with_sizes(_count_cells(rows), shares, stratified)
+    held_out, test = F.col("val_rows") + F.col("test_rows"), F.col("test_rows")
     cells = _apportion(cells, "_label_held_out", held_out, F.col("_label_rows"), F.col("_n"))
-    cells = _apportion(cells, "_label_test", F.col("test_rows"), F.col("_label_held_out"), held_out)
+    cells = _apportion(cells, "_label_test", test, F.col("_label_held_out"), held_out)
+    by_label = F.col("method") != RANDOM
 
     def end(group_rows_after: Column, label_rows_after: str) -> Column:
         in_group = F.col("_n") - group_rows_after - F.col("_before_in_group")
         in_label = F.col("_label_rows") - F.col(label_rows_after) - F.col("_before_in_label")
-        return F.when(F.col("method") == RANDOM, in_group).otherwise(in_label)
+        return F.when(by_label, in_label).otherwise(in_group)
 
     return cells.select(
-        *["_cell", "_rows", "method", "train_rows", "val_rows", "test_rows"],
+        *["_cell", "method", "train_rows", "val_rows", "test_rows"],
+        F.struct("_group", F.when(by_label, F.col("_label")), "_bucket").alias("_pool"),
+        F.when(by_label, F.col("_rows")).otherwise(F.col("_bucket_rows")).alias("_pool_rows"),
         end(held_out, "_label_held_out").alias("_train_end"),
-        end(F.col("test_rows"), "_label_test").alias("_val_end"),
+        end(test, "_label_test").alias("_val_end"),
+    )
+
+
+def _count_cells(rows: DataFrame) -> DataFrame:
+    """Per cell: its rows, those before it, and its group's ``_n`` rows and ``_k`` labels.
+
+    The windows run over a group's cells, never over its rows.
+    """
+    group, label = Window.partitionBy("_group"), Window.partitionBy("_group", "_label")
+    in_order, total = group.orderBy("_bucket"), F.sum("_rows")
+    bucket_rows = total.over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    counts = {
+        "_before_in_label": total.over(label.orderBy("_bucket")) - F.col("_rows"),
+        "_label_rows": total.over(label),
+        "_before_in_group": total.over(in_order) - bucket_rows,
+        "_bucket_rows": bucket_rows,
+    }
+    return (
+        rows.groupBy("_cell")
+        .agg(F.count("*").alias("_rows"))
+        .select("*", "_cell.*")
+        .repartition("_group")
+        .withColumns(counts)
+        .withColumns({"_n": total.over(group), "_k": _sum_over_labels(F.lit(1))})
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.expressions import ratio
-from starsift.functions.terms import ngram_terms, words_in_term
+from starsift.functions.terms import ngram_terms, with_successors, words_in_term
 from starsift.operators.ranking import top_k
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import collect_if_small, compute_once
@@ -23,7 +23,7 @@ MAX_FEATURES = 5000
 
 def count_terms(df: DataFrame, text_col: str = "review_text") -> DataFrame:
     """Every ``term`` with its number of ``words``, its ``occurrences`` and its ``reviews``."""
-    counts = _term_counts(df, text_col).where(F.col("occurrences") > 0)
+    counts = _term_counts(df, text_col).where(F.col("term") != "")
     words = words_in_term(F.col("term")).alias("words")
     return counts.select("term", words, "occurrences", "reviews")
 
@@ -31,17 +31,14 @@ def count_terms(df: DataFrame, text_col: str = "review_text") -> DataFrame:
 def _term_counts(df: DataFrame, text_col: str) -> DataFrame:
     """``term, occurrences, reviews``, and a row for the empty term that counts all reviews.
 
-    Each review emits its terms, then its distinct terms, then the empty term. All three counts so
-    come from one pass and one aggregation that combines map-side. No review id is shuffled.
+    Sorted within a review, a term's last occurrence is the one that another term follows. So all
+    counts come from one pass and one aggregation that combines map-side, without any review id.
     """
-    terms = df.select(ngram_terms(F.col(text_col)).alias("terms"))
-    everything = F.concat("terms", F.array_distinct("terms"), F.array(F.lit("")))
-    emitted = terms.withColumn("with_repeats", F.size("terms")).select(
-        "with_repeats", F.posexplode(everything).alias("position", "term")
-    )
-    is_occurrence = F.col("position") < F.col("with_repeats")
-    return emitted.groupBy("term").agg(
-        F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("reviews")
+    terms = F.sort_array(F.concat(ngram_terms(F.col(text_col)), F.lit([""]))).alias("terms")
+    occurrences = df.select(terms).select(with_successors("terms").alias("term", "next"))
+    is_last = ~F.col("term").eqNullSafe(F.col("next"))
+    return occurrences.groupBy("term").agg(
+        F.count("*").alias("occurrences"), F.count_if(is_last).alias("reviews")
     )
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
-from starsift.functions.terms import cloud_words, without_possessive
+from starsift.functions.terms import cloud_words, with_successors, without_possessive
 from starsift.operators.ranking import most_frequent
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import broadcast_if_small
@@ -98,12 +97,9 @@ def _neighbour_counts(df: DataFrame, label: str, text: Column) -> DataFrame:
 
     The counts of single words follow from these, so the texts are read only once.
     """
-
-    def with_successors(words: Column) -> Column:
-        return F.arrays_zip(words, F.slice(words, 2, F.size(words)))
-
     sides = ("first_word", "second_word")
-    pairs = df.select(label, F.inline(let(cloud_words(text), with_successors)).alias(*sides))
+    texts = df.select(label, cloud_words(text).alias("words"))
+    pairs = texts.select(label, with_successors("words").alias(*sides))
     grouped = pairs.groupBy(label, *[without_possessive(F.col(side)).alias(side) for side in sides])
     return materialize(grouped.agg(F.count("*").alias("occurrences")))
 

@@ -92,7 +92,8 @@ COLLOCATIONS = f"""
     select * from phrases"""
 
 _WITHOUT_CLITICS = """array_to_string(list_filter(
-    string_split(processed_text, ' '), lambda t: lower(t) !~ '''(ll|re|ve|s|m|d)'), ' ')"""
+    string_split(processed_text, ' '),
+    lambda token: not regexp_full_match(lower(token), '''(ll|re|ve|s|m|d)')), ' ')"""
 
 WORD_CLOUDS = f"""
     with lowered as materialized (

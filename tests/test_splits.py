@@ -81,6 +81,15 @@ def test_a_product_is_split_as_it_would_be_alone_and_in_any_order(products, prod
     assert rows_of(alone) == rows_of(among_others.select(*alone.columns))
 
 
+def test_small_products_do_not_depend_on_the_size_of_the_table(spark):
+    def first_products(rows):
+        columns = ("id as review_id", "id div 10 as product_id", "id % 3 as sentiment")
+        reviews = spark.range(rows).selectExpr(*columns)
+        return rows_of(split_groups(reviews, "product_id").where("product_id < 100"))
+
+    assert first_products(1000) == first_products(50_000)
+
+
 def test_a_split_follows_the_seed_and_not_the_ids(products):
     first, second = (split_rows(products, None, seed=seed).toPandas() for seed in (1, 2))
     assert sizes(first) == random_sizes(len(first))

@@ -94,6 +94,8 @@ def test_ratings_tell_missing_from_malformed(spark):
 def test_word_pairs_reach_across_punctuation_and_single_letters(spark):
     expected = {"Not a BAD, lid": ["not", "bad", "lid", "not bad", "bad lid"], "x": [], None: []}
     check(spark, terms.ngram_terms, expected)
+    long_words = ["x" * 500_000, "ab " + "x" * 500_000]
+    assert evaluate(spark, lambda value: F.size(terms.ngram_terms(value)), long_words) == [1, 3]
 
 
 def test_previews(spark):
