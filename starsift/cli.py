@@ -25,8 +25,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in ``spark`` or in a session of its own."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -53,8 +52,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    folders, lists = (arguments.input, arguments.output), word_lists(spark, arguments.word_lists)
-    return run_exports(spark, *folders, arguments.sample_size, arguments.seed, *lists)
+    return run_exports(
+        spark,
+        arguments.input,
+        arguments.output,
+        arguments.sample_size,
+        arguments.seed,
+        *word_lists(spark, arguments.word_lists),
+        multiline=not arguments.single_line,
+    )
 
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -89,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--output", required=True, help="folder for results; a rerun resumes there")
     train.add_argument("--sample-size", type=int, help="use only this many reviews")
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    train.add_argument("--single-line", action="store_true", help="no field holds a line break")
 
     analyze = commands.add_parser("analyze", parents=[session, lists], help="label some texts")
     analyze.set_defaults(handler=_analyze)

@@ -19,8 +19,8 @@ from starsift.models.layers import (
 
 EMBEDDING_SIZE = 100
 
-# Scoring takes this many words at a time, which bounds its memory whatever the texts are like.
-_WORDS_PER_PASS = 8192
+# Scoring takes texts of about this many words at a time, so that it works within the cache.
+_WORDS_PER_PASS = 2048
 
 
 @dataclass(frozen=True)
@@ -72,15 +72,15 @@ class Network:
             result[rows] = self._softmax(logits.astype(np.float32).astype(np.float64))
         return result
 
-    def gradients(self, run: Pass, labels: np.ndarray) -> dict:
-        """The gradients of the batch's mean cross-entropy."""
+    def backpropagate(self, run: Pass, labels: np.ndarray) -> np.ndarray:
+        """Record the gradients of the batch's mean cross-entropy, and return its probabilities."""
         logits, steps_back = self._forward(run)
-        error = self._softmax(logits)
-        error[np.arange(len(labels)), labels] -= 1
+        probabilities = self._softmax(logits)
+        error = probabilities - (labels[:, None] == np.arange(self.classes))
         gradient = error[:, -logits.shape[1] :] / len(labels)
         for backward in reversed(steps_back):
             gradient = backward(gradient)
-        return run.gradients
+        return probabilities
 
     def _forward(self, run: Pass) -> tuple[np.ndarray, list]:
         values, steps_back = run.texts.ids, []

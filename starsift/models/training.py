@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.scores import PROBABILITY_MARGIN
@@ -40,7 +40,7 @@ _VALIDATION_LEG = -1
 
 
 class Epoch(NamedTuple):
-    """Loss and accuracy over the whole of both sets, after one epoch."""
+    """An epoch's loss and accuracy, over the whole of both sets."""
 
     epoch: int
     learning_rate: float
@@ -75,6 +75,8 @@ class TrainingSettings:
     # Epochs in a row without a new best watched loss that halve the rate, and that end training.
     slow_down_after: int = 2
     stop_after: int = 3
+    # Measure the train rows in a pass of their own after each epoch, not while training on them.
+    remeasure_train: bool = False
     # Called after every epoch; a true answer ends training.
     on_epoch: Callable[[Epoch], bool | None] | None = None
     # The most tasks that train at once; by default one per core.
@@ -108,15 +110,20 @@ def train(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = min(settings.max_tasks or cores, math.ceil(train_rows / _MIN_ROWS_PER_TASK))
     legs = min(settings.max_legs, math.ceil(train_rows / (tasks * settings.rows_per_leg)))
-    shards = _deal(examples, legs, tasks)
+    shards, is_validation = _deal(examples, legs, tasks), F.col("leg") == _VALIDATION_LEG
 
     factor = min(tasks, _MAX_RATE_FACTOR)
     best_weights, history, rate = weights, [], factor * settings.learning_rate
     for number in range(1, settings.epochs + 1):
+        on_train = np.zeros(2)
         for leg in range(legs):
             rows = shards.where(F.col("leg") == leg)
-            weights = _train_leg(network, weights, rows, rate, number, settings.batch_size)
-        history.append(Epoch(number, rate, *_measure(network, weights, shards)))
+            weights, on_leg = _train_leg(network, weights, rows, rate, number, settings.batch_size)
+            on_train += on_leg / legs
+        val_rows, *on_val = _measure(network, weights, shards.where(is_validation))
+        if settings.remeasure_train or not val_rows:
+            _, *on_train = _measure(network, weights, shards.where(~is_validation))
+        history.append(Epoch(number, rate, train_rows, val_rows, *map(float, on_train), *on_val))
         log.info("%s", history[-1])
 
         stalled = number - best_epoch(history).epoch
@@ -153,21 +160,22 @@ def _deal(examples: DataFrame, legs: int, tasks: int) -> DataFrame:
 
 def _train_leg(
     network: Network, weights: Weights, rows: DataFrame, rate: float, epoch: int, batch_size: int
-) -> Weights:
-    """Train a copy of the weights on each shard, and average the copies by their row counts."""
+) -> tuple[Weights, np.ndarray]:
+    """Train a copy of the weights on each shard, and average the copies by their row counts.
+
+    Also returns the loss and accuracy that the rows had at the moment they were trained on.
+    """
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, seen = Adam({name: w.copy() for name, w in start.value.items()}, rate), 0
-        for batch in batches:
-            texts, labels = Texts.from_arrow(batch["word_ids"]), batch["label_id"].to_numpy()
-            rng = np.random.default_rng([epoch, abs(batch["draw"][0].as_py())])
-            steps = math.ceil(len(batch) / batch_size)
-            for chosen in np.array_split(rng.permutation(len(batch)), steps):
-                run = Pass(adam.weights, texts.take(chosen), rng)
-                adam.step(network.gradients(run, labels[chosen]))
-            seen += len(batch)
+        adam = Adam({name: values.copy() for name, values in start.value.items()}, rate)
+        seen, totals = 0, np.zeros(2)
+        for texts, labels, rng in _mini_batches(batches, batch_size, epoch):
+            run = Pass(adam.weights, texts, rng)
+            totals += _loss_and_hits(network.backpropagate(run, labels), labels)
+            adam.step(run.gradients)
+            seen += len(labels)
         if seen:
-            yield _as_blocks(adam.weights, seen)
+            yield _as_blocks([*adam.weights.values(), totals / seen], seen)
 
     schema = "block bigint, rows bigint, values binary"
     with Shared(rows.sparkSession, weights) as start:
@@ -175,12 +183,29 @@ def _train_leg(
         mean = F.arrow_udf(_weighted_mean, "binary")("values", "rows").alias("values")
         blocks = copies.groupBy("block").agg(mean).toArrow().sort_by("block")
     flat = np.frombuffer(b"".join(blocks["values"].to_pylist()), np.float32)
-    pieces = np.split(flat, np.cumsum([values.size for values in weights.values()]))
-    return {name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces)}
+    *pieces, measures = np.split(flat, np.cumsum([values.size for values in weights.values()]))
+    averaged = {name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces)}
+    return averaged, measures
+
+
+def _mini_batches(
+    batches: Iterator[pa.RecordBatch], size: int, epoch: int
+) -> Iterator[tuple[Texts, np.ndarray, np.random.Generator]]:
+    """Texts and labels in a new order for each epoch, with randomness that a retry repeats."""
+    for batch in batches:
+        texts, labels = Texts.from_arrow(batch["word_ids"]), batch["label_id"].to_numpy()
+        rng = np.random.default_rng([epoch, abs(batch["draw"][0].as_py())])
+        for chosen in np.array_split(rng.permutation(len(batch)), math.ceil(len(batch) / size)):
+            yield texts.take(chosen), labels[chosen], rng
+
+
+def _loss_and_hits(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+    own = np.maximum(probabilities[np.arange(len(labels)), labels], PROBABILITY_MARGIN)
+    return -np.log(own).sum(), (probabilities.argmax(axis=1) == labels).sum()
 
 
-def _as_blocks(weights: Weights, rows: int) -> pa.RecordBatch:
-    flat = np.concatenate([values.ravel() for values in weights.values()])
+def _as_blocks(arrays: list[np.ndarray], rows: int) -> pa.RecordBatch:
+    flat = np.concatenate([values.ravel() for values in arrays], dtype=np.float32)
     blocks = [flat[i : i + _BLOCK_SIZE].tobytes() for i in range(0, flat.size, _BLOCK_SIZE)]
     numbers = np.arange(len(blocks))
     return pa.record_batch({"block": numbers, "rows": [rows] * len(blocks), "values": blocks})
@@ -191,16 +216,11 @@ def _weighted_mean(blocks: pa.Array, rows: pa.Array) -> bytes:
     return np.average(copies, axis=0, weights=rows.to_numpy()).astype(np.float32).tobytes()
 
 
-def _measure(network: Network, weights: Weights, shards: DataFrame) -> tuple:
-    """The rows of both sets, then loss and accuracy on the train rows and on the others."""
+def _measure(network: Network, weights: Weights, rows: DataFrame) -> Row:
+    """The number of rows, their mean loss and their accuracy."""
     scores, label = F.col("scores"), F.col("label_id")
     loss = F.avg(-F.log(F.greatest(scores[label], F.lit(PROBABILITY_MARGIN))))
     accuracy = F.avg((F.array_position(scores, F.array_max(scores)) == label + 1).cast("int"))
-    with Shared(shards.sparkSession, weights) as shared:
+    with Shared(rows.sparkSession, weights) as shared:
         probabilities = class_probabilities(network, shared, F.col("word_ids"), np.float32)
-        scored = shards.withColumn("scores", probabilities)
-        measures = scored.groupBy("is_train").agg(F.count("*"), loss, accuracy)
-        by_set = {row.is_train: row[1:] for row in measures.collect()}
-    train_rows, *on_train = by_set[True]
-    val_rows, *on_val = by_set.get(False, (0, None, None))
-    return train_rows, val_rows, *on_train, *on_val
+        return rows.withColumn("scores", probabilities).agg(F.count("*"), loss, accuracy).first()

@@ -24,7 +24,7 @@ def count_per_value(
     """The number of ``reviews``, and any further counts, for each of ``values``; 0 if absent."""
     counts = {"reviews": F.count("*"), **more_counts}
     found = df.groupBy(column).agg(*[count.alias(name) for name, count in counts.items()])
-    expected = table_of(df.sparkSession, zip(values), f"{column} string").coalesce(1)
+    expected = table_of(df.sparkSession, zip(values), f"{column} string")
     return expected.join(found, column, "left").fillna(0)
 
 

@@ -36,7 +36,7 @@ def running_total(df: DataFrame, order: str, weight: Column) -> DataFrame:
     """
     rows = collect_if_small(df)
     if rows is not None:
-        return _with_totals(as_local(df, rows).coalesce(1), order, weight)
+        return _with_totals(as_local(df, rows), order, weight)
 
     # Range bounds are sampled, so they are fixed by storing the table before it is read twice.
     ranged = materialize(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))

@@ -73,7 +73,7 @@ class WordIndex(Saveable):
         return per_review.agg(F.array(*map(summary, sizes)).alias("rows")).select(F.inline("rows"))
 
     def write_to(self, folder: str) -> None:
-        self.words.coalesce(1).write.parquet(f"{folder}/words")
+        self.words.write.parquet(f"{folder}/words")
 
     @classmethod
     def read_from(cls, spark: SparkSession, folder: str) -> "WordIndex":

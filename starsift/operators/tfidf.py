@@ -105,7 +105,7 @@ class TfidfVocabulary(Saveable):
         return self._vectorize(df, text_col).select(*df.columns, "features")
 
     def write_to(self, folder: str) -> None:
-        self.terms.coalesce(1).write.parquet(f"{folder}/terms")
+        self.terms.write.parquet(f"{folder}/terms")
 
     @classmethod
     def read_from(cls, spark: SparkSession, folder: str) -> "TfidfVocabulary":

@@ -23,7 +23,7 @@ from starsift.operators.splitting import split_rows
 from starsift.operators.tfidf import TfidfVocabulary
 from starsift.plans.inputs import word_lists
 from starsift.plans.outputs import evaluation_tables, store_profile, store_splits
-from starsift.sources import csv_exports
+from starsift.sources import csv_exports, filesystem
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Store
 from starsift.sources.tables import read_texts
@@ -60,17 +60,20 @@ def run_exports(
     seed: int = DEFAULT_SEED,
     stop_words: DataFrame | None = None,
     lemmas: DataFrame | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Take the CSV files of ``input_dir`` through every stage, and return the predictions.
 
     Each stage stores its results in ``output_dir`` and reads only what earlier stages stored. Run
     again after a stop, the job skips the stages that had finished. Without ``stop_words`` Spark's
-    English list is used, and without ``lemmas`` words stay as they are.
+    English list is used, and without ``lemmas`` words stay as they are. If no field holds a line
+    break, ``multiline=False`` lets many tasks share a large file.
     """
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
+    input_dir = filesystem.qualified(spark, input_dir)
     run = _Run(Store(spark, output_dir), input_dir, sample_size, seed, stop_words, lemmas)
     run.pin_arguments()
-    run.stage(run.load, csv_exports.RECORDS, csv_exports.QUARANTINE)
+    run.stage(partial(run.load, multiline), csv_exports.RECORDS, csv_exports.QUARANTINE)
     run.stage(run.prepare, "prepared_reviews")
     run.stage(run.split, "splits", "split_sizes")
     concurrently(
@@ -113,8 +116,8 @@ class _Run:
             log.info("Computing %s.", ", ".join(results))
             step()
 
-    def load(self) -> None:
-        csv_exports.load_exports(self.input_dir, self.store)
+    def load(self, multiline: bool) -> None:
+        csv_exports.load_exports(self.input_dir, self.store, multiline)
 
     def prepare(self) -> None:
         loaded = csv_exports.with_stable_ids(csv_exports.loaded_reviews(self.store))

@@ -112,8 +112,8 @@ def rejected(scanned: DataFrame) -> DataFrame:
 def with_stable_ids(reviews: DataFrame) -> DataFrame:
     """Replace the ``review_id`` of stored, :func:`accepted` reviews by ``<file name>:<record>``.
 
-    The scan's own ids are unique but depend on how files were dealt to tasks. These do not, so a
-    seed selects the same reviews on any cluster.
+    The scan's own ids are unique but depend on how files were dealt to tasks. For files that are
+    read whole, these do not, so a seed selects the same reviews on any cluster.
     """
     firsts = reviews.groupBy("file_name").agg(F.min("review_id").alias("_first"))
     joined = reviews.join(broadcast_if_small(firsts), "file_name")

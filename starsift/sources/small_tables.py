@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,23 +23,22 @@ class SizeLimit(NamedTuple):
     bytes: int
 
 
-BROADCAST_LIMIT = SizeLimit(rows=200_000, bytes=32 << 20)
+COLLECT_LIMIT = SizeLimit(rows=200_000, bytes=32 << 20)
+BROADCAST_LIMIT = SizeLimit(rows=2_000_000, bytes=256 << 20)
 
 
 def collect_if_small(df: DataFrame, limit: SizeLimit | None = None) -> pa.Table | None:
     """All rows of ``df`` if it is within ``limit``. Otherwise None, and no row is fetched."""
-    limit = limit or BROADCAST_LIMIT
+    limit = limit or COLLECT_LIMIT
     # Arrow has no way to hold the required fields of a struct that is itself null.
     row = F.struct("*").cast(df.schema.toNullable())
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(row))), F.lit(0))
-    fits = (F.count("*") <= limit.rows) & (size <= limit.bytes)
-    rows = df.limit(limit.rows + 1).agg(F.when(fits, F.collect_list(row))).toArrow()[0][0]
+    rows = df.limit(limit.rows + 1).agg(F.when(_fits(limit), F.collect_list(row))).toArrow()[0][0]
     return pa.Table.from_struct_array(rows.values) if rows.is_valid else None
 
 
 def as_local(df: DataFrame, rows: pa.Table) -> DataFrame:
     """The collected ``rows`` of ``df`` as a DataFrame that is part of the plan."""
-    return df.sparkSession.createDataFrame(rows, df.schema.toNullable())
+    return df.sparkSession.createDataFrame(rows, df.schema.toNullable()).coalesce(1)
 
 
 def compute_once(df: DataFrame) -> DataFrame:
@@ -49,15 +48,23 @@ def compute_once(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Evaluate one side of a join: for a broadcast if small, else for a shuffle."""
+    """Evaluate one side of a join, and mark it for a broadcast if within ``BROADCAST_LIMIT``."""
     rows = collect_if_small(df)
-    if rows is None:
-        return materialize(df)
-    return F.broadcast(as_local(df, rows))
+    if rows is not None:
+        return F.broadcast(as_local(df, rows))
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.agg(_fits(BROADCAST_LIMIT)).first()[0] else stored
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow spares it a stage of Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def _fits(limit: SizeLimit) -> Column:
+    """An aggregate that tells whether a table is within ``limit``."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    return (F.count("*") <= limit.rows) & (size <= limit.bytes)

@@ -5,6 +5,8 @@ exists. A stopped job therefore leaves the earlier version readable, a rerun sup
 nothing is ever deleted or overwritten.
 """
 
+import logging
+import posixpath
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -21,6 +23,8 @@ from starsift.errors import NotFittedError
 from starsift.sources import filesystem
 from starsift.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _VERSION_FOLDER = re.compile(r"v(\d+)-\w+")
 
@@ -35,11 +39,11 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None, job: str) -> "Store":
         """The store at ``folder``, or a new one for ``job`` in the shared working space."""
-        return cls(spark, str(folder).rstrip("/") if folder else new_folder(spark, job))
+        return cls(spark, str(folder) if folder else new_folder(spark, job))
 
     def path(self, name: str) -> str:
         """The folder that belongs to ``name``."""
-        return f"{self.root}/{name}"
+        return posixpath.join(self.root, name)
 
     def versions(self, name: str) -> dict[int, str]:
         """The folders of the finished versions of ``name`` by number, oldest first."""
@@ -76,6 +80,7 @@ class Store:
         folder = f"{self.path(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        log.info("Stored %s at %s", name, folder)
 
     def write(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), version: int | None = None

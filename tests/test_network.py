@@ -59,9 +59,10 @@ def test_gradients_agree_with_finite_differences(recurrent, classes):
         scores = network.probabilities({**weights, name: weights[name] + shift}, texts)
         return -np.log(scores[np.arange(len(labels)), labels]).mean()
 
-    gradients = network.gradients(Pass(weights, texts), labels)
-    assert gradients.keys() == weights.keys()
-    for name, (rows, gradient) in gradients.items():
+    run = Pass(weights, texts)
+    network.backpropagate(run, labels)
+    assert run.gradients.keys() == weights.keys()
+    for name, (rows, gradient) in run.gradients.items():
         step = np.zeros_like(weights[name])
         step[rows] = 1e-3 * gradient / np.linalg.norm(gradient)
         measured = (loss(name, step) - loss(name, -step)) / 2
@@ -105,6 +106,14 @@ def test_training_slows_down_then_stops_and_keeps_the_best_epoch(spark):
     assert predict(val, model).agg(loss).first()[0] == pytest.approx(model.history[0].val_loss)
 
 
+def test_train_rows_are_measured_on_the_way_or_exactly(verdicts):
+    settings = TrainingSettings(epochs=1, rows_per_leg=500)
+    on_the_way = NeuralClassifier.fit(verdicts, settings).history[0]
+    model = NeuralClassifier.fit(verdicts, replace(settings, remeasure_train=True))
+    assert model.history[0].train_accuracy == pytest.approx(accuracy(model, verdicts.train))
+    assert on_the_way == pytest.approx(model.history[0], abs=0.05)
+
+
 def test_a_callback_sees_each_epoch_and_can_end_training(verdicts):
     seen = []
 

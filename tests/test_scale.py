@@ -1,6 +1,7 @@
 """What the jobs do with tables too large to broadcast, and the shape of their plans."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,15 +12,17 @@ from starsift.operators.quantiles import describe
 from starsift.operators.tfidf import TfidfVocabulary
 from starsift.plans.catalog import JOBS
 from starsift.sources import small_tables, tables
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, shared_folder
 from starsift.sources.small_tables import SizeLimit, collect_if_small, table_of
 from tests.support import assert_matches_sql, physical_plan, rows_of, settings
 from tests.test_jobs_match_sql import STATEMENTS
 
 
 def forbid_broadcasts(monkeypatch):
-    monkeypatch.setattr(small_tables, "BROADCAST_LIMIT", SizeLimit(rows=0, bytes=0))
-    monkeypatch.setattr(lookup, "INLINE_LIMIT", SizeLimit(rows=0, bytes=0))
+    nothing = SizeLimit(rows=0, bytes=0)
+    monkeypatch.setattr(small_tables, "COLLECT_LIMIT", nothing)
+    monkeypatch.setattr(small_tables, "BROADCAST_LIMIT", nothing)
+    monkeypatch.setattr(lookup, "INLINE_LIMIT", nothing)
 
 
 @pytest.fixture
@@ -74,6 +77,27 @@ def test_small_means_few_rows_and_few_bytes(spark):
     assert collect_if_small(table, SizeLimit(rows=3, bytes=2000)) is None
 
 
+@pytest.mark.parametrize("rows, is_broadcast", [(5, True), (50, True), (51, False)])
+def test_only_measured_tables_are_broadcast(spark, large_input, monkeypatch, rows, is_broadcast):
+    monkeypatch.setattr(small_tables, "COLLECT_LIMIT", SizeLimit(rows=5, bytes=1000))
+    monkeypatch.setattr(small_tables, "BROADCAST_LIMIT", SizeLimit(rows=50, bytes=1000))
+    joined = spark.range(100).join(small_tables.broadcast_if_small(spark.range(rows)), "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert joined.count() == rows
+
+
+def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALLEST_PIECE_BYTES", 0)
+    reviews = tables.read_texts(spark, awkward_tables, "product_reviews")
+    assert reviews.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
