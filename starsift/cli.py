@@ -18,6 +18,7 @@ from starsift.plans.catalog import JOBS
 from starsift.plans.end_to_end import run_exports
 from starsift.plans.inputs import word_lists
 from starsift.session import build_session
+from starsift.sources.scratch import temporary_tables
 from starsift.sources.store import Store
 
 
@@ -32,7 +33,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("starsift").setLevel(logging.INFO)
     spark = spark or build_session(arguments.master, dict(arguments.conf))
     try:
-        arguments.handler(spark, arguments).show(arguments.show, truncate=60)
+        with temporary_tables(spark):
+            arguments.handler(spark, arguments).show(arguments.show, truncate=60)
     except (MissingColumnsError, NotFittedError) as error:
         raise SystemExit(f"starsift: {error}") from error
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,9 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of ``actions``, which share the cluster instead of queueing for it.
 
-    They stay in the caller's job group, so cancelling that cancels them too.
+    They stay in the caller's context and job group, so cancelling that cancels them too.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [action.result() for action in running]

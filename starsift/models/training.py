@@ -33,8 +33,8 @@ _MIN_ROWS_PER_TASK = 1000
 # Averaging damps each task's steps, so the rate grows with the tasks, up to this factor.
 _MAX_RATE_FACTOR = 8
 
-# Weights are averaged in blocks of this many, so a group holds 64 KB from each task.
-_BLOCK_SIZE = 16_384
+# Weights are averaged in blocks of this many, so a group holds 8 KB from each task.
+_BLOCK_SIZE = 2048
 
 _VALIDATION_LEG = -1
 

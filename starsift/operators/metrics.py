@@ -141,6 +141,22 @@ def score_metrics(
     )
 
 
+def evaluate(
+    scored: DataFrame,
+    true_col: str = "true_label",
+    pred_col: str = "pred_label",
+    classes: Sequence[str] = SENTIMENTS,
+    by: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """The ``metrics``, ``class_report`` and ``confusion_matrix`` of stored, scored reviews."""
+    pairs = label_pairs(scored, true_col, pred_col, by)
+    return {
+        "metrics": score_metrics(scored, true_col, pred_col, classes, by),
+        "class_report": classification_report(pairs, by),
+        "confusion_matrix": confusion_matrix(pairs, by),
+    }
+
+
 def calibration(
     decided: DataFrame, true_col: str, pred_col: str, by: Sequence[str] = (), bands: int = 10
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Looking into a classifier's results: its errors, and the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.operators.dashboard import build_dashboard
 from starsift.operators.error_analysis import ErrorAnalysis
 from starsift.operators.profiling import label_shares
 from starsift.operators.sampling import DEFAULT_SEED, examples_per_label
+from starsift.plans.outputs import store_errors
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table, read_texts
 
@@ -20,17 +20,7 @@ def analyze_misclassifications(
     that lacks either, with its length.
     """
     store = Store.open(spark, output_dir, "analyze_misclassifications")
-    errors = ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).misclassified()
-    stored = store.write("misclassified", errors)
-    analysis = ErrorAnalysis(stored)
-    reports = {
-        "error_count": stored.agg(F.count("*").alias("misclassified")),
-        "error_transitions": analysis.transitions(),
-        "error_top_words": analysis.top_words(),
-        "error_examples": analysis.examples(),
-    }
-    store.write_all(reports)
-    return stored
+    return store_errors(store, ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")))
 
 
 def error_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,15 +45,9 @@ def evaluate_model_scores(
     precision and recall, a model claims a class only with a score above one half.
     """
     store = Store.open(spark, output_dir, "evaluate_model_scores")
-    by, labels = ["model_name"], ("true_label", "pred_label")
-    judged = materialize(_judged_scores(spark, data_dir).select(*by, *labels, "scores"))
-    pairs = metrics.label_pairs(judged, by=by)
-    reports = {
-        "metrics": metrics.score_metrics(judged, *labels, by=by),
-        "class_report": metrics.classification_report(pairs, by),
-        "confusion_matrix": metrics.confusion_matrix(pairs, by),
-    }
-    return store.write_all(reports)["metrics"]
+    columns = ("model_name", "true_label", "pred_label", "scores")
+    judged = materialize(_judged_scores(spark, data_dir).select(*columns))
+    return store.write_all(metrics.evaluate(judged, by=["model_name"]))["metrics"]
 
 
 def evaluate_ensemble(

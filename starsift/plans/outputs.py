@@ -1,10 +1,13 @@
 """The sets of tables that several jobs store in the same way."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.labels import SPLITS
 from starsift.operators import metrics
+from starsift.operators.error_analysis import ErrorAnalysis
 from starsift.operators.profiling import count_per_value, profile, sentiment_coverage
 from starsift.operators.scoring import Model
 from starsift.sources import filesystem
@@ -30,13 +33,22 @@ def store_profile(store: Store, prepared: DataFrame, stop_words: DataFrame) -> D
     return report
 
 
+def store_errors(store: Store, analysis: ErrorAnalysis) -> DataFrame:
+    """Store the ``misclassified`` reviews, and their number, transitions, words and examples."""
+    errors = store.write("misclassified", analysis.misclassified())
+    of_stored = replace(analysis, reviews=errors)
+    reports = {
+        "error_count": errors.agg(F.count("*").alias("misclassified")),
+        "error_transitions": of_stored.transitions(),
+        "error_top_words": of_stored.top_words(),
+        "error_examples": of_stored.examples(),
+    }
+    store.write_all(reports)
+    return errors
+
+
 def evaluation_tables(predictions: DataFrame, model: Model, split: str) -> dict[str, DataFrame]:
     """Metrics, class report and confusion matrix of one split, under the names to store them by."""
     rows = predictions.where(F.col("split") == split)
-    labels = ("sentiment", "predicted_sentiment")
-    pairs = metrics.label_pairs(rows, *labels)
-    return {
-        f"{split}_metrics": metrics.score_metrics(rows, *labels, model.classes),
-        f"{split}_class_report": metrics.classification_report(pairs),
-        f"{split}_confusion_matrix": metrics.confusion_matrix(pairs),
-    }
+    tables = metrics.evaluate(rows, "sentiment", "predicted_sentiment", model.classes)
+    return {f"{split}_{name}": table for name, table in tables.items()}

@@ -6,12 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that materialize() has made inside the current block of temporary_tables().
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -47,9 +53,27 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "table")
     df.write.partitionBy(*partition_by).parquet(path)
+    _made_in_block.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that :func:`materialize` makes within the block, at its end.
+
+    Use up the block's DataFrames inside it. Stored results are never touched.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            system, location = filesystem.locate(spark, folder)
+            system.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Suits a stream's batches, as it leaves no files."""

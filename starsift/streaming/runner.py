@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.session import LISTING_SETTINGS
-from starsift.sources.scratch import cached
+from starsift.sources.scratch import cached, temporary_tables
 from starsift.sources.store import Store
 
 _STREAM_SETTINGS = {
@@ -38,7 +38,7 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
     def run(batch: DataFrame, batch_id: int) -> None:
         # The stream's state advances only if the batch is read in full, even where a replay finds
         # nothing left to write.
-        with cached(batch):
+        with temporary_tables(batch.sparkSession), cached(batch):
             batch.count()
             handle(batch, batch_id)
 

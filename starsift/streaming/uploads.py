@@ -10,7 +10,7 @@ from starsift.operators.preprocessing import Preprocessor
 from starsift.sources import csv_exports
 from starsift.sources.scratch import cached
 from starsift.sources.store import Store
-from starsift.streaming.runner import start
+from starsift.streaming.runner import each_batch, start
 
 PREPARED = "prepared_uploads"
 QUARANTINE = "quarantined_uploads"
@@ -46,5 +46,4 @@ def start_upload_intake(
 
     reader = store.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_MAX_FILE_AGE)
-    writer = reader.load(folder).select("path").writeStream.foreachBatch(take_in)
-    return start(writer, store, PREPARED, every)
+    return start(each_batch(reader.load(folder).select("path"), take_in), store, PREPARED, every)

@@ -14,8 +14,8 @@ from starsift.plans.catalog import JOBS
 from starsift.sources import small_tables, tables
 from starsift.sources.scratch import materialize, shared_folder
 from starsift.sources.small_tables import SizeLimit, collect_if_small, table_of
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan, rows_of, settings
-from tests.test_jobs_match_sql import STATEMENTS
 
 
 def forbid_broadcasts(monkeypatch):

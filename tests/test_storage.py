@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from starsift.concurrency import concurrently
 from starsift.operators.changes import ReviewTable
 from starsift.plans import ingest, ingest_sql
-from starsift.sources import csv_exports
+from starsift.sources import csv_exports, filesystem
 from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.scratch import materialize, temporary_tables
 from starsift.sources.small_tables import table_of
 from tests import awkward
 from tests.support import assert_matches_sql, frame, rows_of, settings, stopped_before_publishing
@@ -28,6 +30,15 @@ def test_an_unfinished_write_leaves_the_earlier_version(spark, store):
     assert store.read("numbers").count() == 3
 
 
+def test_a_block_removes_only_its_own_working_tables(spark, store):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark):
+        (working,) = concurrently(spark, lambda: materialize(spark.range(2)))
+        result = store.write("numbers", working)
+    assert not any(filesystem.exists(spark, path) for path in working.inputFiles())
+    assert (earlier.count(), result.count()) == (1, 2)
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(spark, store):
     table = KeyedTable(store, "stock", ["item"], removed_when="units = 0", max_change_sets=3)
     rng, expected = random.Random(0), {}

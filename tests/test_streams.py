@@ -12,6 +12,7 @@ from starsift.plans.catalog import JOBS
 from starsift.sources.tables import SCHEMAS, stream_table
 from starsift.streaming import products, uploads
 from tests import awkward
+from tests.statements import STATEMENTS
 from tests.support import (
     assert_matches_sql,
     rows_of,
@@ -19,7 +20,6 @@ from tests.support import (
     write_table,
     write_tables,
 )
-from tests.test_jobs_match_sql import STATEMENTS
 
 
 def deliveries(folder, source):
