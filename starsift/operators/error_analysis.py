@@ -9,6 +9,7 @@ from starsift.functions import text
 from starsift.labels import SENTIMENTS
 from starsift.operators.metrics import label_pairs
 from starsift.operators.ranking import most_frequent
+from starsift.sources.small_tables import with_details
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,9 @@ class ErrorAnalysis:
     def examples(self, count: int = 5) -> DataFrame:
         """The misclassified reviews with the lowest ids, shortened."""
         shortened = text.preview(F.col(self.text_col)).alias("preview")
-        errors = self._errors().select(self.id_col, self.true_col, self.pred_col, shortened)
-        return errors.orderBy(self.id_col).limit(count)
+        errors = self._errors().select(self.id_col, self.true_col, self.pred_col)
+        first = errors.orderBy(self.id_col).limit(count)
+        return with_details(first, self.reviews.select(self.id_col, shortened), self.id_col)
 
     def rate_by_length(self) -> DataFrame:
         """The error rate per true label, in bands of 0, 1, 2-3, 4-7, ... words."""

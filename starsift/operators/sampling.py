@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import random_draw
 from starsift.functions.text import preview
 from starsift.operators.ranking import top_k
+from starsift.sources.small_tables import with_details
 
 DEFAULT_SEED = 42
 
@@ -57,11 +58,11 @@ def examples_per_label(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Up to ``count`` random reviews of each label, shortened, with the label's number of rows."""
-    labelled = df.where(F.col(label).isNotNull())
-    candidates = labelled.select(label, id_col, preview(F.col(text_col)).alias("preview"))
+    labelled = df.select(label, id_col).dropna(subset=label)
     at_random = [random_draw(id_col, seed, "examples"), F.col(id_col)]
-    drawn = top_k(candidates, count, at_random, by=[label])
     sizes = labelled.groupBy(label).agg(F.count("*").alias("label_reviews"))
-    return drawn.join(sizes, label).select(
+    drawn = top_k(labelled, count, at_random, by=[label]).join(sizes, label)
+    previews = df.select(id_col, preview(F.col(text_col)).alias("preview"))
+    return with_details(drawn, previews, id_col).select(
         label, F.col("rank").alias("pick"), "label_reviews", id_col, "preview"
     )

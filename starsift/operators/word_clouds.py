@@ -29,8 +29,8 @@ def collocations(
     df: DataFrame, label: str, text_col: str, stop_words: DataFrame, min_score: float = PHRASE_SCORE
 ) -> DataFrame:
     """Pairs of words that follow each other far more often within a label than by chance."""
-    pairs = _neighbour_counts(df, label, F.lower(text_col))
-    words = _telling(_word_counts(pairs, label, "word"), F.col("word"), stop_words)
+    pairs = _neighbour_counts(df, label, F.lower(text_col), stop_words)
+    words = materialize(_word_counts(pairs, label, "word"))
     phrases = _strong_pairs(pairs, words, label, min_score)
     return phrases.select(label, "first_word", "second_word", "occurrences", "score")
 
@@ -49,9 +49,8 @@ def word_cloud(
     Spellings and plurals of a word are counted together and shown in the commonest spelling.
     Strong phrases enter as terms of their own and take their occurrences away from their words.
     """
-    spelled_pairs = _neighbour_counts(df, label, F.col(text_col))
+    spelled_pairs = _neighbour_counts(df, label, F.col(text_col), stop_words)
     spellings = _word_counts(spelled_pairs, label, "spelling")
-    spellings = _telling(spellings, F.lower("spelling"), stop_words)
     spellings = materialize(_with_base_forms(spellings, label, lemmas))
 
     def merged(counts: DataFrame, keys: list[str], spelling: Column) -> DataFrame:
@@ -92,8 +91,8 @@ def _weighted_top(counts: DataFrame, label: str, item: str, size: int) -> DataFr
     return top.withColumn("weight", F.col("occurrences") / highest)
 
 
-def _neighbour_counts(df: DataFrame, label: str, text: Column) -> DataFrame:
-    """How often each word is followed by each other word, or by null at the end of a review.
+def _neighbour_counts(df: DataFrame, label: str, text: Column, stop_words: DataFrame) -> DataFrame:
+    """How often each telling word is followed by each word, or by null at the end of a review.
 
     The counts of single words follow from these, so the texts are read only once.
     """
@@ -101,7 +100,8 @@ def _neighbour_counts(df: DataFrame, label: str, text: Column) -> DataFrame:
     texts = df.select(label, cloud_words(text).alias("words"))
     pairs = texts.select(label, with_successors("words").alias(*sides))
     grouped = pairs.groupBy(label, *[without_possessive(F.col(side)).alias(side) for side in sides])
-    return materialize(grouped.agg(F.count("*").alias("occurrences")))
+    counts = grouped.agg(F.count("*").alias("occurrences"))
+    return materialize(_telling(counts, F.lower("first_word"), stop_words))
 
 
 def _word_counts(neighbour_counts: DataFrame, label: str, word: str) -> DataFrame:

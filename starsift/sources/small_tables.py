@@ -5,6 +5,8 @@ when it is not.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +27,7 @@ class SizeLimit(NamedTuple):
 
 COLLECT_LIMIT = SizeLimit(rows=200_000, bytes=32 << 20)
 BROADCAST_LIMIT = SizeLimit(rows=2_000_000, bytes=256 << 20)
+FILTER_LIMIT = SizeLimit(rows=100, bytes=1 << 16)
 
 
 def collect_if_small(df: DataFrame, limit: SizeLimit | None = None) -> pa.Table | None:
@@ -56,6 +59,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.agg(_fits(BROADCAST_LIMIT)).first()[0] else stored
 
 
+def with_details(chosen: DataFrame, details: DataFrame, id_col: str) -> DataFrame:
+    """Join the ``details`` of the ``chosen`` rows.
+
+    A handful of ids also become a filter, by which the scan skips the row groups that lack them.
+    """
+    rows = collect_if_small(chosen, FILTER_LIMIT)
+    if rows is None:
+        return chosen.join(details, id_col)
+    # Parquet compares a long IN list only by its extremes, but each equality on its own.
+    wanted = reduce(or_, [F.col(id_col) == i for i in rows[id_col].to_pylist()], F.lit(False))
+    return F.broadcast(as_local(chosen, rows)).join(details.where(wanted), id_col)
+
+
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow spares it a stage of Python workers."""
     struct = StructType.fromDDL(schema)

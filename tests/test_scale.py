@@ -22,6 +22,7 @@ def forbid_broadcasts(monkeypatch):
     nothing = SizeLimit(rows=0, bytes=0)
     monkeypatch.setattr(small_tables, "COLLECT_LIMIT", nothing)
     monkeypatch.setattr(small_tables, "BROADCAST_LIMIT", nothing)
+    monkeypatch.setattr(small_tables, "FILTER_LIMIT", nothing)
     monkeypatch.setattr(lookup, "INLINE_LIMIT", nothing)
 
 
@@ -39,6 +40,7 @@ def large_input(spark, monkeypatch):
         "load_review_files", "prepare_reviews", "hybrid_sentiment", "large_phrase_rules",
         "large_lexicon_features", "tfidf_weights", "padded_sequences", "vocabulary_coverage",
         "encode_labels", "rating_summary", "label_collocations", "stream_score_reviews",
+        "error_examples",
     ],
 )
 def test_results_are_the_same_by_shuffle(spark, awkward_tables, large_input, monkeypatch, job):
@@ -92,6 +94,13 @@ def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, awkward_tabl
     assert reviews.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("job", ["error_examples", "label_examples"])
+def test_examples_fetch_their_texts_by_id(spark, small_tables, job):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(JOBS[job](spark, small_tables))
+    assert re.search(r"PushedFilters: .*EqualTo\(audit_id", plan)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -119,7 +128,8 @@ def test_text_jobs_are_one_narrow_pass_in_the_jvm(spark, small_tables, large_inp
 @pytest.mark.parametrize(
     "job", ["label_term_frequencies", "label_examples", "product_complaint_terms"]
 )
-def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, large_input, job):
+def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, large_input, monkeypatch, job):
+    forbid_broadcasts(monkeypatch)
     assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[job](spark, small_tables)))
 
 
