@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {name: _value(text) for name, text in arguments.option}
     if arguments.output:
         options["output_dir"] = arguments.output
-    accepted = list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.signature(job).parameters
+    accepted = list(parameters)[2:]
     result_dir = None if "output_dir" in accepted else options.pop("output_dir", None)
     if unknown := sorted(set(options) - set(accepted)):
         raise SystemExit(f"starsift: {arguments.job} takes {accepted}, not {unknown}")
+    for name, value in options.items():
+        if isinstance(value, dict):
+            options[name] = replace(parameters[name].default, **value)
 
     result = job(spark, arguments.data, **options)
     return Store(spark, result_dir).write(arguments.job, result) if result_dir else result
@@ -120,7 +125,7 @@ def _review(text: str) -> str:
 
 
 def _value(text: str) -> Any:
-    """Numbers, lists and null are written as in JSON; anything else is a string."""
+    """Numbers, lists, settings and null are written as in JSON; anything else is a string."""
     try:
         return json.loads(text)
     except json.JSONDecodeError:

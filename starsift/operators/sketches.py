@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.terms import ngram_terms, ngram_words, with_successors
 
 # Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 500
 
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14

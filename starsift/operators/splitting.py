@@ -185,7 +185,7 @@ def _with_sizes(cells: DataFrame, shares: SplitShares, stratified: bool) -> Data
 
 
 def _share_of(count: Column, share: Fraction | float) -> Column:
-    """``count * share`` rounded up, in whole numbers: in floating point, a fifth of 15 gives 4."""
+    """``count * share`` rounded up, in whole numbers: in floating point, 7% of 100 gives 8."""
     share = Fraction(share).limit_denominator(1_000_000)
     return _quotient(count * share.numerator + share.denominator - 1, F.lit(share.denominator))
 

@@ -59,6 +59,12 @@ def test_run_a_job_with_options_and_store_its_result(spark, small_tables, store)
         cli.main([*job, "--option", "colour=red"], spark)
 
 
+def test_settings_are_given_as_json(spark, small_tables, store):
+    job = ["run", "training_curve", "--data", small_tables, "--output", store.root]
+    cli.main([*job, "--option", 'settings={"epochs": 2}'], spark)
+    assert store.read("training_history").count() == 2
+
+
 def test_analysis_needs_a_model_and_a_text(spark, store, capsys):
     with pytest.raises(SystemExit, match="no fitted"):
         cli.main(["analyze", "--model", store.root, "fine"], spark)

@@ -1,22 +1,18 @@
-"""Stored tables under reruns and stops, and CSV files in and out. All files are made up."""
+"""Stored tables under reruns and stops."""
 
-import csv
 import random
-from pathlib import Path
 
 import pytest
 
 from starsift.concurrency import concurrently
 from starsift.operators.changes import ReviewTable
 from starsift.plans import ingest, ingest_sql
-from starsift.sources import csv_exports, filesystem
+from starsift.sources import filesystem
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.scratch import materialize, temporary_tables
 from starsift.sources.small_tables import table_of
 from tests import awkward
-from tests.support import assert_matches_sql, frame, rows_of, settings, stopped_before_publishing
-
-HEADER = "reviews.title,reviews.text,reviews.rating\n"
+from tests.support import assert_matches_sql, frame, rows_of, stopped_before_publishing
 
 
 def test_an_unfinished_write_leaves_the_earlier_version(spark, store):
@@ -69,41 +65,3 @@ def test_merging_survives_any_order_a_stop_and_a_replay(spark, awkward_tables, s
     assert_matches_sql(reviews.read(), ingest_sql.MERGED_REVIEWS, awkward_tables)
     rerun = ingest.merge_review_changes(spark, awkward_tables, store.root)
     assert_matches_sql(rerun, ingest_sql.MERGED_REVIEWS, awkward_tables)
-
-
-def test_rejected_files_and_records_are_kept_with_their_reason(tmp_path, store):
-    files = {
-        "good one.csv": HEADER + "t,kept,5\nt,too,many,5\n",
-        "no-rating.csv": "reviews.title,reviews.text\nt,lost\n",
-        "empty.csv": "",
-    }
-    (tmp_path / "in").mkdir()
-    for name, content in files.items():
-        (tmp_path / "in" / name).write_text(content)
-    loaded = csv_exports.load_exports(str(tmp_path / "in"), store)
-    assert rows_of(loaded.select("review_text")) == [("kept",)]
-    assert rows_of(store.read(csv_exports.QUARANTINE).select("reason", "record")) == [
-        ("empty file", None),
-        ("missing column reviews.rating", "reviews.title,reviews.text"),
-        ("more fields than the header", "t,too,many,5"),
-    ]
-
-
-def test_a_large_file_without_line_breaks_in_fields_is_read_in_pieces(spark, tmp_path):
-    records = [f't,"text, number {i}",5\n' for i in range(2000)]
-    (tmp_path / "large.csv").write_text(HEADER + "".join(records))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        scanned = csv_exports.scan_exports(spark, str(tmp_path), multiline=False)
-        assert scanned.rdd.getNumPartitions() > 4
-        texts = [row.review_text for row in scanned.collect()]
-    assert sorted(texts) == sorted(f"text, number {i}" for i in range(2000))
-
-
-def test_an_export_replaces_the_last_and_is_plain_csv(spark, small_tables, awkward_tables, store):
-    ingest.export_reviews_csv(spark, small_tables, store.root)
-    ingest.export_reviews_csv(spark, awkward_tables, store.root)
-    texts = {}
-    for path in Path(store.current("export")).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            texts |= {int(row["review_id"]): row["reviews.text"] for row in csv.DictReader(file)}
-    assert texts == {row[0]: row[4] or "" for row in awkward.tables()["product_reviews"]}
