@@ -51,8 +51,8 @@ def add_counts(table: KeyedTable, changes: DataFrame, version: int) -> None:
 class ReviewTable:
     """The stored, labelled reviews, kept current by merging batches of change events."""
 
-    def __init__(self, store: Store, name: str = "reviews"):
-        self._table = KeyedTable(store, name, key=["review_id"])
+    def __init__(self, store: Store, name: str = "reviews", buckets: int | None = None):
+        self._table = KeyedTable(store, name, key=["review_id"], buckets=buckets)
 
     def create(self, reviews: DataFrame) -> None:
         """Label and store the initial reviews, unless the table exists already."""

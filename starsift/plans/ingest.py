@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators.changes import ReviewTable
 from starsift.operators.preparation import audit_fields
 from starsift.sources import csv_exports
+from starsift.sources.bucketed import buckets_for
 from starsift.sources.scratch import new_folder
 from starsift.sources.store import Store
-from starsift.sources.tables import read_table, read_texts
+from starsift.sources.tables import read_table, read_texts, table_bytes
 from starsift.sources.uploads import land_uploads
 
 
@@ -47,7 +48,8 @@ def merge_review_changes(
     A review takes the state of its latest event, in whatever order and batches the events come. One
     row per live review, with its sentiment and the event that last changed it.
     """
-    table = ReviewTable(Store.open(spark, output_dir, "merge_review_changes"))
+    store = Store.open(spark, output_dir, "merge_review_changes")
+    table = ReviewTable(store, buckets=buckets_for(table_bytes(spark, data_dir, "product_reviews")))
     table.create(read_table(spark, data_dir, "product_reviews"))
     table.merge(read_table(spark, data_dir, "review_feed"))
     return table.read()

@@ -22,12 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names in a folder that match ``glob``; none if the folder does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+    return sorted(status.getPath().getName() for status in found)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

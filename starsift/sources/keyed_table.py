@@ -8,6 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.sources import bucketed
 from starsift.sources.small_tables import broadcast_if_small
 from starsift.sources.store import Store
 
@@ -19,6 +20,9 @@ class KeyedTable:
     An upsert writes only the changed rows. Once ``max_change_sets`` have piled up they are folded
     into a new snapshot. A row for which the SQL condition ``removed_when`` holds removes its key.
     Keys must not be null.
+
+    A table created with ``buckets`` keeps its snapshots bucketed by key. Reading it then shuffles
+    only the changes, however many there are.
     """
 
     store: Store
@@ -26,6 +30,7 @@ class KeyedTable:
     key: Sequence[str]
     removed_when: str = "false"
     max_change_sets: int = 24
+    buckets: int | None = None
 
     @property
     def _snapshots(self) -> str:
@@ -53,9 +58,13 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        self.store.write(self._changes if latest >= 0 else self._snapshots, rows, version=version)
+        if latest < 0:
+            self._write_snapshot(rows, version, self.buckets)
+            return
+        self.store.write(self._changes, rows, version=version)
         if len(self._pending()) >= self.max_change_sets:
-            self.store.write(self._snapshots, self.read(), version=version)
+            buckets = bucketed.bucket_count(self.store.spark, self.store.current(self._snapshots))
+            self._write_snapshot(self.read(), version, buckets)
 
     def read(self) -> DataFrame:
         """The table as of its last finished upsert."""
@@ -66,9 +75,14 @@ class KeyedTable:
         keys = broadcast_if_small(rows.select(*self.key).distinct())
         return self._resolve(lambda part: part.join(keys, list(self.key), "left_semi"))
 
+    def _write_snapshot(self, rows: DataFrame, version: int, buckets: int | None) -> None:
+        with self.store.publish(self._snapshots, version) as folder:
+            bucketed.write(rows, folder, self.key, buckets)
+
     def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        table = narrow(self.store.read(self._snapshots))
-        reader = self.store.spark.read.schema(table.schema)
+        spark = self.store.spark
+        table = narrow(bucketed.read(spark, self.store.current(self._snapshots), self.key))
+        reader = spark.read.schema(table.schema)
         change_sets = [
             reader.parquet(folder).withColumn("_version", F.lit(version))
             for version, folder in self._pending()

@@ -88,7 +88,7 @@ class Store:
         """Store ``df`` as a Parquet table and return it as read back."""
         with self.publish(name, version) as folder:
             df.write.partitionBy(*partition_by).parquet(folder)
-            if partition_by and not self._has_partitions(folder):
+            if partition_by and not filesystem.list_names(self.spark, folder, "*=*"):
                 # A partitioned table without rows has no file that could hold its schema.
                 df.limit(0).write.mode("append").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
@@ -116,9 +116,6 @@ class Store:
             raise FileNotFoundError(f"nothing has been stored at {self.path(name)}")
         return self.spark.read.parquet(*folders)
 
-    def _has_partitions(self, folder: str) -> bool:
-        return any("=" in name for name in filesystem.list_names(self.spark, folder))
-
 
 class Saveable(ABC):
     """Something fitted, whose parts are stored together: a reader gets all of them or none."""

@@ -34,6 +34,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return filesystem.size_in_bytes(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns it really has, so that an absent one is an error, not null."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -47,7 +52,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = filesystem.size_in_bytes(spark, table_path(data_dir, name))
+    size = table_bytes(spark, data_dir, name)
     if size >= cores * _LARGEST_PIECE_BYTES:
         return table
     if size >= cores * _SMALLEST_PIECE_BYTES:

@@ -11,8 +11,16 @@ from starsift.sources import filesystem
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.scratch import materialize, temporary_tables
 from starsift.sources.small_tables import table_of
+from starsift.sources.store import Store
 from tests import awkward
-from tests.support import assert_matches_sql, frame, rows_of, stopped_before_publishing
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    stopped_before_publishing,
+)
 
 
 def test_an_unfinished_write_leaves_the_earlier_version(spark, store):
@@ -35,8 +43,9 @@ def test_a_block_removes_only_its_own_working_tables(spark, store):
     assert (earlier.count(), result.count()) == (1, 2)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, store):
-    table = KeyedTable(store, "stock", ["item"], removed_when="units = 0", max_change_sets=3)
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, store, buckets):
+    table = KeyedTable(store, "stock", ["item"], "units = 0", max_change_sets=3, buckets=buckets)
     rng, expected = random.Random(0), {}
     for version in range(8):
         changes = {item: rng.randrange(3) for item in rng.sample(range(10), 4)}
@@ -48,8 +57,28 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, store):
     assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] in (1, 2, 3))
 
 
-def test_merging_survives_any_order_a_stop_and_a_replay(spark, awkward_tables, store):
-    tables, reviews = awkward.tables(), ReviewTable(store)
+def test_a_bucketed_table_may_start_empty(spark, store):
+    table = KeyedTable(store, "numbers", ["id"], buckets=5)
+    table.upsert(spark.range(0))
+    table.upsert(spark.range(2))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_reading_a_bucketed_table_shuffles_only_its_changes(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "Tom's results"))
+    KeyedTable(store, "numbers", ["id"], buckets=5).upsert(spark.range(100))
+    reopened = KeyedTable(store, "numbers", ["id"])
+    reopened.upsert(spark.range(50, 150))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan, rows = physical_plan(reopened.read()), rows_of(reopened.read())
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert sorted(rows) == list(zip(range(150)))
+    assert not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_merging_survives_any_order_a_stop_and_a_replay(spark, awkward_tables, store, buckets):
+    tables, reviews = awkward.tables(), ReviewTable(store, buckets=buckets)
     events = random.Random(0).sample(tables["review_feed"], len(tables["review_feed"]))
     batches = [frame(spark, "review_feed", events[i::3]) for i in range(3)]
     reviews.create(frame(spark, "product_reviews", tables["product_reviews"]))
