@@ -67,7 +67,7 @@ def run_exports(
     Each stage stores its results in ``output_dir`` and reads only what earlier stages stored. Run
     again after a stop, the job skips the stages that had finished. Without ``stop_words`` Spark's
     English list is used, and without ``lemmas`` words stay as they are. If no field holds a line
-    break, ``multiline=False`` lets many tasks share a large file.
+    break, ``multiline=False`` makes large files cheaper to load.
     """
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
     input_dir = filesystem.qualified(spark, input_dir)

@@ -6,7 +6,7 @@ from starsift.operators.changes import ReviewTable
 from starsift.operators.preparation import audit_fields
 from starsift.sources import csv_exports
 from starsift.sources.bucketed import buckets_for
-from starsift.sources.scratch import new_folder
+from starsift.sources.scratch import working_folder
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table, read_texts, table_bytes
 from starsift.sources.uploads import land_uploads
@@ -22,7 +22,8 @@ def load_review_files(
     column, and records with surplus fields, are set aside with the reason.
     """
     store = Store.open(spark, output_dir, "load_review_files")
-    folder = land_uploads(read_texts(spark, data_dir, "review_files"), new_folder(spark, "uploads"))
+    uploads = read_texts(spark, data_dir, "review_files")
+    folder = land_uploads(uploads, working_folder(spark, "uploads"))
     return csv_exports.load_exports(folder, store).select("file_id", *csv_exports.EXPORT_HEADERS)
 
 

@@ -1,9 +1,10 @@
 """Reading and writing review exports in CSV form."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import null_if_missing
+from starsift.sources.csv_pieces import write_pieces
 from starsift.sources.small_tables import broadcast_if_small, table_of
 from starsift.sources.store import Store
 
@@ -30,6 +31,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A single task parses a file whose fields may hold line breaks. Larger files are cut up first.
+LARGE_FILE_BYTES = 1 << 30
+
 _HEADER_FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+),'
 
 
@@ -72,23 +76,25 @@ def scan_exports(spark: SparkSession, paths: str | list[str], multiline: bool =
     ``review_id``, the review columns, and for rejects a ``reason`` and the offending ``record``.
     Store it, then divide it with :func:`accepted` and :func:`rejected`.
 
-    All files are read in one scan, by position, however many header layouts there are. A file
-    whose fields may hold line breaks has to be parsed from its start, as a stream; pass
-    ``multiline=False`` for exports without them, and large files are split over many tasks.
+    Files are read by position, so one scan serves any number of header layouts. If no field holds
+    a line break, pass ``multiline=False``: large files are then split as they lie, not rewritten.
     """
-    file_name = F.col("_metadata.file_name")
     lines = spark.read.text(paths)
     # Files of length zero have no line to be found by, but are in the listing.
     names = [(path.rsplit("/", 1)[-1],) for path in lines.inputFiles()]
     listed = table_of(spark, names, "file_name string")
-    headers = listed.join(_first_lines(lines.select("value", file_name)), "file_name", "left")
-    layouts = broadcast_if_small(_layouts(headers))
+    layouts = broadcast_if_small(_layouts(listed.join(_first_lines(lines), "file_name", "left")))
     readable = layouts.where(F.col("reason").isNull()).drop("reason", "record")
 
-    positions = [f"_c{i}" for i in range(readable.agg(F.max("width")).first()[0] or 1)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*positions, "record"]))
-    reader = reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
-    parsed = reader.csv(paths).select("*", file_name)
+    widest, largest = readable.agg(F.max("width"), F.max("bytes")).fillna(1).first()
+    positions = [f"_c{i}" for i in range(widest)]
+    files = _reader(spark, [*positions, "record"], multiline).csv(paths)
+    parsed = files.select("*", "_metadata.file_name")
+    if multiline and largest > LARGE_FILE_BYTES:
+        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+        folder = write_pieces(spark.read.text(paths, lineSep="\n").where(is_large))
+        pieces = _reader(spark, parsed.columns, multiline).csv(folder).select(*parsed.columns)
+        parsed = parsed.where(~is_large).union(pieces)
     records = _records(parsed, positions, readable)
 
     rejected_files = layouts.where(F.col("reason").isNotNull())
@@ -121,11 +127,18 @@ def with_stable_ids(reviews: DataFrame) -> DataFrame:
     return joined.withColumn("review_id", stable).select(*reviews.columns)
 
 
+def _reader(spark: SparkSession, columns: list[str], multiline: bool) -> DataFrameReader:
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
+    return reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file that is not empty."""
+    """The first line and the size of each file that is not empty."""
     at_start = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     numbered = at_start.withColumn("line", F.monotonically_increasing_id())
-    return numbered.groupBy("file_name").agg(F.min_by("value", "line").alias("header"))
+    return numbered.groupBy("_metadata.file_name").agg(
+        F.min_by("value", "line").alias("header"), F.max("_metadata.file_size").alias("bytes")
+    )
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
@@ -138,6 +151,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
     return headers.withColumn("names", names).select(
         "file_name",
+        "bytes",
         F.size("names").alias("width"),
         *[
             (F.array_position("names", header) - 1).cast("int").alias(f"{column}_at")

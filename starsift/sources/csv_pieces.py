@@ -1,0 +1,65 @@
+"""Cutting large CSV files into smaller ones, so that many tasks can parse them.
+
+Spark reads a file's lines in blocks, but a line break may lie inside a quoted field. A block starts
+inside one exactly if an odd number of quotes precede it. Its lines up to the one that closes that
+field then move to the piece before it.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starsift.functions.text import count_mark
+from starsift.sources.scratch import materialize, working_folder
+from starsift.sources.small_tables import broadcast_if_small
+
+
+def write_pieces(lines: DataFrame) -> str:
+    """Rewrite a text scan as files of whole records, and return the folder that holds them.
+
+    A piece lies in ``file_name=<name>/piece=<offset>``. Its first line is no record: it is the
+    header, or a stand-in for it.
+    """
+    numbered = materialize(
+        lines.select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            (count_mark(F.col("value"), '"') % 2 == 1).alias("is_odd"),
+            "value",
+        )
+    )
+    blocks = broadcast_if_small(_plan_blocks(numbered))
+    block, line = F.col("block"), F.col("line")
+    piece = F.when(line >= F.col("first_own_line"), block).otherwise(F.col("earlier_piece"))
+    placed = numbered.join(blocks, ["file_name", "block"]).select(
+        "file_name", piece.alias("piece"), block, line, "value"
+    )
+    later_pieces = blocks.where((block > 0) & F.col("first_own_line").isNotNull())
+    stand_ins = later_pieces.select("file_name", block, block, F.lit(-1), F.lit("header"))
+
+    keys, folder = ("file_name", "piece"), working_folder(lines.sparkSession, "pieces")
+    in_order = placed.union(stand_ins).repartition(*keys).sortWithinPartitions(*keys, block, line)
+    writer = in_order.select(*keys, "value").write.partitionBy(*keys)
+    writer.option("maxRecordsPerFile", 0).text(folder)
+    return folder
+
+
+def _plan_blocks(numbered: DataFrame) -> DataFrame:
+    """Per block, the line from which it holds new records, and where the lines before it go.
+
+    A block that lies wholly inside one field has no ``first_own_line``.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    starts_in_field = F.sum("odd_lines").over(earlier) % 2 == 1
+    first_own_line = F.when(starts_in_field, F.col("first_odd_line") + 1).otherwise(0)
+    own_piece = F.when(F.col("first_own_line").isNotNull(), F.col("block"))
+    return (
+        numbered.groupBy("file_name", "block")
+        .agg(
+            F.count_if("is_odd").alias("odd_lines"),
+            F.min(F.when(F.col("is_odd"), F.col("line"))).alias("first_odd_line"),
+        )
+        .select("file_name", "block", first_own_line.alias("first_own_line"))
+        .withColumn("earlier_piece", F.max(own_piece).over(earlier))
+    )

@@ -15,7 +15,7 @@ from starsift.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that materialize() has made inside the current block of temporary_tables().
+# The working folders that have been made inside the current block of temporary_tables().
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -44,6 +44,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starsift-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` for intermediate data, which :func:`temporary_tables` may remove."""
+    folder = new_folder(spark, purpose)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, into a Parquet table in the shared space, and read that instead.
 
@@ -51,15 +58,14 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     it needs.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "table")
+    path = working_folder(spark, "table")
     df.write.partitionBy(*partition_by).parquet(path)
-    _made_in_block.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the working tables that :func:`materialize` makes within the block, at its end.
+    """Remove the working tables that are made within the block, at its end.
 
     Use up the block's DataFrames inside it. Stored results are never touched.
     """

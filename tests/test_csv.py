@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from starsift.functions.fields import MISSING_MARKERS
 from starsift.plans import ingest
 from starsift.sources import csv_exports
@@ -20,7 +22,7 @@ def jumble(rng, pieces=PIECES):
     return "".join(rng.choices(pieces, k=rng.randrange(4)))
 
 
-def random_export(rng):
+def random_export(rng, max_records=12):
     """The text of a file with a header of its own, and the reviews that it holds."""
 
     def written(field):
@@ -31,7 +33,7 @@ def random_export(rng):
     header = required + rng.sample([optional, "brand", "a,b", "z"], rng.randrange(5))
     rng.shuffle(header)
     lines, reviews = [",".join(map(written, header))], []
-    for _ in range(rng.randrange(12)):
+    for _ in range(rng.randrange(max_records)):
         record = [jumble(rng) for _ in range(len(header) + rng.choice([-3, -2, -1, 0, 0, 0, 1, 2]))]
         lines.append(",".join(map(written, record)))
         if lines[-1] and len(record) <= len(header):
@@ -41,15 +43,28 @@ def random_export(rng):
     return mark + line_end.join(lines) + rng.choice(["", line_end]), reviews
 
 
-def test_random_files_give_back_their_records(spark, tmp_path):
-    rng = random.Random(0)
-    exports = [random_export(rng) for _ in range(500)]
+def assert_loads(spark, folder, exports):
     files = [(i, "export.csv", None, content) for i, (content, _) in enumerate(exports)]
-    loaded = ingest.load_review_files(spark, write_tables(tmp_path, review_files=files))
+    loaded = ingest.load_review_files(spark, write_tables(folder, review_files=files))
     expected = [(i, *review) for i, (_, reviews) in enumerate(exports) for review in reviews]
     assert Counter(rows_of(loaded)) == Counter(expected)
 
 
+def test_random_files_give_back_their_records(spark, tmp_path):
+    rng = random.Random(0)
+    assert_loads(spark, tmp_path, [random_export(rng) for _ in range(500)])
+
+
+def test_large_files_are_cut_only_between_records(spark, tmp_path, monkeypatch):
+    rng, many_lines = random.Random(0), "line\r\n" * 300
+    exports = [random_export(rng, size) for size in (3, 3, 300, 300, 300, 300)]
+    spanning = f'{HEADER}t,"{many_lines}",5\nt,next,1'
+    exports.append((spanning, [("t", many_lines, "5", None), ("t", "next", "1", None)]))
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        assert_loads(spark, tmp_path, exports)
+
+
 def test_random_reviews_survive_an_export(spark, tmp_path):
     rng = random.Random(0)
     fields = [[jumble(rng, [*PIECES, "\r"]) or None for _ in range(4)] for _ in range(3000)]
@@ -76,14 +91,16 @@ def test_rejected_files_and_records_are_kept_with_their_reason(tmp_path, store):
     ]
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_read_in_pieces(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, multiline):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10_000)
     records = [f't,"text, number {i}",5\n' for i in range(2000)]
-    (tmp_path / "large.csv").write_text(HEADER + "".join(records))
+    (tmp_path / "large 100%.csv").write_text(HEADER + "".join(records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        scanned = csv_exports.scan_exports(spark, str(tmp_path), multiline=False)
+        scanned = csv_exports.scan_exports(spark, str(tmp_path), multiline)
         assert scanned.rdd.getNumPartitions() > 4
-        texts = [row.review_text for row in scanned.collect()]
-    assert sorted(texts) == sorted(f"text, number {i}" for i in range(2000))
+        texts = {row.review_id: row.review_text for row in scanned.collect()}
+    assert sorted(texts.values()) == sorted(f"text, number {i}" for i in range(2000))
 
 
 def test_an_export_replaces_the_last_and_is_plain_csv(spark, small_tables, awkward_tables, store):
