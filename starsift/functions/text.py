@@ -7,6 +7,8 @@ Every pattern takes time linear in the length of the text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import let
+
 PREVIEW_LENGTH = 100
 
 # The second branch keeps a "<" that is never closed, and the rest of its line with it, so the
@@ -25,6 +27,9 @@ _ANY_WORD = r"[\p{L}\p{N}']++"
 _MARK = r"(?U:\S)"
 _TOKEN = "|".join([_PLAIN_WORD, _WORD_BEFORE_ENDING, _ANY_WORD, _MARK])
 
+# The same endings in cleaned text. Looking behind only at an n or an apostrophe keeps this fast.
+_CLEAN_ENDING = r"[n'](?:(?<=[a-z]n)'t|(?<=[a-z]')(?:ll|re|ve|s|m|d)?)(?![^ ])"
+
 
 def or_empty(text: Column) -> Column:
     """The text, with the empty string for null."""
@@ -48,7 +53,13 @@ def strip_tags(text: Column) -> Column:
 
 def strip_links(text: Column) -> Column:
     """Delete everything from ``http`` or ``www`` up to the next white space."""
-    return F.regexp_replace(text, _LINK, "")
+
+    def strip(value: Column) -> Column:
+        # Few texts hold a link, and a plain search is much cheaper than the pattern.
+        has_link = value.contains("http") | value.contains("www")
+        return F.when(has_link, F.regexp_replace(value, _LINK, "")).otherwise(value)
+
+    return let(text, strip)
 
 
 def keep_plain_words(text: Column) -> Column:
@@ -76,6 +87,11 @@ def tokenize(text: Column) -> Column:
     return matches(text, _TOKEN)
 
 
+def tokenize_cleaned(cleaned: Column) -> Column:
+    """What :func:`tokenize` gives for a result of :func:`clean_text`, at less than half the cost."""
+    return split_on_spaces(F.regexp_replace(cleaned, _CLEAN_ENDING, " $0"))
+
+
 def text_length(text: Column) -> Column:
     """The number of code points."""
     return F.length(or_empty(text))
@@ -86,6 +102,11 @@ def word_count(text: Column) -> Column:
     return F.size(split_on_white_space(text))
 
 
+def cleaned_word_count(cleaned: Column) -> Column:
+    """The :func:`word_count` of a result of :func:`clean_text`, from its number of spaces."""
+    return count_mark(cleaned, " ") + (cleaned != "").cast("int")
+
+
 def count_mark(text: Column, mark: str) -> Column:
     """How often one ASCII character occurs."""
     text = or_empty(text)

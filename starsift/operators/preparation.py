@@ -54,18 +54,27 @@ def prepare(
         {name: text.or_empty(fields.null_if_missing(F.col(name))) for name in texts}
     )
     title, body = map(F.col, texts)
-    lead = F.when(F.col("has_title"), text.clean_text(title) if clean_title else title)
-    cleaned = filled.withColumn("has_title", title != "").withColumn(
-        "cleaned_text", F.concat_ws(". ", lead, text.clean_text(body))
+    sentence = F.concat(text.clean_text(title) if clean_title else title, F.lit(". "))
+    cleaned = filled.withColumns(
+        {
+            "has_title": title != "",
+            "_lead": F.when(title != "", sentence).otherwise(""),
+            "_rest": text.clean_text(body),
+        }
     )
-    tokens = text.tokenize(F.col("cleaned_text"))
-    processed = preprocessor.normalize(cleaned, id_col, tokens).drop("token_count")
-    return _without_empty(processed, "processed_text").withColumns(
+
+    # Only the title may hold any character. The cleaned rest is cut and counted more cheaply.
+    lead, rest = F.col("_lead"), F.col("_rest")
+    tokens = F.concat(text.tokenize(lead), text.tokenize_cleaned(rest))
+    processed = preprocessor.normalize(cleaned, id_col, tokens)
+    measured = _without_empty(processed, "processed_text").withColumns(
         {
-            "text_length": F.length("cleaned_text"),
-            "word_count": text.word_count(F.col("cleaned_text")),
+            "cleaned_text": F.concat(lead, rest),
+            "text_length": F.length(lead) + F.length(rest),
+            "word_count": text.word_count(lead) + text.cleaned_word_count(rest),
         }
     )
+    return measured.drop("_lead", "_rest", "token_count")
 
 
 def _without_empty(df: DataFrame, column: str) -> DataFrame:

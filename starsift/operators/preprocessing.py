@@ -4,7 +4,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.text import clean_text, tokenize
+from starsift.functions.text import clean_text, tokenize_cleaned
 from starsift.operators.lookup import Dictionary
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import table_of
@@ -39,7 +39,7 @@ class Preprocessor:
 
     def process(self, df: DataFrame, id_col: str, text_col: str = "review_text") -> DataFrame:
         """Clean and tokenise raw text, then :meth:`normalize` it."""
-        return self.normalize(df, id_col, tokenize(clean_text(F.col(text_col))))
+        return self.normalize(df, id_col, tokenize_cleaned(clean_text(F.col(text_col))))
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -53,7 +53,7 @@ def derive_plural_lemmas(df: DataFrame, text_col: str = "review_text") -> DataFr
     Where several endings fit, the shortest singular wins, then the first in code point order.
     """
     token = F.col("token")
-    tokens = df.select(F.explode(tokenize(clean_text(F.col(text_col)))).alias("token"))
+    tokens = df.select(F.explode(tokenize_cleaned(clean_text(F.col(text_col)))).alias("token"))
     words = tokens.where(~token.contains("'"))
     vocabulary = materialize(words.groupBy("token").agg(F.count("*").alias("occurrences")))
 

@@ -1,5 +1,6 @@
 """The column functions, against hand-worked examples and plain Python. All texts are made up."""
 
+import itertools
 import random
 import re
 
@@ -72,12 +73,24 @@ def test_tokens_agree_with_plain_python(spark, jumbles):
     assert evaluate(spark, text.tokenize, jumbles) == expected
 
 
-def test_very_long_texts_are_processed_to_their_end(spark):
+def test_cleaned_text_is_cut_and_counted_like_any_other(spark, jumbles):
+    short = ["".join(chosen) for n in range(6) for chosen in itertools.product("an'tsl ", repeat=n)]
+
+    def agrees(value):
+        cleaned = text.clean_text(value)
+        same_tokens = text.tokenize_cleaned(cleaned) == text.tokenize(cleaned)
+        return same_tokens & (text.cleaned_word_count(cleaned) == text.word_count(cleaned))
+
+    check(spark, agrees, dict.fromkeys([*jumbles, *short, "we're i'm i'd we've", None], True))
+
+
+@pytest.mark.parametrize("tokenize", [text.tokenize, text.tokenize_cleaned])
+def test_very_long_texts_are_processed_to_their_end(spark, tokenize):
     size = 500_000
     long_texts = [start * size + " end" for start in ("word ", "<", "a'", "x", "www ")]
 
     def count_and_last(value):
-        tokens = text.tokenize(text.clean_text(value))
+        tokens = tokenize(text.clean_text(value))
         return F.struct(F.size(tokens), F.element_at(tokens, -1))
 
     counts = [size + 1, 1, 3, 2, size + 1]
