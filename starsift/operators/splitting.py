@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import random_draw
 from starsift.labels import TEST, TRAIN, VAL
 from starsift.operators.sampling import DEFAULT_SEED, draw_bucket
-from starsift.sources.small_tables import broadcast_if_small
+from starsift.sources.small_tables import broadcast_if_small, compute_once
 
 RANDOM, TWO_WAY, THREE_WAY = "random", "two_way", "three_way"
 
@@ -53,26 +53,29 @@ def split_rows(
 ) -> DataFrame:
     """Add ``split``, stratified by ``label``; without a label, 60/20/20 at random.
 
-    Only ids are shuffled, and only those of the two pools per label that a cut runs through.
+    Only ids are shuffled, and only those of the two pools per label in which a set ends. That
+    yields the label's last draw in train and in val, and every row is just compared with those.
     ``df`` is counted, read twice for its id and label and once whole, so pass a stored table.
     """
     rows = _with_cells(df, F.lit(0), label, id_col, seed)
-    cells = broadcast_if_small(_plan_cells(rows, shares, stratified=label is not None))
-    planned = rows.join(cells, "_cell")
-
     size, draw = F.col("_pool_rows"), F.col("_draw")
     ends = {TRAIN: F.col("_train_end"), VAL: F.col("_val_end")}
-    is_cut = ends[TRAIN].between(1, size - 1) | ends[VAL].between(1, size - 1)
+    holds_an_end = ends[TRAIN].between(1, size) | ends[VAL].between(1, size)
+    cells = _plan_cells(rows, shares, stratified=label is not None)
+    edges = broadcast_if_small(cells.where(holds_an_end))
 
     def last_draw(split: str) -> Column:
         return F.max(F.when(F.col("_place") <= ends[split], draw)).alias(f"_last_{split}")
 
-    def up_to(split: str) -> Column:
-        return (ends[split] >= size) | (draw <= F.col(f"_last_{split}"))
-
-    cuts = _with_places(planned.where(is_cut)).groupBy("_pool").agg(*map(last_draw, ends))
-    decided = planned.join(broadcast_if_small(cuts), "_pool", "left")
-    return decided.select(*df.columns, _split_name(up_to(TRAIN), up_to(VAL)))
+    placed = _with_places(rows.join(edges, "_cell"))
+    if label is not None and edges.where(F.col("method") == RANDOM).isEmpty():
+        cuts = broadcast_if_small(placed.groupBy("_cell._label").agg(*map(last_draw, ends)))
+        rows = rows.join(cuts, F.col(label).eqNullSafe(F.col("_label")), "left")
+        last_draws = [F.col(f"_last_{split}") for split in ends]
+    else:
+        cuts = compute_once(placed.agg(*map(last_draw, ends)))
+        last_draws = [cuts.select(f"_last_{split}").scalar() for split in ends]
+    return rows.select(*df.columns, _split_name(*[draw <= last for last in last_draws]))
 
 
 def split_groups(

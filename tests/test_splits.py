@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import random_draw
 from starsift.labels import SENTIMENTS, SPLITS
+from starsift.operators import splitting
 from starsift.operators.sampling import sample_exact
 from starsift.operators.splitting import SplitShares, split_groups, split_rows
 from starsift.plans import analysis, splits
-from starsift.sources.small_tables import table_of
+from starsift.sources.small_tables import broadcast_if_small, table_of
 from starsift.sources.tables import read_table
 from tests.support import review, rows_of, write_tables
 
@@ -81,6 +82,28 @@ def test_a_product_is_split_as_it_would_be_alone_and_in_any_order(products, prod
     assert rows_of(alone) == rows_of(among_others.select(*alone.columns))
 
 
+@pytest.mark.parametrize("held_out, test", [(0, 0), (1, 0), (1, 1), (0.5, 1), (0.3, 0.5)])
+def test_sets_may_be_empty_and_null_is_a_label(spark, held_out, test):
+    columns = ("id as review_id", "1 as product_id", "nullif(id % 3, 0) as sentiment")
+    reviews, shares = spark.range(500).selectExpr(*columns), SplitShares(held_out, test, False)
+    ranked = split_groups(reviews, "product_id", shares=shares).select(*reviews.columns, "split")
+    assert rows_of(split_rows(reviews, shares=shares)) == rows_of(ranked)
+
+
+def test_what_a_split_broadcasts_does_not_grow_with_the_table(spark, monkeypatch):
+    broadcast_rows = []
+
+    def counted(df):
+        side = broadcast_if_small(df)
+        broadcast_rows.append(side.count())
+        return side
+
+    monkeypatch.setattr(splitting, "broadcast_if_small", counted)
+    split = split_rows(spark.range(300_000).selectExpr("id as review_id", "id % 3 as sentiment"))
+    assert broadcast_rows == [6, 3]
+    assert split.where("split = 'train'").count() == 240_000
+
+
 def test_small_products_do_not_depend_on_the_size_of_the_table(spark):
     def first_products(rows):
         columns = ("id as review_id", "id div 10 as product_id", "id % 3 as sentiment")
