@@ -136,8 +136,10 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     """The first line and the size of each file that is not empty."""
     at_start = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     numbered = at_start.withColumn("line", F.monotonically_increasing_id())
+    # A file has one size. Collecting it makes Spark aggregate by hash instead of sorting all lines.
+    size = F.collect_set("_metadata.file_size")[0]
     return numbered.groupBy("_metadata.file_name").agg(
-        F.min_by("value", "line").alias("header"), F.max("_metadata.file_size").alias("bytes")
+        F.min_by("value", "line").alias("header"), size.alias("bytes")
     )
 
 

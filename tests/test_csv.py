@@ -12,7 +12,7 @@ from starsift.plans import ingest
 from starsift.sources import csv_exports
 from starsift.sources.csv_exports import EXPORT_HEADERS
 from tests import awkward
-from tests.support import rows_of, settings, write_tables
+from tests.support import physical_plan, rows_of, settings, write_tables
 
 HEADER = "reviews.title,reviews.text,reviews.rating\n"
 PIECES = ["a", "NA", " ", "\t", ",", '"', "\\", "\n", "\r\n", "#", "\0", "\ufeff", "\u2028", "👍"]
@@ -103,6 +103,13 @@ def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, mult
     assert sorted(texts.values()) == sorted(f"text, number {i}" for i in range(2000))
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(HEADER + "a title,a text,5\n")
+    headers = csv_exports._first_lines(spark.read.text(str(tmp_path)))
+    assert "Sort" not in physical_plan(headers)
+    assert headers.first().header == HEADER.strip()
+
+
 def test_an_export_replaces_the_last_and_is_plain_csv(spark, small_tables, awkward_tables, store):
     ingest.export_reviews_csv(spark, small_tables, store.root)
     ingest.export_reviews_csv(spark, awkward_tables, store.root)
