@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import MissingColumnsError, NotFittedError
 from starsift.models.saved import load_model
+from starsift.models.training import TrainingSettings
 from starsift.operators.preprocessing import Preprocessor
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.scoring import analyze_texts
@@ -67,6 +68,7 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.seed,
         *word_lists(spark, arguments.word_lists),
         multiline=not arguments.single_line,
+        settings=TrainingSettings(recurrent=arguments.recurrent, epochs=arguments.epochs),
     )
 
 
@@ -102,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--output", required=True, help="folder for results; a rerun resumes there")
     train.add_argument("--sample-size", type=int, help="use only this many reviews")
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    train.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
+    train.add_argument("--recurrent", action="store_true", help="let the network see word order")
     train.add_argument("--single-line", action="store_true", help="no field holds a line break")
 
     analyze = commands.add_parser("analyze", parents=[session, lists], help="label some texts")

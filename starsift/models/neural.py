@@ -12,11 +12,11 @@ from starsift.models import training
 from starsift.models.arrays import as_matrix
 from starsift.models.examples import TrainingData
 from starsift.models.layers import Weights
-from starsift.models.network import EMBEDDING_SIZE, Network
+from starsift.models.network import Network
 from starsift.models.sharing import Shared
 from starsift.models.training import EPOCH_SCHEMA, Epoch, TrainingSettings
 from starsift.operators.scoring import Model
-from starsift.operators.sequences import MAX_WORDS, PADDING_ID, WordIndex
+from starsift.operators.sequences import PADDING_ID, WordIndex
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
@@ -43,9 +43,6 @@ class NeuralClassifier(Model, Saveable):
         data: TrainingData,
         settings: TrainingSettings = TrainingSettings(),
         classes: tuple[str, ...] | None = None,
-        max_words: int = MAX_WORDS,
-        embedding_size: int = EMBEDDING_SIZE,
-        recurrent: bool = False,
         word_vectors: DataFrame | None = None,
     ) -> "NeuralClassifier":
         """Fit vocabulary, classes and network on the train rows.
@@ -54,13 +51,15 @@ class NeuralClassifier(Model, Saveable):
         """
         word_index, classes = concurrently(
             data.train.sparkSession,
-            lambda: WordIndex.fit(data.train, data.text_col, max_words),
+            lambda: WordIndex.fit(data.train, data.text_col, settings.max_words),
             lambda: classes or data.classes,
         )
-        network = Network(word_index.words.count() + 1, len(classes), embedding_size, recurrent)
+        words, embedding_size = word_index.words.count() + 1, settings.embedding_size
+        network = Network(words, len(classes), embedding_size, settings.recurrent)
         weights = network.initial_weights(settings.seed)
         if word_vectors is not None:
-            known = word_index.words.join(word_vectors.select("word", "vector"), "word").toArrow()
+            vectors = word_vectors.groupBy("word").agg(F.min("vector").alias("vector")).dropna()
+            known = word_index.words.join(vectors, "word").toArrow()
             weights["embedding"][known["word_id"]] = as_matrix(known["vector"], embedding_size)
         return cls(word_index, classes, network, weights).train_further(data, settings)
 

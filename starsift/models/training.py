@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from starsift.functions.scores import PROBABILITY_MARGIN
 from starsift.models.arrays import as_lists
 from starsift.models.layers import Pass, Texts, Weights
-from starsift.models.network import Adam, Network
+from starsift.models.network import EMBEDDING_SIZE, Adam, Network
 from starsift.models.sharing import Shared
 from starsift.operators.sampling import DEFAULT_SEED
+from starsift.operators.sequences import MAX_WORDS
 from starsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -65,8 +66,12 @@ EPOCH_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How long and how fast to train, and on how much of the cluster."""
+    """Which network to train, how long and how fast, and on how much of the cluster."""
 
+    # The layout of a new network. One that is trained further keeps its own.
+    max_words: int = MAX_WORDS
+    embedding_size: int = EMBEDDING_SIZE
+    recurrent: bool = False
     epochs: int = 5
     batch_size: int = 64
     # The rates for a single task.

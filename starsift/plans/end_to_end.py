@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +43,19 @@ def run_files_to_predictions(
     output_dir: str | None = None,
     sample_size: int | None = None,
     seed: int = DEFAULT_SEED,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Run everything on the uploaded exports: load, prepare, split, profile, train and label."""
+    """Run everything on the uploaded exports: load, prepare, split, profile, train and label.
+
+    This is :func:`run_exports` for exports that are kept in a table. One row per prepared record,
+    with its split and the labels of the model, of the rules and of their hybrid.
+    """
     store = Store.open(spark, output_dir, "run_files_to_predictions")
     inbox = store.path("inbox")
     if not store.has(csv_exports.RECORDS):
         land_uploads(read_texts(spark, data_dir, "review_files"), inbox)
-    return run_exports(spark, inbox, store.root, sample_size, seed, *word_lists(spark, data_dir))
+    lists = word_lists(spark, data_dir)
+    return run_exports(spark, inbox, store.root, sample_size, seed, *lists, settings=settings)
 
 
 def run_exports(
@@ -61,17 +67,20 @@ def run_exports(
     stop_words: DataFrame | None = None,
     lemmas: DataFrame | None = None,
     multiline: bool = True,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Take the CSV files of ``input_dir`` through every stage, and return the predictions.
 
     Each stage stores its results in ``output_dir`` and reads only what earlier stages stored. Run
     again after a stop, the job skips the stages that had finished. Without ``stop_words`` Spark's
     English list is used, and without ``lemmas`` words stay as they are. If no field holds a line
-    break, ``multiline=False`` makes large files cheaper to load.
+    break, ``multiline=False`` makes large files cheaper to load. ``settings`` choose the network
+    and its training, which takes the run's ``seed``.
     """
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
     input_dir = filesystem.qualified(spark, input_dir)
-    run = _Run(Store(spark, output_dir), input_dir, sample_size, seed, stop_words, lemmas)
+    store, settings = Store(spark, output_dir), replace(settings, seed=seed)
+    run = _Run(store, input_dir, sample_size, seed, stop_words, lemmas, settings)
     run.pin_arguments()
     run.stage(partial(run.load, multiline), csv_exports.RECORDS, csv_exports.QUARANTINE)
     run.stage(run.prepare, "prepared_reviews")
@@ -98,12 +107,15 @@ class _Run:
     seed: int
     stop_words: DataFrame
     lemmas: DataFrame | None
+    settings: TrainingSettings
 
     def pin_arguments(self) -> None:
         """Refuse to resume with other arguments, which would mix the results of two runs."""
-        arguments = (self.input_dir, self.sample_size, self.seed)
+        # A callback and the share of the cluster may well differ between attempts.
+        training = repr(replace(self.settings, on_epoch=None, max_tasks=None))
+        arguments = (self.input_dir, self.sample_size, self.seed, training)
         if not self.store.has("arguments"):
-            schema = "input_dir string, sample_size bigint, seed bigint"
+            schema = "input_dir string, sample_size bigint, seed bigint, training string"
             self.store.write("arguments", table_of(self.store.spark, [arguments], schema))
         elif tuple(pinned := self.store.read("arguments").first()) != arguments:
             raise ValueError(f"{self.store.root} holds a run with other arguments: {pinned}")
@@ -138,7 +150,7 @@ class _Run:
 
     def train(self) -> None:
         data = TrainingData.from_splits(self.store.read("splits"))
-        NeuralClassifier.fit(data, TrainingSettings(seed=self.seed)).save(self.store, MODEL)
+        NeuralClassifier.fit(data, self.settings).save(self.store, MODEL)
 
     def label(self, model: NeuralClassifier) -> None:
         predicted = predict(self.store.read("splits"), model, output="model_label")

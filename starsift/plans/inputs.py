@@ -1,8 +1,11 @@
 """The inputs that many jobs start from."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.concurrency import concurrently
+from starsift.models.saved import load_model
 from starsift.models.supplied import as_model
 from starsift.operators.preparation import label_reviews, prepare
 from starsift.operators.preprocessing import Preprocessor, english_stop_words
@@ -25,11 +28,17 @@ def load_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
 def load_scorer(
     spark: SparkSession, data_dir: str, model: object = None
 ) -> tuple[Model, Preprocessor]:
-    """The caller's model, or else the data folder's token weights, and the preprocessor."""
-    supplied = read_table(spark, data_dir, "token_weights") if model is None else model
-    return tuple(
-        concurrently(spark, lambda: as_model(supplied), lambda: load_preprocessor(spark, data_dir))
-    )
+    """The caller's model, or else the data folder's token weights, and the preprocessor.
+
+    A path stands for the model that a training job has saved in that output folder.
+    """
+
+    def chosen_model() -> Model:
+        if isinstance(model, str | PathLike):
+            return load_model(Store(spark, str(model)))
+        return as_model(read_table(spark, data_dir, "token_weights") if model is None else model)
+
+    return tuple(concurrently(spark, chosen_model, lambda: load_preprocessor(spark, data_dir)))
 
 
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def score_review_batch(
 ) -> DataFrame:
     """Store every review's label, confidence and class scores under a supplied model.
 
-    ``model`` is anything that :func:`starsift.models.supplied.as_model` takes; by default it is the
-    data folder's table of token weights.
+    ``model`` is the output folder of a training job, or anything that
+    :func:`starsift.models.supplied.as_model` takes. By default it is the data folder's table of
+    token weights.
     """
     store = Store.open(spark, output_dir, "score_review_batch")
     reviews = read_texts(spark, data_dir, "product_reviews").select("review_id", "review_text")

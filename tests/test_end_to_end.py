@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from starsift import cli
+from starsift.models.saved import load_model
 from starsift.plans import end_to_end, streams_sql
 from starsift.plans.catalog import JOBS
 from starsift.sources.tables import read_table
@@ -42,8 +43,13 @@ def test_a_run_without_files_has_no_predictions(spark, empty_tables):
 
 def test_train_on_a_sample_of_exports_then_try_the_model(spark, small_tables, store, capsys):
     inbox = land_uploads(read_table(spark, small_tables, "review_files"), store.path("inbox"))
-    cli.main(["train", "--input", inbox, "--output", store.root, "--sample-size", "40"], spark)
+    train = ["train", "--input", inbox, "--output", store.root, "--sample-size", "40"]
+    cli.main([*train, "--recurrent", "--epochs", "2"], spark)
     assert 35 <= store.read("predictions").count() <= 40
+    model = load_model(store)
+    assert model.network.recurrent and len(model.history) == 2
+    with pytest.raises(ValueError, match="other arguments"):
+        cli.main(train, spark)
     capsys.readouterr()
 
     cli.main(["analyze", "--model", store.root, "Total junk", "Lovely lid"], spark)

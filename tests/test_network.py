@@ -82,7 +82,8 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(recurrent):
 
 def test_only_the_recurrent_network_learns_word_order(verdicts, store):
     settings = TrainingSettings(epochs=3, rows_per_leg=500)
-    recurrent = NeuralClassifier.fit(verdicts, settings, recurrent=True).save(store, "model")
+    recurrent = NeuralClassifier.fit(verdicts, replace(settings, recurrent=True))
+    recurrent.save(store, "model")
     assert accuracy(recurrent, verdicts.val) > 0.95
     assert accuracy(NeuralClassifier.fit(verdicts, settings), verdicts.val) < 0.65
 
@@ -127,9 +128,9 @@ def test_a_callback_sees_each_epoch_and_can_end_training(verdicts):
 
 
 def test_embeddings_can_start_from_learned_vectors(spark, verdicts):
-    given = [("good", [1.0, 2.0]), ("absent", [3.0, 4.0])]
+    given = [("good", [1.0, 2.0]), ("absent", [3.0, 4.0]), ("bad", None)] * 2
     vectors = table_of(spark, given, "word string, vector array<float>")
-    untrained = TrainingSettings(epochs=0)
-    model = NeuralClassifier.fit(verdicts, untrained, embedding_size=2, word_vectors=vectors)
+    untrained = TrainingSettings(embedding_size=2, epochs=0)
+    model = NeuralClassifier.fit(verdicts, untrained, word_vectors=vectors)
     word_id = model.word_index.words.where("word = 'good'").first().word_id
     assert model.weights["embedding"][word_id].tolist() == [1.0, 2.0]
