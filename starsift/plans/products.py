@@ -12,19 +12,31 @@ from starsift.sources.tables import read_table
 def product_sentiment_summary(
     spark: SparkSession, data_dir: str, model: object = None
 ) -> DataFrame:
-    """Summarise each product by its ratings and by its texts, and count where the two clash."""
+    """Summarise each product by its ratings and by its texts, and count where the two clash.
+
+    Finds products whose stars flatter them. One row per product, with its reviews by rating and by
+    hybrid label; ``conflicts`` are those that are positive by one and negative by the other.
+    """
     reviews = hybrid_reviews(labelled_texts(spark, data_dir), *load_scorer(spark, data_dir, model))
     return products.product_summary(reviews)
 
 
 def product_complaint_terms(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For every product, the words that most of its negative reviews mention."""
+    """For every product, the words that most of its negative reviews mention.
+
+    Tells what to fix first. A lemmatised word counts once per review, and its ``share`` is taken of
+    all the product's negative reviews.
+    """
     reviews = labelled_texts(spark, data_dir)
     processed = load_preprocessor(spark, data_dir).process(reviews, "review_id")
     return products.complaint_terms(processed, count)
 
 
 def category_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment distribution of every product category, month by month."""
+    """The sentiment distribution of every product category, month by month.
+
+    Shows where opinion is turning. One row per category and UTC month; a review counts once in each
+    of its categories, and nowhere if it has no date.
+    """
     labelled = label_reviews(read_table(spark, data_dir, "product_reviews"))
     return products.monthly_category_sentiment(labelled)

@@ -37,7 +37,11 @@ _PRODUCTS_SCHEMA = (
 def stream_review_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each uploaded CSV export to the prepared review table, exactly once."""
+    """Add each uploaded CSV export to the prepared review table, exactly once.
+
+    Keeps the training input current without reading old uploads again. One row per record of which
+    some text is left; unreadable files and records are quarantined and do not stop the stream.
+    """
     store = Store.open(spark, output_dir, "stream_review_files")
     inbox = land_uploads(read_texts(spark, data_dir, "review_files"), store.path("inbox"))
     query = uploads.start_upload_intake(inbox, load_preprocessor(spark, data_dir), store)
@@ -49,7 +53,11 @@ def stream_review_files(
 def stream_rule_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label each delivered review by the phrase rules, and append it to a folder."""
+    """Label each delivered review by the phrase rules, and append it to a folder.
+
+    Flags complaints at once, without a model. The stream keeps no state, so an event that is
+    delivered twice is labelled twice; events without text are skipped.
+    """
     store = Store.open(spark, output_dir, "stream_rule_sentiment")
     events = stream_table(spark, data_dir, "review_feed")
     scoring.start_rule_labelling(events, store).awaitTermination()
@@ -59,7 +67,11 @@ def stream_rule_sentiment(
 def stream_score_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: object = None
 ) -> DataFrame:
-    """Score each new or edited review once as it arrives, setting aside those without text."""
+    """Score each new or edited review once as it arrives, setting aside those without text.
+
+    The running form of :func:`starsift.plans.scoring.score_review_batch`, for the same models. One
+    row per event, however late it or its copies come, with a preview of its text.
+    """
     store = Store.open(spark, output_dir, "stream_score_reviews")
     events = stream_table(spark, data_dir, "review_feed")
     query = scoring.start_scoring(events, *load_scorer(spark, data_dir, model), store)
@@ -70,7 +82,11 @@ def stream_score_reviews(
 def stream_daily_agreement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: object = None
 ) -> DataFrame:
-    """Monitor a model on live reviews, in a daily confusion table of rating against prediction."""
+    """Monitor a model on live reviews, in a daily confusion table of rating against prediction.
+
+    Falling agreement shows that the model needs new training. One row per UTC day and pair of
+    labels. A late event is added to the day on which it was sent, and is also counted as late.
+    """
     store = Store.open(spark, output_dir, "stream_daily_agreement")
     events = stream_table(spark, data_dir, "review_feed")
     query = scoring.start_agreement_monitor(events, *load_scorer(spark, data_dir, model), store)
@@ -80,7 +96,11 @@ def stream_daily_agreement(
 def stream_product_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep live sentiment counts per product as reviews are added, edited and deleted."""
+    """Keep live sentiment counts per product as reviews are added, edited and deleted.
+
+    One row per product with a live review. An edit moves a review between sentiments or products, a
+    delete withdraws it, and an older event that arrives late changes nothing.
+    """
     store = Store.open(spark, output_dir, "stream_product_sentiment")
     query = products.start_product_counts(stream_table(spark, data_dir, "review_feed"), store)
     return _caught_up(query, store, products.product_sentiment_table(store).read, _PRODUCTS_SCHEMA)
