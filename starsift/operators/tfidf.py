@@ -121,7 +121,7 @@ class TfidfVocabulary(Saveable):
         # Spark ML has no vectors of length zero, so an empty vocabulary gets a term no text has.
         terms, idf = ordered["term"] or [""], Vectors.dense(ordered["idf"] or [1.0])
         stages = [
-            CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_counts"),
+            _counter(self.terms.sparkSession, terms).setInputCol("_terms").setOutputCol("_counts"),
             ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_products"),
             Normalizer(inputCol="_products", outputCol="features"),
         ]
@@ -156,6 +156,13 @@ class TfidfVocabulary(Saveable):
         return df.join(per_review, id_col, "left").select(*df.columns, vector.alias("features"))
 
 
+def _counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, which makes a call to the JVM per term."""
+    jvm = spark._jvm
+    vocabulary = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+
+
 def distinctive_terms(
     df: DataFrame,
     vocabulary: TfidfVocabulary,
