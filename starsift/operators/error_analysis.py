@@ -9,6 +9,7 @@ from starsift.functions import text
 from starsift.labels import SENTIMENTS
 from starsift.operators.metrics import label_pairs
 from starsift.operators.ranking import most_frequent
+from starsift.operators.telling_terms import telling_terms
 from starsift.sources.small_tables import with_details
 
 
@@ -52,6 +53,11 @@ class ErrorAnalysis:
         counts = self._errors().select(words).groupBy("word").agg(F.count("*").alias("occurrences"))
         return most_frequent(counts, count, "word", "occurrences")
 
+    def prone_terms(self, count: int = 20) -> DataFrame:
+        """The words and word pairs whose reviews are most surely misclassified."""
+        terms = telling_terms(self.reviews, {"wrong": self._is_wrong()}, self.text_col, count)
+        return terms.drop("outcome").withColumnsRenamed({"hits": "errors", "share": "error_rate"})
+
     def examples(self, count: int = 5) -> DataFrame:
         """The misclassified reviews with the lowest ids, shortened."""
         shortened = text.preview(F.col(self.text_col)).alias("preview")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import rules
-from starsift.functions.expressions import count_each
+from starsift.functions.expressions import count_each, let
 from starsift.functions.text import or_empty
-from starsift.labels import POSITIVE
+from starsift.labels import BINARY_SENTIMENTS, POSITIVE
+from starsift.operators.telling_terms import telling_terms
 from starsift.sources.small_tables import table_of
 
 RULE_COLUMNS = (*rules.HIT_COLUMNS.values(), "rule_label")
@@ -73,3 +74,21 @@ def phrase_precision(
     )
     complete = every_phrase.join(counts, "phrase", "left").fillna(0)
     return complete.withColumn("agreement", F.try_divide(agreeing, "reviews"))
+
+
+def suggest_phrases(
+    labelled: DataFrame,
+    text_col: str = "review_text",
+    phrases: Phrases = rules.RULE_PHRASES,
+    count: int = 20,
+) -> DataFrame:
+    """Where no phrase fires, the terms that most surely tell a negative or positive rating."""
+    listed = F.lit([phrase.lower() for polarity in phrases for phrase in phrases[polarity]])
+
+    def fires(lowered: Column) -> Column:
+        return F.exists(listed, lambda phrase: lowered.contains(phrase))
+
+    missed = labelled.where(~let(F.lower(or_empty(F.col(text_col))), fires))
+    outcomes = {name: F.col("sentiment") == name for name in BINARY_SENTIMENTS}
+    names = {"outcome": "sentiment", "hits": "agreeing", "share": "agreement"}
+    return telling_terms(missed, outcomes, text_col, count).withColumnsRenamed(names)

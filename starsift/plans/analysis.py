@@ -46,6 +46,15 @@ def error_top_words(spark: SparkSession, data_dir: str, count: int = 20) -> Data
     return ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).top_words(count)
 
 
+def error_prone_terms(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The words and word pairs whose reviews are misclassified at the highest rate.
+
+    The commonest words of the errors are mostly common everywhere; these are the wordings that
+    mislead the classifier. Terms rank by the lower 95 percent bound of their error rate.
+    """
+    return ErrorAnalysis(read_texts(spark, data_dir, "audited_reviews")).prone_terms(count)
+
+
 def error_examples(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first misclassified reviews, shortened for reading."""
     return ErrorAnalysis(read_table(spark, data_dir, "audited_reviews")).examples(count)

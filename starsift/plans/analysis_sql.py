@@ -30,6 +30,10 @@ ERROR_WORDS = f"""
           from audited_reviews where {_IS_WRONG})
     group by word qualify rank <= 20"""
 
+ERROR_PRONE_TERMS = f"""
+    select term, rank, reviews, hits as errors, hits / reviews as error_rate, lower_bound
+    from {shared.telling_terms("audited_reviews", _IS_WRONG)}"""
+
 ERROR_EXAMPLES = f"""
     select audit_id, true_label, pred_label, concat(left(review_text, 100), '...') as preview
     from audited_reviews where {_IS_WRONG} order by audit_id limit 5"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import BLEND_TOLERANCE, score_of
 from starsift.operators import metrics, score_logs, tuning
-from starsift.operators.rules import phrase_precision
+from starsift.operators.rules import phrase_precision, suggest_phrases
 from starsift.operators.scoring import with_decision
 from starsift.plans.inputs import labelled_texts
 from starsift.sources.scratch import materialize
@@ -127,6 +127,15 @@ def rule_phrase_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrase_precision(labelled_texts(spark, data_dir))
 
 
+def suggest_rule_phrases(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Suggest words and word pairs for the phrase rules, from the reviews that they miss.
+
+    Among the reviews in which no built-in phrase occurs, these terms go most reliably with a
+    negative or a positive rating. They rank by the lower 95 percent bound of their ``agreement``.
+    """
+    return suggest_phrases(labelled_texts(spark, data_dir), count=count)
+
+
 def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.label_pairs(read_table(spark, data_dir, "audited_reviews"))
 

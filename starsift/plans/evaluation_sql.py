@@ -155,3 +155,14 @@ PHRASE_PRECISION = f"""
          left join (select sentiment, {shared.lowercase("review_text")} as lowered
                     from {shared.LABELLED_REVIEWS}) on contains(lowered, phrase)
     group by phrase, polarity"""
+
+_WITHOUT_PHRASES = f"""(
+    select * from {shared.ruled(shared.LABELLED_REVIEWS)}
+    where strong_hits + moderate_hits + positive_hits = 0)"""
+
+SUGGESTED_PHRASES = " union all ".join(
+    f"""select '{name}' as sentiment, term, rank, reviews, hits as agreeing,
+               hits / reviews as agreement, lower_bound
+        from {shared.telling_terms(_WITHOUT_PHRASES, f"sentiment = '{name}'")}"""
+    for name in ("negative", "positive")
+)

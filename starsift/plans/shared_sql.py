@@ -195,6 +195,22 @@ def term_frequencies(table: str, label: str, text: str) -> str:
         qualify rank <= 100)"""
 
 
+def telling_terms(table: str, condition: str) -> str:
+    """The twenty terms whose reviews meet the condition most reliably."""
+    words = rf"regexp_extract_all({lowercase('review_text')}, '[\pL\pN_]{{2,}}')"
+    pairs = "list_transform(words[2:], lambda word, i: words[i] || ' ' || word)"
+    return f"""(
+        select *, (row_number() over (order by lower_bound desc, term))::int as rank
+        from (select term, count(*) as reviews, count(*) filter (met) as hits,
+                     (hits + 1.96 ** 2 / 2
+                      - 1.96 * sqrt(hits * (reviews - hits) / reviews + 1.96 ** 2 / 4))
+                         / (reviews + 1.96 ** 2) as lower_bound
+              from (select met, unnest(list_distinct(words || {pairs})) as term
+                    from (select {condition} as met, {words} as words from {table}))
+              group by term having hits > 0)
+        qualify rank <= 20)"""
+
+
 def measures(table: str, section: str, item: str, metrics: Iterable[str]) -> str:
     """The metric columns of a table as report rows."""
     values = ", ".join(f'"{metric}"::double' for metric in metrics)

@@ -66,10 +66,12 @@ STATEMENTS = {
     "hybrid_threshold_sweep": evaluation_sql.THRESHOLD_SWEEP,
     "ensemble_weight_sweep": evaluation_sql.WEIGHT_SWEEP,
     "rule_phrase_precision": evaluation_sql.PHRASE_PRECISION,
+    "suggest_rule_phrases": evaluation_sql.SUGGESTED_PHRASES,
     "analyze_misclassifications": analysis_sql.MISCLASSIFIED,
     "error_transitions": analysis_sql.TRANSITIONS,
     "error_transition_table": analysis_sql.TRANSITION_TABLE,
     "error_top_words": analysis_sql.ERROR_WORDS,
+    "error_prone_terms": analysis_sql.ERROR_PRONE_TERMS,
     "error_examples": analysis_sql.ERROR_EXAMPLES,
     "error_rate_by_length": analysis_sql.ERROR_RATES,
     "predicted_label_shares": analysis_sql.LABEL_SHARES,
