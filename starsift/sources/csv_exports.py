@@ -1,5 +1,9 @@
 """Reading and writing review exports in CSV form."""
 
+import posixpath
+from functools import partial
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,23 +80,30 @@ def scan_exports(spark: SparkSession, paths: str | list[str], multiline: bool =
     ``review_id``, the review columns, and for rejects a ``reason`` and the offending ``record``.
     Store it, then divide it with :func:`accepted` and :func:`rejected`.
 
+    Subfolders are read too. A ``file_name`` is the file's path below the folder that all the files
+    have in common, so equal names in different subfolders stay apart.
+
     Files are read by position, so one scan serves any number of header layouts. If no field holds
     a line break, pass ``multiline=False``: large files are then split as they lie, not rewritten.
     """
-    lines = spark.read.text(paths)
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    listing = lines.inputFiles()
+    name_of = partial(_path_below, _common_folder(listing))
+    file_name = name_of("_metadata.file_path")
     # Files of length zero have no line to be found by, but are in the listing.
-    names = [(path.rsplit("/", 1)[-1],) for path in lines.inputFiles()]
-    listed = table_of(spark, names, "file_name string")
-    layouts = broadcast_if_small(_layouts(listed.join(_first_lines(lines), "file_name", "left")))
+    listed = table_of(spark, zip(listing), "path string").select(name_of("path"))
+    headers = listed.join(_first_lines(lines, file_name), "file_name", "left")
+    layouts = broadcast_if_small(_layouts(headers))
     readable = layouts.where(F.col("reason").isNull()).drop("reason", "record")
 
     widest, largest = readable.agg(F.max("width"), F.max("bytes")).fillna(1).first()
     positions = [f"_c{i}" for i in range(widest)]
-    files = _reader(spark, [*positions, "record"], multiline).csv(paths)
-    parsed = files.select("*", "_metadata.file_name")
+    files = _reader(spark, [*positions, "record"], multiline).csv(paths, recursiveFileLookup=True)
+    parsed = files.select("*", file_name)
     if multiline and largest > LARGE_FILE_BYTES:
         is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        folder = write_pieces(spark.read.text(paths, lineSep="\n").where(is_large))
+        large = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        folder = write_pieces(large, file_name)
         pieces = _reader(spark, parsed.columns, multiline).csv(folder).select(*parsed.columns)
         parsed = parsed.where(~is_large).union(pieces)
     records = _records(parsed, positions, readable)
@@ -132,13 +143,25 @@ def _reader(spark: SparkSession, columns: list[str], multiline: bool) -> DataFra
     return reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def _common_folder(files: list[str]) -> str:
+    """The path of the deepest folder that holds all ``files``, from its first slash to its last."""
+    paths = [urlsplit(file).path for file in files]
+    return posixpath.commonprefix(paths).rpartition("/")[0] + "/"
+
+
+def _path_below(folder: str, path: str) -> Column:
+    """What follows ``folder`` in a column of paths, however their scheme is spelled."""
+    rest = F.substr(path, F.instr(path, folder) + len(folder))
+    return F.ltrim(rest, F.lit("/")).alias("file_name")
+
+
+def _first_lines(lines: DataFrame, file_name: Column) -> DataFrame:
     """The first line and the size of each file that is not empty."""
     at_start = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
     numbered = at_start.withColumn("line", F.monotonically_increasing_id())
     # A file has one size. Collecting it makes Spark aggregate by hash instead of sorting all lines.
     size = F.collect_set("_metadata.file_size")[0]
-    return numbered.groupBy("_metadata.file_name").agg(
+    return numbered.groupBy(file_name).agg(
         F.min_by("value", "line").alias("header"), size.alias("bytes")
     )
 

@@ -5,7 +5,7 @@ inside one exactly if an odd number of quotes precede it. Its lines up to the on
 field then move to the piece before it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import count_mark
@@ -13,7 +13,7 @@ from starsift.sources.scratch import materialize, working_folder
 from starsift.sources.small_tables import broadcast_if_small
 
 
-def write_pieces(lines: DataFrame) -> str:
+def write_pieces(lines: DataFrame, file_name: Column) -> str:
     """Rewrite a text scan as files of whole records, and return the folder that holds them.
 
     A piece lies in ``file_name=<name>/piece=<offset>``. Its first line is no record: it is the
@@ -21,7 +21,7 @@ def write_pieces(lines: DataFrame) -> str:
     """
     numbered = materialize(
         lines.select(
-            "_metadata.file_name",
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             (count_mark(F.col("value"), '"') % 2 == 1).alias("is_odd"),

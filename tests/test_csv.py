@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.functions.fields import MISSING_MARKERS
 from starsift.plans import ingest
@@ -103,9 +104,27 @@ def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, mult
     assert sorted(texts.values()) == sorted(f"text, number {i}" for i in range(2000))
 
 
+@pytest.mark.parametrize("large_from", [csv_exports.LARGE_FILE_BYTES, 10])
+def test_equal_names_in_subfolders_stay_apart(tmp_path, store, monkeypatch, large_from):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", large_from)
+    files = {
+        "day=1/export.csv": HEADER + "t,first,5\n",
+        "day=2/export.csv": "reviews.text,reviews.rating,reviews.title\nsecond,1,t\n",
+        "day=2/late/export.csv": "",
+    }
+    for name, content in files.items():
+        path = tmp_path / "the exports é" / name
+        path.parent.mkdir(parents=True)
+        path.write_text(content)
+    loaded = csv_exports.load_exports(str(tmp_path / "the exports é"), store)
+    texts = rows_of(loaded.select("file_name", "review_text"))
+    assert texts == [("day=1/export.csv", "first"), ("day=2/export.csv", "second")]
+    assert store.read(csv_exports.QUARANTINE).first().file_name == "day=2/late/export.csv"
+
+
 def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER + "a title,a text,5\n")
-    headers = csv_exports._first_lines(spark.read.text(str(tmp_path)))
+    headers = csv_exports._first_lines(spark.read.text(str(tmp_path)), F.col("_metadata.file_name"))
     assert "Sort" not in physical_plan(headers)
     assert headers.first().header == HEADER.strip()
 
