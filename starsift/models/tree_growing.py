@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.models.sharing import Shared
 from starsift.models.trees import NODE, Postings, Trees
@@ -63,7 +64,7 @@ def grow(examples: DataFrame, terms: int, classes: int, settings: ForestSettings
     bootstrap = Bootstrap(rng, settings.trees)
     trees = Trees.unsplit(_root_counts(examples, bootstrap, settings.trees, classes))
     min_rows = settings.min_split_share * trees.counts.sum() / settings.trees
-    gain = _gini_gain(classes)
+    chooser = SplitChooser(classes, settings.thresholds)
 
     for depth in range(1, settings.max_depth + 1):
         rows = trees.counts.sum(axis=1)
@@ -73,7 +74,7 @@ def grow(examples: DataFrame, terms: int, classes: int, settings: ForestSettings
         per_tree = math.ceil(math.sqrt(terms))
         drawn = [rng.choice(terms, per_tree, replace=False) for _ in range(settings.trees)]
         level = Level(trees, is_open, np.array(drawn, np.int32), settings.thresholds, bootstrap)
-        splits = _best_splits(examples, level, gain)
+        splits = chooser.best_splits(examples, level)
 
         children = np.empty(len(splits), NODE)
         for name in ("parent", "term_index", "threshold", "gain"):
@@ -95,56 +96,73 @@ class Level:
     bootstrap: Bootstrap
 
     def count_moves(self, examples: pa.RecordBatch) -> pa.RecordBatch:
-        """Per split that would move any of these rows: how many of each class, of what totals."""
+        """Per node and candidate term: how many of these rows each threshold moves, by class."""
         postings = Postings(examples["indices"], examples["values"])
         terms, classes = self.candidates.ravel(), self.trees.counts.shape[1]
         which, rows, weights = postings.of(terms)
         tree = which // self.candidates.shape[1]
         node = self.trees.locate(postings)[tree, rows]
         copies = self.bootstrap.copies(tree, examples["draw"].to_numpy()[rows]) * self.is_open[node]
-
-        questions, question = np.unique(node * len(terms) + which, return_inverse=True)
-        shape = (len(self.thresholds) + 1, classes, len(questions))
-        exceeded = sum(weights > threshold for threshold in self.thresholds)
-        labels = examples["label_id"].to_numpy()[rows]
-        cells = np.ravel_multi_index((exceeded, labels, question), shape)
-        histogram = np.bincount(cells, copies, math.prod(shape)).astype(np.int64).reshape(shape)
-        moved = (histogram.sum(axis=0) - histogram.cumsum(axis=0))[:-1]
-
-        threshold, question = np.nonzero(moved.any(axis=1))
-        node, which = np.divmod(questions[question], len(terms))
-        return pa.record_batch(
-            {
-                "parent": node,
-                "term_index": terms[which],
-                "threshold": np.sort(np.array(self.thresholds, float))[threshold],
-                **dict(zip(_per_class("total", classes), self.trees.counts[node].T)),
-                **dict(zip(_per_class("moved", classes), moved[threshold, :, question].T)),
-            }
-        )
-
-
-def _best_splits(examples: DataFrame, level: Level, gain: Column) -> pa.Table:
-    """For every open node that some split makes purer, the split that does so most."""
-
-    def count_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(shared.value.count_moves, batches)
-
-    classes = level.trees.counts.shape[1]
-    totals, moved = _per_class("total", classes), _per_class("moved", classes)
-    counts = ", ".join(f"{name} bigint" for name in totals + moved)
-    schema = f"parent bigint, term_index int, threshold double, {counts}"
-    with Shared(examples.sparkSession, level) as shared:
-        splits = (
-            examples.mapInArrow(count_moves, schema)
-            .groupBy("parent", "term_index", "threshold", *totals)
-            .agg(*[F.sum(name).alias(name) for name in moved])
-            .select("*", gain.alias("gain"))
-            .dropna(subset="gain")
-            .groupBy("parent")
-            .agg(F.max(F.struct("gain", "term_index", "threshold", *moved)).alias("best"))
-        )
-        return splits.select("parent", "best.*").toArrow().sort_by("parent")
+        sampled = np.flatnonzero(copies)
+        labels = examples["label_id"].to_numpy()[rows[sampled]]
+        weights, copies = weights[sampled], copies[sampled]
+
+        questions, question = np.unique((node * len(terms) + which)[sampled], return_inverse=True)
+        shape = (classes, len(questions))
+        cells = np.ravel_multi_index((labels, question), shape)
+        moved = [
+            np.bincount(cells, copies * (weights > threshold), math.prod(shape)).reshape(shape)
+            for threshold in self.thresholds
+        ]
+        node, which = np.divmod(questions, len(terms))
+        columns = [node, terms[which], *self.trees.counts[node].T, *np.vstack(moved).astype(int)]
+        return pa.record_batch(columns, _count_columns(classes, len(self.thresholds)))
+
+
+class SplitChooser:
+    """The Spark side of a level. Its expressions are built once and serve every level."""
+
+    def __init__(self, classes: int, thresholds: Sequence[float]):
+        columns = _count_columns(classes, len(thresholds))
+        self._keys, counts = columns[: 2 + classes], columns[2 + classes :]
+        typed = [f"{name} {'int' if name == 'term_index' else 'bigint'}" for name in columns]
+        self._schema = StructType.fromDDL(", ".join(typed))
+        self._sums = [F.sum(name).alias(name) for name in counts]
+
+        moved = _per_class("moved", classes)
+        cuts = [
+            cell
+            for number, threshold in enumerate(thresholds)
+            for cell in (F.lit(float(threshold)), *_per_class(f"moved_at_{number}", classes))
+        ]
+        self._per_threshold = F.stack(F.lit(len(thresholds)), *cuts).alias("threshold", *moved)
+        self._gain = _gini_gain(classes).alias("gain")
+        self._best = F.max(F.struct("gain", "term_index", "threshold", *moved)).alias("best")
+
+    def best_splits(self, examples: DataFrame, level: Level) -> pa.Table:
+        """For every open node that some split makes purer, the split that does so most."""
+
+        def count_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(shared.value.count_moves, batches)
+
+        with Shared(examples.sparkSession, level) as shared:
+            splits = (
+                examples.mapInArrow(count_moves, self._schema)
+                .groupBy(*self._keys)
+                .agg(*self._sums)
+                .select(*self._keys, self._per_threshold)
+                .select("*", self._gain)
+                .dropna(subset="gain")
+                .groupBy("parent")
+                .agg(self._best)
+            )
+            return splits.select("parent", "best.*").toArrow().sort_by("parent")
+
+
+def _count_columns(classes: int, thresholds: int) -> list[str]:
+    """A node and a term, the node's rows by class, and those that each threshold would move."""
+    moved = [name for i in range(thresholds) for name in _per_class(f"moved_at_{i}", classes)]
+    return ["parent", "term_index", *_per_class("total", classes), *moved]
 
 
 def _gini_gain(classes: int) -> Column:
