@@ -88,7 +88,7 @@ def tokenize(text: Column) -> Column:
 
 
 def tokenize_cleaned(cleaned: Column) -> Column:
-    """What :func:`tokenize` gives for a result of :func:`clean_text`, at less than half the cost."""
+    """What :func:`tokenize` gives for a result of :func:`clean_text`, at half the cost."""
     return split_on_spaces(F.regexp_replace(cleaned, _CLEAN_ENDING, " $0"))
 
 

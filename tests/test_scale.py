@@ -125,6 +125,18 @@ def test_text_jobs_are_one_narrow_pass_in_the_jvm(spark, small_tables, large_inp
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<review_id:bigint,review_text:string>"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "ngram_counts", "approx_frequent_terms", "product_complaint_terms", "error_prone_terms",
+        "suggest_rule_phrases",
+    ],
+)
+def test_no_filter_cuts_the_texts_a_second_time(spark, small_tables, large_input, job):
+    plan = physical_plan(JOBS[job](spark, small_tables))
+    assert not re.search("Filter .*regexp_extract_all", plan)
+
+
 @pytest.mark.parametrize(
     "job", ["label_term_frequencies", "label_examples", "product_complaint_terms"]
 )
