@@ -1,6 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +20,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The :func:`qualified` path, percent-encoded as in a scan's ``_metadata.file_path``."""
+    return quote(qualified(spark, path), safe="/:@")
+
+
+def in_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a :func:`uri`; a Python task cannot reach Hadoop's."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)

@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import functools
 import re
 import tempfile
 import uuid
@@ -15,8 +14,19 @@ from starsift.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The working folders that have been made inside the current block of temporary_tables().
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
+class _Block:
+    """Knows the working folders ``made`` inside the current block of :func:`temporary_tables`."""
+
+    def __init__(self):
+        self.made: ContextVar[list[str]] = ContextVar("made")
+
+    def __reduce__(self):
+        # An operator that travels to tasks brings this module along, but a context cannot travel.
+        return type(self), ()
+
+
+_block = _Block()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,12 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder()
-
-
-@functools.cache
-def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="starsift-")).as_uri()
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="starsift-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -47,7 +53,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A :func:`new_folder` for intermediate data, which :func:`temporary_tables` may remove."""
     folder = new_folder(spark, purpose)
-    _made_in_block.get([]).append(folder)
+    _block.made.get([]).append(folder)
     return folder
 
 
@@ -70,11 +76,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     Use up the block's DataFrames inside it. Stored results are never touched.
     """
     made: list[str] = []
-    outer = _made_in_block.set(made)
+    outer = _block.made.set(made)
     try:
         yield
     finally:
-        _made_in_block.reset(outer)
+        _block.made.reset(outer)
         for folder in made:
             system, location = filesystem.locate(spark, folder)
             system.delete(location, True)

@@ -1,12 +1,10 @@
 """Land uploads that are kept in a table, one whole file per row, as files in a folder."""
 
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 
 from starsift.sources import filesystem
@@ -21,10 +19,10 @@ def land_uploads(uploads: DataFrame, folder: str) -> str:
     """
     spark = uploads.sparkSession
     filesystem.make_folder(spark, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", quote(filesystem.qualified(spark, folder), safe="/:@"))
+    uri = filesystem.uri(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = filesystem.in_task(uri)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
                 path, hidden = f"{root}/{file_id}.csv", f"{root}/.{uuid.uuid4().hex}"
