@@ -1,0 +1,11 @@
+"""A data folder with enough documents to judge accuracy on."""
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    """About 10,000 documents."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
