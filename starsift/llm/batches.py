@@ -74,7 +74,8 @@ def annotate(
     """
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
-    names = [name for name in (rows.columns if keep is None else keep) if name.lower() not in added.names]
+    wanted = rows.columns if keep is None else keep
+    names = [name for name in wanted if name.lower() not in added.names]
     kept = rows.select(*map(column, names)).schema
     source = column(text) if isinstance(text, str) else text
     # A text column that is also kept crosses to Python only once.
@@ -84,8 +85,23 @@ def annotate(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, position, slice_bytes):
             values = compute(batch[position].fill_null(""))
-            arrays = [pa.array(value, kind) for value, kind in zip(values, types, strict=True)]
+            arrays = [
+                value.cast(kind) if isinstance(value, pa.Array) else pa.array(value, kind)
+                for value, kind in zip(values, types, strict=True)
+            ]
             yield pa.record_batch(batch.columns[: len(names)] + arrays, names + added.names)
 
     numbered = rows.select(*[value.alias(f"c{i}") for i, value in enumerate(inputs)])
     return numbered.mapInArrow(run, StructType(kept.toNullable().fields + added.fields))
+
+
+def passing(
+    rows: DataFrame, judge: Callable[..., DataFrame], verdict: str, *names: str
+) -> DataFrame:
+    """The rows for which ``judge(rows, *names)`` sets ``verdict``, with their own columns intact.
+
+    The judge sees the columns under neutral names, so those that it adds replace none of them.
+    """
+    neutral = [f"column_{position}" for position in range(len(rows.columns))]
+    judged = judge(rows.toDF(*neutral), *[neutral[rows.columns.index(name)] for name in names])
+    return judged.where(verdict).select(*neutral).toDF(*rows.columns)

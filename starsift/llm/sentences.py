@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from starsift.llm.batches import cut_at, utf8
+from starsift.llm.batches import cut_at, offsets_of, owners_of, utf8
 from starsift.llm.words import distinct
 
 # Marks that end a sentence before white space, what may close in between, and the full-width and
@@ -22,10 +22,12 @@ class Sentences:
 
     A sentence ends at an end mark or a line break. ``starts`` are positions in the texts' bytes
     ``data``, and ``ink_starts`` in ``ink``, the same bytes without ASCII white space; both end
-    with the total length. A text's sentences lie between ``offsets``.
+    with the total length. A text's bytes lie between ``borders``, its sentences between
+    ``offsets``.
     """
 
     data: np.ndarray
+    borders: np.ndarray
     starts: np.ndarray
     ink: np.ndarray
     ink_starts: np.ndarray
@@ -37,7 +39,7 @@ class Sentences:
         data, borders = utf8(texts)
         blank = (data == 32) | (data - 9 < 5)
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        marked = _after(padded, END_MARKS)
+        marked = np.setdiff1d(_after(padded, END_MARKS), borders)
         marked = np.concatenate([marked, _after(padded, CLOSERS, marked)])
         ends = [marked[np.append(blank, True)[marked]], _after(padded, "\n" + BARE_END_MARKS)]
 
@@ -45,12 +47,28 @@ class Sentences:
         ink_borders = np.searchsorted(visible, borders)
         ink_starts = distinct(np.searchsorted(visible, np.concatenate([*ends, borders])))
         offsets = np.searchsorted(ink_starts, ink_borders)
-        return cls(data, visible[ink_starts], data[~blank], ink_starts, offsets)
+        return cls(data, borders, visible[ink_starts], data[~blank], ink_starts, offsets)
 
     def texts(self) -> pa.Array:
         """The sentences as strings."""
         return cut_at(self.data, self.starts)
 
+    def code_point_bounds(self, text: int, first: int, end: int) -> tuple[int, int]:
+        """Where a run of sentences lies in its text, without the white space after it."""
+        start, stop = self.starts[first], min(self.starts[end], self.borders[text + 1])
+        before = np.count_nonzero(self.data[self.borders[text] : start] & 0xC0 != 0x80)
+        return before, before + len(self.data[start:stop].tobytes().rstrip().decode())
+
+    def without(self, removed: np.ndarray) -> pa.Array:
+        """The texts less the sentences that the mask ``removed`` picks."""
+        starts = self.starts[:-1]
+        ends = np.minimum(self.starts[1:], self.borders[owners_of(self.offsets) + 1])
+        switches = np.column_stack([starts[removed], ends[removed]]).ravel()
+        runs = np.diff(switches, prepend=0, append=len(self.data))
+        stays = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
+        lost = offsets_of((ends - starts) * removed)[self.offsets]
+        return cut_at(self.data[stays], self.borders - lost)
+
 
 def _after(padded: np.ndarray, characters: str, among: np.ndarray | None = None) -> np.ndarray:
     """The positions just behind any of ``characters``; with ``among``, if they start there."""
