@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.labels import SENTIMENTS, TRAIN, VAL
+from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import SizeLimit, collect_if_small
 
 _CLASS_LIMIT = SizeLimit(rows=1000, bytes=1 << 20)
@@ -31,7 +32,7 @@ class TrainingData:
     def class_sizes(self) -> dict[str, int]:
         """The number of train rows of each label."""
         counts = self.train.dropna(subset=self.label_col).groupBy(self.label_col).count()
-        table = collect_if_small(counts, _CLASS_LIMIT)
+        table = collect_if_small(materialize(counts), _CLASS_LIMIT)
         if table is None:
             raise ValueError(f"{self.label_col} has too many values to be a column of classes")
         return dict(zip(*table.to_pydict().values()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.sources.scratch import materialize
-from starsift.sources.small_tables import as_local, broadcast_if_small, collect_if_small
+from starsift.sources.small_tables import broadcast_if_small, is_small
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +34,9 @@ def running_total(df: DataFrame, order: str, weight: Column) -> DataFrame:
     ``order`` must be unique. A small table takes one window. A large one is cut into ranges that
     are summed up in parallel and then shifted by the weight of the ranges before them.
     """
-    rows = collect_if_small(df)
-    if rows is not None:
-        return _with_totals(as_local(df, rows), order, weight)
+    df = materialize(df)
+    if is_small(df):
+        return _with_totals(df.coalesce(1), order, weight)
 
     # Range bounds are sampled, so they are fixed by storing the table before it is read twice.
     ranged = materialize(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))

@@ -10,7 +10,7 @@ from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,33 +30,33 @@ BROADCAST_LIMIT = SizeLimit(rows=2_000_000, bytes=256 << 20)
 FILTER_LIMIT = SizeLimit(rows=100, bytes=1 << 16)
 
 
-def collect_if_small(df: DataFrame, limit: SizeLimit | None = None) -> pa.Table | None:
-    """All rows of ``df`` if it is within ``limit``. Otherwise None, and no row is fetched."""
+def is_small(df: DataFrame, limit: SizeLimit | None = None) -> bool:
+    """Whether ``df`` is within ``limit``. Only the sizes of rows are gathered, never rows."""
     limit = limit or COLLECT_LIMIT
-    # Arrow has no way to hold the required fields of a struct that is itself null.
-    row = F.struct("*").cast(df.schema.toNullable())
-    rows = df.limit(limit.rows + 1).agg(F.when(_fits(limit), F.collect_list(row))).toArrow()[0][0]
-    return pa.Table.from_struct_array(rows.values) if rows.is_valid else None
+    sizes = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    rows, size = sizes.limit(limit.rows + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= limit.rows and (size or 0) <= limit.bytes
 
 
-def as_local(df: DataFrame, rows: pa.Table) -> DataFrame:
-    """The collected ``rows`` of ``df`` as a DataFrame that is part of the plan."""
-    return df.sparkSession.createDataFrame(rows, df.schema.toNullable()).coalesce(1)
+def collect_if_small(df: DataFrame, limit: SizeLimit | None = None) -> pa.Table | None:
+    """All rows of ``df`` if it :func:`is_small`, else None. It is read twice, so store it first."""
+    if not is_small(df, limit):
+        return None
+    # Arrow has no way to hold the required fields of a struct that is itself null.
+    row = F.struct("*").cast(df.schema.toNullable()).alias("row")
+    return df.select(row).select("row.*").toArrow()
 
 
 def compute_once(df: DataFrame) -> DataFrame:
-    """Evaluate a summary that several steps read: into the plan if small, else into a table."""
-    rows = collect_if_small(df)
-    return materialize(df) if rows is None else as_local(df, rows)
+    """Store a summary that several steps read. If small, it is read as a single partition."""
+    stored = materialize(df)
+    return stored.coalesce(1) if is_small(stored) else stored
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Evaluate one side of a join, and mark it for a broadcast if within ``BROADCAST_LIMIT``."""
-    rows = collect_if_small(df)
-    if rows is not None:
-        return F.broadcast(as_local(df, rows))
+    """Store one side of a join, and mark it for a broadcast if within ``BROADCAST_LIMIT``."""
     stored = materialize(df)
-    return F.broadcast(stored) if stored.agg(_fits(BROADCAST_LIMIT)).first()[0] else stored
+    return F.broadcast(stored) if is_small(stored, BROADCAST_LIMIT) else stored
 
 
 def with_details(chosen: DataFrame, details: DataFrame, id_col: str) -> DataFrame:
@@ -64,12 +64,13 @@ def with_details(chosen: DataFrame, details: DataFrame, id_col: str) -> DataFram
 
     A handful of ids also become a filter, by which the scan skips the row groups that lack them.
     """
+    chosen = materialize(chosen)
     rows = collect_if_small(chosen, FILTER_LIMIT)
     if rows is None:
         return chosen.join(details, id_col)
     # Parquet compares a long IN list only by its extremes, but each equality on its own.
     wanted = reduce(or_, [F.col(id_col) == i for i in rows[id_col].to_pylist()], F.lit(False))
-    return F.broadcast(as_local(chosen, rows)).join(details.where(wanted), id_col)
+    return F.broadcast(chosen).join(details.where(wanted), id_col)
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -78,9 +79,3 @@ def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Data
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
-
-
-def _fits(limit: SizeLimit) -> Column:
-    """An aggregate that tells whether a table is within ``limit``."""
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
-    return (F.count("*") <= limit.rows) & (size <= limit.bytes)
