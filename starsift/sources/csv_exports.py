@@ -1,15 +1,13 @@
 """Reading and writing review exports in CSV form."""
 
-import posixpath
-from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import null_if_missing
-from starsift.sources.csv_pieces import write_pieces
-from starsift.sources.small_tables import broadcast_if_small, table_of
+from starsift.sources import csv_records, filesystem
+from starsift.sources.small_tables import broadcast_if_small
 from starsift.sources.store import Store
 
 RECORDS = "records"
@@ -35,10 +33,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A single task parses a file whose fields may hold line breaks. Larger files are cut up first.
-LARGE_FILE_BYTES = 1 << 30
+# One task reads a file of up to this size. Larger ones are shared out, with the same result.
+LARGE_FILE_BYTES = 32 << 20
 
-_HEADER_FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+),'
+_EMPTY_FILE, _TOO_LONG = "empty file", "record too long"
 
 
 def write_export(reviews: DataFrame, folder: str) -> None:
@@ -55,14 +53,14 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.toDF("review_id", *EXPORT_HEADERS)
 
 
-def load_exports(folder: str, store: Store, multiline: bool = True) -> DataFrame:
+def load_exports(folder: str, store: Store) -> DataFrame:
     """Store the records of a folder's CSV files, and return the table of their reviews.
 
     One pass writes ``RECORDS`` as two folders that can each be read alone: ``status=loaded`` and
     ``status=rejected``. The rejects are also listed, with their reasons, as ``QUARANTINE``.
     """
     status = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-    scanned = scan_exports(store.spark, folder, multiline=multiline).withColumn("status", status)
+    scanned = scan_exports(store.spark, folder).withColumn("status", status)
     records = store.write(RECORDS, scanned, partition_by=["status"])
     store.write(QUARANTINE, rejected(records.where("status = 'rejected'")))
     return loaded_reviews(store)
@@ -73,46 +71,42 @@ def loaded_reviews(store: Store) -> DataFrame:
     return accepted(store.read(RECORDS).where("status = 'loaded'")).drop("status")
 
 
-def scan_exports(spark: SparkSession, paths: str | list[str], multiline: bool = True) -> DataFrame:
-    """Read a folder of CSV files, or some of its files, each by its own header.
+def scan_exports(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """Read the CSV files at or below ``folder``, or only some ``files``, each by its own header.
 
     The result has one row per record and per rejected file: ``file_id``, ``file_name``,
     ``review_id``, the review columns, and for rejects a ``reason`` and the offending ``record``.
     Store it, then divide it with :func:`accepted` and :func:`rejected`.
 
-    Subfolders are read too. A ``file_name`` is the file's path below the folder that all the files
-    have in common, so equal names in different subfolders stay apart.
-
-    Files are read by position, so one scan serves any number of header layouts. If no field holds
-    a line break, pass ``multiline=False``: large files are then split as they lie, not rewritten.
+    A ``file_name`` is the path below the folder, and a ``review_id`` is that name with the number
+    of the record. A seed therefore selects the same reviews on any cluster.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    listing = lines.inputFiles()
-    name_of = partial(_path_below, _common_folder(listing))
-    file_name = name_of("_metadata.file_path")
-    # Files of length zero have no line to be found by, but are in the listing.
-    listed = table_of(spark, zip(listing), "path string").select(name_of("path"))
-    headers = listed.join(_first_lines(lines, file_name), "file_name", "left")
-    layouts = broadcast_if_small(_layouts(headers))
-    readable = layouts.where(F.col("reason").isNull()).drop("reason", "record")
-
-    widest, largest = readable.agg(F.max("width"), F.max("bytes")).fillna(1).first()
-    positions = [f"_c{i}" for i in range(widest)]
-    files = _reader(spark, [*positions, "record"], multiline).csv(paths, recursiveFileLookup=True)
-    parsed = files.select("*", file_name)
-    if multiline and largest > LARGE_FILE_BYTES:
-        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        large = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        folder = write_pieces(large, file_name)
-        pieces = _reader(spark, parsed.columns, multiline).csv(folder).select(*parsed.columns)
-        parsed = parsed.where(~is_large).union(pieces)
-    records = _records(parsed, positions, readable)
-
-    rejected_files = layouts.where(F.col("reason").isNotNull())
-    rows = records.unionByName(
-        rejected_files.select("file_name", "reason", "record"), allowMissingColumns=True
-    )
-    return rows.select(_file_id(F.col("file_name")).alias("file_id"), "*")
+    paths, is_large = files or folder, F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    depth = urlsplit(filesystem.uri(spark, folder)).path.rstrip("/").count("/")
+    file_name = _path_below(depth, "_metadata.file_path")
+    sizes = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+
+    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    cut = whole.select(file_name, csv_records.records_of(F.col("value")).alias("records"))
+    rows = _with_layout(cut, F.get("records", 0))
+    rows = rows.select("*", F.posexplode_outer("records").alias("position", "record"))
+    rows = rows.drop("records")
+    if not sizes.where(is_large).isEmpty():
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        records = csv_records.records_of_lines(lines, file_name)
+        names = sizes.where(is_large).select(file_name)
+        headers = names.join(records.where("position = 0"), "file_name", "left")
+        headers = _with_layout(headers, F.col("record"))
+        layouts = broadcast_if_small(headers.drop("position", "record"))
+        bodies = records.where("position > 0").join(layouts, "file_name")
+        rows = rows.unionByName(headers).unionByName(bodies)
+
+    # No scan delivers a file of length zero, but it is in the listing.
+    listed = filesystem.input_files(whole).select(_path_below(depth, "path"))
+    empty = listed.join(sizes.select(file_name), "file_name", "left_anti")
+    empty = empty.withColumn("reason", F.lit(_EMPTY_FILE))
+    scanned = _reviews_and_rejects(rows).unionByName(empty, allowMissingColumns=True)
+    return scanned.select(_file_id(F.col("file_name")).alias("file_id"), "*")
 
 
 def accepted(scanned: DataFrame) -> DataFrame:
@@ -126,94 +120,53 @@ def rejected(scanned: DataFrame) -> DataFrame:
     return rejects.select("file_id", "file_name", "reason", "record")
 
 
-def with_stable_ids(reviews: DataFrame) -> DataFrame:
-    """Replace the ``review_id`` of stored, :func:`accepted` reviews by ``<file name>:<record>``.
-
-    The scan's own ids are unique but depend on how files were dealt to tasks. For files that are
-    read whole, these do not, so a seed selects the same reviews on any cluster.
-    """
-    firsts = reviews.groupBy("file_name").agg(F.min("review_id").alias("_first"))
-    joined = reviews.join(broadcast_if_small(firsts), "file_name")
-    stable = F.concat_ws(":", "file_name", F.col("review_id") - F.col("_first"))
-    return joined.withColumn("review_id", stable).select(*reviews.columns)
-
-
-def _reader(spark: SparkSession, columns: list[str], multiline: bool) -> DataFrameReader:
-    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
-    return reader.options(**_DIALECT, multiLine=multiline, columnNameOfCorruptRecord="record")
-
-
-def _common_folder(files: list[str]) -> str:
-    """The path of the deepest folder that holds all ``files``, from its first slash to its last."""
-    paths = [urlsplit(file).path for file in files]
-    return posixpath.commonprefix(paths).rpartition("/")[0] + "/"
-
-
-def _path_below(folder: str, path: str) -> Column:
-    """What follows ``folder`` in a column of paths, however their scheme is spelled."""
-    rest = F.substr(path, F.instr(path, folder) + len(folder))
-    return F.ltrim(rest, F.lit("/")).alias("file_name")
+def _path_below(depth: int, path: str) -> Column:
+    """What follows the first ``depth`` folders in a column of paths; at least the file's name."""
+    start = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{depth}}}/"
+    return F.regexp_replace(path, start, "").alias("file_name")
 
 
-def _first_lines(lines: DataFrame, file_name: Column) -> DataFrame:
-    """The first line and the size of each file that is not empty."""
-    at_start = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = at_start.withColumn("line", F.monotonically_increasing_id())
-    # A file has one size. Collecting it makes Spark aggregate by hash instead of sorting all lines.
-    size = F.collect_set("_metadata.file_size")[0]
-    return numbered.groupBy(file_name).agg(
-        F.min_by("value", "line").alias("header"), size.alias("bytes")
-    )
-
-
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Per file: its number of fields, where each review column is, and why it is unusable."""
-    fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_HEADER_FIELD))
-    names = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"(.*)"\z', "$1"))
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add a file's number of fields, where each review column is, and any ``fault``."""
+    fields = csv_records.fields_of(csv_records.without_line_end(header))
     absent = F.array_except(F.lit([EXPORT_HEADERS[c] for c in REQUIRED_COLUMNS]), "names")
-    reason = F.when(F.col("header").isNull(), "empty file").when(
-        F.size(absent) > 0, F.concat(F.lit("missing column "), F.array_join(absent, ", "))
+    fault = (
+        F.when(header.isNull(), _EMPTY_FILE)
+        .when(csv_records.is_too_long(header), _TOO_LONG)
+        .when(F.size(absent) > 0, F.concat(F.lit("missing column "), F.array_join(absent, ", ")))
     )
-    return headers.withColumn("names", names).select(
-        "file_name",
-        "bytes",
-        F.size("names").alias("width"),
-        *[
-            (F.array_position("names", header) - 1).cast("int").alias(f"{column}_at")
-            for column, header in EXPORT_HEADERS.items()
-        ],
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("header")).alias("record"),
+    places = {
+        f"{column}_at": (F.array_position("names", name) - 1).cast("int")
+        for column, name in EXPORT_HEADERS.items()
+    }
+    named = files.withColumn("names", F.transform(fields, csv_records.unquoted))
+    return named.withColumns({"width": F.size("names"), **places, "fault": fault}).drop("names")
+
+
+def _reviews_and_rejects(rows: DataFrame) -> DataFrame:
+    """Pick the review columns out of sound files' records. Of a faulty file the header remains."""
+    record, is_header = F.col("record"), F.zeroifnull("position") == 0
+    reason = (
+        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("is_too_long"), _TOO_LONG)
+        .when(F.array_join("fields", ",") != record, "unclosed quote")
+        .when(F.size("fields") > F.col("width"), "more fields than the header")
     )
-
-
-def _records(parsed: DataFrame, positions: list[str], layouts: DataFrame) -> DataFrame:
-    """Pick the review columns out of positional records, and flag those with surplus fields."""
-    # The parser keeps a record's text exactly when it does not have one field per position.
-    separators = F.regexp_count(F.regexp_replace("record", '"[^"]*+"', ""), F.lit(","))
-    field_count = F.coalesce(separators + 1, F.lit(len(positions)))
-    # With LF as the separator, an empty CRLF line reads as a record of one carriage return.
-    records = parsed.where(~F.col(positions[0]).eqNullSafe("\r")).select(
-        "file_name",
-        "record",
-        F.monotonically_increasing_id().alias("review_id"),
-        F.array(*positions).alias("fields"),
-        field_count.alias("field_count"),
+    parsed = (
+        rows.where(is_header == F.col("fault").isNotNull())
+        .withColumn("is_too_long", csv_records.is_too_long(record))
+        .withColumn("record", csv_records.without_line_end(record))
+        .withColumn("fields", csv_records.fields_of(record))
+        .withColumn("reason", reason)
+        .withColumns({c: csv_records.unquoted(F.get("fields", f"{c}_at")) for c in EXPORT_HEADERS})
     )
-    surplus = F.col("field_count") > F.col("width")
-    picked = records.join(layouts, "file_name").select(
+    return parsed.select(
         "file_name",
-        "review_id",
-        *[_without_line_end(F.get("fields", f"{c}_at")).alias(c) for c in EXPORT_HEADERS],
-        F.when(surplus, "more fields than the header").alias("reason"),
-        F.when(surplus, F.coalesce("record", F.array_join("fields", ",", ""))).alias("record"),
+        F.concat_ws(":", "file_name", "position").alias("review_id"),
+        *[null_if_missing(F.col(c)).alias(c) for c in EXPORT_HEADERS],
+        "reason",
+        F.when(F.col("reason") != _TOO_LONG, F.rtrim(record, F.lit("\r\n"))).alias("record"),
     )
-    return picked.withColumns({c: null_if_missing(F.col(c)) for c in EXPORT_HEADERS})
-
-
-def _without_line_end(field: Column) -> Column:
-    """Drop the carriage return that a CRLF line leaves on its last field."""
-    return F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
 
 
 def _file_id(file_name: Column) -> Column:

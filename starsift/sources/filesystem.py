@@ -5,7 +5,7 @@ from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,6 +45,14 @@ def list_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in found)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = locate(spark, path)

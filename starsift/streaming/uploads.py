@@ -33,17 +33,20 @@ def start_upload_intake(
     """Append the reviews of each new file once to ``PREPARED``, and its rejects to ``QUARANTINE``.
 
     The stream only tracks which paths are new, at most ``max_files_per_batch`` at a time. Their
-    content is read by the batch loader, since every file has a header of its own.
+    content is read by the batch loader, since every file has a header of its own. Subfolders are
+    watched too.
     """
 
     def take_in(files: DataFrame, batch_id: int) -> None:
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
-        records = csv_exports.scan_exports(files.sparkSession, paths)
-        # One task parses a whole file. The costlier text work is spread evenly, whatever its size.
+        records = csv_exports.scan_exports(files.sparkSession, folder, paths)
+        # Files differ in size, so the costlier text work is spread anew.
         with cached(records.repartition("review_id")) as scanned:
             prepared = prepare(csv_exports.accepted(scanned), preprocessor).drop("review_id")
             store.append({PREPARED: prepared, QUARANTINE: csv_exports.rejected(scanned)}, batch_id)
 
     reader = store.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    reader = reader.options(
+        maxFilesPerTrigger=max_files_per_batch, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True
+    )
     return start(each_batch(reader.load(folder).select("path"), take_in), store, PREPARED, every)

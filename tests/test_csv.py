@@ -2,21 +2,28 @@
 
 import csv
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.functions.fields import MISSING_MARKERS
 from starsift.plans import ingest
-from starsift.sources import csv_exports
+from starsift.sources import csv_exports, csv_records
 from starsift.sources.csv_exports import EXPORT_HEADERS
 from tests import awkward
 from tests.support import physical_plan, rows_of, settings, write_tables
 
 HEADER = "reviews.title,reviews.text,reviews.rating\n"
 PIECES = ["a", "NA", " ", "\t", ",", '"', "\\", "\n", "\r\n", "#", "\0", "\ufeff", "\u2028", "👍"]
+HOSTILE_FILES = {
+    "wide.csv": HEADER + "," * 21_000 + "\nt,first,5\n",
+    "junk.json": "[" + "1," * 30_000 + "1]",
+    "blank.csv": "\r\n" + HEADER + "t,second,5",
+    "broken.csv": '"two\nlines",' + HEADER + "x,t,third,5\n",
+    "stray.csv": HEADER + 't,5" screen,5\nt,"never closed,5\n',
+}
 
 
 def jumble(rng, pieces=PIECES):
@@ -92,14 +99,17 @@ def test_rejected_files_and_records_are_kept_with_their_reason(tmp_path, store):
     ]
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch, multiline):
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 10_000)
     records = [f't,"text, number {i}",5\n' for i in range(2000)]
     (tmp_path / "large 100%.csv").write_text(HEADER + "".join(records))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        scanned = csv_exports.scan_exports(spark, str(tmp_path), multiline)
-        assert scanned.rdd.getNumPartitions() > 4
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "10000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        scanned = csv_exports.scan_exports(spark, str(tmp_path))
+        assert scanned.selectExpr("spark_partition_id()").distinct().count() > 2
         texts = {row.review_id: row.review_text for row in scanned.collect()}
     assert sorted(texts.values()) == sorted(f"text, number {i}" for i in range(2000))
 
@@ -122,11 +132,46 @@ def test_equal_names_in_subfolders_stay_apart(tmp_path, store, monkeypatch, larg
     assert store.read(csv_exports.QUARANTINE).first().file_name == "day=2/late/export.csv"
 
 
-def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+def test_garbled_files_give_the_same_rows_and_ids_at_any_size(spark, tmp_path, monkeypatch):
+    rng = random.Random(1)
+    pieces = ['5" screen', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "é"]
+    for number in range(40):
+        lead = rng.choice(["", "\n", "\ufeff\r\n", '"', "junk\n"])
+        content = lead + HEADER * (number > 3) + "".join(rng.choices(pieces, k=4 * number))
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 60)
+
+    whole = rows_of(csv_exports.scan_exports(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert rows_of(csv_exports.scan_exports(spark, str(tmp_path))) == whole and len(whole) > 300
+
+
+@pytest.mark.parametrize("large_from", [csv_exports.LARGE_FILE_BYTES, 0])
+def test_no_upload_stops_the_load(tmp_path, store, monkeypatch, large_from):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", large_from)
+    (tmp_path / "in").mkdir()
+    for name, content in HOSTILE_FILES.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    loaded = csv_exports.load_exports(str(tmp_path / "in"), store)
+    assert rows_of(loaded.select("review_id", "review_text")) == [
+        ("blank.csv:1", "second"),
+        ("broken.csv:1", "third"),
+        ("stray.csv:1", '5" screen'),
+        ("wide.csv:2", "first"),
+    ]
+    quarantine = store.read(csv_exports.QUARANTINE)
+    assert rows_of(quarantine.selectExpr("file_name", "left(reason, 14)")) == [
+        ("junk.json", "missing column"),
+        ("stray.csv", "unclosed quote"),
+        ("wide.csv", "more fields th"),
+    ]
+
+
+def test_ordinary_files_are_read_once_in_the_jvm(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER + "a title,a text,5\n")
-    headers = csv_exports._first_lines(spark.read.text(str(tmp_path)), F.col("_metadata.file_name"))
-    assert "Sort" not in physical_plan(headers)
-    assert headers.first().header == HEADER.strip()
+    plan = physical_plan(csv_exports.accepted(csv_exports.scan_exports(spark, str(tmp_path))))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_an_export_replaces_the_last_and_is_plain_csv(spark, small_tables, awkward_tables, store):
