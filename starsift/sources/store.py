@@ -3,6 +3,9 @@
 Each write goes to a new folder ``<name>/v<number>-<attempt>`` and counts only once its marker file
 exists. A stopped job therefore leaves the earlier version readable, a rerun supersedes it, and
 nothing is ever deleted or overwritten.
+
+From the tenth on, versions lie in nested ranges, as ``from300/from340/v000345-<attempt>``. Finding
+the newest lists about ten names per digit, so a stream does not slow down with age.
 """
 
 import logging
@@ -26,7 +29,7 @@ from starsift.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-\w+")
+_VERSION_FOLDER = re.compile(r"v(\d+)-\w+|from(\d+)")
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,12 @@ class Store:
     def newest_first(self, name: str) -> Iterator[tuple[int, str]]:
         """Number and folder of each finished version, checking only as many as are asked for."""
         entries = filesystem.list_names(self.spark, self.path(name))
-        attempts = [(int(m[1]), m[0]) for m in map(_VERSION_FOLDER.fullmatch, entries) if m]
-        for number, entry in sorted(attempts, reverse=True):
+        found = [(int(m[1] or m[2]), m[0]) for m in map(_VERSION_FOLDER.fullmatch, entries) if m]
+        for number, entry in sorted(found, reverse=True):
             folder = f"{self.path(name)}/{entry}"
-            if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+            if entry.startswith("from"):
+                yield from self.newest_first(f"{name}/{entry}")
+            elif filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
                 yield number, folder
 
     def latest_version(self, name: str) -> int:
@@ -77,7 +82,8 @@ class Store:
         """Yield a new folder, which becomes the current version if the block succeeds."""
         if version is None:
             version = self.latest_version(name) + 1
-        folder = f"{self.path(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        attempt = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = posixpath.join(self.path(name), *_ranges_of(version), attempt)
         yield folder
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
         log.info("Stored %s at %s", name, folder)
@@ -117,6 +123,11 @@ class Store:
         return self.spark.read.parquet(*folders)
 
 
+def _ranges_of(version: int) -> list[str]:
+    places = reversed(range(1, len(str(version))))
+    return [f"from{version - version % 10**place}" for place in places]
+
+
 class Saveable(ABC):
     """Something fitted, whose parts are stored together: a reader gets all of them or none."""
 

@@ -34,6 +34,22 @@ def test_an_unfinished_write_leaves_the_earlier_version(spark, store):
     assert store.read("numbers").count() == 3
 
 
+def test_the_newest_of_many_versions_is_found_among_few_names(store, monkeypatch):
+    for version in range(346):
+        with store.publish("batches", version):
+            pass
+    assert list(store.versions("batches")) == list(range(346))
+
+    seen, list_names = [], filesystem.list_names
+
+    def watched(*arguments):
+        seen.extend(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", watched)
+    assert store.latest_version("batches") == 345 and len(seen) < 40
+
+
 def test_a_block_removes_only_its_own_working_tables(spark, store):
     earlier = materialize(spark.range(1))
     with temporary_tables(spark):
