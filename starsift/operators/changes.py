@@ -5,6 +5,8 @@ highest ``event_id``. Stored rows remember that event, and deleted reviews stay
 copies, late arrivals and replays change nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ NEW, DELETE = "new", "delete"
 REVIEW_FIELDS = ("product_id", "review_title", "review_text", "review_rating", "sentiment")
 
 
-def latest_states(events: DataFrame) -> DataFrame:
+def latest_states(events: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """Per review, the fields of its deciding event, that event's time and id, and ``deleted``."""
     deleted = (F.col("change_kind") == DELETE).alias("deleted")
     event_id = F.col("event_id").alias("last_event_id")
-    state = F.struct("changed_at", event_id, deleted, *REVIEW_FIELDS)
+    state = F.struct("changed_at", event_id, deleted, *fields)
     deciding = F.max_by(state, F.struct("changed_at", "event_id")).alias("state")
     return label_reviews(events).groupBy("review_id").agg(deciding).select("review_id", "state.*")
 

@@ -1,34 +1,24 @@
 """Live sentiment counts per product, as reviews are added, edited and deleted.
 
-Spark's state store remembers each review's deciding event. When another takes its place, the old
-one is withdrawn from the counts and the new one added. A batch therefore costs only as much as its
-own events, however many reviews there are and however popular a product is.
+A stored table remembers each review's deciding event. When another takes its place, the old one is
+withdrawn from the counts and the new one added. A batch shuffles and writes only what it changes,
+however many reviews there are and however popular a product is.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.labels import SENTIMENTS
-from starsift.operators.changes import DELETE, add_counts
-from starsift.operators.preparation import label_reviews
+from starsift.operators.changes import add_counts, latest_states, newer_states
 from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.scratch import materialize
 from starsift.sources.store import Store
 from starsift.streaming.runner import each_batch, start
 
-# An event as whole numbers, which sort by review and then by precedence. The vote is the number of
-# its sentiment, from 1, or 0 if it counts for no product.
-_EVENT_FIELDS = ("review_id", "changed", "event_id", "product_id", "vote")
-_EVENT = np.dtype([(name, np.int64) for name in _EVENT_FIELDS])
-
-# Up to 2 ** 8 neighbouring review ids share an entry of state, as each entry costs a Python call.
-_BLOCK_BITS = 8
+_EVENT_COLUMNS = (
+    "event_id", "review_id", "change_kind", "changed_at", "product_id", "review_rating",
+)
 
 
 def product_sentiment_table(store: Store) -> KeyedTable:
@@ -40,74 +30,30 @@ def start_product_counts(
     events: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`product_sentiment_table` current."""
-    table = product_sentiment_table(store)
-
-    def net_steps(sentiment: str) -> Column:
-        is_own = F.col("vote") == SENTIMENTS.index(sentiment) + 1
-        return F.sum(F.when(is_own, F.col("step")).otherwise(0)).alias(sentiment)
-
-    def apply(steps: DataFrame, batch_id: int) -> None:
-        by_product = steps.where("vote > 0").groupBy("product_id")
-        changes = by_product.agg(F.sum("step").alias("reviews"), *map(net_steps, SENTIMENTS))
-        add_counts(table, changes, batch_id)
-
-    numbers = _as_numbers(events)
-    steps = (
-        numbers.mapInArrow(_without_outranked, numbers.schema)
-        .withColumn("block", F.shiftright("review_id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _replace_outranked,
-            outputStructType="product_id bigint, vote bigint, step bigint",
-            stateStructType="deciding_events binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return start(each_batch(steps, apply), store, table.name, every)
+    counts = product_sentiment_table(store)
+    states = KeyedTable(store, "review_states", key=["review_id"])
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(latest_states(batch, ["product_id", "sentiment"]))
+        replaced = arrived.limit(0)
+        if states.exists():
+            held = materialize(states.lookup(arrived))
+            arrived = materialize(newer_states(arrived, held))
+            replaced = held.join(arrived, "review_id", "left_semi")
+        # The counts go first: a replay can work out their change only from the earlier states.
+        add_counts(counts, count_changes(arrived, replaced), batch_id)
+        states.upsert(arrived, batch_id)
 
-def _as_numbers(events: DataFrame) -> DataFrame:
-    counts = (F.col("change_kind") != DELETE) & F.col("product_id").isNotNull()
-    vote = F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment"))
-    return label_reviews(events).select(
-        "review_id",
-        F.coalesce(F.unix_micros("changed_at"), F.lit(-(2**63))).alias("changed"),
-        "event_id",
-        F.coalesce("product_id", F.lit(0)).alias("product_id"),
-        F.when(counts, vote).otherwise(0).alias("vote"),
-    )
+    return start(each_batch(events.select(*_EVENT_COLUMNS), apply), store, counts.name, every)
 
 
-def _without_outranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out the events before the shuffle, so that a much edited review is no burden."""
-    for batch in batches:
-        yield batch.take(_deciding(_as_records(batch)))
-
-
-def _replace_outranked(
-    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """A ``step`` of -1 for each event that no longer decides, and of 1 for each that now does."""
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", _EVENT)
-    for arrived in arrivals:
-        rivals = np.concatenate([after, _as_records(arrived)])
-        after = rivals[_deciding(rivals)]
-    state.update((after.tobytes(),))
-
-    withdrawn = before[~np.isin(before["event_id"], after["event_id"])]
-    added = after[~np.isin(after["event_id"], before["event_id"])]
-    moved = np.concatenate([withdrawn, added])
-    step = np.repeat([-1, 1], [len(withdrawn), len(added)])
-    yield pd.DataFrame({"product_id": moved["product_id"], "vote": moved["vote"], "step": step})
-
-
-def _as_records(events: pa.RecordBatch | pd.DataFrame) -> np.ndarray:
-    return np.column_stack([events[name].to_numpy() for name in _EVENT_FIELDS]).view(_EVENT).ravel()
+def count_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """By how much each product's counts move when some states of reviews replace others."""
 
+    def net_steps(sentiment: str) -> Column:
+        is_own = F.col("sentiment") == sentiment
+        return F.sum(F.when(is_own, F.col("step")).otherwise(0)).alias(sentiment)
 
-def _deciding(events: np.ndarray) -> np.ndarray:
-    """The position of each review's latest event; among equally late ones, the highest id."""
-    latest_first = np.lexsort([events["event_id"], events["changed"]])[::-1]
-    _, firsts = np.unique(events["review_id"][latest_first], return_index=True)
-    return latest_first[firsts]
+    steps = added.withColumn("step", F.lit(1)).unionByName(withdrawn.withColumn("step", F.lit(-1)))
+    by_product = steps.where("NOT deleted AND product_id IS NOT NULL").groupBy("product_id")
+    return by_product.agg(F.sum("step").alias("reviews"), *map(net_steps, SENTIMENTS))

@@ -1,12 +1,11 @@
 """Starting a stream with a checkpoint, the same way for every job."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starsift.session import LISTING_SETTINGS
+from starsift.session import LISTING_SETTINGS, unless_set
 from starsift.sources.scratch import cached, temporary_tables
 from starsift.sources.store import Store
 
@@ -28,7 +27,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    with _unless_set(store.spark, _STREAM_SETTINGS):
+    with unless_set(store.spark, _STREAM_SETTINGS):
         return writer.trigger(**trigger).start()
 
 
@@ -43,16 +42,3 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(run)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the caller has not made, for as long as a stream needs to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -20,6 +20,7 @@ from tests.support import (
     write_table,
     write_tables,
 )
+from tests.test_csv import HOSTILE_FILES
 
 
 def deliveries(folder, source):
@@ -43,6 +44,7 @@ def deliveries(folder, source):
         ("stream_score_reviews", "review_feed", "events_without_text"),
         ("stream_daily_agreement", "review_feed", "daily_agreement"),
         ("stream_product_sentiment", "review_feed", "product_sentiment"),
+        ("stream_product_sentiment", "review_feed", "review_states"),
     ],
 )
 def test_a_resumed_stream_ends_with_the_batch_result(
@@ -92,3 +94,14 @@ def test_uploads_of_any_name_and_age_are_taken_once(spark, tmp_path, store):
         uploads.start_upload_intake(str(inbox), preprocessor, store).awaitTermination()
     prepared = store.read_appended(uploads.PREPARED)
     assert rows_of(prepared.select("processed_text")) == list(zip(names))
+
+
+def test_no_upload_stops_the_stream_and_subfolders_count(spark, tmp_path, store):
+    (tmp_path / "inbox" / "late").mkdir(parents=True)
+    for name, content in HOSTILE_FILES.items():
+        (tmp_path / "inbox" / "late" / name).write_bytes(content.encode())
+    preprocessor = Preprocessor(english_stop_words(spark))
+    uploads.start_upload_intake(str(tmp_path / "inbox"), preprocessor, store).awaitTermination()
+    assert store.read_appended(uploads.PREPARED).count() == 4
+    rejects = rows_of(store.read_appended(uploads.QUARANTINE).select("file_name"))
+    assert rejects == [("late/junk.json",), ("late/stray.csv",), ("late/wide.csv",)]
