@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators.changes import ReviewTable
 from starsift.operators.preparation import audit_fields
 from starsift.sources import csv_exports
-from starsift.sources.bucketed import buckets_for
 from starsift.sources.scratch import working_folder
 from starsift.sources.store import Store
-from starsift.sources.tables import read_table, read_texts, table_bytes
+from starsift.sources.tables import read_table, read_texts
 from starsift.sources.uploads import land_uploads
 
 
@@ -42,15 +41,18 @@ def export_reviews_csv(
 
 
 def merge_review_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Merge the feed of new, edited and deleted reviews into the stored table; safe to rerun.
 
     A review takes the state of its latest event, in whatever order and batches the events come. One
     row per live review, with its sentiment and the event that last changed it.
+
+    With ``buckets``, about one per 64 MB, a new table is bucketed by id and never shuffled again.
+    The job must then be allowed to create tables in the catalog.
     """
     store = Store.open(spark, output_dir, "merge_review_changes")
-    table = ReviewTable(store, buckets=buckets_for(table_bytes(spark, data_dir, "product_reviews")))
+    table = ReviewTable(store, buckets=buckets)
     table.create(read_table(spark, data_dir, "product_reviews"))
     table.merge(read_table(spark, data_dir, "review_feed"))
     return table.read()

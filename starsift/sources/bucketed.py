@@ -15,16 +15,6 @@ from starsift.sources import filesystem
 # Next to the rows lies an empty table that holds their schema, named for the number of buckets.
 _LAYOUT = "buckets-"
 
-_BUCKET_BYTES = 64 << 20
-# Fewer buckets are not worth having, and Spark allows no more by default.
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
-
-
-def buckets_for(size_in_bytes: int) -> int | None:
-    """A good number of buckets for a table of this size; None if it is cheap to shuffle."""
-    buckets = size_in_bytes // _BUCKET_BYTES
-    return min(buckets, _MAX_BUCKETS) if buckets >= _MIN_BUCKETS else None
-
 
 def write(df: DataFrame, folder: str, key: Sequence[str], buckets: int | None) -> None:
     """Write a new folder with a file per bucket; without ``buckets``, plain Parquet."""
