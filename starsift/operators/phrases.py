@@ -1,15 +1,22 @@
 """Matching reviews against supplied lists of thousands of phrases."""
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import let
 from starsift.functions.lexicon import sentiment_ratio
 from starsift.functions.rules import HIT_COLUMNS, MODERATE_NEGATIVE, STRONG_NEGATIVE, rule_label
-from starsift.functions.text import clean_text, or_empty
+from starsift.functions.text import clean_text, or_empty, word_count
 from starsift.labels import POSITIVE
+from starsift.operators.lookup import Dictionary
+from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import collect_if_small
 
 # Phrases joined by shuffle meet the text on their first few characters.
@@ -30,20 +37,32 @@ def with_listed_rule_labels(
 def with_listed_lexicon_features(
     reviews: DataFrame, terms: DataFrame, id_col: str, text_col: str = "review_text"
 ) -> DataFrame:
-    """Count the terms of a ``term, polarity`` table that occur as whole words in cleaned text."""
+    """Count the terms of a ``term, polarity`` table that occur as whole words in cleaned text.
 
-    def between_spaces(raw: str) -> Column:
-        # With a space at both ends of text and term, a substring is a run of whole words.
-        return F.concat(F.lit(" "), clean_text(F.col(raw)), F.lit(" "))
-
-    kinds = ["positive_term_count", "negative_term_count"]
+    Each run of as many words as some term has is looked up in the list.
+    """
     polarity = F.col("polarity")
-    kind = F.when(polarity == POSITIVE, kinds[0]).when(
-        polarity.isin(STRONG_NEGATIVE, MODERATE_NEGATIVE), kinds[1]
-    )
-    phrases = terms.select(between_spaces("term").alias("phrase"), kind.alias("kind"))
-    phrases = phrases.where(F.trim("phrase") != "")
-    counted = count_phrases(reviews, id_col, between_spaces(text_col), phrases, kinds)
+    kinds = {
+        "positive_term_count": polarity == POSITIVE,
+        "negative_term_count": polarity.isin(STRONG_NEGATIVE, MODERATE_NEGATIVE),
+    }
+    flags = [(F.count_if(holds) > 0).alias(kind) for kind, holds in kinds.items()]
+    listed = terms.groupBy(clean_text(F.col("term")).alias("term")).agg(*flags).where("term != ''")
+    listed = materialize(listed)
+    widths = listed.select(word_count(F.col("term"))).distinct().collect()
+
+    def word_runs(cleaned: Column) -> Column:
+        patterns = [rf"\G(?=((?:[^ ]++ ){{{width - 1}}}[^ ]++))[^ ]++ ?" for (width,) in widths]
+        runs = [F.regexp_extract_all(cleaned, F.lit(pattern)) for pattern in patterns]
+        return F.array_distinct(F.concat(F.array().cast("array<string>"), *runs))
+
+    runs = let(clean_text(F.col(text_col)), word_runs)
+    found = Dictionary(listed, "term", F.array(*kinds)).translate(reviews, id_col, runs, "_found")
+    counts = {
+        "positive_term_count": F.size(F.filter("_found", lambda found: found[0])),
+        "negative_term_count": F.size(F.filter("_found", lambda found: found[1])),
+    }
+    counted = found.withColumns(counts).drop("_found")
     return counted.withColumn("sentiment_ratio", sentiment_ratio(*map(F.col, kinds)))
 
 
@@ -57,7 +76,7 @@ def count_phrases(
     """
     listed = phrases.where((F.col("phrase") != "") & F.col("kind").isin(*kinds))
     flags = F.array(*[F.max((F.col("kind") == kind).cast("int")) for kind in kinds])
-    distinct = listed.groupBy("phrase").agg(flags.alias("flags"))
+    distinct = materialize(listed.groupBy("phrase").agg(flags.alias("flags")))
 
     small = collect_if_small(distinct)
     if small is not None:
@@ -76,19 +95,23 @@ def _hits_by_automaton(df: DataFrame, text: Column, phrases: pa.Table, kinds: in
 
     @F.arrow_udf("array<int>")
     def phrase_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
-        automaton, flags = ahocorasick.Automaton(), shared.value["flags"]
+        automaton, flags = ahocorasick.Automaton(), np.array(shared.value["flags"], np.int32)
         for number, phrase in enumerate(shared.value["phrase"]):
             automaton.add_word(phrase, number)
         automaton.make_automaton()
-
-        def hits(review: str) -> list[int]:
-            found = {number for _, number in automaton.iter(review)}
-            return [sum(column) for column in zip(*[flags[number] for number in found])]
+        lengths = np.array(list(map(len, shared.value["phrase"])))
 
         for batch in batches:
-            yield pa.array([hits(review) for review in batch.to_pylist()], pa.list_(pa.int32()))
+            # The texts are searched as one; a match that runs from one into the next is dropped.
+            ends = np.cumsum(pc.utf8_length(batch))
+            matches = chain.from_iterable(automaton.iter("".join(batch.to_pylist())))
+            lasts, numbers = np.fromiter(matches, np.int64).reshape(-1, 2).T
+            rows = np.searchsorted(ends, lasts + 1 - lengths[numbers], side="right")
+            found = np.unique((rows << 32 | numbers)[lasts < ends[rows]])
+            rows, numbers = np.divmod(found, 1 << 32)
+            sums = np.zeros((len(batch), kinds), np.int32)
+            np.add.at(sums, rows, flags[numbers])
+            yield pa.FixedSizeListArray.from_arrays(sums.ravel(), kinds).cast(pa.list_(pa.int32()))
 
     return phrase_hits(text)
 
