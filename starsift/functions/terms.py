@@ -53,6 +53,6 @@ def without_possessive(word: Column) -> Column:
     return F.when(possessive, F.left(word, F.length(word) - 2)).otherwise(word)
 
 
-def without_clitics(processed: Column) -> Column:
-    """Processed text without the tokens 'll, 're, 've, 's, 'm and 'd, which say nothing alone."""
-    return F.regexp_replace(processed, "(?i)(?<![^ ])'(?:ll|re|ve|s|m|d)(?![^ ])", "")
+def with_negations_rejoined(cleaned: Column) -> Column:
+    """Cleaned text with "don t", which is what cleaning makes of a curly apostrophe, as "don't"."""
+    return F.regexp_replace(cleaned, "n t(?![^ ])", "n't")

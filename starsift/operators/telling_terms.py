@@ -18,8 +18,9 @@ def telling_terms(
     """Per named condition, the terms whose reviews meet it most reliably.
 
     Gives ``outcome, term, rank``, the ``reviews`` that hold the term, the ``hits`` among them,
-    their ``share`` and its ``lower_bound``. Ranking by that bound keeps out rare terms that are
-    right by luck, without a minimum count that would have to suit the size of the data.
+    their ``share`` and its ``lower_bound``. Ranking by that bound favours terms with more evidence,
+    without a minimum count that would have to suit the size of the data. The bound holds for each
+    term alone: among thousands, some rare ones still lead by luck, so read it with ``reviews``.
     """
     conditions = [condition.alias(name) for name, condition in outcomes.items()]
     # For a plain explode Spark would add a filter on the size, which cuts every text once more.

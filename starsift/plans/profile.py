@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import parse_rating
-from starsift.functions.terms import without_clitics
+from starsift.functions.terms import with_negations_rejoined
 from starsift.functions.text import word_count
 from starsift.operators import profiling, sketches, word_clouds
 from starsift.operators.preparation import label_reviews
@@ -95,10 +95,10 @@ def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ready for drawing: the hundred top terms of each sentiment's prepared reviews, each in its
     commonest spelling and with a weight relative to the first. A strong two-word phrase takes its
-    occurrences away from its single words.
+    occurrences away from its single words. Contractions stay whole.
     """
     prepared = prepared_reviews(spark, data_dir)
-    reviews = prepared.withColumn("text", without_clitics(F.col("processed_text")))
+    reviews = prepared.withColumn("text", with_negations_rejoined(F.col("cleaned_text")))
     return word_clouds.word_cloud(reviews, "sentiment", "text", *word_lists(spark, data_dir))
 
 

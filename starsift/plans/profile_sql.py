@@ -91,14 +91,12 @@ COLLOCATIONS = f"""
     {_PHRASES}
     select * from phrases"""
 
-_WITHOUT_CLITICS = """array_to_string(list_filter(
-    string_split(processed_text, ' '),
-    lambda token: not regexp_full_match(lower(token), '''(ll|re|ve|s|m|d)')), ' ')"""
+_REJOINED = "replace(cleaned_text || ' ', 'n t ', 'n''t ')"
 
 WORD_CLOUDS = f"""
     with lowered as materialized (
         select * from (select *, {shared.lowercase("spelling")} as token
-                       from {_placed_words(shared.PREPARED_REVIEWS, _WITHOUT_CLITICS)})
+                       from {_placed_words(shared.PREPARED_REVIEWS, _REJOINED)})
         where {shared.is_telling("token")}),
     kept as materialized (
         select w.*, coalesce(lemma, singular.token, w.token) as word
