@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import random_draw
 from starsift.labels import TEST, TRAIN, VAL
+from starsift.operators.ranking import running_total
 from starsift.operators.sampling import DEFAULT_SEED, draw_bucket
 from starsift.sources.small_tables import broadcast_if_small, compute_once
 
@@ -22,6 +23,9 @@ RANDOM, TWO_WAY, THREE_WAY = "random", "two_way", "three_way"
 # The share that an unstratified split gives to train; the rest is halved.
 RANDOM_TRAIN_SHARE = 0.6
 
+# A group of up to this many rows is ranked in one task.
+LARGE_GROUP_ROWS = 100_000
+
 # Rows per label needed to stratify at all, and held-out rows per label needed for a val set.
 _ROWS_TO_STRATIFY = 4
 _HELD_OUT_TO_VALIDATE = 2
@@ -57,7 +61,7 @@ def split_rows(
     yields the label's last draw in train and in val, and every row is just compared with those.
     ``df`` is counted, read twice for its id and label and once whole, so pass a stored table.
     """
-    rows = _with_cells(df, F.lit(0), label, id_col, seed)
+    rows = _with_cells(df, F.lit(0), label, id_col, seed, df.count())
     size, draw = F.col("_pool_rows"), F.col("_draw")
     ends = {TRAIN: F.col("_train_end"), VAL: F.col("_val_end")}
     holds_an_end = ends[TRAIN].between(1, size) | ends[VAL].between(1, size)
@@ -89,26 +93,52 @@ def split_groups(
     """Split every group as a data set of its own; null is a group like any other.
 
     Adds the group's ``method``, ``train_rows``, ``val_rows`` and ``test_rows``, and the row's
-    ``split``. Rows are shuffled by cell, which spreads even the largest group over many tasks.
+    ``split``. A small group has one cell per label. Only large ones are cut into ranges, which
+    spreads them over many tasks and changes nothing in the result.
     """
-    rows = _with_cells(df, F.col(group), label, id_col, seed)
+    sizes = df.groupBy(F.col(group).alias("_large")).agg(F.count("*").alias("_size"))
+    large = broadcast_if_small(sizes.where(F.col("_size") > LARGE_GROUP_ROWS))
+    largest = large.agg(F.max("_size")).first()[0] or 0
+    marked = df.join(large, F.col(group).eqNullSafe(F.col("_large")), "left")
+    rows = _with_cells(marked, F.col(group), label, id_col, seed, largest)
+    bucket = F.when(F.col("_size").isNotNull(), F.col("_cell._bucket")).otherwise(0)
+    rows = rows.withColumn("_cell", F.col("_cell").withField("_bucket", bucket))
     placed = _with_places(rows.join(_plan_cells(rows, shares, stratified=True), "_cell"))
     place = F.col("_place")
     split = _split_name(place <= F.col("_train_end"), place <= F.col("_val_end"))
     return placed.select(*df.columns, "method", "train_rows", "val_rows", "test_rows", split)
 
 
+def assign_folds(
+    df: DataFrame,
+    folds: int,
+    label: str = "sentiment",
+    id_col: str = "review_id",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add ``fold``, from 1. Fold sizes differ by one at most, overall and within each label.
+
+    The rows are dealt out in turn, label by label in random order. Pass a stored table.
+    """
+    rows = _with_cells(df, F.lit(0), label, id_col, seed, df.count())
+    cells = running_total(rows.groupBy("_cell").count(), "_cell", F.col("count"))
+    offsets = cells.selectExpr("_cell", "_cell AS _pool", "before AS _before")
+    fold = (F.col("_before") + F.col("_place") - 1) % folds + 1
+    placed = _with_places(rows.join(broadcast_if_small(offsets), "_cell"))
+    return placed.select(*df.columns, fold.cast("int").alias("fold"))
+
+
 def _split_name(in_train: Column, in_train_or_val: Column) -> Column:
     return F.when(in_train, TRAIN).when(in_train_or_val, VAL).otherwise(TEST).alias("split")
 
 
 def _with_cells(
-    df: DataFrame, group: Column, label: str | None, id_col: str, seed: int
+    df: DataFrame, group: Column, label: str | None, id_col: str, seed: int, rows: int
 ) -> DataFrame:
     """Add each row's ``_draw`` and ``_cell``. As a struct, the cell joins on null parts too."""
     draw = random_draw(id_col, seed, "split")
     stratum = F.col(label) if label else F.lit(0)
-    bucket = draw_bucket(draw, df.count())
+    bucket = draw_bucket(draw, rows)
     cell = F.struct(group.alias("_group"), stratum.alias("_label"), bucket.alias("_bucket"))
     return df.withColumns({"_draw": F.struct(draw.alias("draw"), id_col), "_cell": cell})
 
