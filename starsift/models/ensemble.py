@@ -1,20 +1,20 @@
 """The weighted vote of the neural classifier and the forest."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import concurrently
-from starsift.functions.scores import BLEND_TOLERANCE, ENSEMBLE_WEIGHTS, blend, normalized
+from starsift.functions.scores import BLEND_TOLERANCE, ENSEMBLE_WEIGHTS, blend, normalized, score_of
 from starsift.models.examples import TrainingData
-from starsift.models.forest import ForestClassifier
+from starsift.models.forest import ForestClassifier, ForestSettings
 from starsift.models.neural import NeuralClassifier
 from starsift.models.training import TrainingSettings
-from starsift.models.tree_growing import ForestSettings
 from starsift.operators.scoring import Model
 from starsift.operators.tfidf import TfidfVocabulary
+from starsift.operators.tuning import fit_blend_weight
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
@@ -41,6 +41,7 @@ class Ensemble(Model, Saveable):
         network_settings: TrainingSettings = TrainingSettings(),
         forest_settings: ForestSettings = ForestSettings(),
         vocabulary: TfidfVocabulary | None = None,
+        votes: Sequence[float] = ENSEMBLE_WEIGHTS,
     ) -> "Ensemble":
         """Fit both models on the same train rows. The forest may be given its ``vocabulary``."""
         network, forest = concurrently(
@@ -48,7 +49,17 @@ class Ensemble(Model, Saveable):
             lambda: NeuralClassifier.fit(data, network_settings),
             lambda: ForestClassifier.fit(data, forest_settings, vocabulary),
         )
-        return cls(network, forest)
+        return cls(network, forest, votes)
+
+    def tuned(self, data: TrainingData) -> "Ensemble":
+        """The same models with the votes that have the lowest loss on the validation rows."""
+        scored = self.score(data.val, data.id_col, data.text_col)
+        own = [
+            F.zeroifnull(score_of(F.col(member), F.col(data.label_col), self.classes))
+            for member in ("network_scores", "forest_scores")
+        ]
+        weight = fit_blend_weight(scored.select(*own)).first().weight
+        return self if weight is None else replace(self, votes=(weight, 1 - weight))
 
     def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
         """Add ``network_scores``, ``forest_scores`` and their blend, all in one pass."""

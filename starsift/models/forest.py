@@ -1,38 +1,52 @@
-"""The random forest on TF-IDF features: fitting, scoring, saving and loading."""
+"""Spark ML's random forest on TF-IDF features: fitting, scoring, saving and loading."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import concurrently
-from starsift.functions.expressions import random_draw
-from starsift.models.arrays import as_lists, as_matrix
 from starsift.models.examples import TrainingData
-from starsift.models.sharing import Shared
-from starsift.models.tree_growing import ForestSettings, grow
-from starsift.models.trees import NODE, Postings, Trees
 from starsift.operators.ranking import most_frequent
+from starsift.operators.sampling import DEFAULT_SEED, sample_exact
 from starsift.operators.scoring import Model
-from starsift.operators.tfidf import TfidfVocabulary
+from starsift.operators.tfidf import MAX_FEATURES, TfidfVocabulary
+from starsift.sources import filesystem
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
 log = logging.getLogger(__name__)
 
+# What one task may spend on the split statistics of a pass.
+_STATISTICS_MB = 48
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of the forest, of its vocabulary and of the sample that it is fitted on."""
+
+    trees: int = 100
+    max_depth: int = 20
+    max_features: int = MAX_FEATURES
+    # The trees are fitted on a random sample of at most this many labelled rows; None takes all.
+    # Spark ML caches four bytes per row and feature. The vocabulary always comes from all rows.
+    max_fit_rows: int | None = 100_000
+    # The tasks that fit. Spark ML draws its bootstrap samples per task, so this shapes the trees.
+    partitions: int = 8
+    seed: int = DEFAULT_SEED
+
 
 @dataclass
 class ForestClassifier(Model, Saveable):
-    """Trees with the vocabulary and the classes that they were grown for."""
+    """Trees with their vocabulary and classes. Without trees, all classes score alike."""
 
     vocabulary: TfidfVocabulary
     classes: tuple[str, ...]
-    trees: Trees
+    trees: RandomForestClassificationModel | None
 
     @classmethod
     def fit(
@@ -44,60 +58,56 @@ class ForestClassifier(Model, Saveable):
         """Fit the forest, and the vocabulary unless one is given, on the train rows."""
         if vocabulary is None:
             vocabulary = TfidfVocabulary.fit(data.train, data.text_col, settings.max_features)
-        if not data.class_sizes:
-            log.warning("There are no rows to train on; the forest scores all classes alike.")
-        examples = vocabulary.with_vectors(data.train, data.id_col, data.text_col).select(
-            *_non_zero_entries(),
-            data.label_id(data.classes).alias("label_id"),
-            random_draw(data.id_col, settings.seed, "bootstrap").alias("draw"),
+        if len(data.class_sizes) < 2:
+            log.warning("The train rows have fewer than two classes, so no trees are grown.")
+            return cls(vocabulary, data.classes, None)
+
+        rows = data.train.dropna(subset=data.label_col)
+        if settings.max_fit_rows is not None:
+            rows = sample_exact(rows, settings.max_fit_rows, data.id_col, settings.seed)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(data.classes)}}
+        label = data.label_id(data.classes).cast("double").alias("label", metadata=nominal)
+        vectors = vocabulary.with_vectors(rows, data.id_col, data.text_col)
+        examples = materialize(vectors.select(F.col(data.id_col).alias("id"), "features", label))
+        estimator = RandomForestClassifier(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            seed=settings.seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=_STATISTICS_MB,
         )
-        stored = materialize(examples.where("label_id >= 0"))
-        trees = grow(stored, vocabulary.terms.count(), len(data.classes), settings)
-        return cls(vocabulary, data.classes, trees)
+        dealt = examples.repartition(settings.partitions, "id").sortWithinPartitions("id")
+        return cls(vocabulary, data.classes, estimator.fit(dealt))
 
     def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
-        trees = Shared(df.sparkSession, self.trees)
-
-        @F.arrow_udf("array<double>")
-        def forest_scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for indices, values in batches:
-                yield as_lists(trees.value.probabilities(Postings(indices, values)))
-
-        vectors = self.vocabulary.with_vectors(df, id_col, text_col)
-        return vectors.withColumn("scores", forest_scores(*_non_zero_entries())).drop("features")
+        if self.trees is None:
+            return df.withColumn("scores", F.lit([1 / len(self.classes)] * len(self.classes)))
+        trees = self.trees.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_votes")
+        voted = trees.transform(self.vocabulary.with_vectors(df, id_col, text_col))
+        return voted.withColumn("scores", vector_to_array("_votes")).drop("features", "_votes")
 
     def important_terms(self, count: int = 20) -> DataFrame:
         """The terms with the greatest share in the forest's reduction of class impurity."""
-        terms, nodes = self.vocabulary.terms, self.trees.nodes
-        splits = nodes[nodes["depth"] > 0]
-        shares = enumerate(np.bincount(splits["term_index"], splits["gain"] / splits["gain"].sum()))
+        terms = self.vocabulary.terms
+        shares = enumerate(self.trees.featureImportances.toArray() if self.trees else [])
         importance = table_of(terms.sparkSession, shares, "term_index int, importance double")
         every_term = terms.join(importance, "term_index", "left").fillna(0.0)
         top = most_frequent(every_term, count, "term", "importance")
         return top.select("rank", "term", "importance")
 
     def write_to(self, folder: str) -> None:
-        spark, nodes = self.vocabulary.terms.sparkSession, self.trees.nodes
-        columns = {"node": np.arange(len(nodes))} | {name: nodes[name] for name in NODE.names}
-        table = pa.table(columns | {"counts": as_lists(self.trees.counts)})
+        spark = self.vocabulary.terms.sparkSession
         labels = table_of(spark, [(self.classes,)], "classes array<string>")
         concurrently(
             spark,
             lambda: self.vocabulary.write_to(folder),
             lambda: labels.write.parquet(f"{folder}/labels"),
-            lambda: spark.createDataFrame(table).write.parquet(f"{folder}/nodes"),
+            lambda: self.trees and self.trees.save(f"{folder}/trees"),
         )
 
     @classmethod
     def read_from(cls, spark: SparkSession, folder: str) -> "ForestClassifier":
-        classes = tuple(spark.read.parquet(f"{folder}/labels").first().classes)
-        table = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by("node")
-        nodes = np.empty(len(table), NODE)
-        for name in NODE.names:
-            nodes[name] = table[name]
-        trees = Trees(nodes, as_matrix(table["counts"], len(classes)))
+        classes, trees = tuple(spark.read.parquet(f"{folder}/labels").first().classes), None
+        if filesystem.exists(spark, f"{folder}/trees"):
+            trees = RandomForestClassificationModel.load(f"{folder}/trees")
         return cls(TfidfVocabulary.read_from(spark, folder), classes, trees)
-
-
-def _non_zero_entries() -> list[Column]:
-    return [F.unwrap_udt("features")[part].alias(part) for part in ("indices", "values")]

@@ -1,118 +1,105 @@
-"""The two network layouts, and how a task trains or applies one on its own rows."""
+"""The pooled-embedding network: what a task computes for one mini-batch.
 
-from dataclasses import dataclass
+Texts are not padded. A batch is all their words in a row, so a review costs only its own length.
+"""
+
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from starsift.models.layers import (
-    BidirectionalLSTM,
-    Dense,
-    Dropout,
-    Embedding,
-    Layer,
-    MaxPool,
-    Pass,
-    SumPool,
-    Texts,
-    Weights,
-)
+Weights = dict[str, np.ndarray]
 
 EMBEDDING_SIZE = 100
+# The units of the two hidden layers, and the share of them that dropout silences.
+HIDDEN_UNITS = (64, 32)
+DROPOUT = (0.3, 0.2)
+
+# Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
+_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 # Scoring takes texts of about this many words at a time, so that it works within the cache.
 _WORDS_PER_PASS = 2048
 
 
-@dataclass(frozen=True)
-class Network:
-    """Word embeddings, a summary of the text, and two dense layers.
-
-    The summary is the scaled sum of the embeddings, or with ``recurrent`` the maximum over two
-    bidirectional LSTM layers, which see word order. For two classes there is a single output: the
-    log-odds of the second.
+def initial_weights(words: int, classes: int, embedding_size: int, seed: int) -> Weights:
+    """Random weights. For two classes there is a single output: the log-odds of the second."""
+    rng = np.random.default_rng(seed)
+    weights = {"embedding": rng.uniform(-0.05, 0.05, (words, embedding_size))}
+    widths = (embedding_size, *HIDDEN_UNITS, 1 if classes == 2 else classes)
+    for layer, shape in enumerate(pairwise(widths)):
+        weights[f"kernel{layer}"] = rng.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
+        weights[f"bias{layer}"] = np.zeros(shape[1])
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def probabilities(weights: Weights, texts: pa.ListArray, classes: int) -> np.ndarray:
+    """One row of class probabilities per list of word ids, none of which is empty."""
+    passes = np.cumsum(texts.value_lengths()) // _WORDS_PER_PASS
+    bounds = [0, *np.flatnonzero(np.diff(passes)) + 1, len(texts)]
+    logits = np.vstack([_forward(weights, texts[start:end])[-1] for start, end in pairwise(bounds)])
+    # The last bits of a matrix product depend on the other rows in the batch. Computing in double
+    # precision and keeping single gives equal texts equal scores.
+    return _softmax(logits.astype(np.float32).astype(np.float64), classes)
+
+
+def gradients(
+    weights: Weights,
+    texts: pa.ListArray,
+    labels: np.ndarray,
+    classes: int,
+    rng: np.random.Generator | None = None,
+) -> tuple[np.ndarray, dict]:
+    """The batch's probabilities, and per weight the rows and gradient of its mean cross-entropy.
+
+    Dropout is on if there is an ``rng``.
     """
-
-    words: int
-    classes: int
-    embedding_size: int = EMBEDDING_SIZE
-    recurrent: bool = False
-
-    def layers(self) -> list[Layer]:
-        """The layers from input to output."""
-        summary, width = [SumPool()], self.embedding_size
-        if self.recurrent:
-            first = BidirectionalLSTM("lstm1", width, 64)
-            second = BidirectionalLSTM("lstm2", 2 * first.units, 32)
-            summary, width = [first, Dropout(0.2), second, MaxPool()], 2 * second.units
-        return [
-            Embedding(self.words, self.embedding_size),
-            *summary,
-            Dense("dense1", width, 64),
-            Dropout(0.3),
-            Dense("dense2", 64, 32),
-            Dropout(0.2),
-            Dense("output", 32, 1 if self.classes == 2 else self.classes, relu=False),
-        ]
-
-    def initial_weights(self, seed: int) -> Weights:
-        """Random weights to start training from."""
-        rng = np.random.default_rng(seed)
-        drawn = [item for layer in self.layers() for item in layer.initial_weights(rng).items()]
-        return {name: values.astype(np.float32) for name, values in drawn}
-
-    def probabilities(self, weights: Weights, texts: Texts) -> np.ndarray:
-        """One row of class probabilities per text."""
-        by_length = np.argsort(texts.lengths, kind="stable")
-        passes = np.cumsum(texts.lengths[by_length]) // _WORDS_PER_PASS
-        result = np.empty((len(by_length), self.classes))
-        for rows in np.split(by_length, np.flatnonzero(np.diff(passes)) + 1):
-            logits, _ = self._forward(Pass(weights, texts.take(rows)))
-            # The last bits of a matrix product depend on the other rows in the batch. Computing in
-            # double precision and keeping single gives equal texts equal scores.
-            result[rows] = self._softmax(logits.astype(np.float32).astype(np.float64))
-        return result
-
-    def backpropagate(self, run: Pass, labels: np.ndarray) -> np.ndarray:
-        """Record the gradients of the batch's mean cross-entropy, and return its probabilities."""
-        logits, steps_back = self._forward(run)
-        probabilities = self._softmax(logits)
-        error = probabilities - (labels[:, None] == np.arange(self.classes))
-        gradient = error[:, -logits.shape[1] :] / len(labels)
-        for backward in reversed(steps_back):
-            gradient = backward(gradient)
-        return probabilities
-
-    def _forward(self, run: Pass) -> tuple[np.ndarray, list]:
-        values, steps_back = run.texts.ids, []
-        for layer in self.layers():
-            values, backward = layer.apply(values, run)
-            steps_back.append(backward)
-        return values, steps_back
-
-    def _softmax(self, logits: np.ndarray) -> np.ndarray:
-        if self.classes == 2:
-            logits = np.hstack([np.zeros_like(logits), logits])
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-
-class Adam:
-    """The Adam update (Kingma and Ba, 2015), touching only the rows that have a gradient."""
-
-    DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
-
-    def __init__(self, weights: Weights, learning_rate: float):
-        self.weights, self._learning_rate, self._steps = weights, learning_rate, 0
-        self._moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in weights.items()}
-
-    def step(self, gradients: dict) -> None:
-        """Move the weights, in place, against the gradients of one batch."""
-        self._steps += 1
-        correction = (1 - self.SQUARE_DECAY**self._steps) ** 0.5 / (1 - self.DECAY**self._steps)
-        rate = self._learning_rate * correction
-        for name, (rows, gradient) in gradients.items():
-            means, squares = self._moments[name]
-            mean = self.DECAY * means[rows] + (1 - self.DECAY) * gradient
-            square = self.SQUARE_DECAY * squares[rows] + (1 - self.SQUARE_DECAY) * gradient**2
-            means[rows], squares[rows] = mean, square
-            self.weights[name][rows] -= rate * mean / (np.sqrt(square) + self.EPSILON)
+    *inputs, logits = _forward(weights, texts, rng)
+    scores, found = _softmax(logits, classes), {}
+    error = (scores - (labels[:, None] == np.arange(classes)))[:, -logits.shape[1] :] / len(labels)
+    for layer, values in reversed(list(enumerate(inputs))):
+        found[f"kernel{layer}"] = ..., values.T @ error
+        found[f"bias{layer}"] = ..., error.sum(axis=0)
+        error = error @ weights[f"kernel{layer}"].T
+        if layer:
+            error = error * (values > 0) / (1 - DROPOUT[layer - 1] if rng else 1)
+
+    lengths = texts.value_lengths().to_numpy()
+    words, places = np.unique(texts.flatten(), return_inverse=True)
+    shares = np.zeros((len(words), len(texts)), error.dtype)
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    np.add.at(shares, (places, owners), lengths[owners] ** -0.5)
+    return scores, found | {"embedding": (words, shares @ error)}
+
+
+def adam_step(states: Weights, found: dict, rate: float, step: int) -> None:
+    """Update stacks of a weight and its two moments in place, in the rows with a gradient."""
+    rate *= (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+    for name, (rows, gradient) in found.items():
+        values, means, squares = states[name]
+        means[rows] = mean = _DECAY * means[rows] + (1 - _DECAY) * gradient
+        squares[rows] = square = _SQUARE_DECAY * squares[rows] + (1 - _SQUARE_DECAY) * gradient**2
+        values[rows] -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+
+def _forward(weights: Weights, texts: pa.ListArray, rng=None) -> list[np.ndarray]:
+    """The scaled sum of each text's embeddings, then the output of every layer."""
+    lengths, vectors = texts.value_lengths().to_numpy(), weights["embedding"][texts.flatten()]
+    sums = np.stack([own.sum(axis=0) for own in np.split(vectors, np.cumsum(lengths)[:-1])])
+    outputs = [sums / np.sqrt(lengths[:, None], dtype=sums.dtype)]
+    for layer in range(len(HIDDEN_UNITS) + 1):
+        values = outputs[-1] @ weights[f"kernel{layer}"] + weights[f"bias{layer}"]
+        if layer < len(HIDDEN_UNITS):
+            values = np.maximum(values, 0)
+            if rng:
+                kept = rng.random(values.shape) >= DROPOUT[layer]
+                values = values * kept / (1 - DROPOUT[layer])
+        outputs.append(values)
+    return outputs
+
+
+def _softmax(logits: np.ndarray, classes: int) -> np.ndarray:
+    if classes == 2:
+        logits = np.hstack([np.zeros_like(logits), logits])
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)

@@ -11,8 +11,7 @@ from starsift.functions.expressions import random_draw
 from starsift.models import training
 from starsift.models.arrays import as_matrix
 from starsift.models.examples import TrainingData
-from starsift.models.layers import Weights
-from starsift.models.network import Network
+from starsift.models.network import Weights, initial_weights
 from starsift.models.sharing import Shared
 from starsift.models.training import EPOCH_SCHEMA, Epoch, TrainingSettings
 from starsift.operators.scoring import Model
@@ -21,7 +20,7 @@ from starsift.sources.small_tables import table_of
 from starsift.sources.store import Saveable
 
 _SAVED_SCHEMA = (
-    "classes array<string>, recurrent boolean, "
+    "classes array<string>, "
     "weights array<struct<name string, shape array<int>, values binary>>, "
     f"history array<struct<{EPOCH_SCHEMA}>>"
 )
@@ -33,7 +32,6 @@ class NeuralClassifier(Model, Saveable):
 
     word_index: WordIndex
     classes: tuple[str, ...]
-    network: Network
     weights: Weights = field(repr=False)
     history: list[Epoch] = field(default_factory=list)
 
@@ -55,13 +53,12 @@ class NeuralClassifier(Model, Saveable):
             lambda: classes or data.classes,
         )
         words, embedding_size = word_index.words.count() + 1, settings.embedding_size
-        network = Network(words, len(classes), embedding_size, settings.recurrent)
-        weights = network.initial_weights(settings.seed)
+        weights = initial_weights(words, len(classes), embedding_size, settings.seed)
         if word_vectors is not None:
             vectors = word_vectors.groupBy("word").agg(F.min("vector").alias("vector")).dropna()
             known = word_index.words.join(vectors, "word").toArrow()
             weights["embedding"][known["word_id"]] = as_matrix(known["vector"], embedding_size)
-        return cls(word_index, classes, network, weights).train_further(data, settings)
+        return cls(word_index, classes, weights).train_further(data, settings)
 
     def train_further(
         self, data: TrainingData, settings: TrainingSettings = TrainingSettings()
@@ -78,13 +75,13 @@ class NeuralClassifier(Model, Saveable):
         )
         train_rows = sum(data.class_sizes.get(label, 0) for label in self.classes)
         weights, history = training.train(
-            self.network, self.weights, examples.where("label_id >= 0"), train_rows, settings
+            self.weights, len(self.classes), examples.where("label_id >= 0"), train_rows, settings
         )
         return replace(self, weights=weights, history=history)
 
     def score(self, df: DataFrame, id_col: str, text_col: str = "processed_text") -> DataFrame:
         weights, word_ids = Shared(df.sparkSession, self.weights), _never_empty(F.col("word_ids"))
-        scores = training.class_probabilities(self.network, weights, word_ids)
+        scores = training.class_probabilities(weights, len(self.classes), word_ids)
         scored = self.word_index.encode(df, id_col, text_col).withColumn("scores", scores)
         return scored.drop("word_ids", "known_words", "unknown_words")
 
@@ -97,7 +94,7 @@ class NeuralClassifier(Model, Saveable):
     def write_to(self, folder: str) -> None:
         spark = self.word_index.words.sparkSession
         weights = [(name, values.shape, values.tobytes()) for name, values in self.weights.items()]
-        row = (self.classes, self.network.recurrent, weights, self.history)
+        row = (self.classes, weights, self.history)
         concurrently(
             spark,
             lambda: self.word_index.write_to(folder),
@@ -111,10 +108,8 @@ class NeuralClassifier(Model, Saveable):
             name: np.frombuffer(values, np.float32).reshape(shape)
             for name, shape, values in saved.weights
         }
-        words, embedding_size = weights["embedding"].shape
-        network = Network(words, len(saved.classes), embedding_size, saved.recurrent)
         classes, history = tuple(saved.classes), [Epoch(*epoch) for epoch in saved.history]
-        return cls(WordIndex.read_from(spark, folder), classes, network, weights, history)
+        return cls(WordIndex.read_from(spark, folder), classes, weights, history)
 
 
 def _never_empty(word_ids: Column) -> Column:

@@ -1,8 +1,10 @@
-"""Loading a saved classifier without knowing its kind."""
+"""Saving a classifier together with its word lists, and loading it without knowing its kind."""
 
+from starsift.concurrency import concurrently
 from starsift.models.ensemble import Ensemble
 from starsift.models.forest import ForestClassifier
 from starsift.models.neural import NeuralClassifier
+from starsift.operators.preprocessing import Preprocessor
 from starsift.sources import filesystem
 from starsift.sources.store import Store
 
@@ -11,11 +13,27 @@ MODEL = "model"
 Classifier = NeuralClassifier | ForestClassifier | Ensemble
 
 
+def save_scorer(store: Store, model: Classifier, preprocessor: Preprocessor) -> None:
+    """Publish a model and the word lists that its train rows were prepared with, as one version."""
+    with store.publish(MODEL) as folder:
+        concurrently(
+            store.spark, lambda: model.write_to(folder), lambda: preprocessor.write_to(folder)
+        )
+
+
+def saved_scorer(store: Store) -> tuple[Classifier, Preprocessor]:
+    """All that is needed to score raw text, from what :func:`save_scorer` stored."""
+    parts = concurrently(
+        store.spark, lambda: load_model(store), lambda: Preprocessor.load(store, MODEL)
+    )
+    return tuple(parts)
+
+
 def load_model(store: Store, name: str = MODEL) -> Classifier:
     """The network, forest or ensemble saved as ``name``, or a refusal if there is none."""
     parts = filesystem.list_names(store.spark, store.current(name)) if store.has(name) else []
     if "votes" in parts:
         return Ensemble.load(store, name)
-    if "nodes" in parts:
+    if "terms" in parts:
         return ForestClassifier.load(store, name)
     return NeuralClassifier.load(store, name)

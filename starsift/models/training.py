@@ -1,9 +1,9 @@
 """Data-parallel training by model averaging (McDonald et al., 2010).
 
 The examples are shuffled once into a stored table of equal shards. An epoch visits them in one or
-more *legs*: every task starts from the current weights and trains on its shard, then Spark
-averages the tasks' weights block by block. A leg is an ordinary job over stored data with fixed
-seeds, so a lost task is simply run again, and only one copy of the model ever leaves the cluster.
+more *legs*: each shard trains a copy of the current weights and Adam moments, then Spark averages
+the copies block by block. A leg is an ordinary job over stored data with fixed seeds, so a lost
+task is simply run again, and the outcome is the same on any number of cores.
 """
 
 import logging
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scores import PROBABILITY_MARGIN
 from starsift.models.arrays import as_lists
-from starsift.models.layers import Pass, Texts, Weights
-from starsift.models.network import EMBEDDING_SIZE, Adam, Network
+from starsift.models.network import EMBEDDING_SIZE, Weights, adam_step, gradients, probabilities
 from starsift.models.sharing import Shared
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.sequences import MAX_WORDS
@@ -28,13 +27,7 @@ from starsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Fewer rows than this are not worth a task of their own.
-_MIN_ROWS_PER_TASK = 1000
-
-# Averaging damps each task's steps, so the rate grows with the tasks, up to this factor.
-_MAX_RATE_FACTOR = 8
-
-# Weights are averaged in blocks of this many, so a group holds 8 KB from each task.
+# Weights are averaged in blocks of this many, so a group holds 8 KB from each shard.
 _BLOCK_SIZE = 2048
 
 _VALIDATION_LEG = -1
@@ -66,15 +59,13 @@ EPOCH_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Which network to train, how long and how fast, and on how much of the cluster."""
+    """Which network to train, how long and how fast, and in how many shards."""
 
     # The layout of a new network. One that is trained further keeps its own.
     max_words: int = MAX_WORDS
     embedding_size: int = EMBEDDING_SIZE
-    recurrent: bool = False
     epochs: int = 5
-    batch_size: int = 64
-    # The rates for a single task.
+    batch_size: int = 32
     learning_rate: float = 0.001
     min_learning_rate: float = 0.0001
     # Epochs in a row without a new best watched loss that halve the rate, and that end training.
@@ -84,11 +75,11 @@ class TrainingSettings:
     remeasure_train: bool = False
     # Called after every epoch; a true answer ends training.
     on_epoch: Callable[[Epoch], bool | None] | None = None
-    # The most tasks that train at once; by default one per core.
-    max_tasks: int | None = None
-    # Weights are averaged after this many rows per task, but at most ``max_legs`` times an epoch.
+    # The copies that train side by side. More use more cores, but each takes fewer steps per epoch,
+    # so raise this with the data: one per 50,000 rows loses little.
+    shards: int = 4
+    # The copies are averaged after about this many rows each.
     rows_per_leg: int = 50_000
-    max_legs: int = 100
     seed: int = DEFAULT_SEED
 
 
@@ -98,8 +89,8 @@ def best_epoch(history: list[Epoch]) -> Epoch:
 
 
 def train(
-    network: Network,
     weights: Weights,
+    classes: int,
     examples: DataFrame,
     train_rows: int,
     settings: TrainingSettings,
@@ -112,22 +103,23 @@ def train(
     if not train_rows:
         log.warning("There are no rows to train on; the weights stay as they are.")
         return weights, []
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(settings.max_tasks or cores, math.ceil(train_rows / _MIN_ROWS_PER_TASK))
-    legs = min(settings.max_legs, math.ceil(train_rows / (tasks * settings.rows_per_leg)))
-    shards, is_validation = _deal(examples, legs, tasks), F.col("leg") == _VALIDATION_LEG
+    legs = math.ceil(train_rows / (settings.shards * settings.rows_per_leg))
+    shards, is_validation = _deal(examples, legs, settings.shards), F.col("leg") == _VALIDATION_LEG
+    steps_per_leg = math.ceil(train_rows / (legs * settings.shards * settings.batch_size))
 
-    factor = min(tasks, _MAX_RATE_FACTOR)
-    best_weights, history, rate = weights, [], factor * settings.learning_rate
+    states = {name: np.stack([values, 0 * values, 0 * values]) for name, values in weights.items()}
+    best_weights, history, rate, steps = weights, [], settings.learning_rate, 0
     for number in range(1, settings.epochs + 1):
         on_train = np.zeros(2)
         for leg in range(legs):
             rows = shards.where(F.col("leg") == leg)
-            weights, on_leg = _train_leg(network, weights, rows, rate, number, settings.batch_size)
+            states, on_leg = _train_leg(states, classes, rows, rate, steps, settings)
             on_train += on_leg / legs
-        val_rows, *on_val = _measure(network, weights, shards.where(is_validation))
+            steps += steps_per_leg
+        weights = {name: state[0] for name, state in states.items()}
+        val_rows, *on_val = _measure(weights, classes, shards.where(is_validation))
         if settings.remeasure_train or not val_rows:
-            _, *on_train = _measure(network, weights, shards.where(~is_validation))
+            _, *on_train = _measure(weights, classes, shards.where(~is_validation))
         history.append(Epoch(number, rate, train_rows, val_rows, *map(float, on_train), *on_val))
         log.info("%s", history[-1])
 
@@ -135,14 +127,14 @@ def train(
         if stalled == 0:
             best_weights = weights
         elif stalled % settings.slow_down_after == 0:
-            rate = min(rate, max(rate / 2, factor * settings.min_learning_rate))
+            rate = min(rate, max(rate / 2, settings.min_learning_rate))
         if (settings.on_epoch and settings.on_epoch(history[-1])) or stalled >= settings.stop_after:
             break
     return best_weights, history
 
 
 def class_probabilities(
-    network: Network, weights: Shared, word_ids: Column, precision: type = np.float64
+    weights: Shared, classes: int, word_ids: Column, precision: type = np.float64
 ) -> Column:
     """The network's array of class probabilities for each non-empty array of word ids."""
 
@@ -150,82 +142,78 @@ def class_probabilities(
     def network_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         converted = {name: values.astype(precision) for name, values in weights.value.items()}
         for batch in batches:
-            yield as_lists(network.probabilities(converted, Texts.from_arrow(batch)))
+            yield as_lists(probabilities(converted, batch, classes))
 
     return network_scores(word_ids)
 
 
-def _deal(examples: DataFrame, legs: int, tasks: int) -> DataFrame:
-    """Store the examples in random order, as a folder per leg with a file per task."""
-    shard = F.pmod("draw", F.lit(legs * tasks)).cast("int")
-    leg = F.when(F.col("is_train"), F.floor(shard / tasks)).otherwise(_VALIDATION_LEG)
-    dealt = examples.withColumn("leg", leg).repartitionById(tasks, shard % tasks)
-    return materialize(dealt.sortWithinPartitions("leg", "draw"), partition_by=["leg"])
+def _deal(examples: DataFrame, legs: int, shards: int) -> DataFrame:
+    """Store the examples with their ``shard``, as a folder per leg."""
+    part = F.pmod("draw", F.lit(legs * shards))
+    leg = F.when(F.col("is_train"), F.floor(part / shards)).otherwise(_VALIDATION_LEG)
+    dealt = examples.withColumns({"leg": leg, "shard": (part % shards).cast("int")})
+    return materialize(dealt.repartitionById(legs * shards, part.cast("int")), partition_by=["leg"])
 
 
 def _train_leg(
-    network: Network, weights: Weights, rows: DataFrame, rate: float, epoch: int, batch_size: int
+    states: Weights, classes: int, rows: DataFrame, rate: float, steps: int, how: TrainingSettings
 ) -> tuple[Weights, np.ndarray]:
-    """Train a copy of the weights on each shard, and average the copies by their row counts.
+    """Train a copy of the ``states`` on each shard, and average the copies by their row counts.
 
     Also returns the loss and accuracy that the rows had at the moment they were trained on.
     """
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam = Adam({name: values.copy() for name, values in start.value.items()}, rate)
-        seen, totals = 0, np.zeros(2)
-        for texts, labels, rng in _mini_batches(batches, batch_size, epoch):
-            run = Pass(adam.weights, texts, rng)
-            totals += _loss_and_hits(network.backpropagate(run, labels), labels)
-            adam.step(run.gradients)
-            seen += len(labels)
-        if seen:
-            yield _as_blocks([*adam.weights.values(), totals / seen], seen)
-
-    schema = "block bigint, rows bigint, values binary"
-    with Shared(rows.sparkSession, weights) as start:
-        copies = rows.select("word_ids", "label_id", "draw").mapInArrow(train_shard, schema)
-        mean = F.arrow_udf(_weighted_mean, "binary")("values", "rows").alias("values")
-        blocks = copies.groupBy("block").agg(mean).toArrow().sort_by("block")
+    batch_size, seed = how.batch_size, abs(how.seed)
+
+    def train_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        own, totals = {name: state.copy() for name, state in start.value.items()}, np.zeros(2)
+        weights = {name: state[0] for name, state in own.items()}
+        rng = np.random.default_rng([seed, steps, key[0].as_py()])
+        shuffled = shard.sort_by("draw").take(rng.permutation(len(shard))).combine_chunks()
+        for step, batch in enumerate(shuffled.to_batches(batch_size), start=steps + 1):
+            labels = batch["label_id"].to_numpy()
+            scores, found = gradients(weights, batch["word_ids"], labels, classes, rng)
+            adam_step(own, found, rate, step)
+            totals += _loss_and_hits(scores, labels)
+        return _as_blocks([*own.values(), totals / len(shard)], len(shard))
+
+    with Shared(rows.sparkSession, states) as start:
+        by_shard = rows.repartitionById(how.shards, "shard").groupBy("shard")
+        copies = by_shard.applyInArrow(train_shard, "block bigint, rows bigint, values binary")
+        mean = F.arrow_udf(_weighted_means, "binary")(F.collect_list(F.struct("values", "rows")))
+        blocks = copies.groupBy("block").agg(mean.alias("values")).toArrow().sort_by("block")
     flat = np.frombuffer(b"".join(blocks["values"].to_pylist()), np.float32)
-    *pieces, measures = np.split(flat, np.cumsum([values.size for values in weights.values()]))
-    averaged = {name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces)}
+    *pieces, measures = np.split(flat, np.cumsum([state.size for state in states.values()]))
+    averaged = {name: piece.reshape(states[name].shape) for name, piece in zip(states, pieces)}
     return averaged, measures
 
 
-def _mini_batches(
-    batches: Iterator[pa.RecordBatch], size: int, epoch: int
-) -> Iterator[tuple[Texts, np.ndarray, np.random.Generator]]:
-    """Texts and labels in a new order for each epoch, with randomness that a retry repeats."""
-    for batch in batches:
-        texts, labels = Texts.from_arrow(batch["word_ids"]), batch["label_id"].to_numpy()
-        rng = np.random.default_rng([epoch, abs(batch["draw"][0].as_py())])
-        for chosen in np.array_split(rng.permutation(len(batch)), math.ceil(len(batch) / size)):
-            yield texts.take(chosen), labels[chosen], rng
+def _loss_and_hits(scores: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+    own = np.maximum(scores[np.arange(len(labels)), labels], PROBABILITY_MARGIN)
+    return -np.log(own).sum(), (scores.argmax(axis=1) == labels).sum()
 
 
-def _loss_and_hits(probabilities: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
-    own = np.maximum(probabilities[np.arange(len(labels)), labels], PROBABILITY_MARGIN)
-    return -np.log(own).sum(), (probabilities.argmax(axis=1) == labels).sum()
-
-
-def _as_blocks(arrays: list[np.ndarray], rows: int) -> pa.RecordBatch:
+def _as_blocks(arrays: list[np.ndarray], rows: int) -> pa.Table:
     flat = np.concatenate([values.ravel() for values in arrays], dtype=np.float32)
     blocks = [flat[i : i + _BLOCK_SIZE].tobytes() for i in range(0, flat.size, _BLOCK_SIZE)]
     numbers = np.arange(len(blocks))
-    return pa.record_batch({"block": numbers, "rows": [rows] * len(blocks), "values": blocks})
+    return pa.table({"block": numbers, "rows": [rows] * len(blocks), "values": blocks})
+
 
+def _weighted_means(blocks: pa.Array) -> pa.Array:
+    def mean(copies: pa.StructArray) -> bytes:
+        # In a fixed order, rounding does not depend on which copy arrived first.
+        values, rows = copies.sort(by="values").flatten()
+        stacked = np.stack([np.frombuffer(copy.as_buffer(), np.float32) for copy in values])
+        return np.average(stacked, axis=0, weights=rows.to_numpy()).astype(np.float32).tobytes()
 
-def _weighted_mean(blocks: pa.Array, rows: pa.Array) -> bytes:
-    copies = np.stack([np.frombuffer(block.as_buffer(), np.float32) for block in blocks])
-    return np.average(copies, axis=0, weights=rows.to_numpy()).astype(np.float32).tobytes()
+    return pa.array([mean(block.values) for block in blocks], pa.binary())
 
 
-def _measure(network: Network, weights: Weights, rows: DataFrame) -> Row:
+def _measure(weights: Weights, classes: int, rows: DataFrame) -> Row:
     """The number of rows, their mean loss and their accuracy."""
     scores, label = F.col("scores"), F.col("label_id")
     loss = F.avg(-F.log(F.greatest(scores[label], F.lit(PROBABILITY_MARGIN))))
     accuracy = F.avg((F.array_position(scores, F.array_max(scores)) == label + 1).cast("int"))
     with Shared(rows.sparkSession, weights) as shared:
-        probabilities = class_probabilities(network, shared, F.col("word_ids"), np.float32)
-        return rows.withColumn("scores", probabilities).agg(F.count("*"), loss, accuracy).first()
+        scored = class_probabilities(shared, classes, F.col("word_ids"), np.float32)
+        return rows.withColumn("scores", scored).agg(F.count("*"), loss, accuracy).first()

@@ -1,7 +1,5 @@
 """Word vectors learned from unlabelled text, as a head start for the neural classifier."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,8 +10,7 @@ from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.sequences import MAX_WORDS, WordIndex
 from starsift.sources.scratch import materialize
 
-# Each task trains a copy of the vectors, and needs this many words to learn anything.
-_MIN_WORDS_PER_TASK = 25_000
+PARTITIONS = 4
 
 
 def fit_word_vectors(
@@ -23,12 +20,14 @@ def fit_word_vectors(
     max_words: int = MAX_WORDS,
     size: int = EMBEDDING_SIZE,
     passes: int = 1,
+    partitions: int = PARTITIONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Skip-gram vectors for the words of the word index: ``word, word_id, occurrences, vector``.
 
     Spark ML keeps its vocabulary in one process. It is therefore given word ids, of which there
-    are fewer than ``max_words`` however large the corpus.
+    are fewer than ``max_words`` however large the corpus. Each of ``partitions`` tasks trains a
+    copy of the vectors and needs some 25,000 words to learn anything; raise it with the data.
     """
     index = WordIndex.fit(df, text_col, max_words)
     words = index.words.agg(F.sum("occurrences")).first()[0]
@@ -36,14 +35,14 @@ def fit_word_vectors(
         return index.words.withColumn("vector", F.lit(None).cast("array<float>"))
 
     encoded = index.encode(df, id_col, text_col)
-    sentences = materialize(encoded.select(F.col("word_ids").cast("array<string>")))
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    sentences = materialize(encoded.select(id_col, F.col("word_ids").cast("array<string>")))
+    sentences = sentences.repartition(partitions, id_col).sortWithinPartitions(id_col)
     estimator = Word2Vec(
         inputCol="word_ids",
         vectorSize=size,
         minCount=1,
         maxIter=passes,
-        numPartitions=min(cores, math.ceil(words / _MIN_WORDS_PER_TASK)),
+        numPartitions=partitions,
         seed=seed,
     )
     vectors = estimator.fit(sentences).getVectors().select(

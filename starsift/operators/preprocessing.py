@@ -8,6 +8,7 @@ from starsift.functions.text import clean_text, tokenize_cleaned
 from starsift.operators.lookup import Dictionary
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import table_of
+from starsift.sources.store import Saveable
 
 # Regular English plural endings, each with the singular ending that replaces it.
 PLURAL_ENDINGS = {
@@ -16,18 +17,19 @@ PLURAL_ENDINGS = {
 }
 
 
-class Preprocessor:
+class Preprocessor(Saveable):
     """Drops stop words and replaces nouns by their lemmas, in one case-sensitive lookup per token.
 
     ``stop_words`` has a column ``word``; ``lemmas`` has the columns ``token`` and ``lemma``.
     """
 
     def __init__(self, stop_words: DataFrame, lemmas: DataFrame | None = None):
+        if lemmas is None:
+            lemmas = table_of(stop_words.sparkSession, [], "token string, lemma string")
+        self.stop_words, self.lemmas = stop_words.select("word"), lemmas.select("token", "lemma")
         # A stop word is replaced by the empty string, which also outranks any lemma it may have.
         replacements = stop_words.select(F.col("word").alias("token"), F.lit("").alias("lemma"))
-        if lemmas is not None:
-            replacements = replacements.unionByName(lemmas.select("token", "lemma"))
-        self._replacements = Dictionary(replacements, "token", F.col("lemma"))
+        self._replacements = Dictionary(replacements.union(self.lemmas), "token", F.col("lemma"))
 
     def normalize(self, df: DataFrame, id_col: str, tokens: Column) -> DataFrame:
         """Add ``processed_text`` and ``token_count`` for text that is already cut into tokens."""
@@ -41,6 +43,14 @@ class Preprocessor:
         """Clean and tokenise raw text, then :meth:`normalize` it."""
         return self.normalize(df, id_col, tokenize_cleaned(clean_text(F.col(text_col))))
 
+    def write_to(self, folder: str) -> None:
+        self.stop_words.write.parquet(f"{folder}/stop_words")
+        self.lemmas.write.parquet(f"{folder}/lemmas")
+
+    @classmethod
+    def read_from(cls, spark: SparkSession, folder: str) -> "Preprocessor":
+        return cls(*(spark.read.parquet(f"{folder}/{part}") for part in ("stop_words", "lemmas")))
+
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's own English stop words, for callers who have no list."""

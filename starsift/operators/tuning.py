@@ -92,14 +92,19 @@ def sweep_ensemble_weight(
 
 
 def fit_ensemble_weight(audited: DataFrame, log: DataFrame) -> DataFrame:
-    """The sequence model's weight with the lowest cross-entropy, next to the default's loss.
+    """The sequence model's weight with the lowest cross-entropy, next to the default's loss."""
+    true_scores = [score_of(F.col(model), F.col("true_label")) for model in (SEQUENCE, FOREST)]
+    scored = with_scores(audited, log, [SEQUENCE, FOREST]).select(*true_scores)
+    return fit_blend_weight(scored).withColumnRenamed("weight", "sequence_weight")
 
-    Reviews are reduced once to the distinct pairs of scores that the two models give the true
-    class. The loss is convex in the weight, and each refinement is one aggregation of that table.
+
+def fit_blend_weight(true_scores: DataFrame) -> DataFrame:
+    """The best ``weight`` for the first of two models, from the scores they give the true class.
+
+    Reviews are reduced once to the distinct pairs of scores. The loss is convex in the weight, and
+    each refinement is one aggregation of that table.
     """
-    truth = F.col("true_label")
-    true_scores = [clipped(score_of(F.col(m), truth)) for m in (SEQUENCE, FOREST)]
-    counted = with_scores(audited, log, [SEQUENCE, FOREST]).groupBy(*true_scores).count()
+    counted = true_scores.toDF("a", "b").groupBy(clipped(F.col("a")), clipped(F.col("b"))).count()
     pairs = materialize(counted.toDF("a", "b", "n"))
     a, b, n = map(F.col, pairs.columns)
 
@@ -128,7 +133,7 @@ def fit_ensemble_weight(audited: DataFrame, log: DataFrame) -> DataFrame:
         best = _interior_minimum(derivatives, start=default)
     return pairs.agg(
         F.coalesce(F.sum(n), F.lit(0)).alias("reviews"),
-        F.max(F.lit(best)).alias("sequence_weight"),
+        F.max(F.lit(best)).alias("weight"),
         F.least(loss(best), loss(default)).alias("loss"),
         loss(default).alias("default_loss"),
     )

@@ -1,93 +1,52 @@
-"""The forest, against trees that are grown and walked row by row on a dense matrix."""
+"""The forest's settings, its bound on fitted rows, and its independence of the input's layout."""
+
+import random
+from dataclasses import replace
+from unittest.mock import patch
 
-import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
-from starsift.models.tree_growing import Bootstrap, ForestSettings, grow
-from starsift.models.trees import Postings
+from starsift.models.examples import TrainingData
+from starsift.models.forest import ForestClassifier, ForestSettings
+from starsift.operators.scoring import predict
+from starsift.sources.small_tables import table_of
+from tests.support import rows_of
 
-# With two terms both are candidates everywhere, so the best split is known.
-TERMS, CLASSES, ROWS = 2, 3, 600
-SETTINGS = ForestSettings(trees=3, max_depth=3)
+SMALL = ForestSettings(trees=10, max_depth=6)
 
 
 @pytest.fixture(scope="module")
-def data():
-    """A matrix that is partly zero, labels that follow it loosely, and all of it as examples."""
-    rng = np.random.default_rng(0)
-    matrix = rng.random((ROWS, TERMS)) * 0.6 * (rng.random((ROWS, TERMS)) < 0.7)
-    clean = (matrix[:, 0] > 0.3) + (matrix[:, 1] > 0) * 1
-    labels = np.where(rng.random(ROWS) < 0.7, clean, rng.integers(CLASSES, size=ROWS))
-    columns = {
-        "indices": [np.flatnonzero(row).astype(np.int32) for row in matrix],
-        "values": [row[row > 0] for row in matrix],
-        "label_id": labels.astype(np.int32),
-        "draw": rng.integers(-(2**63), 2**63, size=ROWS),
-    }
-    return matrix, labels, pa.table(columns)
-
-
-@pytest.fixture(scope="module")
-def trees(spark, data):
-    return grow(spark.createDataFrame(data[2]).repartition(4), TERMS, CLASSES, SETTINGS)
-
-
-def impurity(labels, copies):
-    counts = np.bincount(labels, copies, CLASSES)
-    return counts.sum() * (1 - ((counts / max(counts.sum(), 1)) ** 2).sum())
-
-
-def walk(trees, tree, matrix, depth=SETTINGS.max_depth):
-    """The node of each row after the splits down to ``depth``."""
-    at = np.full(len(matrix), tree)
-    for number, node in enumerate(trees.nodes):
-        if 0 < node["depth"] <= depth:
-            exceeds = matrix[:, node["term_index"]] > node["threshold"]
-            at[(at == node["parent"]) & exceeds] = number
-    return at
-
-
-@pytest.mark.parametrize("tree", range(SETTINGS.trees))
-def test_every_node_takes_its_best_split(trees, data, tree):
-    matrix, labels, examples = data
-    bootstrap = Bootstrap(np.random.default_rng(SETTINGS.seed), SETTINGS.trees)
-    copies = bootstrap.copies(tree, examples["draw"].to_numpy())
-    cuts = [matrix[:, term] > limit for term in range(TERMS) for limit in SETTINGS.thresholds]
-    for depth in range(SETTINGS.max_depth):
-        at, level = walk(trees, tree, matrix, depth), trees.nodes[trees.nodes["depth"] == depth + 1]
-        for node in set(at):
-            own = copies * (at == node)
-            lowest = min(impurity(labels, own * cut) + impurity(labels, own * ~cut) for cut in cuts)
-            gain = level["gain"][level["parent"] == node].sum()
-            assert gain == pytest.approx(impurity(labels, own) - lowest, abs=1e-9)
-
-    at = walk(trees, tree, matrix)
-    for leaf in set(at):
-        assert list(trees.counts[leaf]) == list(np.bincount(labels, copies * (at == leaf), CLASSES))
-
-
-def test_scores_are_the_mean_class_shares_of_a_rows_leaves(trees, data):
-    matrix, _, examples = data
-    leaves = np.array([trees.counts[walk(trees, tree, matrix)] for tree in range(SETTINGS.trees)])
-    expected = (leaves / leaves.sum(axis=2, keepdims=True)).mean(axis=0)
-    postings = Postings(examples["indices"].chunk(0), examples["values"].chunk(0))
-    np.testing.assert_allclose(trees.probabilities(postings), expected)
-
-
-def test_the_trees_do_not_depend_on_how_rows_are_dealt_to_tasks(spark, trees, data):
-    in_one_task = spark.createDataFrame(data[2].sort_by("draw")).coalesce(1)
-    np.testing.assert_array_equal(grow(in_one_task, TERMS, CLASSES, SETTINGS).nodes, trees.nodes)
-
-
-def test_small_nodes_stay_whole(spark, data):
-    only_large = ForestSettings(trees=1, max_depth=5, min_split_share=0.9)
-    assert len(grow(spark.createDataFrame(data[2]), TERMS, CLASSES, only_large).nodes) == 2
-
-
-def test_each_tree_has_a_bootstrap_sample_of_its_own():
-    rng = np.random.default_rng(0)
-    bootstrap, draws = Bootstrap(rng, 2), rng.integers(-(2**63), 2**63, size=100_000)
-    first, second = (bootstrap.copies(tree, draws) for tree in range(2))
-    assert (first.mean(), (first == 0).mean()) == pytest.approx((1, np.exp(-1)), abs=0.02)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+def reviews(spark):
+    """Made-up texts of two idle words and one that gives the label away."""
+    rng, labels = random.Random(0), {"bad": "negative", "okay": "neutral", "good": "positive"}
+    rows = [
+        (i, " ".join([*rng.choices(["lid", "box"], k=2), word]), labels[word])
+        for i, word in enumerate(rng.choices(list(labels), k=300))
+    ]
+    return table_of(spark, rows, "review_id int, processed_text string, sentiment string")
+
+
+def test_the_usual_forest_has_a_hundred_trees_of_depth_twenty(reviews):
+    model = ForestClassifier.fit(TrainingData(reviews))
+    trees = model.trees
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getSeed()) == (100, 20, 42)
+    assert predict(reviews, model).where("sentiment != predicted_sentiment").isEmpty()
+    assert {row.term for row in model.important_terms(3).collect()} == {"bad", "okay", "good"}
+
+
+def test_only_fitting_is_bounded(reviews):
+    fit = RandomForestClassifier.fit
+    with patch.object(RandomForestClassifier, "fit", autospec=True, side_effect=fit) as watched:
+        model = ForestClassifier.fit(TrainingData(reviews), replace(SMALL, max_fit_rows=50))
+    assert watched.call_args.args[1].count() == 50
+    assert model.vocabulary.terms.where("term = 'lid'").first().reviews > 50
+    assert predict(reviews, model).dropna().count() == 300
+
+
+def test_the_trees_do_not_depend_on_how_rows_are_dealt_to_tasks(reviews):
+    first, second = (
+        rows_of(predict(reviews, ForestClassifier.fit(TrainingData(rows), SMALL)))
+        for rows in (reviews, reviews.repartition(5))
+    )
+    assert first == second

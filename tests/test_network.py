@@ -4,30 +4,27 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from starsift.models import training
+from starsift.models import network, training
 from starsift.models.examples import TrainingData
-from starsift.models.layers import Pass, Texts
-from starsift.models.network import Network
 from starsift.models.neural import NeuralClassifier
 from starsift.models.saved import load_model
 from starsift.models.training import TrainingSettings
 from starsift.operators.scoring import predict
 from starsift.sources.small_tables import table_of
+from tests import support
 from tests.support import rows_of
 
 SCHEMA = "review_id int, processed_text string, sentiment string"
 
 
-def texts_of(*word_ids):
-    return Texts(np.concatenate(word_ids), np.array([len(ids) for ids in word_ids]))
-
-
-def random_weights(network):
-    rng = np.random.default_rng(0)
-    return {name: rng.normal(0, 0.2, w.shape) for name, w in network.initial_weights(0).items()}
+def random_weights(words, classes):
+    rng, shapes = np.random.default_rng(0), network.initial_weights(words, classes, 5, seed=0)
+    return {name: rng.normal(0, 0.2, values.shape) for name, values in shapes.items()}
 
 
 def accuracy(model, rows):
@@ -47,49 +44,56 @@ def verdicts(spark):
     return TrainingData(table_of(spark, rows[:2000], SCHEMA), table_of(spark, rows[2000:], SCHEMA))
 
 
-@pytest.mark.parametrize("recurrent", [False, True])
+@pytest.mark.parametrize("dropout", [False, True])
 @pytest.mark.parametrize("classes", [2, 3])
-def test_gradients_agree_with_finite_differences(recurrent, classes):
-    network = Network(words=6, classes=classes, embedding_size=5, recurrent=recurrent)
-    weights, rng = random_weights(network), np.random.default_rng(1)
-    texts = texts_of([1, 2, 3, 1], [4], rng.integers(6, size=130), [5, 0])
-    labels = np.array([0, 1, classes - 1, 0])
+def test_gradients_agree_with_finite_differences(dropout, classes):
+    weights, labels = random_weights(6, classes), np.array([0, 1, classes - 1, 0])
+    texts = pa.array([[1, 2, 3, 1], [4], np.random.default_rng(1).integers(6, size=130), [5, 0]])
+
+    def run(weights):
+        rng = np.random.default_rng(2) if dropout else None
+        return network.gradients(weights, texts, labels, classes, rng)
 
     def loss(name, shift):
-        scores = network.probabilities({**weights, name: weights[name] + shift}, texts)
+        scores, _ = run({**weights, name: weights[name] + shift})
         return -np.log(scores[np.arange(len(labels)), labels]).mean()
 
-    run = Pass(weights, texts)
-    network.backpropagate(run, labels)
-    assert run.gradients.keys() == weights.keys()
-    for name, (rows, gradient) in run.gradients.items():
+    _, gradients = run(weights)
+    assert gradients.keys() == weights.keys()
+    for name, (rows, gradient) in gradients.items():
         step = np.zeros_like(weights[name])
         step[rows] = 1e-3 * gradient / np.linalg.norm(gradient)
         measured = (loss(name, step) - loss(name, -step)) / 2
         assert measured == pytest.approx((step[rows] * gradient).sum(), rel=0.02), name
 
 
-@pytest.mark.parametrize("recurrent", [False, True])
-def test_a_score_depends_on_the_whole_text_and_on_nothing_else(recurrent):
-    network = Network(words=4, classes=3, embedding_size=5, recurrent=recurrent)
-    weights, filler = random_weights(network), [1] * 1000
+def test_a_score_depends_on_the_whole_text_and_on_nothing_else():
+    weights, filler = random_weights(4, 3), [1] * 1000
     variants = [filler, [2, *filler], [*filler, 3], [*filler[:500], 0, *filler[500:]]]
-    together = network.probabilities(weights, texts_of(*variants))
+    together = network.probabilities(weights, pa.array(variants), 3)
     assert len(np.unique(together, axis=0)) == len(variants)
-    alone = [network.probabilities(weights, texts_of(ids))[0] for ids in variants]
+    alone = [network.probabilities(weights, pa.array([ids]), 3)[0] for ids in variants]
     np.testing.assert_array_equal(together, alone)
 
 
-def test_only_the_recurrent_network_learns_word_order(verdicts, store):
-    settings = TrainingSettings(epochs=3, rows_per_leg=500)
-    recurrent = NeuralClassifier.fit(verdicts, replace(settings, recurrent=True))
-    recurrent.save(store, "model")
-    assert accuracy(recurrent, verdicts.val) > 0.95
-    assert accuracy(NeuralClassifier.fit(verdicts, settings), verdicts.val) < 0.65
+def test_training_does_not_depend_on_cores_or_partitions(spark, verdicts, monkeypatch):
+    def fit(parallelism):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
+        data = replace(verdicts, train=verdicts.train.repartition(parallelism))
+        with support.settings(spark, {"spark.sql.shuffle.partitions": str(parallelism)}):
+            return NeuralClassifier.fit(data, TrainingSettings(epochs=2, rows_per_leg=300))
+
+    few, many = fit(1), fit(13)
+    np.testing.assert_equal(few.weights, many.weights)
+    np.testing.assert_allclose(few.history, many.history)
+    assert [epoch.learning_rate for epoch in many.history] == [0.001, 0.001]
+
 
+def test_a_saved_network_keeps_its_scores_and_history(verdicts, store):
+    model = NeuralClassifier.fit(verdicts, TrainingSettings(epochs=1)).save(store, "model")
     loaded = load_model(store)
-    assert loaded.history == recurrent.history
-    assert rows_of(predict(verdicts.val, loaded)) == rows_of(predict(verdicts.val, recurrent))
+    assert loaded.history == model.history
+    assert rows_of(predict(verdicts.val, loaded)) == rows_of(predict(verdicts.val, model))
 
 
 def test_training_slows_down_then_stops_and_keeps_the_best_epoch(spark):

@@ -7,8 +7,8 @@ from pyspark import TaskContext
 from starsift.models import forest, training
 from starsift.models.ensemble import Ensemble
 from starsift.models.examples import TrainingData
+from starsift.models.forest import ForestSettings
 from starsift.models.training import TrainingSettings
-from starsift.models.tree_growing import ForestSettings
 from starsift.operators.sampling import sample_exact
 from starsift.operators.splitting import split_rows
 from starsift.plans.inputs import prepared_reviews
@@ -47,5 +47,7 @@ def test_training(reviews, monkeypatch):
         monkeypatch.setattr(module, "materialize", lambda df, **how: flaky(materialize(df, **how)))
     disturbed = Ensemble.fit(TrainingData(reviews), *settings)
 
-    np.testing.assert_array_equal(disturbed.forest.trees.nodes, undisturbed.forest.trees.nodes)
+    forests = [model.forest.trees for model in (disturbed, undisturbed)]
+    trees = [fitted.toDebugString.splitlines()[1:] for fitted in forests]
+    assert trees[0] == trees[1]
     np.testing.assert_equal(disturbed.network.weights, undisturbed.network.weights)
