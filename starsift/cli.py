@@ -11,9 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import MissingColumnsError, NotFittedError
-from starsift.models.saved import load_model
+from starsift.models.saved import saved_scorer
 from starsift.models.training import TrainingSettings
-from starsift.operators.preprocessing import Preprocessor
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.scoring import analyze_texts
 from starsift.plans.catalog import JOBS
@@ -67,15 +66,12 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         arguments.sample_size,
         arguments.seed,
         *word_lists(spark, arguments.word_lists),
-        multiline=not arguments.single_line,
-        settings=TrainingSettings(recurrent=arguments.recurrent, epochs=arguments.epochs),
+        settings=TrainingSettings(epochs=arguments.epochs, shards=arguments.shards),
     )
 
 
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    model = load_model(Store(spark, arguments.model))
-    preprocessor = Preprocessor(*word_lists(spark, arguments.word_lists))
-    return analyze_texts(spark, arguments.texts, model, preprocessor)
+    return analyze_texts(spark, arguments.texts, *saved_scorer(Store(spark, arguments.model)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,8 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
     session.add_argument("--conf", help="a Spark setting", **pairs)
     session.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    lists = argparse.ArgumentParser(add_help=False)
-    lists.add_argument("--word-lists", help="folder with the tables stop_words and noun_lemmas")
 
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -98,17 +92,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to store the results in")
     run.add_argument("--option", help="a parameter of the job, such as seed=7", **pairs)
 
-    train = commands.add_parser("train", parents=[session, lists], help="train on CSV exports")
+    train = commands.add_parser("train", parents=[session], help="train on CSV exports")
     train.set_defaults(handler=_train)
     train.add_argument("--input", required=True, help="folder with the CSV files")
     train.add_argument("--output", required=True, help="folder for results; a rerun resumes there")
     train.add_argument("--sample-size", type=int, help="use only this many reviews")
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
     train.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
-    train.add_argument("--recurrent", action="store_true", help="let the network see word order")
-    train.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    train.add_argument("--shards", type=int, default=TrainingSettings.shards)
+    train.add_argument("--word-lists", help="folder with the tables stop_words and noun_lemmas")
 
-    analyze = commands.add_parser("analyze", parents=[session, lists], help="label some texts")
+    analyze = commands.add_parser("analyze", parents=[session], help="label some texts")
     analyze.set_defaults(handler=_analyze)
     analyze.add_argument("--model", required=True, help="output folder of a training job")
     analyze.add_argument("texts", nargs="+", type=_review, metavar="TEXT")

@@ -1,15 +1,26 @@
-"""Looking into a classifier's results: its errors, and the dashboard."""
+"""Looking into a classifier's results: its errors, the dashboard, and drift."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.expressions import utc_date
+from starsift.operators.changes import NEW
 from starsift.operators.dashboard import build_dashboard
+from starsift.operators.drift import drift_by_period
 from starsift.operators.error_analysis import ErrorAnalysis
+from starsift.operators.preparation import label_reviews
 from starsift.operators.profiling import label_shares
 from starsift.operators.sampling import DEFAULT_SEED, examples_per_label
-from starsift.plans.outputs import store_errors
+from starsift.operators.scoring import score_reviews
+from starsift.plans.inputs import distinct_events, labelled_texts, load_scorer
+from starsift.plans.outputs import store_analysis, store_errors
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table, read_texts
 
+_PREDICTION_COLUMNS = ("review_id", "review_text", "sentiment", "predicted_sentiment")
+
 
 def analyze_misclassifications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -101,3 +112,42 @@ def analysis_dashboard(
     dashboard = build_dashboard(audited, stop_words, true_col=true_col, pred_col=pred_col)
     store.write("examples", dashboard.examples)
     return store.write("dashboard", dashboard.sections, partition_by=["section"])
+
+
+def report_own_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: object = None,
+    predictions: str | None = None,
+    columns: Sequence[str] = _PREDICTION_COLUMNS,
+) -> DataFrame:
+    """Score the stored reviews, then store the dashboard and error analysis of those predictions.
+
+    Judges a model by the star ratings where there are no human labels. One row per section, item
+    and metric. To report on other ``predictions`` instead, give their Parquet folder and name the
+    ``columns`` with the id, the text, the true label and the predicted one.
+    """
+    store = Store.open(spark, output_dir, "report_own_predictions")
+    if predictions is None:
+        scorer = load_scorer(spark, data_dir, model)
+        scored = score_reviews(labelled_texts(spark, data_dir), *scorer)
+        stored = store.write("predictions", scored.select(*_PREDICTION_COLUMNS).toDF(*columns))
+    else:
+        stored = spark.read.parquet(predictions)
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return store_analysis(store, ErrorAnalysis(stored, *columns), stop_words)
+
+
+def measure_review_drift(spark: SparkSession, data_dir: str, model: object = None) -> DataFrame:
+    """Show week by week how far new reviews depart from the stored ones.
+
+    Unfamiliar words, or a shift in ratings or predictions, mean that it is time to train again. One
+    row per week with a new review; weeks start on Monday, UTC.
+    """
+    scorer, day = load_scorer(spark, data_dir, model), utc_date("received_at")
+    baseline = score_reviews(labelled_texts(spark, data_dir), *scorer)
+    events = distinct_events(spark, data_dir, F.col("change_kind") == NEW)
+    arrivals = score_reviews(label_reviews(events), *scorer, "event_id")
+    weekly = arrivals.withColumn("week_start", F.date_sub(day, F.weekday(day)))
+    return drift_by_period(baseline, weekly, "week_start")

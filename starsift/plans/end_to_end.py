@@ -11,19 +11,21 @@ from starsift.concurrency import concurrently
 from starsift.labels import TEST
 from starsift.models.examples import TrainingData
 from starsift.models.neural import NeuralClassifier
-from starsift.models.saved import MODEL
+from starsift.models.saved import MODEL, save_scorer
 from starsift.models.training import TrainingSettings
+from starsift.operators.error_analysis import ErrorAnalysis
 from starsift.operators.features import with_all_features
 from starsift.operators.preparation import prepare
-from starsift.operators.preprocessing import Preprocessor, english_stop_words
+from starsift.operators.preprocessing import Preprocessor, derive_plural_lemmas, english_stop_words
 from starsift.operators.rules import with_hybrid_labels, with_rule_labels
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.scoring import predict
 from starsift.operators.splitting import split_rows
 from starsift.operators.tfidf import TfidfVocabulary
 from starsift.plans.inputs import word_lists
-from starsift.plans.outputs import evaluation_tables, store_profile, store_splits
+from starsift.plans.outputs import evaluation_tables, store_analysis, store_profile, store_splits
 from starsift.sources import csv_exports, filesystem
+from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import table_of
 from starsift.sources.store import Store
 from starsift.sources.tables import read_texts
@@ -66,23 +68,23 @@ def run_exports(
     seed: int = DEFAULT_SEED,
     stop_words: DataFrame | None = None,
     lemmas: DataFrame | None = None,
-    multiline: bool = True,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Take the CSV files of ``input_dir`` through every stage, and return the predictions.
 
     Each stage stores its results in ``output_dir`` and reads only what earlier stages stored. Run
     again after a stop, the job skips the stages that had finished. Without ``stop_words`` Spark's
-    English list is used, and without ``lemmas`` words stay as they are. If no field holds a line
-    break, ``multiline=False`` makes large files cheaper to load. ``settings`` choose the network
-    and its training, which takes the run's ``seed``.
+    English list is used, and without ``lemmas`` they are derived from the reviews; both are saved
+    with the model. ``settings`` choose the network and its training, which takes the run's
+    ``seed``. The last stage stores the test split's dashboard and error analysis.
     """
     stop_words = english_stop_words(spark) if stop_words is None else stop_words
     input_dir = filesystem.qualified(spark, input_dir)
     store, settings = Store(spark, output_dir), replace(settings, seed=seed)
     run = _Run(store, input_dir, sample_size, seed, stop_words, lemmas, settings)
     run.pin_arguments()
-    run.stage(partial(run.load, multiline), csv_exports.RECORDS, csv_exports.QUARANTINE)
+    run.stage(run.load, csv_exports.RECORDS, csv_exports.QUARANTINE)
+    run.stage(run.fix_word_lists, "word_lists")
     run.stage(run.prepare, "prepared_reviews")
     run.stage(run.split, "splits", "split_sizes")
     concurrently(
@@ -94,6 +96,7 @@ def run_exports(
     model = NeuralClassifier.load(run.store, MODEL)
     run.stage(partial(run.label, model), "predictions")
     run.evaluate(model)
+    run.stage(run.analyze, "dashboard")
     return run.store.read("predictions").select(*_RESULT_COLUMNS)
 
 
@@ -111,8 +114,8 @@ class _Run:
 
     def pin_arguments(self) -> None:
         """Refuse to resume with other arguments, which would mix the results of two runs."""
-        # A callback and the share of the cluster may well differ between attempts.
-        training = repr(replace(self.settings, on_epoch=None, max_tasks=None))
+        # A callback may well differ between attempts.
+        training = repr(replace(self.settings, on_epoch=None))
         arguments = (self.input_dir, self.sample_size, self.seed, training)
         if not self.store.has("arguments"):
             schema = "input_dir string, sample_size bigint, seed bigint, training string"
@@ -128,12 +131,18 @@ class _Run:
             log.info("Computing %s.", ", ".join(results))
             step()
 
-    def load(self, multiline: bool) -> None:
-        csv_exports.load_exports(self.input_dir, self.store, multiline)
+    def load(self) -> None:
+        csv_exports.load_exports(self.input_dir, self.store)
+
+    def fix_word_lists(self) -> None:
+        lemmas = self.lemmas
+        if lemmas is None:
+            lemmas = materialize(derive_plural_lemmas(csv_exports.loaded_reviews(self.store)))
+        Preprocessor(self.stop_words, lemmas).save(self.store, "word_lists")
 
     def prepare(self) -> None:
-        loaded = csv_exports.with_stable_ids(csv_exports.loaded_reviews(self.store))
-        preprocessor = Preprocessor(self.stop_words, self.lemmas)
+        loaded = csv_exports.loaded_reviews(self.store)
+        preprocessor = Preprocessor.load(self.store, "word_lists")
         prepared = prepare(loaded, preprocessor, sample_size=self.sample_size, seed=self.seed)
         self.store.write("prepared_reviews", prepared)
 
@@ -150,15 +159,22 @@ class _Run:
 
     def train(self) -> None:
         data = TrainingData.from_splits(self.store.read("splits"))
-        NeuralClassifier.fit(data, self.settings).save(self.store, MODEL)
+        model = NeuralClassifier.fit(data, self.settings)
+        save_scorer(self.store, model, Preprocessor.load(self.store, "word_lists"))
 
     def label(self, model: NeuralClassifier) -> None:
         predicted = predict(self.store.read("splits"), model, output="model_label")
         labelled = with_hybrid_labels(with_rule_labels(predicted))
         results = labelled.withColumnRenamed("model_label", "predicted_sentiment")
-        self.store.write("predictions", results.select("review_id", *_RESULT_COLUMNS, "scores"))
+        columns = ("review_id", "review_text", *_RESULT_COLUMNS, "scores")
+        self.store.write("predictions", results.select(*columns))
 
     def evaluate(self, model: NeuralClassifier) -> None:
         reports = evaluation_tables(self.store.read("predictions"), model, TEST)
         reports["training_history"] = model.history_table()
         self.store.write_all({name: df for name, df in reports.items() if not self.store.has(name)})
+
+    def analyze(self) -> None:
+        tested = self.store.read("predictions").where(f"split = '{TEST}'")
+        columns = ("review_id", "review_text", "sentiment", "predicted_sentiment")
+        store_analysis(self.store, ErrorAnalysis(tested, *columns), self.stop_words)

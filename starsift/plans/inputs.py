@@ -2,10 +2,10 @@
 
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.concurrency import concurrently
-from starsift.models.saved import load_model
+from starsift.models.saved import saved_scorer
 from starsift.models.supplied import as_model
 from starsift.operators.preparation import label_reviews, prepare
 from starsift.operators.preprocessing import Preprocessor, english_stop_words
@@ -31,12 +31,13 @@ def load_scorer(
 ) -> tuple[Model, Preprocessor]:
     """The caller's model, or else the data folder's token weights, and the preprocessor.
 
-    A path stands for the model that a training job has saved in that output folder.
+    A path stands for the model that a training job has saved in that output folder, and for the
+    word lists saved with it.
     """
+    if isinstance(model, str | PathLike):
+        return saved_scorer(Store(spark, str(model)))
 
     def chosen_model() -> Model:
-        if isinstance(model, str | PathLike):
-            return load_model(Store(spark, str(model)))
         return as_model(read_table(spark, data_dir, "token_weights") if model is None else model)
 
     return tuple(concurrently(spark, chosen_model, lambda: load_preprocessor(spark, data_dir)))
@@ -47,7 +48,14 @@ def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_reviews(read_texts(spark, data_dir, "product_reviews"))
 
 
-def prepared_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_reviews(
+    spark: SparkSession, data_dir: str, preprocessor: Preprocessor | None = None
+) -> DataFrame:
     """The product reviews, labelled, cleaned and lemmatised."""
     reviews = read_texts(spark, data_dir, "product_reviews")
-    return prepare(reviews, load_preprocessor(spark, data_dir))
+    return prepare(reviews, preprocessor or load_preprocessor(spark, data_dir))
+
+
+def distinct_events(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The feed's ``wanted`` events without their copies. The condition reaches the scan."""
+    return read_texts(spark, data_dir, "review_feed").where(wanted).dropDuplicates(["event_id"])

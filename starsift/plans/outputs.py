@@ -5,8 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import concurrently
 from starsift.labels import SPLITS
-from starsift.operators import metrics
+from starsift.operators import metrics, reports
+from starsift.operators.dashboard import build_dashboard
 from starsift.operators.error_analysis import ErrorAnalysis
 from starsift.operators.profiling import count_per_value, profile, sentiment_coverage
 from starsift.operators.scoring import Model
@@ -37,16 +39,36 @@ def store_errors(store: Store, analysis: ErrorAnalysis) -> DataFrame:
     """Store the ``misclassified`` reviews, and their number, transitions, words and examples."""
     errors = store.write("misclassified", analysis.misclassified())
     of_stored = replace(analysis, reviews=errors)
-    reports = {
+    tables = {
         "error_count": errors.agg(F.count("*").alias("misclassified")),
         "error_transitions": of_stored.transitions(),
         "error_top_words": of_stored.top_words(),
         "error_examples": of_stored.examples(),
     }
-    store.write_all(reports)
+    store.write_all(tables)
     return errors
 
 
+def store_analysis(store: Store, analysis: ErrorAnalysis, stop_words: DataFrame) -> DataFrame:
+    """Store the errors, ``examples`` of each predicted label and last the ``dashboard``.
+
+    The dashboard gains the sections ``errors`` and ``error_words``.
+    """
+    columns = (analysis.id_col, analysis.text_col, analysis.true_col, analysis.pred_col)
+    dashboard, _ = concurrently(
+        store.spark,
+        lambda: build_dashboard(analysis.reviews, stop_words, *columns),
+        lambda: store_errors(store, analysis),
+    )
+    store.write("examples", dashboard.examples)
+    sections = [
+        dashboard.sections,
+        reports.measures(store.read("error_count").toDF("reviews"), "errors", None, ["reviews"]),
+        reports.measures(store.read("error_top_words"), "error_words", "word", ["occurrences"]),
+    ]
+    return store.write("dashboard", reports.combine(sections), partition_by=["section"])
+
+
 def evaluation_tables(predictions: DataFrame, model: Model, split: str) -> dict[str, DataFrame]:
     """Metrics, class report and confusion matrix of one split, under the names to store them by."""
     rows = predictions.where(F.col("split") == split)

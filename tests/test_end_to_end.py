@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from starsift import cli
-from starsift.models.saved import load_model
+from starsift.models.saved import saved_scorer
 from starsift.plans import end_to_end, streams_sql
 from starsift.plans.catalog import JOBS
 from starsift.sources.tables import read_table
@@ -15,7 +15,7 @@ from tests.support import rows_of, run_sql, stopped_before_publishing
 RESULTS = (
     "records", "quarantine", "prepared_reviews", "splits", "split_sizes", "profile",
     "tfidf_vocabulary", "model", "predictions", "training_history", "test_metrics",
-    "test_class_report", "test_confusion_matrix",
+    "test_class_report", "test_confusion_matrix", "word_lists", "misclassified", "dashboard",
 )
 
 
@@ -37,6 +37,13 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, awkward_tables, sto
         end_to_end.run_files_to_predictions(spark, awkward_tables, store.root, seed=7)
 
 
+def test_the_model_of_a_run_beats_guessing(spark, large_tables):
+    rows = end_to_end.run_files_to_predictions(spark, large_tables).toPandas()
+    held_out = rows[rows.split != "train"]
+    accuracy = (held_out.sentiment == held_out.predicted_sentiment).mean()
+    assert len(rows) >= 5000 and accuracy >= held_out.sentiment.value_counts(True).max() + 0.03
+
+
 def test_a_run_without_files_has_no_predictions(spark, empty_tables):
     assert end_to_end.run_files_to_predictions(spark, empty_tables).isEmpty()
 
@@ -44,10 +51,10 @@ def test_a_run_without_files_has_no_predictions(spark, empty_tables):
 def test_train_on_a_sample_of_exports_then_try_the_model(spark, small_tables, store, capsys):
     inbox = land_uploads(read_table(spark, small_tables, "review_files"), store.path("inbox"))
     train = ["train", "--input", inbox, "--output", store.root, "--sample-size", "40"]
-    cli.main([*train, "--recurrent", "--epochs", "2"], spark)
+    cli.main([*train, "--shards", "2", "--epochs", "2"], spark)
     assert 35 <= store.read("predictions").count() <= 40
-    model = load_model(store)
-    assert model.network.recurrent and len(model.history) == 2
+    model, preprocessor = saved_scorer(store)
+    assert len(model.history) == 2 and not preprocessor.lemmas.isEmpty()
     with pytest.raises(ValueError, match="other arguments"):
         cli.main(train, spark)
     capsys.readouterr()

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import lookup
+from starsift.operators import lookup, splitting
 from starsift.operators.quantiles import describe
 from starsift.operators.tfidf import TfidfVocabulary
 from starsift.plans.catalog import JOBS
+from starsift.plans.inputs import distinct_events
 from starsift.sources import small_tables, tables
 from starsift.sources.scratch import materialize, shared_folder
 from starsift.sources.small_tables import SizeLimit, collect_if_small, table_of
@@ -88,6 +89,32 @@ def test_only_measured_tables_are_broadcast(spark, large_input, monkeypatch, row
     assert joined.count() == rows
 
 
+@pytest.mark.parametrize("step", [small_tables.compute_once, small_tables.broadcast_if_small])
+def test_a_large_summary_is_computed_only_once(spark, monkeypatch, step):
+    forbid_broadcasts(monkeypatch)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    result = step(spark.range(1000).mapInArrow(counted, "id long"))
+    assert result.count() == result.count() == rows_read.value == 1000
+
+
+def test_the_kind_of_event_is_tested_by_the_scan(spark, small_tables):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(distinct_events(spark, small_tables, F.col("change_kind") == "new"))
+    assert re.search(r"PushedFilters: .*EqualTo\(change_kind,new\)", plan)
+
+
+def test_cutting_large_products_into_ranges_changes_no_split(spark, small_tables, monkeypatch):
+    whole = rows_of(JOBS["split_each_product"](spark, small_tables))
+    monkeypatch.setattr(splitting, "LARGE_GROUP_ROWS", 5)
+    assert rows_of(JOBS["split_each_product"](spark, small_tables)) == whole
+
+
 def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(tables, "_SMALLEST_PIECE_BYTES", 0)
     reviews = tables.read_texts(spark, awkward_tables, "product_reviews")
@@ -116,7 +143,7 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     "job",
     [
         "clean_review_text", "tokenize_reviews", "preprocess_review_text", "lexicon_features",
-        "rule_sentiment", "hybrid_sentiment", "padded_sequences",
+        "rule_sentiment", "hybrid_sentiment", "padded_sequences", "large_lexicon_features",
     ],
 )
 def test_text_jobs_are_one_narrow_pass_in_the_jvm(spark, small_tables, large_input, job):
