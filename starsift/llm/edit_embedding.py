@@ -96,7 +96,8 @@ class EditEmbedding:
         firsts = materialize(firsts)
 
         postings = firsts.select("node", F.explode(self.bands("fingerprint")).alias("bucket"))
-        leaders = postings.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+        buckets = postings.groupBy("bucket")
+        leaders = buckets.agg(F.min("node").alias("other"), F.count("*").alias("n"))
         postings = materialize(postings.join(materialize(leaders.where("n > 1")), "bucket"))
         involved = broadcast_if_small(postings.select(F.col("node").alias("doc_id")).distinct())
         texts = materialize(texts.join(involved, "doc_id", "left_semi").distinct())

@@ -43,7 +43,10 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     with store.publish("archives") as folder:
         warc.write_archives(read_texts(spark, data_dir, "pages"), folder)
 
-    facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    facts = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
     entries = warc.read_archives(spark, folder).withColumns(facts)
     entries = materialize(entries.drop("headers", "payload"))
     store.write("quarantine", warc.gaps(entries))
@@ -73,7 +76,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
-def encode_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
     codec = PieceCodec(vocabulary_file(PIECE_MODEL, tokenizer_dir))
     docs = read_texts(spark, data_dir, "documents")
@@ -93,9 +98,12 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "license", "dice", "matches")
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every document's tokens in sequences of 2,048, with a checksum for each piece."""
-    packer, tokenizer = Packer(), JsonTokenizer(vocabulary_file(BYTE_PAIR_VOCABULARY, tokenizer_dir))
+    packer = Packer()
+    tokenizer = JsonTokenizer(vocabulary_file(BYTE_PAIR_VOCABULARY, tokenizer_dir))
     pieces = packer.cut(read_texts(spark, data_dir, "documents"), tokenizer)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packer.place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -103,4 +111,5 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the runs of sentences that an earlier place in the corpus has."""
-    return SpanDeduplicator().apply(read_texts(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_texts(spark, data_dir, "documents")
+    return SpanDeduplicator().apply(docs.select("doc_id", "text"))

@@ -89,7 +89,9 @@ class LanguageIdentifier(Saveable):
 
         return annotate(docs, text, compute, PREDICTION, keep)
 
-    def apply(self, docs: DataFrame, text: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
+    def apply(
+        self, docs: DataFrame, text: str = "text", min_margin: float = MIN_MARGIN
+    ) -> DataFrame:
         """The rows whose language is accepted, unchanged."""
         return passing(docs, lambda *named: self.predict(*named, min_margin), "accepted", text)
 

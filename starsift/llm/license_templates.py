@@ -60,9 +60,9 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
 """
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -93,7 +93,10 @@ _NAMES = (
         (f"CC-{code}-{version}", name)
         for code, terms in _CREATIVE_COMMONS.items()
         for version, scope in (("3.0", "Unported"), ("4.0", "International"))
-        for name in (f"CC {code} {version}", f"a Creative Commons {terms} {version} {scope} License")
+        for name in (
+            f"CC {code} {version}",
+            f"a Creative Commons {terms} {version} {scope} License",
+        )
     ),
 )
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")

@@ -56,10 +56,13 @@ class LicenseScanner:
         self._threshold, self._ratio = threshold, threshold / (2 - threshold) - 1e-9
 
         postings = sorted((b, t) for t, (bigrams, _) in enumerate(self._templates) for b in bigrams)
-        self._bigrams, counts = np.unique(np.array([b for b, _ in postings], np.uint64), return_counts=True)
+        bigrams = np.array([bigram for bigram, _ in postings], np.uint64)
+        self._bigrams, counts = np.unique(bigrams, return_counts=True)
         self._holders = pa.ListArray.from_arrays(offsets_of(counts), [t for _, t in postings])
 
-    def scan(self, docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """The columns ``keep`` (default: all), ``matches``, and the best one's ``license, dice``.
 
         Matches are in reading order, with their bounds in code points from 0. Of two that overlap,
@@ -86,14 +89,14 @@ class LicenseScanner:
         matches = [[] for _ in range(len(texts))]
         for row, templates in self._plausible(owners, known[hits]):
             own = hits[np.searchsorted(owners, row) : np.searchsorted(owners, row, side="right")]
-            found = zip(hashes[own].tolist(), sentence_of[own].tolist(), sentence_of[own + 1].tolist())
+            found = zip(hashes[own].tolist(), *sentence_of[[own, own + 1]].tolist())
             passages = self._passages(templates, list(found), hashes, words.offsets)
             for passage in _without_overlaps(passages):
                 start, end = sentences.code_point_bounds(row, passage.first, passage.end)
                 matches[row].append((passage.license, passage.dice, start, end))
         return matches
 
-    def _plausible(self, owners: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    def _plausible(self, owners: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, list]]:
         """Per text, the templates of which it has enough bigrams anywhere for a match."""
         owners, bigrams = np.divmod(distinct(owners << 32 | bigrams), 1 << 32)
         holders = self._holders.take(bigrams)
@@ -136,7 +139,8 @@ def _normalized_words(texts: pa.Array) -> Words:
         folded = pc.replace_substring(folded, spelling, usual)
     parts = Words.of(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " "))
     codes = pa.LargeListArray.from_arrays(parts.offsets, parts.codes).take(raw.codes)
-    return Words(parts.vocabulary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[raw.offsets])
+    offsets = codes.offsets.to_numpy()[raw.offsets]
+    return Words(parts.vocabulary, codes.flatten().to_numpy(), offsets)
 
 
 def _without_overlaps(passages: Iterable[Passage]) -> list[Passage]:

@@ -119,7 +119,7 @@ class Packer:
         alone = placed.where(whole).select("sequence_id", F.array(piece).alias("pieces"))
         mixed = placed.where(~whole).repartition("sequence_id").groupBy("sequence_id")
         gathered = alone.union(mixed.agg(F.sort_array(F.collect_list(piece))))
-        fields = [F.col("pieces")[name].alias(name) for name in ("doc_id", "start", "length", "ids")]
+        fields = [f"pieces.{name}" for name in ("doc_id", "start", "length", "ids")]
         return gathered.select("sequence_id", *fields).mapInArrow(self._padded, SEQUENCES)
 
     def _slots(self, histogram: np.ndarray) -> Iterator[tuple]:

@@ -40,7 +40,7 @@ def plan_windows(histogram: np.ndarray, depth: int) -> list[Recipe]:
 
 
 def exact_fills(room: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
-    """All falling tuples of ``depth`` sizes up to ``largest`` that add up to ``room``; 0 is none."""
+    """All falling tuples of ``depth`` sizes up to ``largest`` that sum to ``room``; 0 is none."""
     if depth == 0:
         yield ()
         return

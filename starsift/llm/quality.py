@@ -97,7 +97,7 @@ class RiskControl:
         return F.array_compact(F.array(*names))
 
     def certify(self, counts: pd.DataFrame, strata: int) -> pd.DataFrame:
-        """Of the levels that one stratum's labels prove safe, the mildest with the fewest errors."""
+        """Of the levels that a stratum's labels prove safe, the mildest with the fewest errors."""
         by_level = counts.set_index("first_level")[["good", "bad"]]
         rejected = by_level.reindex(range(self.levels + 2), fill_value=0).cumsum()
         good, bad = rejected.iloc[-1]

@@ -80,7 +80,8 @@ class PieceCodec:
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
         model = self._processor
-        return {int(model.id_to_piece(i)[1:-1], 16): i for i in range(len(model)) if model.is_byte(i)}
+        numbers = filter(model.is_byte, range(len(model)))
+        return {int(model.id_to_piece(number)[1:-1], 16): number for number in numbers}
 
     @cached_property
     def _piece_ids(self) -> dict[str, int]:
@@ -103,7 +104,8 @@ class PieceCodec:
 
         def encode_words(words: list[str]) -> Iterator[bytes]:
             for word in words:
-                yield b"".join([packed.get(piece) or fall_back(piece) for piece in lattice.cut(word)])
+                pieces = lattice.cut(word)
+                yield b"".join([packed.get(piece) or fall_back(piece) for piece in pieces])
 
         # Text may be cut between two characters whose touching bytes touch in no piece.
         separable = np.zeros((256, 256), bool)
@@ -124,7 +126,8 @@ class PieceCodec:
     @cached_property
     def _surfaces(self) -> pa.Array:
         model = self._processor
-        surfaces = [b"" if model.is_control(i) else UNKNOWN_SURFACE.encode() for i in range(len(model))]
+        unknown = UNKNOWN_SURFACE.encode()
+        surfaces = [b"" if model.is_control(i) else unknown for i in range(len(model))]
         for piece, i in self._piece_ids.items():
             surfaces[i] = piece.encode()
         for byte, i in self._byte_ids.items():
@@ -134,10 +137,11 @@ class PieceCodec:
     def _decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._processor.unk_id())
-        surfaces = lists_of(offsets_of(lists.value_lengths().fill_null(0)), self._surfaces.take(ids))
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        joined = pc.binary_join(lists_of(offsets, self._surfaces.take(ids)), b"")
         added = re.match(f"{SPACE}?", self._processor.normalize("a"))[0]
-        texts = (text.decode(errors="replace") for text in pc.binary_join(surfaces, b"").to_pylist())
-        return pa.array([text.removeprefix(added).replace(SPACE, " ") for text in texts], pa.string())
+        texts = (text.decode(errors="replace").removeprefix(added) for text in joined.to_pylist())
+        return pa.array([text.replace(SPACE, " ") for text in texts], pa.string())
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

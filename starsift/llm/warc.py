@@ -28,6 +28,9 @@ _ENTRIES = (
     "file string, offset long, headers map<string, string>, payload binary, "
     "length long, reason string"
 )
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _READ_BYTES = 1 << 18
 
 
@@ -113,7 +116,8 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     revisit = F.col("record_type") == "revisit"
     responses = records.where(~revisit).dropDuplicates(["record_id"])
     originals = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.struct("page_id", *inherited).alias("original")
+        F.col("record_id").alias("refers_to_record"),
+        F.struct("page_id", *inherited).alias("original"),
     )
     taken = {name: F.col("original")[name] for name in inherited}
     resolved = records.where(revisit).join(originals, "refers_to_record", "left")
@@ -140,8 +144,8 @@ def _page_record(page: dict, date: str, level: int) -> bytes:
         PAGE_ID_HEADER: page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    block = http % len(page["payload"]) + (b"" if revisit else page["payload"])
+    http = _HTTP_HEAD % len(page["payload"])
+    block = http + (b"" if revisit else page["payload"])
     return gzip_record(headers, block, level)
 
 

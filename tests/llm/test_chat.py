@@ -4,7 +4,6 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.llm.chat import ChatTemplate, expand, trainable_text
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -44,7 +43,8 @@ def test_each_reply_is_trained_once_with_all_before_it(spark, turns_per_part, co
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, 4, "assistant", None), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, "x")]
+    rows = [(1, 4, "assistant", None), (1, 2, "user", "b"), (1, 2, "user", "a")]
+    rows.append((1, None, None, "x"))
     expected = written(("", "x"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", ""))
     assert examples(spark, [*rows, rows[2]]) == {1: [(expected, "", True)]}
     assert examples(spark, []) == {}
@@ -76,6 +76,6 @@ def test_templates_that_could_not_be_read_back_are_refused():
 def test_no_row_holds_a_very_long_conversation(spark):
     rows = [(1, at, "assistant" if at % 100 == 99 else "user", "Hm.") for at in range(5_000)]
     expanded = expand(documents(spark, rows, TURNS), turns_per_part=100)
-    sizes = expanded.agg(F.max(F.length("text")), F.sum(F.length("text")), F.count_distinct("example"))
+    sizes = expanded.selectExpr("max(length(text))", "sum(length(text))", "count(DISTINCT example)")
     part = len(written(*(row[2:] for row in rows[:100])))
     assert rows_of(sizes) == [(part, part * 50 * 51 // 2, 50)]

@@ -18,10 +18,11 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, stored
 def test_each_stage_removes_its_own_kind_of_fault(spark, medium_tables, tmp_path):
     given = pq.read_table(f"{medium_tables}/documents.parquet")
     quality = stored(medium_tables, "labels", "quality")
-    good = [row["text"] for row in given.to_pylist() if quality.get(row["doc_id"]) and row["lang"] == "en"]
+    english = [row for row in given.to_pylist() if row["lang"] == "en"]
+    good = [row["text"] for row in english if quality.get(row["doc_id"])]
     # Read backwards, a document is in the same language but shares no passage with any other.
     first, second, third = [
-        " ".join(reversed(text.split())) for text in dict.fromkeys(good) if 3_000 < len(text) < 6_000
+        " ".join(reversed(text.split())) for text in dict.fromkeys(good) if 3000 < len(text) < 6000
     ][:3]
     passage = " ".join(third.split()[:70]) + "."
     planted = {
@@ -33,7 +34,10 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, medium_tables, tmp_path
         -6: f"{passage}\n{' '.join(third.split()[70:])}",
         **{-10 - at: text for at, text in enumerate(ODD_TEXTS)},
     }
-    rows = [{"doc_id": i, "text": text, "lang": None if i == -4 else "en"} for i, text in planted.items()]
+    rows = [
+        {"doc_id": i, "text": text, "lang": None if i == -4 else "en"}
+        for i, text in planted.items()
+    ]
     docs = pa.concat_tables([given, pa.Table.from_pylist(rows + rows, given.schema)])
     pq.write_table(docs, tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{medium_tables}/labels.parquet"), tmp_path / "labels.parquet")

@@ -62,7 +62,8 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
 
 def test_likeness_follows_the_share_of_text_in_common(spark):
     text, other = prose(1, 2_000), prose(2, 2_000)
-    versions = [text, with_typos(text, 5, 1), text[: len(text) // 2] + other[len(text) // 2 :], other]
+    half = len(text) // 2
+    versions = [text, with_typos(text, 5, 1), text[:half] + other[half:], other]
     prints = by_id(EMBEDDING.fingerprint(documents(spark, enumerate(versions))))
     pairs = [(i, prints[0].fingerprint, row.fingerprint) for i, row in prints.items()]
     table = documents(spark, pairs, "doc_id long, a string, b string")

@@ -27,7 +27,8 @@ def identifier(spark):
 
 def test_held_out_accuracy(spark, large_tables):
     found = by_id(jobs.identify_languages(spark, large_tables))
-    langs, quality = stored(large_tables, "documents", "lang"), stored(large_tables, "labels", "quality")
+    langs = stored(large_tables, "documents", "lang")
+    quality = stored(large_tables, "labels", "quality")
     held_out = {i for i in langs if zlib.crc32(str(i).encode()) % 5 == 0}
     assert found.keys() == langs.keys() and {i for i in found if found[i].held_out} == held_out
     assert sum(found[i].lang_pred == langs[i] for i in held_out) >= 0.98 * len(held_out)

@@ -69,7 +69,7 @@ def test_all_notices_of_a_long_text_are_listed(spark):
 
 def test_texts_without_a_licence(spark):
     texts = [*ODD_TEXTS, "She lost her license under the bridge.", "All rights", "reserved."]
-    assert {(row.license, row.dice, len(row.matches)) for row in scan(spark, texts)} == {(None, 0, 0)}
+    assert all((row.license, row.dice, row.matches) == (None, 0, []) for row in scan(spark, texts))
     assert scan(spark, []) == []
 
 

@@ -30,7 +30,7 @@ def ids_of(text: str | None) -> list[int]:
 
 
 @examples
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_word_by_word_encoding_changes_no_id(texts):
     ids, offsets = WORDWISE.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
@@ -60,7 +60,8 @@ def test_no_change_of_the_repeat_counts_would_fit_better(counts):
     matrix = np.array([np.bincount(sizes, minlength=len(histogram))[1:] for sizes in combinations])
     repeats = solve_repeats(combinations, histogram)
     slopes = matrix @ (counts - repeats @ matrix) / max(*counts, 1)
-    assert repeats.min() >= 0 and slopes.max() < 1e-7 and np.allclose(slopes[repeats > 0], 0, atol=1e-7)
+    assert repeats.min() >= 0 and slopes.max() < 1e-7
+    assert np.allclose(slopes[repeats > 0], 0, atol=1e-7)
 
 
 def test_the_plan_beats_taking_the_largest_first():
@@ -83,7 +84,8 @@ def test_sequences_give_the_documents_back(spark):
         assert len(row.input_ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 64)
         pieces.update(zip(row.doc_ids, row.starts, map(tuple, parts)))
     whole = [(doc_id, (*ids_of(text), 1)) for doc_id, text in rows]
-    assert pieces == Counter((i, at, ids[at : at + 64]) for i, ids in whole for at in range(0, len(ids), 64))
+    cut = [(i, at, ids[at : at + 64]) for i, ids in whole for at in range(0, len(ids), 64)]
+    assert pieces == Counter(cut)
 
 
 def test_the_job_packs_tightly_and_without_gaps(spark, medium_tables):
@@ -104,6 +106,8 @@ def test_the_job_packs_tightly_and_without_gaps(spark, medium_tables):
 
 @pytest.mark.parametrize("count", [0, 500])
 def test_places_do_not_depend_on_partitioning(spark, count):
-    pieces = documents(spark, [(i, 0, 700) for i in range(count)], "doc_id long, start long, length long")
+    rows = [(i, 0, 700) for i in range(count)]
+    pieces = documents(spark, rows, "doc_id long, start long, length long")
     placed = rows_of(Packer().place(pieces))
-    assert len(placed) == count and placed == rows_of(Packer().place(pieces.repartition(7, "doc_id")))
+    assert len(placed) == count
+    assert placed == rows_of(Packer().place(pieces.repartition(7, "doc_id")))

@@ -27,12 +27,13 @@ def base_signals(text: str | None) -> tuple:
     repeats = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeats), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeats), failed
 
 
 def test_signals_of_odd_texts(spark):
     half = made_up_words(1, 25)
-    texts = [*ODD_TEXTS, "a\na\n a\n\n \n \na\r\n<#>", "a a a a", "a b", "c a b c", prose(1, 30_000)]
+    texts = [*ODD_TEXTS, "a\na\n a\n\n \n \na\r\n<#>", "a a a a", "a b", "c a b c", prose(1, 30000)]
     texts += [" ".join(half * 2 + made_up_words(2, extra)) for extra in (49, 50)]
     found = by_id(measure(documents(spark, enumerate(texts))).select("doc_id", *BASE))
     assert [found[i][1:] for i in range(len(texts))] == list(map(base_signals, texts))
@@ -41,7 +42,8 @@ def test_signals_of_odd_texts(spark):
 def test_the_job_measures_every_document(spark, medium_tables):
     found = by_id(jobs.judge_quality(spark, medium_tables))
     texts = stored(medium_tables, "documents", "text")
-    assert {i: row[1:7] for i, row in found.items()} == {i: base_signals(t) for i, t in texts.items()}
+    expected = {i: base_signals(text) for i, text in texts.items()}
+    assert {i: row[1:7] for i, row in found.items()} == expected
     assert all(row.kept == (not row.base_failed and not row.broken_rules) for row in found.values())
 
 
@@ -54,7 +56,7 @@ def test_the_bound_is_exact(failures, trials):
 
 def test_the_risk_is_exceeded_in_some_stratum_no_more_often_than_promised():
     control, strata, runs = RiskControl(risk=0.1, confidence=0.8, levels=10), 4, 150
-    # Each level rejects 2.1% more of the good, and so much bad that the strictest safe one is taken.
+    # Each level rejects 2.1% more of the good, and so much bad that the strictest safe one wins.
     shares = [0.021] * 10 + [0.79]
     random = np.random.default_rng(0)
 
@@ -84,7 +86,8 @@ def test_cutoffs_hold_on_labels_that_they_have_not_seen(spark, large_tables):
     measured = measure(read_table(spark, large_tables, "documents"), keep=["doc_id", "lang"])
     labels = read_table(spark, large_tables, "labels")
     rules = QualityFilter.calibrate(measured, labels.where("doc_id % 3 > 0"))
-    unseen = rules.judge(measured).where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
+    judged = rules.judge(measured).where("NOT base_failed")
+    unseen = judged.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(rows_of(unseen.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k")))
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 

@@ -16,7 +16,8 @@ from tests.support import rows_of
 MODEL = vocabulary_file(jobs.PIECE_MODEL)
 PACKAGE = SentencePieceProcessor(model_file=str(MODEL))
 CODEC = PieceCodec(MODEL)
-TEXTS = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", " " * 37 + "x", "=" * 999, prose(1, 5_000).replace(" ", "")]
+ONE_LONG_WORD = prose(1, 5_000).replace(" ", "")
+TEXTS = [*ODD_TEXTS, "<s> </s> <unk> <0x41>", " " * 37 + "x", "=" * 999, ONE_LONG_WORD]
 VOCABULARIES = st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-9, -1))
 examples = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
@@ -65,19 +66,23 @@ def test_a_unigram_model_gets_the_ids_of_the_package(tmp_path):
     path.write_bytes(MODEL.read_bytes() + bytes([0x12, 0x02, 0x18, 0x01]))
     texts = prose(1, 30).split() + ["международный", "a🧪🧪b"]
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
-    assert PieceCodec(path)._encode(pa.array(texts)).to_pylist() == expected != PACKAGE.encode(texts)
+    assert expected != PACKAGE.encode(texts)
+    assert PieceCodec(path)._encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_decoding_survives_any_ids(spark):
-    lists = [None, [], [1, *PACKAGE.encode("ok"), 2], [None, -1, 10**6], [PACKAGE.piece_to_id("<0xFF>")]]
+    stray_byte = PACKAGE.piece_to_id("<0xFF>")
+    lists = [None, [], [1, *PACKAGE.encode("ok"), 2], [None, -1, 10**6], [stray_byte]]
     table = documents(spark, enumerate(lists), "doc_id long, ids array<int>")
     decoded = sorted(rows_of(table.select("doc_id", PieceCodec(MODEL).decode(spark, "ids"))))
     assert [text for _, text in decoded] == ["", "", "ok", " ⁇ " * 3, "�"]
 
 
 def test_the_job_encodes_every_document(spark, medium_tables):
-    found, texts = by_id(jobs.encode_pieces(spark, medium_tables)), stored(medium_tables, "documents", "text")
-    assert {i: row.piece_ids for i, row in found.items()} == dict(zip(texts, PACKAGE.encode([*texts.values()])))
+    found = by_id(jobs.encode_pieces(spark, medium_tables))
+    texts = stored(medium_tables, "documents", "text")
+    expected = {i: PACKAGE.encode(text) for i, text in texts.items()}
+    assert {i: row.piece_ids for i, row in found.items()} == expected
     assert all(row.round_trip for row in found.values())
 
 

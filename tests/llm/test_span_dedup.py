@@ -14,7 +14,7 @@ from starsift.llm.span_dedup import SpanDeduplicator
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of
 from tests.support import rows_of
 
-SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]”’»]?(?=\s)|[\n。！？।]|\Z)\s*""", re.S | re.A)
+SENTENCE = re.compile(r"""(?sa)(?=\S).*?(?:[.!?]["')\]”’»]?(?=\s)|[\n。！？।]|\Z)\s*""")
 
 
 def brute_force(texts: dict, dedup: SpanDeduplicator) -> dict:
@@ -70,7 +70,8 @@ def test_the_job_agrees_with_one_pass(spark, medium_tables):
 @pytest.mark.parametrize("passage", [prose(0, 6), prose(0, 1, 55), prose(0, 55, 1)])
 def test_a_common_passage_stays_only_where_it_came_first(spark, passage):
     texts = {i: f"{prose(i, 4)}\n{passage} Yes. No. {prose(1000 + i, 4)}" for i in range(1, 300)}
-    found = by_id(SpanDeduplicator().apply(documents(spark, [*texts.items(), (0, "Yes. No. Yes.")])))
+    docs = documents(spark, [*texts.items(), (0, "Yes. No. Yes.")])
+    found = by_id(SpanDeduplicator().apply(docs))
     assert found[1].text == texts[1] and found[0].n_removed == 0
     assert all(found[i].text == f"{prose(i, 4)}\n{prose(1000 + i, 4)}" for i in range(2, 300))
 

@@ -85,7 +85,8 @@ def test_equal_payloads_are_stored_once(spark, tmp_path):
     entries = warc.read_archives(spark, folder)
     found = warc.resolve_revisits(warc.records(entries), "payload")
     kinds = {3: ("revisit", 2), 9: ("revisit", 2)}
-    expected = [(i, (html or "").encode(), *kinds.get(i, ("response", None))) for i, _, html in rows]
+    response = ("response", None)
+    expected = [(i, (html or "").encode(), *kinds.get(i, response)) for i, _, html in rows]
     actual = rows_of(found.select("page_id", "payload", "record_type", "refers_to"))
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
     assert found.where("page_id = 3").first().url == "http://a/%20b%0D%0AWARC-Type:%20x"
