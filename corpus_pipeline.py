@@ -21,13 +21,13 @@ from starsift.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and junk texts, with cutoffs that the folder's ``labels`` prove safe."""
+    """Drop short, repetitive and junk texts, by cutoffs that the folder's ``labels`` prove safe."""
     measured = measure(docs, keep=["doc_id", "lang"])
     return QualityFilter.calibrate(measured, read_table(spark, sf_dir, "labels")).apply(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are not clearly in one of the languages that the documents are tagged with."""
+    """Drop texts that are not clearly in one of the languages that ``lang`` names."""
     return LanguageIdentifier.fit(docs).apply(docs)
 
 
@@ -41,7 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     left = SpanDeduplicator().apply(rows).where("n_removed = 0 OR n_removed < n_sentences")
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*[renewed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
+    columns = [renewed.get(name, F.col("rest")[name]) for name in docs.columns]
+    return left.select(*columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
