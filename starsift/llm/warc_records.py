@@ -167,12 +167,13 @@ def _record(window: _Window, limit: int) -> Record:
     block = payload = whole[start:end]
     if headers.get("content-type", "").startswith("application/http"):
         payload = b"".join(re.split(rb"\r?\n\r?\n", block, maxsplit=1)[1:])
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        raise Damage("wrong block digest")
     cut_short = "warc-truncated" in headers or "warc-segment-number" in headers
-    holds_payload = headers["warc-type"] != "revisit" and not cut_short
-    if holds_payload and not _has_digest(payload, headers.get("warc-payload-digest", "")):
-        raise Damage("wrong payload digest")
+    if "warc-block-digest" in headers:
+        if not _has_digest(block, headers["warc-block-digest"]):
+            raise Damage("wrong block digest")
+    elif headers["warc-type"] != "revisit" and not cut_short:
+        if not _has_digest(payload, headers.get("warc-payload-digest", "")):
+            raise Damage("wrong payload digest")
     record = Record(window.position, headers, payload)
     window.advance(len(whole))
     return record

@@ -1,5 +1,6 @@
 """Web archives: round trips, and recovery from damage that is made up for these tests."""
 
+import base64
 import gzip
 import hashlib
 
@@ -68,6 +69,19 @@ def test_any_damage_to_one_record_spares_the_others(records, victim, data):
         assert sum(gap.length for gap in gaps) == len(damaged)
 
 
+@pytest.mark.parametrize(("body", "found"), [(b"hello", [b"hello"]), (b"jello", [])])
+def test_a_record_with_only_a_payload_digest_is_checked_by_that(body, found):
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+    lines = [
+        b"WARC/1.0",
+        b"warc-type: response",
+        b"Content-Type: application/http;\r\n msgtype=response",
+        b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()),
+        b"Content-Length: %d" % len(block),
+    ]
+    assert read(b"\r\n".join([*lines, b"", block, b"", b""]))[0] == found
+
+
 def test_a_cut_off_file_in_one_member_gives_its_first_records():
     content = gzip.compress(b"".join(PLAIN))[:-40]
     assert read(content) == (PAYLOADS[:4], [Gap(0, len(content), "truncated gzip member")])
