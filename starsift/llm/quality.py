@@ -158,9 +158,9 @@ class QualityFilter:
         rows = measured.select(F.struct("*").alias("row"))
         same = F.col("row")[stratum].cast("string").eqNullSafe(F.col("chosen.stratum"))
         added = {"kept", "broken_rules", "risk_bound", "cutoff_level"}
-        own = [F.col("row")[name].alias(name) for name in measured.columns if name not in added]
+        own = [name for name in measured.columns if name.lower() not in added]
         rated = rows.join(chosen, same, "left").select(
-            *own,
+            *[F.col("row")[name].alias(name) for name in own],
             F.zeroifnull("chosen.level").alias("cutoff_level"),
             F.zeroifnull("chosen.risk_bound").alias("risk_bound"),
         )
