@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import annotate, column, cut_at, offsets_of
 from starsift.llm.components import connected_components
+from starsift.llm.edit_distance import is_within
+from starsift.llm.steps import settle
 from starsift.llm.words import scramble
-from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import broadcast_if_small
 
 # All texts of a slice walk together, so larger slices spread the cost of each step.
@@ -91,23 +92,23 @@ class EditEmbedding:
         texts = docs.select(column(id_col).cast("long"), F.coalesce(column(text), F.lit("")))
         texts = texts.toDF("doc_id", "text").where("doc_id IS NOT NULL")
         digested = texts.withColumn("digest", F.unhex(F.md5("text")))
-        members = materialize(self.fingerprint(digested, keep=["doc_id", "digest"]).distinct())
+        members = settle(self.fingerprint(digested, keep=["doc_id", "digest"]).distinct())
         firsts = members.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("node"))
-        firsts = materialize(firsts)
+        firsts = settle(firsts)
 
         postings = firsts.select("node", F.explode(self.bands("fingerprint")).alias("bucket"))
         buckets = postings.groupBy("bucket")
         leaders = buckets.agg(F.min("node").alias("other"), F.count("*").alias("n"))
-        postings = materialize(postings.join(materialize(leaders.where("n > 1")), "bucket"))
+        postings = settle(postings.join(settle(leaders.where("n > 1")), "bucket"))
         involved = broadcast_if_small(postings.select(F.col("node").alias("doc_id")).distinct())
-        texts = materialize(texts.join(involved, "doc_id", "left_semi").distinct())
+        texts = settle(texts.join(involved, "doc_id", "left_semi").distinct())
 
         # Each bucket's members meet its first one; only what that leaves apart is compared further.
         links = _verified(postings.select("node", "other"), texts, similarity)
         remaining = _still_apart(postings.where("node != other"), connected_components(links))
         classes = connected_components(links.union(_verified(remaining, texts, similarity)))
         named = firsts.join(classes, "node", "left")
-        named = materialize(named.selectExpr("digest", "coalesce(component, node) AS class_id"))
+        named = settle(named.selectExpr("digest", "coalesce(component, node) AS class_id"))
         return members.join(named, "digest").select("doc_id", "fingerprint", "class_id")
 
     @cached_property
@@ -164,12 +165,13 @@ def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``node, other`` whose texts are within the edit distance."""
     allowed = f"cast(greatest(length(a), length(b)) * (1 - {similarity}BD) AS int)"
-    return materialize(
+    return settle(
         pairs.where("node != other")
         .distinct()
         .join(texts.toDF("other", "b"), "other")
         .join(texts.toDF("node", "a"), "node")
-        .where(f"levenshtein(a, b, {allowed}) >= 0")
+        .withColumn("linked", is_within("a", "b", F.expr(allowed)))
+        .where("linked")
         .select("node", "other")
     )
 
@@ -177,9 +179,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs in a bucket that lie in different classes, without pairing up its largest class."""
     placed = postings.join(classes, "node", "left")
-    placed = materialize(placed.selectExpr("bucket", "node", "coalesce(component, node) AS class"))
+    placed = settle(placed.selectExpr("bucket", "node", "coalesce(component, node) AS class"))
     sizes = placed.groupBy("bucket", "class").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class"))["class"].alias("main"))
-    strays = placed.join(materialize(largest), "bucket").where("class != main")
+    strays = placed.join(settle(largest), "bucket").where("class != main")
     met = strays.join(placed.toDF("bucket", "other", "other_class"), "bucket")
     return met.where("other_class = main OR other_class < class").select("node", "other")

@@ -6,8 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starsift.llm import edit_embedding, jobs
+from starsift.llm.edit_distance import within
 from starsift.llm.edit_embedding import EditEmbedding
 from starsift.llm.words import scramble
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
@@ -52,6 +55,13 @@ def with_typos(text: str, count: int, seed: int) -> str:
     return "".join(characters)
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=500)
+@given(st.text("ab🙂", max_size=30), st.text("ab🙂", max_size=30))
+def test_the_distance_test_agrees_with_the_full_table(left, right):
+    distance = edit_distance(left, right)
+    assert within(left, right, distance) and not within(left, right, distance - 1)
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = [*ODD_TEXTS, prose(1, 3), prose(2, 400), prose(1, 3)]
     docs = documents(spark, enumerate(texts)).selectExpr("*", "1 AS Fingerprint")
