@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
+from starsift.llm.steps import settle
 
 EDGES_PER_TASK = 1_000_000
 
@@ -25,21 +25,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     passes = []
     while True:
-        edges = materialize(edges.where("high != low"))
+        edges = settle(edges.where("high != low"))
         tasks = math.ceil(edges.count() / edges_per_task)
         if tasks <= 1:
             passes.append(edges.coalesce(1).mapInArrow(_join_up, "node long, component long"))
             break
         shares = edges.distinct().repartitionByRange(tasks, "high", "low")
-        local = materialize(shares.mapInArrow(_join_up, "node long, high long"))
+        local = settle(shares.mapInArrow(_join_up, "node long, high long"))
         passes.append(local.groupBy("node").agg(F.min("high").alias("component")))
         edges = local.join(passes[-1], "node").selectExpr("high", "component AS low").distinct()
 
-    labels = materialize(passes.pop())
+    labels = settle(passes.pop())
     for earlier in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
         joined = earlier.join(later, "component", "left")
-        labels = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = settle(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 

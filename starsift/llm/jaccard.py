@@ -32,7 +32,7 @@ from starsift.llm import jaccard_tiles as tiles
 from starsift.llm.batches import annotate, column, lists_of, offsets_of
 from starsift.llm.components import connected_components
 from starsift.llm.words import Words, distinct
-from starsift.sources.scratch import materialize
+from starsift.llm.steps import settle
 from starsift.sources.small_tables import broadcast_if_small
 
 # The first filter's prefix is longer than needed by one shingle in this many, and asks for as many
@@ -79,8 +79,8 @@ class JaccardJoin:
         docs = docs.select(column(id_col).cast("long").alias("doc_id"), column(text).alias("text"))
         docs = docs.where("doc_id IS NOT NULL")
         rows = self._shingled(docs, lambda size: 0).drop("shingles")
-        members = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")))
-        sets = materialize(
+        members = settle(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")))
+        sets = settle(
             members.where("n_shingles > 0")
             .groupBy("set_id", "n_shingles")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
@@ -88,7 +88,7 @@ class JaccardJoin:
 
         blocks = self._blocks(self._prefixed(docs, self._screened(docs, sets)))
         verify = partial(tiles.link, threshold=self._fraction, orders=self.orders)
-        links = materialize(self._tiles(blocks).mapInArrow(verify, tiles.LINK_SCHEMA))
+        links = settle(self._tiles(blocks).mapInArrow(verify, tiles.LINK_SCHEMA))
         reached = connected_components(links.select("doc_id", "root")).toDF("doc_id", "component")
         partners = links.groupBy("set_id", "doc_id").agg(F.sum("partners").alias("partners"))
         linked = partners.join(reached, "doc_id", "left").drop("doc_id")
@@ -99,7 +99,7 @@ class JaccardJoin:
             "copies - 1 + coalesce(partners, 0) AS links",
         )
         # Between two stored tables, Spark can split the join of a set that has very many copies.
-        return members.join(materialize(outcome.where("links > 0")), "set_id", "left").selectExpr(
+        return members.join(settle(outcome.where("links > 0")), "set_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(component, doc_id) AS component_id",
@@ -117,7 +117,7 @@ class JaccardJoin:
             F.every(F.col("component_id") != F.col("doc_id")).alias("goes"),
             F.sum("n_rows").alias("n_rows"),
         )
-        special = materialize(fates.where("goes OR n_rows > 1"))
+        special = settle(fates.where("goes OR n_rows > 1"))
 
         def matching(ids: DataFrame, how: str) -> DataFrame:
             ids = broadcast_if_small(ids.select(F.col("id").alias(id_col)))
@@ -170,7 +170,7 @@ class JaccardJoin:
         # The smallest possible partner has the shortest extension, and so the fewest matches.
         allowed = size - overlap + F.floor(size / _EXTENSION) - F.floor(overlap / _EXTENSION)
         counted = sets.join(unmatched, "set_id", "left")
-        return materialize(counted.where(F.zeroifnull("count") <= allowed).drop("count"))
+        return settle(counted.where(F.zeroifnull("count") <= allowed).drop("count"))
 
     def _prefixed(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets with their shared ``shingles``, those shingles' ``prefixes``, and an ``anchor``.
@@ -182,7 +182,7 @@ class JaccardJoin:
         whole = self._shingled(texts, lambda size: size)
         postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
         counts = postings.groupBy("shingle").count().where("count > 1")
-        tiers = materialize(counts.select("shingle", F.log2("count").cast("byte").alias("tier")))
+        tiers = settle(counts.select("shingle", F.log2("count").cast("byte").alias("tier")))
         shared = (
             postings.join(tiers, "shingle")
             .repartition("set_id")
@@ -193,7 +193,7 @@ class JaccardJoin:
             .select(*tiles.SET_FACTS, "overlap", "shared.shingle", "shared.tier")
         )
         mark = partial(tiles.mark_prefixes, orders=self.orders)
-        return materialize(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
+        return settle(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
 
     def _blocks(self, sets: DataFrame) -> DataFrame:
         """``block, sets``: the sets of one anchor, dealt into as many blocks as the limits ask."""
@@ -202,7 +202,7 @@ class JaccardJoin:
         )
         crowded = sets.groupBy("anchor").agg(F.ceil(needed).alias("parts")).where("parts > 1")
         member = F.struct(*tiles.SET_FACTS, "shingles", "prefixes")
-        return materialize(
+        return settle(
             sets.join(broadcast_if_small(crowded), "anchor", "left")
             .groupBy("anchor", F.pmod("set_id", "parts"))
             .agg(F.min("set_id").alias("block"), F.collect_list(member).alias("sets"))
@@ -220,6 +220,6 @@ class JaccardJoin:
             .agg(F.expr("bit_or(first_orders & second_orders)").alias("orders"))
             .where(F.col("orders") == (1 << self.orders) - 1)
         )
-        across = materialize(pairs).join(blocks.toDF("first", "left"), "first")
+        across = settle(pairs).join(blocks.toDF("first", "left"), "first")
         across = across.join(blocks.toDF("second", "right"), "second").select("left", "right")
         return across.union(blocks.where("size(sets) > 1").select("sets", F.slice("sets", 1, 0)))

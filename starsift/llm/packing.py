@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import column, lists_of, offsets_of, owners_of, slices, utf8
 from starsift.llm.packing_plan import plan_windows
+from starsift.llm.steps import settle
 from starsift.llm.tokens import ID_TYPE, JsonTokenizer
 from starsift.models.sharing import Shared
-from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import broadcast_if_small, table_of
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -85,7 +85,7 @@ class Packer:
         """
         capacity = self.window // self.step
         size = F.least(F.ceil(F.col("length") / self.step), F.lit(capacity)).alias("size")
-        sized = materialize(pieces.select(F.struct("*").alias("piece"), size))
+        sized = settle(pieces.select(F.struct("*").alias("piece"), size))
         histogram = np.zeros(capacity + 1, np.int64)
         for steps, count in sized.groupBy("size").count().collect():
             histogram[steps] = count
@@ -109,9 +109,9 @@ class Packer:
         ``input_ids`` is padded to the window with ``pad_id``, unless ``n_tokens`` is a power of two
         and so suits a shorter batch as it is. Whole windows are never shuffled.
         """
-        stored = materialize(pieces.withColumn("key", F.monotonically_increasing_id()))
+        stored = settle(pieces.withColumn("key", F.monotonically_increasing_id()))
         places = self.place(stored.select("key", "doc_id", "start", "length"))
-        places = broadcast_if_small(materialize(places.select("key", "sequence_id", "offset")))
+        places = broadcast_if_small(places.select("key", "sequence_id", "offset"))
         placed = stored.join(places, "key")
 
         piece = F.struct("offset", "doc_id", "start", "length", "ids")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import column, offsets_of, owners_of, slices
 from starsift.llm.sentences import Sentences
+from starsift.llm.steps import settle
 from starsift.llm.words import distinct, run_starts, scramble
-from starsift.sources.scratch import materialize
-from starsift.sources.small_tables import broadcast_if_small
+from starsift.sources.small_tables import BROADCAST_LIMIT, is_small
 
 _HASH = ["high", "low"]
 
@@ -70,7 +70,9 @@ class SpanDeduplicator:
         rows = docs.select(column(id_col).cast("long"), column(text), F.struct(*others))
         rows = rows.toDF("doc_id", "text", "others")
 
-        repeats = broadcast_if_small(materialize(self._repeats(rows.drop("others"))))
+        repeats = settle(self._repeats(rows.drop("others")))
+        if is_small(repeats, BROADCAST_LIMIT):
+            repeats = F.broadcast(repeats)
         marked = rows.join(repeats, "doc_id", "left").select("others", "text", "repeats")
         schema = marked.drop("repeats").schema.toNullable()
         cut = marked.mapInArrow(self._cut, schema.add(replaced[0], "long").add(replaced[1], "long"))
@@ -83,7 +85,7 @@ class SpanDeduplicator:
         spans = identified.mapInArrow(self._hashes, "doc_id long, high long, low long")
         seen = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
         # Once stored, this side lets Spark split the join for a passage in very many documents.
-        repeated = materialize(seen.where("n > 1").drop("n"))
+        repeated = settle(seen.where("n > 1").drop("n"))
         later = spans.join(repeated, _HASH).where("doc_id > first")
         return later.groupBy("doc_id").agg(F.collect_set("high").alias("repeats"))
 
