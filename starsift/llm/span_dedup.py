@@ -50,7 +50,7 @@ class SpanDeduplicator:
 
     sentences: int = 3
     min_bytes: int = 80
-    ample_bytes: int = 160
+    ample_bytes: int = 120
 
     def __post_init__(self):
         if min(self.sentences, self.min_bytes, self.ample_bytes) < 1:
