@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from starsift.llm import jaccard_tiles as tiles
 from starsift.llm.batches import annotate, column, lists_of, offsets_of
 from starsift.llm.components import connected_components
-from starsift.llm.words import Words, distinct
 from starsift.llm.steps import settle
+from starsift.llm.words import Words, distinct
 from starsift.sources.small_tables import broadcast_if_small
 
 # The first filter's prefix is longer than needed by one shingle in this many, and asks for as many
@@ -76,6 +76,29 @@ class JaccardJoin:
         with ``n_rows`` above 1; different texts under one id get a row each. Rows without an id
         take no part, and other columns are ignored.
         """
+        return self._join(docs, id_col, text, self._all_links)
+
+    def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+        """One row, with all its columns, of the first document of each component.
+
+        Rows without an id all stay. As links are not counted here, a large group of near copies
+        costs about as much as its size, not as its square.
+        """
+        found = self._join(docs, id_col, text, self._spanning_links)
+        fates = found.groupBy(F.col("doc_id").alias("id")).agg(
+            F.every(F.col("component_id") != F.col("doc_id")).alias("goes"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        special = settle(fates.where("goes OR n_rows > 1"))
+
+        def matching(ids: DataFrame, how: str) -> DataFrame:
+            ids = broadcast_if_small(ids.select(F.col("id").alias(id_col)))
+            return docs.join(ids, id_col, how).select(*map(column, docs.columns))
+
+        repeated = matching(special.where("NOT goes"), "left_semi").dropDuplicates([id_col])
+        return matching(special, "left_anti").union(repeated)
+
+    def _join(self, docs: DataFrame, id_col: str, text: str, find_links: Callable) -> DataFrame:
         docs = docs.select(column(id_col).cast("long").alias("doc_id"), column(text).alias("text"))
         docs = docs.where("doc_id IS NOT NULL")
         rows = self._shingled(docs, lambda size: 0).drop("shingles")
@@ -86,13 +109,9 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
 
-        blocks = self._blocks(self._prefixed(docs, self._screened(docs, sets)))
-        verify = partial(tiles.link, threshold=self._fraction, orders=self.orders)
-        links = settle(self._tiles(blocks).mapInArrow(verify, tiles.LINK_SCHEMA))
-        reached = connected_components(links.select("doc_id", "root")).toDF("doc_id", "component")
+        links = find_links(self._prefixed(docs, self._screened(docs, sets)))
         partners = links.groupBy("set_id", "doc_id").agg(F.sum("partners").alias("partners"))
-        linked = partners.join(reached, "doc_id", "left").drop("doc_id")
-
+        linked = partners.join(_reached(links), "doc_id", "left").drop("doc_id")
         outcome = sets.join(linked, "set_id", "left").selectExpr(
             "set_id",
             "coalesce(component, doc_id) AS component",
@@ -107,25 +126,6 @@ class JaccardJoin:
             "n_rows",
         )
 
-    def deduplicate(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-        """One row, with all its columns, of the first document of each component.
-
-        Rows without an id all stay.
-        """
-        found = self.components(docs, id_col, text)
-        fates = found.groupBy(F.col("doc_id").alias("id")).agg(
-            F.every(F.col("component_id") != F.col("doc_id")).alias("goes"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-        special = settle(fates.where("goes OR n_rows > 1"))
-
-        def matching(ids: DataFrame, how: str) -> DataFrame:
-            ids = broadcast_if_small(ids.select(F.col("id").alias(id_col)))
-            return docs.join(ids, id_col, how).select(*map(column, docs.columns))
-
-        repeated = matching(special.where("NOT goes"), "left_semi").dropDuplicates([id_col])
-        return matching(special, "left_anti").union(repeated)
-
     @property
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -195,23 +195,63 @@ class JaccardJoin:
         mark = partial(tiles.mark_prefixes, orders=self.orders)
         return settle(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
 
-    def _blocks(self, sets: DataFrame) -> DataFrame:
-        """``block, sets``: the sets of one anchor, dealt into as many blocks as the limits ask."""
+    def _all_links(self, sets: DataFrame) -> DataFrame:
+        return self._verified(self._tiles(self._blocks(sets)))
+
+    def _spanning_links(self, sets: DataFrame) -> DataFrame:
+        """Enough links to give the same components as all of them.
+
+        The blocks of a crowded anchor first meet just one of their number. Sets which that joins
+        into a large component are gathered anew, and never compared with each other again.
+        """
+        crowded = settle(self._crowded(sets))
+        if crowded.isEmpty():
+            return self._all_links(sets)
+        blocks = self._blocks(sets.join(crowded, "anchor", "left_semi"))
+        firsts = blocks.groupBy("anchor").agg(F.min("block").alias("block"))
+        hubs = settle(blocks.join(firsts, "block", "left_semi"))
+        spokes = blocks.alias("own").join(hubs.alias("hub"), "anchor")
+        spokes = spokes.where("own.block != hub.block").select("own.sets", "hub.sets")
+        early = self._verified(self._tiles(hubs).union(spokes))
+
+        reached = _reached(early)
+        large = reached.groupBy("component").count().where(F.col("count") > self.block_sets)
+        joined = settle(reached.join(settle(large), "component", "left_semi"))
+        known = sets.join(joined, "doc_id", "left")
+        regrouped = known.withColumn("anchor", F.coalesce("component", "anchor"))
+        return early.union(self._verified(self._tiles(self._blocks(regrouped, "component"))))
+
+    def _crowded(self, sets: DataFrame) -> DataFrame:
+        """The anchors whose sets need more than one block, and how many ``parts``."""
         needed = F.greatest(
             F.count("*") / self.block_sets, F.sum(F.size("prefixes")) / self.block_shingles
         )
-        crowded = sets.groupBy("anchor").agg(F.ceil(needed).alias("parts")).where("parts > 1")
+        return sets.groupBy("anchor").agg(F.ceil(needed).alias("parts")).where("parts > 1")
+
+    def _blocks(self, sets: DataFrame, shared_name: str = "NULL") -> DataFrame:
+        """``block, anchor, sets``: the sets of each anchor, dealt into blocks within the limits.
+
+        Blocks that need not meet have the same ``shared_name`` for their ``block``.
+        """
         member = F.struct(*tiles.SET_FACTS, "shingles", "prefixes")
+        name = F.coalesce("shared_name", F.min("set_id")).alias("block")
         return settle(
-            sets.join(broadcast_if_small(crowded), "anchor", "left")
-            .groupBy("anchor", F.pmod("set_id", "parts"))
-            .agg(F.min("set_id").alias("block"), F.collect_list(member).alias("sets"))
-            .select("block", "sets")
+            sets.join(broadcast_if_small(self._crowded(sets)), "anchor", "left")
+            .withColumn("shared_name", F.expr(shared_name).cast("long"))
+            .groupBy("anchor", "shared_name", F.pmod("set_id", "parts"))
+            .agg(name, F.collect_list(member).alias("sets"))
+            .select("block", "anchor", "sets")
         )
 
     def _tiles(self, blocks: DataFrame) -> DataFrame:
         """Each block on its own, and the pairs of blocks that pass the filter of every order."""
-        postings = blocks.mapInArrow(tiles.block_prefixes, tiles.POSTING_SCHEMA)
+        blocks = blocks.select("block", "sets")
+        postings = (
+            blocks.mapInArrow(tiles.block_prefixes, tiles.POSTING_SCHEMA)
+            .repartition("shingle")
+            .groupBy("block", "shingle")
+            .agg(F.bit_or("orders"))
+        )
         pairs = (
             postings.toDF("first", "shingle", "first_orders")
             .join(postings.toDF("second", "shingle", "second_orders"), "shingle")
@@ -223,3 +263,11 @@ class JaccardJoin:
         across = settle(pairs).join(blocks.toDF("first", "left"), "first")
         across = across.join(blocks.toDF("second", "right"), "second").select("left", "right")
         return across.union(blocks.where("size(sets) > 1").select("sets", F.slice("sets", 1, 0)))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        verify = partial(tiles.link, threshold=self._fraction, orders=self.orders)
+        return settle(pairs.mapInArrow(verify, tiles.LINK_SCHEMA))
+
+
+def _reached(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("doc_id", "root")).toDF("doc_id", "component")

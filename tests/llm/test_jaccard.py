@@ -72,6 +72,14 @@ def test_no_link_is_lost_or_invented(spark, join):
     assert outcome(join.components(documents(spark, texts.items()))) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_skipping_pairs_that_are_already_joined_keeps_the_same_documents(spark, threshold):
+    texts = drifting_families()
+    kept = JaccardJoin(threshold, block_sets=3).deduplicate(documents(spark, texts.items()))
+    firsts = {component for _, _, component, _ in brute_force(texts, round(100 * threshold))}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
 def test_the_job_agrees_with_brute_force(spark, medium_tables):
     expected = brute_force(stored(medium_tables, "documents", "text"))
     assert outcome(jobs.near_duplicate_components(spark, medium_tables)) == expected
