@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if that holds dots or backticks."""
@@ -46,17 +48,36 @@ def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with long texts.
+
+    Unless the session has a limit of its own, this lowers that on the bytes of an Arrow batch for
+    good. At Spark's default, the copies of one batch take hundreds of megabytes outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], by: int | str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in batches whose text column ``by`` holds ``limit`` bytes, plus one text at most."""
-    for batch in batches:
+    """The rows in batches of about ``limit`` bytes, most of which are in the text column ``by``."""
+    held, room = [], limit
+    for batch in filter(len, batches):
         _, offsets = utf8(batch[by])
+        offsets = offsets + np.linspace(0, batch.nbytes - offsets[-1], len(offsets))
         start = 0
         while start < len(batch):
-            end = min(int(np.searchsorted(offsets, offsets[start] + limit)), len(batch))
-            yield batch.slice(start, end - start)
-            start = end
+            end = min(int(np.searchsorted(offsets, offsets[start] + room)), len(batch))
+            held.append(batch.slice(start, end - start))
+            room, start = room - (offsets[end] - offsets[start]), end
+            if room < 1:
+                yield pa.concat_batches(held)
+                held, room = [], limit
+    if held:
+        yield pa.concat_batches(held)
 
 
 def annotate(
@@ -92,7 +113,7 @@ def annotate(
             yield pa.record_batch(batch.columns[: len(names)] + arrays, names + added.names)
 
     numbered = rows.select(*[value.alias(f"c{i}") for i, value in enumerate(inputs)])
-    return numbered.mapInArrow(run, StructType(kept.toNullable().fields + added.fields))
+    return map_texts(numbered, run, StructType(kept.toNullable().fields + added.fields))
 
 
 def passing(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import column, lists_of, offsets_of, owners_of, slices, utf8
+from starsift.llm.batches import column, lists_of, map_texts, offsets_of, owners_of, slices, utf8
 from starsift.llm.packing_plan import plan_windows
 from starsift.llm.steps import settle
 from starsift.llm.tokens import ID_TYPE, JsonTokenizer
@@ -75,7 +75,7 @@ class Packer:
                 yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
         rows = docs.select(column(id_col).cast("long"), column(text)).toDF("doc_id", "text")
-        return rows.mapInArrow(pieces, PIECES)
+        return map_texts(rows, pieces, PIECES)
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add each piece's ``sequence_id``, counted from 0, and its ``offset`` there.

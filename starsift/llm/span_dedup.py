@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import column, offsets_of, owners_of, slices
+from starsift.llm.batches import column, map_texts, offsets_of, owners_of, slices
 from starsift.llm.sentences import Sentences
 from starsift.llm.steps import settle
 from starsift.llm.words import distinct, run_starts, scramble
@@ -75,14 +75,14 @@ class SpanDeduplicator:
             repeats = F.broadcast(repeats)
         marked = rows.join(repeats, "doc_id", "left").select("others", "text", "repeats")
         schema = marked.drop("repeats").schema.toNullable()
-        cut = marked.mapInArrow(self._cut, schema.add(replaced[0], "long").add(replaced[1], "long"))
+        cut = map_texts(marked, self._cut, schema.add(replaced[0], "long").add(replaced[1], "long"))
         own = [F.col("text") if name == text else F.col("others")[name] for name in names]
         return cut.select(*own, *replaced).toDF(*names, *replaced)
 
     def _repeats(self, docs: DataFrame) -> DataFrame:
         """Per document, the hashes of its spans that a document with a smaller id has too."""
         identified = docs.where("doc_id IS NOT NULL")
-        spans = identified.mapInArrow(self._hashes, "doc_id long, high long, low long")
+        spans = map_texts(identified, self._hashes, "doc_id long, high long, low long")
         seen = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
         # Once stored, this side lets Spark split the join for a passage in very many documents.
         repeated = settle(seen.where("n > 1").drop("n"))

@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starsift.llm.batches import cut_at, offsets_of, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 1_000
 
 _BYTES = np.arange(256)
@@ -42,7 +43,7 @@ class WordwiseEncoder:
         encode_words: Callable[[list[str]], Iterable[bytes]],
     ):
         self._cuts, self._encode_words = cuts, encode_words
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between which each text's lie."""
@@ -51,19 +52,25 @@ class WordwiseEncoder:
         cuts[borders] = True
         cuts = np.flatnonzero(cuts)
         encoded = cut_at(data, cuts).dictionary_encode()
-        words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        spelled = list(map(self._known.get, words))
-        new = [position for position, ids in enumerate(spelled) if ids is None]
-        for position, ids in zip(new, self._encode_words([words[at] for at in new]), strict=True):
-            spelled[position] = ids
-            if len(ids) <= 16 * ID_TYPE.itemsize:
-                self._known[words[position]] = ids
-        ids, offsets = utf8(pa.array(spelled, pa.large_binary()).take(encoded.indices))
+        ids, offsets = utf8(self._spellings(encoded.dictionary).take(encoded.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
+    def _spellings(self, words: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Common words are met early, so the older half is the one to keep.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = list(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        return self._ids.take(places)
+
 
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library that adds no special tokens and truncates nothing.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.llm.batches import SLICE_BYTES, column, slices
+from starsift.llm.batches import SLICE_BYTES, column, map_texts, slices
 from starsift.llm.warc_records import Record, gzip_record, salvage
 from starsift.sources import filesystem
 from starsift.sources.scratch import materialize
@@ -69,7 +69,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, uri=filesystem.uri(spark, folder), date=date, level=level)
     marked = rows.join(originals, "digest", "left")
-    return materialize(marked.mapInArrow(write, "file string, records long, bytes long"))
+    return materialize(map_texts(marked, write, "file string, records long, bytes long"))
 
 
 def read_archives(
