@@ -70,7 +70,8 @@ def test_metrics_of_stored_predictions(spark, tables):
         (POSITIVE, 2 / 3, 2 / 3, pytest.approx(2 / 3), 3),
     ]
     errors = [(NEUTRAL, POSITIVE, 1), (POSITIVE, NEGATIVE, 1)]
-    cells = rows_of(evaluation.confusion_matrix(spark, tables))
+    matrix = evaluation.confusion_matrix(spark, tables)
+    cells = rows_of(matrix.select("true_label", "pred_label", "reviews"))
     assert len(cells) == 9
     filled = [cell for cell in cells if cell[2]]
     assert filled == [(NEGATIVE, NEGATIVE, 1), *errors, (POSITIVE, POSITIVE, 2)]
