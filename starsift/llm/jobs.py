@@ -81,15 +81,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
     codec = PieceCodec(vocabulary_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_texts(spark, data_dir, "documents")
-    digested = docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
-    restored = F.xxhash64(codec.decode(spark, "piece_ids")) == F.col("digest")
-    return codec.encode(digested, keep=["doc_id", "digest"]).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        restored.alias("round_trip"),
-    )
+    encoded = codec.encode(read_texts(spark, data_dir, "documents"), keep=["doc_id"], verify=True)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

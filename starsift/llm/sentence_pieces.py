@@ -43,19 +43,26 @@ class PieceCodec:
             raise ValueError(f"{path} is neither a unigram nor a byte-pair model")
 
     def encode(
-        self, docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None
+        self,
+        docs: DataFrame,
+        text: str = "text",
+        keep: Sequence[str] | None = None,
+        verify: bool = False,
     ) -> DataFrame:
         """The columns ``keep`` (default: all) and each row's ``piece_ids``, replacing any others.
 
         A null or empty text has none. A character without a piece becomes its UTF-8 bytes, or the
         unknown piece if the model has no bytes. The names of control pieces are ordinary text.
+        With ``verify``, ``round_trip`` tells whether the ids decode to exactly the text.
         """
         shared = Shared(docs.sparkSession, self)
 
         def compute(texts: pa.Array) -> tuple:
-            return (shared.value._encode(texts),)
+            ids = shared.value._encode(texts)
+            return (ids, pc.equal(shared.value._decode(ids), texts)) if verify else (ids,)
 
-        return annotate(docs, text, compute, "piece_ids array<int>", keep)
+        schema = "piece_ids array<int>" + (", round_trip boolean" if verify else "")
+        return annotate(docs, text, compute, schema, keep)
 
     def decode(self, spark: SparkSession, piece_ids: Column | str) -> Column:
         """The text of a column of id lists, as the model normalised it; null gives the empty one.
