@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import annotate, column, passing, utf8
 from starsift.models.sharing import Shared
-from starsift.operators.ranking import top_k
 from starsift.sources.scratch import materialize
 from starsift.sources.small_tables import SizeLimit, collect_if_small, table_of
 from starsift.sources.store import Saveable
@@ -31,6 +30,8 @@ PREDICTION = "lang_pred string, score double, accepted boolean"
 # are compressed in chunks and the sizes added up.
 _CHUNK_BYTES = 4096
 _COMPRESSION_LEVEL = 6
+# A few words would be stored as they are, with any dictionary. This makes compressing them pay.
+_FILLER = b" " * 64
 _MODEL_LIMIT = SizeLimit(rows=2_000, bytes=256 << 20)
 
 
@@ -60,10 +61,12 @@ class LanguageIdentifier(Saveable):
             docs.select(column(lang).cast("string").alias("lang"), column(text).alias("text"))
             .select("lang", F.substring("text", start, excerpt_chars).alias("excerpt"))
             .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-            .distinct()
+            .withColumn("draw", F.xxhash64("excerpt"))
         )
-        sample = top_k(pool, excerpts, [F.xxhash64("excerpt"), F.col("excerpt")], by=["lang"])
-        ordered = F.sort_array(F.collect_list(F.struct("rank", "excerpt")))["excerpt"]
+        # Each place in the sample goes to the lowest draw, so no language meets in one task.
+        places = pool.groupBy("lang", F.pmod("draw", F.lit(excerpts)))
+        sample = places.agg(F.min(F.struct("draw", "excerpt")).alias("drawn"))
+        ordered = F.sort_array(F.collect_list("drawn"))["excerpt"]
         content = F.lower(F.array_join(ordered, " ")).cast("binary").alias("content")
         return cls._from_table(materialize(sample.groupBy("lang").agg(content)))
 
@@ -129,7 +132,8 @@ class LanguageIdentifier(Saveable):
         for row in np.flatnonzero(lettered):
             for start in range(offsets[row], offsets[row + 1], _CHUNK_BYTES):
                 owners.append(row)
-                chunks.append(data[start : min(start + _CHUNK_BYTES, offsets[row + 1])].data)
+                chunk = data[start : min(start + _CHUNK_BYTES, offsets[row + 1])]
+                chunks.append(_FILLER + chunk.tobytes())
         sizes = np.ones((len(self._compressors), len(texts)))
         for own, compressor in zip(sizes, self._compressors):
             np.add.at(own, owners, [len(compressor.compress(chunk)) for chunk in chunks])
