@@ -85,9 +85,10 @@ class EditEmbedding:
         """Per document ``doc_id, fingerprint, class_id``, the smallest id reachable by links.
 
         Two documents link if they share a band and their edit distance is at most
-        ``1 - similarity`` of the longer one's length. No link is false, but the more edits there
-        are, the likelier the bands miss one. Equal texts always link, null or empty ones too.
-        Repeated rows count once, rows without an id take no part, and other columns are ignored.
+        ``1 - similarity`` of the longer one's length. No link is false, but the bands can miss one:
+        by default they find nine in ten pairs with an edit per hundred characters, and half of
+        those with two. Equal texts always link, null or empty ones too. Repeated rows count once,
+        rows without an id take no part, and other columns are ignored.
         """
         texts = docs.select(column(id_col).cast("long"), F.coalesce(column(text), F.lit("")))
         texts = texts.toDF("doc_id", "text").where("doc_id IS NOT NULL")

@@ -1,7 +1,6 @@
 """The piece search against the ``sentencepiece`` package, brute force and round trips."""
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
