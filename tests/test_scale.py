@@ -170,7 +170,7 @@ def test_no_filter_cuts_the_texts_a_second_time(spark, small_tables, large_input
 def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, large_input, monkeypatch, job):
     forbid_broadcasts(monkeypatch)
     # Storing a summary would hide its plan.
-    monkeypatch.setattr(small_tables, "materialize", lambda df: df)
+    monkeypatch.setattr("starsift.sources.small_tables.materialize", lambda df: df)
     assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[job](spark, small_tables)))
 
 
