@@ -54,10 +54,17 @@ def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) ->
     Unless the session has a limit of its own, this lowers that on the bytes of an Arrow batch for
     good. At Spark's default, the copies of one batch take hundreds of megabytes outside the heap.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Python workers are reused, and their allocators hold on to what earlier tasks needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return function(batches)
+
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, 2 * SLICE_BYTES)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def slices(
