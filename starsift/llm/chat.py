@@ -41,7 +41,8 @@ class ChatTemplate:
     def escape(self, text: Column | str) -> Column:
         """The text without any control string."""
         controls = "|".join(map(re.escape, self.controls))
-        return F.regexp_replace(text, rf"(?s)(?=\\|{controls}).", r"$0\\")
+        firsts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        return F.regexp_replace(text, rf"(?s)(?=[\\{firsts}])(?=\\|{controls}).", r"$0\\")
 
     def unescape(self, text: Column | str) -> Column:
         """The inverse of :meth:`escape`."""
@@ -74,6 +75,7 @@ def expand(
 
     An example is one row, unless its conversation runs past ``turns_per_part`` turn numbers. It
     then comes in rows to be joined in the order of ``part``, so no row or group holds more turns.
+    ``last_part`` is the conversation's; where it is 0, all its examples lie in one partition.
 
     Null roles and texts are empty. Turns without a number come first, those with the same number
     go by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
@@ -83,10 +85,10 @@ def expand(
     beyond = turns.where(F.col("turn") >= turns_per_part).groupBy(F.col("conv_id").alias("long_id"))
     long_ones = broadcast_if_small(beyond.agg(F.max(part).alias("last_part")))
     turns = turns.select("conv_id", part, "turn", "role", "text")
-    turns = turns.join(long_ones, F.expr("conv_id <=> long_id"), "left")
+    turns = turns.join(long_ones, F.expr("conv_id <=> long_id"), "left").fillna({"last_part": 0})
 
     def targets(parts: DataFrame) -> DataFrame:
-        is_last = (F.col("part") == F.zeroifnull("last_part")) & F.col("ends_part")
+        is_last = (F.col("part") == F.col("last_part")) & F.col("ends_part")
         return (
             parts.select("*", F.inline("turns"))
             .withColumns({"example": F.struct("part", "position"), "is_last": is_last})
@@ -102,10 +104,11 @@ def expand(
         F.greatest(loss_end - F.col("text_length"), F.lit(0)).alias("loss_start"),
         loss_end.alias("loss_end"),
         "is_last",
+        "last_part",
     )
     later = targets(_parts(turns.where("part > 0"), template))
     earlier = _parts(turns.where("part < last_part"), template).select("conv_id", "part", "text")
-    contexts = later.selectExpr("conv_id AS own_id", "example", "is_last").join(
+    contexts = later.selectExpr("conv_id AS own_id", "example", "is_last", "last_part").join(
         earlier, F.expr("own_id <=> conv_id AND part < example.part")
     )
     untrained = contexts.drop("own_id").withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})
