@@ -89,6 +89,9 @@ class EditEmbedding:
         by default they find nine in ten pairs with an edit per hundred characters, and half of
         those with two. Equal texts always link, null or empty ones too. Repeated rows count once,
         rows without an id take no part, and other columns are ignored.
+
+        A bucket of near copies costs as much as its size. Texts that share a band without being
+        near, as through a long common opening, are all compared with each other.
         """
         texts = docs.select(column(id_col).cast("long"), F.coalesce(column(text), F.lit("")))
         texts = texts.toDF("doc_id", "text").where("doc_id IS NOT NULL")
