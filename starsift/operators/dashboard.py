@@ -43,14 +43,17 @@ def build_dashboard(
     words = term_frequencies(reviews.dropna(subset=label), label, text_col, stop_words)
     measured = reviews.dropna(subset=length_label)
     lengths = box_stats(measured, length_label, word_count(F.col(text_col)))
-    shares = label_shares(reviews, label)
+    shares, comparisons = label_shares(reviews, label), []
+    if len(present) == 2:
+        pairs = compute_once(metrics.label_pairs(reviews, true_col, pred_col))
+        shares = label_shares(pairs, "pred_label", "reviews").withColumnRenamed("pred_label", label)
+        comparisons = _comparisons(pairs)
     sections = [
         reports.measures(shares, "distribution", label, ["reviews", "percent"]),
         reports.cells(words, F.lit("words"), F.col(label), F.col("word"), F.col("weight")),
         reports.measures(lengths, "word_count", length_label, reports.BOX_METRICS),
+        *comparisons,
     ]
-    if len(present) == 2:
-        sections += _comparisons(compute_once(metrics.label_pairs(reviews, true_col, pred_col)))
     examples = examples_per_label(reviews, label, id_col, text_col)
     return Dashboard(reports.combine(sections), examples)
 

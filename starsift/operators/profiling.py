@@ -43,9 +43,10 @@ def sentiment_distribution(labelled: DataFrame, text_col: str = "review_text") -
     )
 
 
-def label_shares(df: DataFrame, label: str) -> DataFrame:
-    """Count and percentage of each label that occurs, among the rows that have one."""
-    counts = df.dropna(subset=label).groupBy(label).agg(F.count("*").alias("reviews"))
+def label_shares(df: DataFrame, label: str, weight: str | None = None) -> DataFrame:
+    """Count and percentage of each label that occurs. A row may stand for ``weight`` reviews."""
+    reviews = F.sum(weight) if weight else F.count("*")
+    counts = df.dropna(subset=label).groupBy(label).agg(reviews.alias("reviews"))
     total = counts.agg(F.sum("reviews")).scalar()
     return counts.withColumn("percent", 100 * F.col("reviews") / total)
 

@@ -117,6 +117,35 @@ def test_words_and_products(spark, tables):
     assert complaints.select("word", "reviews").collect() == [("bad", 2), ("lid", 2), ("hinge", 1)]
 
 
+def test_the_ensemble_report_and_the_product_summary(spark, tables):
+    report = evaluation.evaluate_ensemble(spark, tables).where("kind IN ('accuracy', 'class')")
+    perfect = [("accuracy", "all", 2), ("class", NEGATIVE, 1), ("class", POSITIVE, 1)]
+    assert rows_of(report) == [(kind, label, 1, 1, 1, support) for kind, label, support in perfect]
+    confidence = pytest.approx(math.exp(0.9) / (2 + math.exp(0.9)))
+    assert rows_of(products.product_sentiment_summary(spark, tables)) == [
+        (1, 3, 2, 0, 1, 2, 0, 1, 0, confidence),
+        (2, 1, 0, 1, 0, 0, 0, 1, 0, confidence),
+    ]
+
+
+def test_phrases_and_months(spark, tmp_path):
+    late = datetime(2022, 1, 31, 23, tzinfo=UTC)
+    kinds = [("red lid", "5"), ("blue box", "5"), ("leaks", "1")]
+    reviews = [(i, 1, "a,a, b", None, *kinds[i % 3], late if i < 4 else None) for i in range(60)]
+    folder = write_tables(tmp_path, product_reviews=reviews)
+    # Of 80 words, 20 begin the pair, where chance would give 5.
+    score = pytest.approx(2 * (20 * math.log(20 / 5) + 60 * math.log(60 / 45)))
+    assert rows_of(profile.label_collocations(spark, folder)) == [
+        (POSITIVE, "blue", "box", 20, score),
+        (POSITIVE, "red", "lid", 20, score),
+    ]
+    assert rows_of(products.category_monthly_sentiment(spark, folder)) == [
+        (category, date(2022, 1, 1), 4, 1, 0, 3, 0.25) for category in (" b", "a")
+    ]
+    suggested = rows_of(evaluation.suggest_rule_phrases(spark, folder, count=1))
+    assert [row[:2] for row in suggested] == [(NEGATIVE, "leaks"), (POSITIVE, "blue")]
+
+
 def test_box_plots_agree_with_numpy(spark, small_tables):
     counts = defaultdict(list)
     labels = text.label_ratings(spark, small_tables).select("review_id", "sentiment")
