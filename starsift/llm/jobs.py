@@ -54,6 +54,19 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return resolved.select("page_id", *facts, "record_type", "refers_to", "url")
 
 
+def salvage_archives(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recover what can be read of a folder of WARC files, and report the damage to each.
+
+    Records and gaps are stored together as ``entries``, and the gaps alone as ``quarantine``.
+    """
+    store = Store.open(spark, output_dir, "salvage")
+    entries = store.write("entries", warc.read_archives(spark, archive_dir))
+    store.write("quarantine", warc.gaps(entries))
+    return warc.damage_report(entries)
+
+
 def judge_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every document by rules that the labels prove to reject few good ones per language.
 

@@ -108,6 +108,25 @@ def gaps(entries: DataFrame) -> DataFrame:
     return entries.where("reason IS NOT NULL").select("file", "offset", "length", "reason")
 
 
+def damage_report(entries: DataFrame) -> DataFrame:
+    """Per ``file`` its sound ``records``, ``gaps``, ``quarantined_bytes`` and ``orphans``.
+
+    An orphan is a sound revisit whose response is in none of the files, so that its page has to be
+    fetched again. An empty file has no row.
+    """
+    revisit = F.col("record_type") == "revisit"
+    totals = entries.groupBy("file").agg(
+        F.count_if(F.isnull("reason")).alias("records"),
+        F.count("reason").alias("gaps"),
+        F.zeroifnull(F.sum("length")).alias("quarantined_bytes"),
+    )
+    wanted = entries.where(revisit).groupBy("file", "refers_to_record").count()
+    present = entries.where(~revisit).select(F.col("record_id").alias("refers_to_record"))
+    lost = wanted.join(present, "refers_to_record", "left_anti")
+    orphans = lost.groupBy("file").agg(F.sum("count").alias("orphans"))
+    return totals.join(orphans, "file", "left").fillna(0, "orphans")
+
+
 def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     """Give revisits the columns ``inherited`` of their response, and its page as ``refers_to``.
 

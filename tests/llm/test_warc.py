@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from starsift.llm import jobs, warc
 from starsift.llm.warc_records import Gap, Record, gzip_record, salvage
+from starsift.sources.store import Store
 from tests.llm.corpus import by_id, documents, prose, stored
 from tests.support import rows_of
 
@@ -118,9 +119,25 @@ def test_the_quarantine_log_names_file_and_bytes(spark, tmp_path):
     assert file.endswith("torn.warc.gz") and gap == [len(MEMBERS[0]), 4, "no version line"]
 
 
+def test_salvaging_reports_revisits_whose_response_is_lost(spark, tmp_path):
+    def member(kind: str, field: str, name: str) -> bytes:
+        return gzip_record({"WARC-Type": kind, field: name}, PAYLOADS[0], 6)
+
+    lost, sound = (member("response", "WARC-Record-ID", name) for name in "ab")
+    revisits = [member("revisit", "WARC-Refers-To", name) for name in "aab"]
+    (crawl := tmp_path / "crawl").mkdir()
+    (crawl / "1.warc.gz").write_bytes(lost[:90] + sound)
+    (crawl / "2.warc.gz").write_bytes(b"".join(revisits))
+    report = jobs.salvage_archives(spark, str(crawl), str(tmp_path / "saved"))
+    assert [row[1:] for row in sorted(report.collect())] == [(1, 1, 90, 0), (3, 0, 0, 2)]
+    saved = Store(spark, str(tmp_path / "saved"))
+    assert [saved.read(name).count() for name in ("entries", "quarantine")] == [5, 1]
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     assert warc.write_archives(documents(spark, [], PAGES), str(tmp_path)).count() == 0
     assert warc.read_archives(spark, str(tmp_path)).count() == 0
+    assert jobs.salvage_archives(spark, str(tmp_path)).count() == 0
 
 
 def test_the_job_reads_back_every_page(spark, medium_tables):
