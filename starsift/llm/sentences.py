@@ -1,6 +1,6 @@
 """Sentence boundaries in a batch of texts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -37,7 +37,7 @@ class Sentences:
     def of(cls, texts: pa.Array) -> Self:
         """Split texts, none of which is null."""
         data, borders = utf8(texts)
-        blank = (data == 32) | (data - 9 < 5)
+        blank = _blank(data)
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
         marked = np.setdiff1d(_after(padded, END_MARKS), borders)
         marked = np.concatenate([marked, _after(padded, CLOSERS, marked)])
@@ -49,6 +49,15 @@ class Sentences:
         offsets = np.searchsorted(ink_starts, ink_borders)
         return cls(data, borders, visible[ink_starts], data[~blank], ink_starts, offsets)
 
+    def by_word(self) -> Self:
+        """The same texts, cut before every word as well."""
+        visible = np.append(np.flatnonzero(~_blank(self.data)), len(self.data))
+        opens = np.diff(visible, prepend=0) > 1
+        opens[self.ink_starts] = True
+        ink_starts = np.flatnonzero(opens)
+        offsets = np.searchsorted(ink_starts, self.ink_starts[self.offsets])
+        return replace(self, starts=visible[ink_starts], ink_starts=ink_starts, offsets=offsets)
+
     def texts(self) -> pa.Array:
         """The sentences as strings."""
         return cut_at(self.data, self.starts)
@@ -70,6 +79,10 @@ class Sentences:
         return cut_at(self.data[stays], self.borders - lost)
 
 
+def _blank(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | (data - 9 < 5)
+
+
 def _after(padded: np.ndarray, characters: str, among: np.ndarray | None = None) -> np.ndarray:
     """The positions just behind any of ``characters``; with ``among``, if they start there."""
     found = []

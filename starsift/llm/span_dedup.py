@@ -18,10 +18,13 @@ from starsift.llm.words import distinct, run_starts, scramble
 from starsift.sources.small_tables import BROADCAST_LIMIT, is_small
 
 _HASH = ["high", "low"]
+# The few words next to a common passage often agree by chance, so fewer than this are never cut
+# out of a sentence.
+MIN_FRAGMENT_WORDS = 8
 
 
 class Spans(NamedTuple):
-    """Runs of sentences in reading order: their texts, bounds and the halves of 128-bit hashes."""
+    """Spans in reading order: their texts, bounds in words, and the halves of 128-bit hashes."""
 
     owner: np.ndarray
     first: np.ndarray
@@ -46,23 +49,30 @@ class SpanDeduplicator:
     meet by chance, so a run grows until it has ``min_bytes``; long ones do not, so a run of fewer
     counts once it has ``ample_bytes``. Spans grow both forwards and backwards from each sentence,
     which lets them reach either end of a repeated passage.
+
+    A passage pasted into the middle of a sentence may hold no such run. So the ``open_words`` words
+    from each sentence's start, and those up to its end, are spans too, and cut their part out of
+    the sentence in which they stop. That finds every repeated passage of twice as many words,
+    unless it lies wholly inside one sentence.
     """
 
     sentences: int = 3
     min_bytes: int = 80
     ample_bytes: int = 120
+    open_words: int = 25
 
     def __post_init__(self):
-        if min(self.sentences, self.min_bytes, self.ample_bytes) < 1:
-            raise ValueError("sentences, min_bytes and ample_bytes must be positive")
+        if min(self.sentences, self.min_bytes, self.ample_bytes, self.open_words) < 1:
+            raise ValueError("the sizes of spans must be positive")
 
     def apply(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """Every row, with its text shortened, ``n_sentences`` before and ``n_removed`` of them.
 
-        The first occurrence, which stays, is the earliest in the document with the smallest id.
-        What is not removed stays as it was written; a null text stays null, and a full copy becomes
-        empty. Rows that share an id do not shorten each other, and rows without one lose only their
-        own repeats. Other columns pass through, except any with the two new names.
+        A sentence counts as removed also if only a part of it goes. The first occurrence, which
+        stays, is the earliest in the document with the smallest id. What is not removed stays as it
+        was written; a null text stays null, and a full copy becomes empty. Rows that share an id do
+        not shorten each other, and rows without one lose only their own repeats. Other columns pass
+        through, except any with the two new names.
         """
         replaced = ("n_sentences", "n_removed")
         names = [name for name in docs.columns if name.lower() not in replaced]
@@ -89,7 +99,8 @@ class SpanDeduplicator:
         later = spans.join(repeated, _HASH).where("doc_id > first")
         return later.groupBy("doc_id").agg(F.collect_set("high").alias("repeats"))
 
-    def _spans(self, sentences: Sentences) -> Spans:
+    def _runs(self, sentences: Sentences) -> np.ndarray:
+        """The spans of whole sentences, as a row of their first sentences and one of their ends."""
         owner, ink = owners_of(sentences.offsets), sentences.ink_starts
         firsts, ends = np.arange(len(owner)), np.arange(len(owner)) + 1
 
@@ -103,19 +114,29 @@ class SpanDeduplicator:
         reach = np.minimum(reach, ahead(self.ample_bytes))
         back = np.minimum(ends - self.sentences, behind(self.min_bytes))
         back = np.maximum(back, behind(self.ample_bytes))
-        forwards = (firsts << 32 | reach)[reach <= sentences.offsets[owner + 1]]
-        backwards = (back << 32 | ends)[back >= sentences.offsets[owner]]
-        first, end = np.divmod(distinct(np.concatenate([forwards, backwards])), 1 << 32)
-
-        content = sentences.ink.data
-        bounds = zip(ink[first].tolist(), ink[end].tolist())
+        forwards = np.stack([firsts, reach])[:, reach <= sentences.offsets[owner + 1]]
+        backwards = np.stack([back, ends])[:, back >= sentences.offsets[owner]]
+        return np.hstack([forwards, backwards])
+
+    def _spans(self, sentences: Sentences, words: Sentences) -> Spans:
+        borders, owner = _first_words(sentences, words), owners_of(sentences.offsets)
+        run_firsts, run_ends = borders[self._runs(sentences)]
+        firsts = np.stack([borders[:-1], borders[1:] - self.open_words])
+        ends = firsts + self.open_words
+        fits = (firsts >= words.offsets[owner]) & (ends <= words.offsets[owner + 1])
+        packed = np.concatenate([run_firsts << 32 | run_ends, firsts[fits] << 32 | ends[fits]])
+        first, end = np.divmod(distinct(packed), 1 << 32)
+
+        content = words.ink.data
+        bounds = zip(words.ink_starts[first].tolist(), words.ink_starts[end].tolist())
         digests = b"".join([xxhash.xxh3_128_digest(content[start:stop]) for start, stop in bounds])
         halves = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
-        return Spans(owner[first], first, end, *halves)
+        return Spans(np.searchsorted(words.offsets, first, side="right") - 1, first, end, *halves)
 
     def _hashes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            spans = self._spans(Sentences.of(batch["text"].fill_null("")))
+            sentences = Sentences.of(batch["text"].fill_null(""))
+            spans = self._spans(sentences, sentences.by_word())
             columns = [batch["doc_id"].take(spans.owner), spans.high, spans.low]
             yield pa.record_batch(columns, ["doc_id", *_HASH]).filter(spans.first_in_text())
 
@@ -123,17 +144,21 @@ class SpanDeduplicator:
         for batch in slices(batches, "text"):
             texts, repeats = batch["text"].fill_null(""), batch["repeats"]
             sentences = Sentences.of(texts)
-            spans = self._spans(sentences)
+            words = sentences.by_word()
+            spans = self._spans(sentences, words)
             listed = owners_of(offsets_of(repeats.value_lengths().fill_null(0).to_numpy()))
             elsewhere = _within(listed, repeats.flatten().to_numpy())
             goes = np.isin(_within(spans.owner, spans.high), elsewhere) | ~spans.first_in_text()
 
             opened, closed = (
-                np.bincount(bound[goes], minlength=len(sentences.starts))
+                np.bincount(bound[goes], minlength=len(words.starts))
                 for bound in (spans.first, spans.end)
             )
-            removed = np.cumsum(opened - closed)[:-1] > 0
-            shortened = sentences.without(removed).cast(texts.type)
+            covered = np.cumsum(opened - closed)[:-1] > 0
+            borders = _first_words(sentences, words)
+            sizes = np.diff(borders)
+            removed = np.diff(offsets_of(covered)[borders]) >= np.minimum(sizes, MIN_FRAGMENT_WORDS)
+            shortened = words.without(covered & np.repeat(removed, sizes)).cast(texts.type)
             columns = {
                 "others": batch["others"],
                 "text": pc.if_else(batch["text"].is_valid(), shortened, None),
@@ -143,6 +168,11 @@ class SpanDeduplicator:
             yield pa.record_batch(columns)
 
 
+def _first_words(sentences: Sentences, words: Sentences) -> np.ndarray:
+    """The number of each sentence's first word, and last the number of all words."""
+    return np.searchsorted(words.ink_starts, sentences.ink_starts)
+
+
 def _within(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Keys that are equal only for equal hashes of the same text."""
     return hashes.view(np.uint64) ^ scramble(owners.view(np.uint64))

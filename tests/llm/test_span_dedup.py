@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from starsift.llm import jobs
 from starsift.llm.sentences import Sentences
-from starsift.llm.span_dedup import SpanDeduplicator
+from starsift.llm.span_dedup import MIN_FRAGMENT_WORDS, SpanDeduplicator
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of
 from tests.support import rows_of
 
@@ -27,16 +28,26 @@ def brute_force(texts: dict, dedup: SpanDeduplicator) -> dict:
             size, count = sum(map(len, ink[slice(*span)])), span[1] - span[0]
             return size >= dedup.ample_bytes or size >= dedup.min_bytes and count >= dedup.sentences
 
-        spans, removed = set(), set()
+        spans, covered = set(), set()
         for at in range(len(ink)):
             spans.add(next(filter(enough, ((at, end + 1) for end in range(at, len(ink)))), None))
             spans.add(next(filter(enough, ((first, at + 1) for first in range(at, -1, -1))), None))
-        for first, end in sorted(spans - {None}):
-            if (content := b"".join(ink[first:end])) in seen:
-                removed.update(range(first, end))
+        split = [re.findall(r"(?a)\S+\s*", sentence) for sentence in sentences]
+        words, borders = list(chain(*split)), [0, *accumulate(map(len, split))]
+        spans = {(borders[first], borders[end]) for first, end in spans - {None}}
+        for first in chain(borders, (border - dedup.open_words for border in borders)):
+            if 0 <= first <= len(words) - dedup.open_words:
+                spans.add((first, first + dedup.open_words))
+
+        for first, end in sorted(spans):
+            if (content := "".join(words_of("".join(words[first:end])))) in seen:
+                covered.update(range(first, end))
             seen.add(content)
-        kept = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
-        left[doc_id] = text and re.match(r"\s*", text, re.A)[0] + kept, len(ink), len(removed)
+        parts = [(covered.intersection(range(a, b)), b - a) for a, b in pairwise(borders)]
+        cuts = [part for part, size in parts if len(part) >= min(size, MIN_FRAGMENT_WORDS)]
+        removed = set(chain(*cuts))
+        kept = "".join(word for at, word in enumerate(words) if at not in removed)
+        left[doc_id] = text and re.match(r"\s*", text, re.A)[0] + kept, len(ink), len(cuts)
     return left
 
 
@@ -53,7 +64,7 @@ def test_sentences_do_not_depend_on_neighbouring_texts(texts):
     assert [sentences[a:b] for a, b in zip(found.offsets, found.offsets[1:])] == expected
 
 
-@pytest.mark.parametrize("dedup", [SpanDeduplicator(), SpanDeduplicator(2, 1, 10**9)])
+@pytest.mark.parametrize("dedup", [SpanDeduplicator(), SpanDeduplicator(2, 1, 10**9, 10**9)])
 def test_shuffled_sentences(spark, dedup):
     draw = random.Random(2)
     pool = [prose(seed, 1, length) for seed, length in enumerate([1, 1, 2, 4, 6, 9, 9, 14, 40])]
@@ -76,6 +87,27 @@ def test_a_common_passage_stays_only_where_it_came_first(spark, passage):
     assert all(found[i].text == f"{prose(i, 4)}\n{prose(1000 + i, 4)}" for i in range(2, 300))
 
 
+def test_a_passage_pasted_into_a_sentence_is_found_wherever_its_one_full_stop_lies(spark):
+    texts, own = {}, {}
+    for stop in range(1, 50):
+        passage = f"{prose(stop, 1, stop)} {prose(100 + stop, 1, 50 - stop)[:-1]}"
+        for doc_id in (stop, 100 + stop):
+            own[doc_id] = prose(1000 + doc_id, 3)[:-1], prose(2000 + doc_id, 3)
+            texts[doc_id] = f" {passage} ".join(own[doc_id])
+    found = by_id(SpanDeduplicator().apply(documents(spark, texts.items())))
+    for stop in range(1, 50):
+        later, (before, after) = found[100 + stop].text, own[100 + stop]
+        assert found[stop].text == texts[stop]
+        assert later.startswith(before) and later.endswith(after)
+        assert len(words_of(later)) <= len(words_of(texts[100 + stop])) - 25
+
+
+def test_words_that_agree_by_chance_next_to_a_passage_stay(spark):
+    passage, rests = prose(0, 4, 11), [f"It was the {prose(seed, 2)}" for seed in (1, 2)]
+    docs = documents(spark, enumerate(f"{passage} {rest}" for rest in rests))
+    assert by_id(SpanDeduplicator().apply(docs))[1].text == rests[1]
+
+
 def test_ids_that_are_null_or_repeat_and_columns_that_clash(spark):
     text = prose(1, 5)
     rows = [(text, key, "own", 9) for key in (1, 1, 2, None)]
