@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before and renew ``n_chars``. A document cut to nothing goes."""
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    left = SpanDeduplicator().apply(rows).where("n_removed = 0 OR n_removed < n_sentences")
+    left = SpanDeduplicator().apply(rows).where(r"n_removed = 0 OR text RLIKE r'\S'")
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = [renewed.get(name, F.col("rest")[name]) for name in docs.columns]
     return left.select(*columns).toDF(*docs.columns)
