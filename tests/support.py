@@ -54,10 +54,9 @@ def evaluate(spark, function, values) -> list:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-memory DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
