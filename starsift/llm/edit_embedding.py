@@ -107,11 +107,14 @@ class EditEmbedding:
         involved = broadcast_if_small(postings.select(F.col("node").alias("doc_id")).distinct())
         texts = settle(texts.join(involved, "doc_id", "left_semi").distinct())
 
-        # Each bucket's members meet its first one; only what that leaves apart is compared further.
-        links = _verified(postings.select("node", "other"), texts, similarity)
-        remaining = _still_apart(postings.where("node != other"), connected_components(links))
-        classes = connected_components(links.union(_verified(remaining, texts, similarity)))
-        named = firsts.join(classes, "node", "left")
+        # Near copies meet in many buckets, but one link joins them. So each text first meets only
+        # the earliest in its buckets, and later waves leave out what is in one class by then.
+        earliest = postings.groupBy("node").agg(F.min("other").alias("other"))
+        tried = _verified(earliest.where("node != other"), texts, similarity)
+        for wave in (_between_classes, _still_apart):
+            pairs = wave(postings, _classes(tried)).join(tried, ["node", "other"], "left_anti")
+            tried = tried.union(_verified(pairs, texts, similarity))
+        named = firsts.join(_classes(tried), "node", "left")
         named = settle(named.selectExpr("digest", "coalesce(component, node) AS class_id"))
         return members.join(named, "digest").select("doc_id", "fingerprint", "class_id")
 
@@ -167,25 +170,47 @@ def _tape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``node, other`` whose texts are within the edit distance."""
+    """The pairs ``node, other``, and whether their texts are near enough to be ``linked``."""
     allowed = f"cast(greatest(length(a), length(b)) * (1 - {similarity}BD) AS int)"
     return settle(
-        pairs.where("node != other")
-        .distinct()
-        .join(texts.toDF("other", "b"), "other")
+        pairs.join(texts.toDF("other", "b"), "other")
         .join(texts.toDF("node", "a"), "node")
-        .withColumn("linked", is_within("a", "b", F.expr(allowed)))
-        .where("linked")
-        .select("node", "other")
+        .select("node", "other", is_within("a", "b", F.expr(allowed)).alias("linked"))
+    )
+
+
+def _classes(tried: DataFrame) -> DataFrame:
+    return connected_components(tried.where("linked").select("node", "other"))
+
+
+def _placed(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    placed = postings.join(classes, "node", "left")
+    return placed.selectExpr("bucket", "node", "other", "coalesce(component, node) AS class")
+
+
+def _between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    """One pair for each class and each other class that is first in one of its buckets."""
+    met = _placed(postings, classes).groupBy("class", "other").agg(F.min("node").alias("node"))
+    return (
+        met.join(classes.toDF("other", "component"), "other", "left")
+        .withColumn("other_class", F.coalesce("component", "other"))
+        .where("class != other_class")
+        .groupBy("class", "other_class")
+        .agg(F.min(F.struct("node", "other")).alias("pair"))
+        .select("pair.*")
     )
 
 
 def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs in a bucket that lie in different classes, without pairing up its largest class."""
-    placed = postings.join(classes, "node", "left")
-    placed = settle(placed.selectExpr("bucket", "node", "coalesce(component, node) AS class"))
+    placed = settle(_placed(postings, classes).drop("other"))
     sizes = placed.groupBy("bucket", "class").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class"))["class"].alias("main"))
-    strays = placed.join(settle(largest), "bucket").where("class != main")
-    met = strays.join(placed.toDF("bucket", "other", "other_class"), "bucket")
-    return met.where("other_class = main OR other_class < class").select("node", "other")
+    largest = F.max(F.struct("count", "class"))["class"].alias("main")
+    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
+    strays = placed.join(settle(mixed), "bucket").where("class != main")
+    return (
+        strays.join(placed.toDF("bucket", "other", "other_class"), "bucket")
+        .where("other_class = main OR other_class < class")
+        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .distinct()
+    )

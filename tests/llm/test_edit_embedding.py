@@ -107,6 +107,20 @@ def test_copies_with_a_few_typos_are_found(spark):
     assert sum(found[100 + i].class_id == i for i in range(100)) >= 95
 
 
+def test_a_large_family_takes_about_one_verification_per_member(spark, monkeypatch):
+    verify, waves = edit_embedding._verified, []
+
+    def recorded(*arguments):
+        waves.append(verify(*arguments))
+        return waves[-1]
+
+    monkeypatch.setattr(edit_embedding, "_verified", recorded)
+    texts = [with_typos(prose(0, 20), 4, seed) for seed in range(1_000)]
+    found = by_id(EMBEDDING.near_duplicates(documents(spark, enumerate(texts))))
+    assert sum(row.class_id == 0 for row in found.values()) >= 995
+    assert sum(wave.count() for wave in waves) < 1.1 * len(texts)
+
+
 def test_the_job_puts_equal_texts_in_one_class(spark, small_tables):
     found, first = by_id(jobs.edit_distance_classes(spark, small_tables)), {}
     for doc_id, text in stored(small_tables, "documents", "text").items():
