@@ -4,7 +4,8 @@ A random walk copies a text's current character to its output and then, by a coi
 the step and the character, stays or moves on. All texts use the same coins, so two walks that an
 edit has put out of step drift back together, and their outputs differ in few places (Chakraborty,
 Goldenberg and Koucký, 2016). A fingerprint samples bits of several such outputs; bands of those
-samples find candidates, which are then verified (Zhang and Zhang, "EmbedJoin", 2017).
+samples find candidates, which are then verified (Zhang and Zhang, "EmbedJoin", 2017). Walks lose
+each other when edits are many, so :mod:`starsift.llm.edit_join` finds the links that bands miss.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from starsift.llm.batches import annotate, column, cut_at, offsets_of
 from starsift.llm.components import connected_components
 from starsift.llm.edit_distance import is_within
+from starsift.llm.edit_join import remaining_links
 from starsift.llm.steps import settle
 from starsift.llm.words import scramble
 from starsift.sources.small_tables import broadcast_if_small
@@ -84,14 +86,13 @@ class EditEmbedding:
     ) -> DataFrame:
         """Per document ``doc_id, fingerprint, class_id``, the smallest id reachable by links.
 
-        Two documents link if they share a band and their edit distance is at most
-        ``1 - similarity`` of the longer one's length. No link is false, but the bands can miss one:
-        by default they find nine in ten pairs with an edit per hundred characters, and half of
-        those with two. Equal texts always link, null or empty ones too. Repeated rows count once,
-        rows without an id take no part, and other columns are ignored.
+        Two documents link if their edit distance is at most ``1 - similarity`` of the longer one's
+        length. The classes are those that comparing all pairs would give, whatever the bands find.
+        Equal texts always link, null or empty ones too. Repeated rows count once, rows without an
+        id take no part, and other columns are ignored.
 
-        A bucket of near copies costs as much as its size. Texts that share a band without being
-        near, as through a long common opening, are all compared with each other.
+        A family of near copies takes about one verification per member. All different texts of
+        similar length also meet in a cheap count of common chunks, which is quadratic in them.
         """
         texts = docs.select(column(id_col).cast("long"), F.coalesce(column(text), F.lit("")))
         texts = texts.toDF("doc_id", "text").where("doc_id IS NOT NULL")
@@ -103,17 +104,20 @@ class EditEmbedding:
         postings = firsts.select("node", F.explode(self.bands("fingerprint")).alias("bucket"))
         buckets = postings.groupBy("bucket")
         leaders = buckets.agg(F.min("node").alias("other"), F.count("*").alias("n"))
-        postings = settle(postings.join(settle(leaders.where("n > 1")), "bucket"))
-        involved = broadcast_if_small(postings.select(F.col("node").alias("doc_id")).distinct())
-        texts = settle(texts.join(involved, "doc_id", "left_semi").distinct())
+        postings = postings.join(settle(leaders.where("n > 1")), "bucket")
 
         # Near copies meet in many buckets, but one link joins them. So each text first meets only
-        # the earliest in its buckets, and later waves leave out what is in one class by then.
+        # the earliest in its buckets, and the full search leaves out what is in one class by then.
         earliest = postings.groupBy("node").agg(F.min("other").alias("other"))
-        tried = _verified(earliest.where("node != other"), texts, similarity)
-        for wave in (_between_classes, _still_apart):
-            pairs = wave(postings, _classes(tried)).join(tried, ["node", "other"], "left_anti")
-            tried = tried.union(_verified(pairs, texts, similarity))
+        earliest = settle(earliest.where("node != other"))
+        involved = earliest.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
+        involved = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
+        tried = _verified(earliest, settle(involved.distinct()), similarity)
+
+        placed = firsts.join(_classes(tried), "node", "left")
+        placed = broadcast_if_small(placed.selectExpr("node", "coalesce(component, node) AS class"))
+        placed = texts.toDF("node", "text").join(placed, "node")
+        tried = tried.union(remaining_links(placed, similarity))
         named = firsts.join(_classes(tried), "node", "left")
         named = settle(named.selectExpr("digest", "coalesce(component, node) AS class_id"))
         return members.join(named, "digest").select("doc_id", "fingerprint", "class_id")
@@ -181,36 +185,3 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 def _classes(tried: DataFrame) -> DataFrame:
     return connected_components(tried.where("linked").select("node", "other"))
-
-
-def _placed(postings: DataFrame, classes: DataFrame) -> DataFrame:
-    placed = postings.join(classes, "node", "left")
-    return placed.selectExpr("bucket", "node", "other", "coalesce(component, node) AS class")
-
-
-def _between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
-    """One pair for each class and each other class that is first in one of its buckets."""
-    met = _placed(postings, classes).groupBy("class", "other").agg(F.min("node").alias("node"))
-    return (
-        met.join(classes.toDF("other", "component"), "other", "left")
-        .withColumn("other_class", F.coalesce("component", "other"))
-        .where("class != other_class")
-        .groupBy("class", "other_class")
-        .agg(F.min(F.struct("node", "other")).alias("pair"))
-        .select("pair.*")
-    )
-
-
-def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs in a bucket that lie in different classes, without pairing up its largest class."""
-    placed = settle(_placed(postings, classes).drop("other"))
-    sizes = placed.groupBy("bucket", "class").count()
-    largest = F.max(F.struct("count", "class"))["class"].alias("main")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
-    strays = placed.join(settle(mixed), "bucket").where("class != main")
-    return (
-        strays.join(placed.toDF("bucket", "other", "other_class"), "bucket")
-        .where("other_class = main OR other_class < class")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-        .distinct()
-    )

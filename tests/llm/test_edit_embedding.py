@@ -1,6 +1,7 @@
 """Edit fingerprints against a walk taken one step at a time, and the search built on them."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import edit_embedding, jobs
+from starsift.llm import edit_embedding, edit_join, jobs
 from starsift.llm.edit_distance import within
 from starsift.llm.edit_embedding import EditEmbedding
 from starsift.llm.words import scramble
@@ -84,21 +85,51 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     assert likeness[0] == 1 and likeness[1] > 0.8 and 0.35 < likeness[2] < 0.7 and likeness[3] < 0.2
 
 
-def test_classes_are_those_of_all_verified_pairs_that_share_a_band(spark):
+@pytest.mark.parametrize("part_bytes", [edit_join.PART_BYTES, 1_500])
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(edit_join, "PART_BYTES", part_bytes)
     texts = [with_typos(prose(i % 6, 2), i % 5, i) for i in range(90)] + [None, ""]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
-    found = EMBEDDING.near_duplicates(docs, similarity=0.96)
-    found = by_id(found.withColumn("bands", EMBEDDING.bands("fingerprint")))
-    met = [(a, b) for a, b in combinations(found, 2) if {*found[a].bands} & {*found[b].bands}]
+    found = by_id(EMBEDDING.near_duplicates(docs, similarity=0.96))
     texts = [text or "" for text in texts]
     links = [
-        (a, b) for a, b in met
+        (a, b) for a, b in combinations(range(len(texts)), 2)
         if 25 * edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))
     ]
-    assert 50 < len(links) < len(met)
+    assert 50 < len(links) and len(found) == len(texts)
     assert {i: row.class_id for i, row in found.items()} == smallest_reachable(found, links)
 
 
+@pytest.mark.parametrize("percent", [2, 5, 10])
+def test_every_copy_up_to_the_threshold_is_found(spark, percent):
+    originals = [prose(seed, 1 + seed) for seed in range(50)]
+    # The typos are made up for the test.
+    copies = [with_typos(text, len(text) * percent // 100, i) for i, text in enumerate(originals)]
+    found = by_id(EMBEDDING.near_duplicates(documents(spark, enumerate(originals + copies))))
+    assert [found[i].class_id for i in range(100)] == [*range(50)] * 2
+
+
+@pytest.mark.parametrize("percent", [0, 4, 10, 30, 100])
+def test_the_count_of_chunks_admits_the_worst_placed_edits(percent):
+    for length in range(1, 300):
+        text, limit = prose(length, 10)[:length], length * percent // 100
+        # Damage made up for the test: as far a shift as possible, or as many chunks spoilt.
+        spread = {at * length // limit for at in range(limit)}
+        copies = [
+            text[limit:],
+            text[: length - limit],
+            text[limit // 2 :] + "#" * (limit // 2),
+            "#" * (limit // 2) + text[: length - limit // 2],
+            "".join("🙂" if at in spread else letter for at, letter in enumerate(text)),
+        ]
+        texts, rows = [*copies, text], np.arange(6)
+        lengths = np.array(list(map(len, texts)))
+        found = edit_join._candidates(
+            pa.array(texts), lengths, lengths * percent // 100, rows, rows[-1:], rows
+        )
+        assert sorted(other for _, others in found for other in others) == [0, 1, 2, 3, 4]
+
+
 def test_copies_with_a_few_typos_are_found(spark):
     originals = [prose(seed, 40) for seed in range(100)]
     copies = [with_typos(text, 8, seed) for seed, text in enumerate(originals)]
@@ -108,13 +139,14 @@ def test_copies_with_a_few_typos_are_found(spark):
 
 
 def test_a_large_family_takes_about_one_verification_per_member(spark, monkeypatch):
-    verify, waves = edit_embedding._verified, []
+    waves = []
 
-    def recorded(*arguments):
+    def recorded(verify, *arguments):
         waves.append(verify(*arguments))
         return waves[-1]
 
-    monkeypatch.setattr(edit_embedding, "_verified", recorded)
+    for name in ("_verified", "remaining_links"):
+        monkeypatch.setattr(edit_embedding, name, partial(recorded, getattr(edit_embedding, name)))
     texts = [with_typos(prose(0, 20), 4, seed) for seed in range(1_000)]
     found = by_id(EMBEDDING.near_duplicates(documents(spark, enumerate(texts))))
     assert sum(row.class_id == 0 for row in found.values()) >= 995
