@@ -1,7 +1,6 @@
 """Finding licence texts and notices in documents, by the Dice coefficient of word bigrams."""
 
-import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -24,7 +23,7 @@ SPELLINGS = {"licence": "license", "https": "http"}
 
 
 class Passage(NamedTuple):
-    """A run of sentences that resembles a template. Better ones sort first."""
+    """A run of words that resembles a template. Better ones sort first."""
 
     rank: tuple[float, int, int]
     first: int
@@ -37,10 +36,13 @@ class LicenseScanner:
     """Compares the passages of a text with ``templates``, pairs of a licence and a wording.
 
     Both are normalised first: compatibility forms and case are folded, and all but letters and
-    digits separates words. A passage is a run of sentences that begins and ends with one in which
-    a template's bigram lies. It matches if ``2 |P ∩ T| / (|P| + |T|)`` reaches ``threshold`` for
-    the sets of bigrams, which is possible only for templates within a factor of
+    digits separates words. A passage begins and ends with a bigram of a template, or with the
+    sentence in which that lies. It matches if ``2 |P ∩ T| / (|P| + |T|)`` reaches ``threshold``
+    for the sets of bigrams, which is possible only for templates within a factor of
     ``(2 - threshold) / threshold`` of its size. No others are compared.
+
+    A passage that is cut out of a sentence must also tell which licence it is: "this work is
+    licensed under the" is most of several notices, but names none.
     """
 
     def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, threshold: float = 0.8):
@@ -69,7 +71,7 @@ class LicenseScanner:
         the one with the higher coefficient stays; ties go to the larger template, the longer and
         then the earlier passage, and the licence's name. A null or empty text has none, like any
         text without a licence: ``license`` is then null and ``dice`` 0. Every row gets its own
-        result, in place of columns of these names.
+        result, in place of columns of these names. Bounds inside a sentence lie at white space.
         """
         shared = Shared(docs.sparkSession, self)
         scanned = annotate(docs, text, lambda texts: [shared.value._matches(texts)], MATCHES, keep)
@@ -79,20 +81,30 @@ class LicenseScanner:
 
     def _matches(self, texts: pa.Array) -> list[list[tuple]]:
         sentences = Sentences.of(texts)
-        words = _normalized_words(sentences.texts())
-        by_text = Words(words.vocabulary, words.codes, words.offsets[sentences.offsets])
+        tokens = sentences.by_word()
+        words = _normalized_words(tokens.texts())
+        by_text = Words(words.vocabulary, words.codes, words.offsets[tokens.offsets])
         hashes, complete = by_text.windows(2)
         known = pc.index_in(hashes, pa.array(self._bigrams)).fill_null(-1).to_numpy()
         hits = np.flatnonzero(complete & (known >= 0))
-        owners, sentence_of = by_text.owners[hits], words.owners
+        openers = np.searchsorted(tokens.ink_starts, sentences.ink_starts)
+        borders = words.offsets[openers]
+        owners, token_of, sentence_of = by_text.owners[hits], words.owners, owners_of(borders)
 
         matches = [[] for _ in range(len(texts))]
         for row, templates in self._plausible(owners, known[hits]):
             own = hits[np.searchsorted(owners, row) : np.searchsorted(owners, row, side="right")]
-            found = zip(hashes[own].tolist(), *sentence_of[[own, own + 1]].tolist())
-            passages = self._passages(templates, list(found), hashes, words.offsets)
+            around = borders[[sentence_of[own], sentence_of[own + 1] + 1]]
+            found = list(zip(hashes[own].tolist(), own.tolist(), *around.tolist()))
+            # Counting repeats too keeps the search linear in a text that repeats a notice.
+            longest = 2 * self._sizes[templates[-1]] / self._ratio
+            passages = (p for t in templates for p in self._passages(t, found, hashes, longest))
             for passage in _without_overlaps(passages):
-                start, end = sentences.code_point_bounds(row, passage.first, passage.end)
+                opening, after = sentence_of[passage.first], sentence_of[passage.end - 1] + 1
+                first, end = token_of[passage.first], token_of[passage.end - 1] + 1
+                first = openers[opening] if borders[opening] == passage.first else first
+                end = openers[after] if borders[after] == passage.end else end
+                start, end = tokens.code_point_bounds(row, first, end)
                 matches[row].append((passage.license, passage.dice, start, end))
         return matches
 
@@ -108,27 +120,32 @@ class LicenseScanner:
         return zip(rows.tolist(), map(np.ndarray.tolist, np.split(templates[enough], starts[1:])))
 
     def _passages(
-        self, templates: list[int], hits: list[tuple], hashes: np.ndarray, offsets: np.ndarray
+        self, number: int, hits: list[tuple], hashes: np.ndarray, longest: float
     ) -> Iterator[Passage]:
-        """All matches in one text. A hit is a bigram and the sentences of its two words."""
-        sizes = [self._sizes[number] for number in templates]
-        wanted = frozenset().union(*(self._templates[number][0] for number in templates))
-        firsts = sorted({first for bigram, first, _ in hits if bigram in wanted})
-        ends = sorted({last + 1 for bigram, _, last in hits if bigram in wanted})
-        for first in firsts:
-            bigrams, position = set(), offsets[first]
-            for end in map(ends.__getitem__, range(bisect_right(ends, first), len(ends))):
-                # Counting repeats too keeps the search linear in a text that repeats a notice.
-                if offsets[end] - offsets[first] > 2 * sizes[-1] / self._ratio:
+        """One template's matches. A hit is a bigram, its place and the bounds of its sentences."""
+        template, name = self._templates[number]
+        _, places, openings, closings = map(set, zip(*(hit for hit in hits if hit[0] in template)))
+        ends = sorted(closings | {place + 2 for place in places})
+        for first in openings | places:
+            bigrams, common, position = set(), set(), first
+            nearest = bisect_right(ends, first + len(template) * self._ratio)
+            for end in map(ends.__getitem__, range(nearest, len(ends))):
+                if end - first > longest or len(bigrams) * self._ratio > len(template):
                     break
-                bigrams.update(hashes[position : offsets[end] - 1].tolist())
-                position, size = offsets[end] - 1, len(bigrams)
-                low, high = math.ceil(size * self._ratio), math.floor(size / self._ratio)
-                for number in templates[bisect_left(sizes, low) : bisect_right(sizes, high)]:
-                    template, name = self._templates[number]
-                    dice = 2 * len(template & bigrams) / (len(template) + size)
-                    if dice >= self._threshold:
-                        yield Passage((-dice, -len(template), first - end), first, end, name, dice)
+                added, position = hashes[position : end - 1].tolist(), end - 1
+                bigrams.update(added)
+                common.update(template.intersection(added))
+                dice = 2 * len(common) / (len(template) + len(bigrams))
+                if dice >= self._threshold and (
+                    (first in openings and end in closings) or self._identifies(number, common)
+                ):
+                    yield Passage((-dice, -len(template), first - end), first, end, name, dice)
+
+    def _identifies(self, number: int, common: set) -> bool:
+        """Whether these bigrams of a template are all of it, or fit no other licence."""
+        template, name = self._templates[number]
+        rivals = (bigrams for bigrams, other in self._templates if other != name)
+        return len(common) == len(template) or not any(map(common.issubset, rivals))
 
 
 def _normalized_words(texts: pa.Array) -> Words:

@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from itertools import accumulate, pairwise, product
 
 import pytest
 
@@ -14,18 +15,28 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 FULL_TEXTS = dict(reversed(TEMPLATES))
 
 
-def bigrams(text: str) -> set:
+def normalized(text: str) -> list[str]:
     folded = unicodedata.normalize("NFKC", text).lower().replace("licence", "license")
-    words = re.findall(r"[^\W_]+", folded.replace("https", "http"))
-    return set(zip(words, words[1:]))
+    return re.findall(r"[^\W_]+", folded.replace("https", "http"))
 
 
 def best_dice(text: str) -> float:
-    sentences, templates = re.split(r"(?<=[.!?])\s+|\n", text), [bigrams(t) for _, t in TEMPLATES]
-    runs = [sentences[a : b + 1] for b in range(len(sentences)) for a in range(b + 1)]
-    passages = [bigrams(" ".join(run)) for run in runs]
-    best = max(2 * len(p & t) / (len(p) + len(t)) for p in passages for t in templates)
-    return best if best >= 0.8 else 0
+    sentences = re.split(r"(?<=[.!?])\s+|\n", text)
+    borders = {0, *accumulate(len(normalized(sentence)) for sentence in sentences)}
+    templates = [(name, set(pairwise(normalized(wording)))) for name, wording in TEMPLATES]
+    bigrams, best = list(pairwise(normalized(text))), 0
+    for (name, template), first in product(templates, range(len(bigrams))):
+        passage, common = set(), set()
+        for end, bigram in enumerate(bigrams[first:], first + 2):
+            passage.add(bigram)
+            if bigram in template:
+                common.add(bigram)
+            dice = 2 * len(common) / (len(passage) + len(template))
+            if dice >= 0.8 and dice > best:
+                unclear = any(other != name and common <= rival for other, rival in templates)
+                if {first, end} <= borders or common == template or not unclear:
+                    best = dice
+    return best
 
 
 def scan(spark, texts, scanner=LicenseScanner()) -> list:
@@ -52,6 +63,34 @@ def test_pruning_loses_no_match(spark):
     assert [row.dice for row in scan(spark, texts)] == pytest.approx(expected)
 
 
+def test_notices_inside_longer_sentences(spark):
+    # These notices are made up for the test.
+    texts = [
+        "This project is licensed under the MIT License.",
+        "Copyright 2020 Acme Inc, all rights reserved.",
+        "Voilà 🙂 a map released under CC BY-SA 4.0 with all rights reserved for its legend.",
+    ]
+    found = [
+        [(match.license, match.dice, text[match.start : match.end]) for match in row.matches]
+        for text, row in zip(texts, scan(spark, texts))
+    ]
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert found == [
+        [("MIT", 1.0, "licensed under the MIT License.")],
+        [(reserved, 1.0, "all rights reserved.")],
+        [
+            ("CC-BY-SA-4.0", 1.0, "released under CC BY-SA 4.0"),
+            (reserved, 1.0, "all rights reserved"),
+        ],
+    ]
+
+
+def test_the_opening_of_a_notice_names_no_licence(spark):
+    # This notice is made up for the test.
+    (row,) = scan(spark, ["This work is licensed under the terms of your contract with us."])
+    assert row.matches == []
+
+
 def test_layout_case_and_comment_marks_do_not_matter(spark):
     words = FULL_TEXTS["MIT"].upper().split()
     commented = "\n".join(" * " + " ".join(words[at : at + 7]) for at in range(0, len(words), 7))
