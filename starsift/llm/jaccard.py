@@ -9,11 +9,12 @@ Similarity Join", 2013). The join goes in four steps:
    aside those that can have no partner.
 2. The other sets get prefixes under several orders that put rare shingles first, so that a passage
    found in many documents makes no candidates. The orders differ among equally rare shingles.
-3. Sets with similar prefixes are gathered in blocks of bounded size. Two blocks make a tile if they
-   share a prefix shingle under every order.
+3. Sets with similar prefixes are gathered in blocks of bounded size. Two blocks meet if they share
+   a prefix shingle under every order. A tile holds a block and some of the lighter ones it meets.
 4. Within a tile the filters are intersected per pair of sets, and what passes is verified.
 
-Pairs of documents never become rows: a tile reports link counts and a spanning forest.
+Pairs of documents never become rows: a tile reports link counts and a spanning forest. No row holds
+more than one set, since Spark buffers rows by their number, whatever their size.
 """
 
 from collections.abc import Callable
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import jaccard_tiles as tiles
@@ -196,7 +197,8 @@ class JaccardJoin:
         return settle(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
 
     def _all_links(self, sets: DataFrame) -> DataFrame:
-        return self._verified(self._tiles(self._blocks(sets)))
+        blocks = self._blocks(sets)
+        return self._verified(blocks, self._meetings(blocks))
 
     def _spanning_links(self, sets: DataFrame) -> DataFrame:
         """Enough links to give the same components as all of them.
@@ -208,51 +210,56 @@ class JaccardJoin:
         if crowded.isEmpty():
             return self._all_links(sets)
         blocks = self._blocks(sets.join(crowded, "anchor", "left_semi"))
-        firsts = blocks.groupBy("anchor").agg(F.min("block").alias("block"))
-        hubs = settle(blocks.join(firsts, "block", "left_semi"))
-        spokes = blocks.alias("own").join(hubs.alias("hub"), "anchor")
-        spokes = spokes.where("own.block != hub.block").select("own.sets", "hub.sets")
-        early = self._verified(self._tiles(hubs).union(spokes))
+        names = settle(blocks.select("anchor", "name").distinct())
+        hubs = names.groupBy("anchor").agg(F.min("name").alias("name"))
+        spokes = names.join(hubs.toDF("anchor", "hub"), "anchor").where("name != hub")
+        among_hubs = self._meetings(settle(blocks.join(hubs, "name", "left_semi")))
+        early = self._verified(blocks, among_hubs.union(spokes.select("name", "hub")))
 
         reached = _reached(early)
         large = reached.groupBy("component").count().where(F.col("count") > self.block_sets)
         joined = settle(reached.join(settle(large), "component", "left_semi"))
         known = sets.join(joined, "doc_id", "left")
         regrouped = known.withColumn("anchor", F.coalesce("component", "anchor"))
-        return early.union(self._verified(self._tiles(self._blocks(regrouped, "component"))))
+        blocks = self._blocks(regrouped, "component")
+        return early.union(self._verified(blocks, self._meetings(blocks)))
+
+    @property
+    def _load(self) -> Column:
+        """How many full blocks a group of sets amounts to."""
+        return F.greatest(
+            F.count("*") / self.block_sets, F.sum(F.length("prefixes")) / self.block_shingles
+        )
 
     def _crowded(self, sets: DataFrame) -> DataFrame:
         """The anchors whose sets need more than one block, and how many ``parts``."""
-        needed = F.greatest(
-            F.count("*") / self.block_sets, F.sum(F.size("prefixes")) / self.block_shingles
-        )
-        return sets.groupBy("anchor").agg(F.ceil(needed).alias("parts")).where("parts > 1")
+        return sets.groupBy("anchor").agg(F.ceil(self._load).alias("parts")).where("parts > 1")
 
     def _blocks(self, sets: DataFrame, shared_name: str = "NULL") -> DataFrame:
-        """``block, anchor, sets``: the sets of each anchor, dealt into blocks within the limits.
+        """The sets of each anchor, dealt into blocks within the limits, with ``block, name``.
 
-        Blocks that need not meet have the same ``shared_name`` for their ``block``.
+        A block's name is its own number, but blocks that need not meet have one ``shared_name``.
         """
-        member = F.struct(*tiles.SET_FACTS, "shingles", "prefixes")
-        name = F.coalesce("shared_name", F.min("set_id")).alias("block")
+        shared = F.expr(shared_name).cast("long")
+        block = F.xxhash64("anchor", F.zeroifnull(F.pmod("set_id", "parts")), shared)
         return settle(
             sets.join(broadcast_if_small(self._crowded(sets)), "anchor", "left")
-            .withColumn("shared_name", F.expr(shared_name).cast("long"))
-            .groupBy("anchor", "shared_name", F.pmod("set_id", "parts"))
-            .agg(name, F.collect_list(member).alias("sets"))
-            .select("block", "anchor", "sets")
+            .withColumns({"block": block, "name": F.coalesce(shared, block)})
+            .select("anchor", "block", "name", *tiles.SET_COLUMNS)
+            .repartition("block")
+            .sortWithinPartitions("block")
         )
 
-    def _tiles(self, blocks: DataFrame) -> DataFrame:
-        """Each block on its own, and the pairs of blocks that pass the filter of every order."""
-        blocks = blocks.select("block", "sets")
+    def _meetings(self, blocks: DataFrame) -> DataFrame:
+        """``first, second``: names that pass the filter of every order, and blocks on their own."""
         postings = (
-            blocks.mapInArrow(tiles.block_prefixes, tiles.POSTING_SCHEMA)
+            blocks.select("name", "shingles", "prefixes")
+            .mapInArrow(tiles.block_prefixes, tiles.POSTING_SCHEMA)
             .repartition("shingle")
-            .groupBy("block", "shingle")
+            .groupBy("name", "shingle")
             .agg(F.bit_or("orders"))
         )
-        pairs = (
+        across = (
             postings.toDF("first", "shingle", "first_orders")
             .join(postings.toDF("second", "shingle", "second_orders"), "shingle")
             .where("first < second")
@@ -260,13 +267,41 @@ class JaccardJoin:
             .agg(F.expr("bit_or(first_orders & second_orders)").alias("orders"))
             .where(F.col("orders") == (1 << self.orders) - 1)
         )
-        across = settle(pairs).join(blocks.toDF("first", "left"), "first")
-        across = across.join(blocks.toDF("second", "right"), "second").select("left", "right")
-        return across.union(blocks.where("size(sets) > 1").select("sets", F.slice("sets", 1, 0)))
+        alone = blocks.where("name = block").groupBy("name").count().where("count > 1")
+        return across.drop("orders").union(alone.select("name", "name"))
+
+    def _tiles(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        """``host, tile, block``: the blocks of each tile. In tile -1 the host meets itself.
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+        The heavier of two blocks is the host, and its guests share a tile until they fill half a
+        block. So a large block is not copied for each of the many small ones that it meets.
+        """
+        loads = settle(blocks.groupBy("name", "block").agg(self._load.alias("load")))
+        sides = loads.select("name", F.struct("load", "block"))
+        in_turn = Window.partitionBy("host").orderBy("load", "block")
+        earlier = F.sum("load").over(in_turn) - F.col("load")
+        tile = F.when(F.col("block") == F.col("host"), -1).otherwise(F.floor(2 * earlier))
+        return settle(
+            meetings.join(sides.toDF("first", "one"), "first")
+            .join(sides.toDF("second", "other"), "second")
+            .selectExpr("greatest(one, other).block AS host", "least(one, other) AS guest")
+            .select("host", "guest.*")
+            .withColumn("tile", tile)
+            .select("host", "tile", F.explode(F.array("host", "block")).alias("block"))
+            .distinct()
+        )
+
+    def _verified(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
         verify = partial(tiles.link, threshold=self._fraction, orders=self.orders)
-        return settle(pairs.mapInArrow(verify, tiles.LINK_SCHEMA))
+        # A join holds all matches of a row at once. In this merge join, those are one block.
+        return settle(
+            self._tiles(blocks, meetings)
+            .join(blocks.hint("merge"), "block")
+            .selectExpr("host", "tile", "block != host AS is_guest", *tiles.SET_COLUMNS)
+            .repartition("host", "tile")
+            .sortWithinPartitions("host", "tile", "is_guest")
+            .mapInArrow(verify, tiles.LINK_SCHEMA)
+        )
 
 
 def _reached(links: DataFrame) -> DataFrame:

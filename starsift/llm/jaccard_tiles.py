@@ -3,21 +3,24 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
-from starsift.llm.batches import lists_of, offsets_of, owners_of
+from starsift.llm.batches import owners_of, utf8
 from starsift.llm.components import smallest_reachable
 from starsift.llm.words import distinct, run_starts, scramble
 
 SET_FACTS = ["set_id", "doc_id", "n_shingles", "copies"]
+# The last two are packed arrays of 64-bit and of 8-bit numbers.
+SET_COLUMNS = [*SET_FACTS, "shingles", "prefixes"]
 MARKED_SCHEMA = (
     "set_id long, doc_id long, n_shingles long, copies long, "
-    "shingles array<long>, prefixes array<byte>, anchor long"
+    "shingles binary, prefixes binary, anchor long"
 )
-POSTING_SCHEMA = "block long, shingle long, orders byte"
+POSTING_SCHEMA = "name long, shingle long, orders byte"
 LINK_SCHEMA = "set_id long, doc_id long, root long, partners long"
 
 _MATRIX_CELLS = 1 << 22
@@ -39,17 +42,16 @@ class Block:
     prefixes: np.ndarray
 
     @classmethod
-    def each(cls, blocks: pa.Array) -> Iterator[Self]:
-        """The blocks of a column of lists of sets."""
-        sets = blocks.flatten()
-        facts = [sets.field(name).to_numpy() for name in SET_FACTS]
-        items = [sets.field(name).flatten().to_numpy() for name in ("shingles", "prefixes")]
-        offsets = offsets_of(sets.field("shingles").value_lengths().to_numpy())
-        borders = offsets_of(blocks.value_lengths().to_numpy())
-        for start, end in zip(borders, borders[1:]):
-            own = offsets[start : end + 1]
-            held = [values[own[0] : own[-1]] for values in items]
-            yield cls(*[values[start:end] for values in facts], own - own[0], *held)
+    def of(cls, sets: pa.RecordBatch) -> Self:
+        """The block of some rows with the ``SET_COLUMNS``."""
+        return cls(*[sets[name].to_numpy() for name in SET_FACTS], *_unpacked(sets))
+
+    def part(self, start: int, end: int) -> Self:
+        """The sets from ``start`` up to ``end``."""
+        offsets = self.offsets[start : end + 1]
+        facts = [getattr(self, name)[start:end] for name in SET_FACTS]
+        held = slice(offsets[0], offsets[-1])
+        return type(self)(*facts, offsets - offsets[0], self.shingles[held], self.prefixes[held])
 
     def __len__(self) -> int:
         return len(self.set_id)
@@ -70,32 +72,33 @@ def mark_prefixes(batches: Iterator[pa.RecordBatch], orders: int) -> Iterator[pa
     salts = scramble(np.arange(1, orders + 1, dtype=np.uint64))[:, None]
     bits = 1 << np.arange(orders, dtype=np.int8)
     for batch in filter(len, batches):
-        prefixes, anchors = [], []
+        packed, prefixes, anchors = [], [], []
         for shingles, tiers, overlap in zip(batch["shingle"], batch["tier"], batch["overlap"]):
             shingles, tiers = shingles.values.to_numpy(), tiers.values.to_numpy()
             keys = tiers.astype(np.uint64) << 56 | scramble(shingles.view(np.uint64) ^ salts) >> 8
             last = len(shingles) - overlap.as_py()
             inside = keys <= np.partition(keys, last)[:, [last]]
             commonest = tiers == tiers[inside[0]].max()
-            prefixes.append(bits @ inside)
+            packed.append(shingles.tobytes())
+            prefixes.append((bits @ inside).tobytes())
             anchors.append(shingles[commonest][keys[0, commonest].argmin()])
-        marks = lists_of(offsets_of(list(map(len, prefixes))), np.concatenate(prefixes))
-        columns = [*batch.select([*SET_FACTS, "shingle"]).columns, marks, np.array(anchors)]
-        yield pa.record_batch(columns, [*SET_FACTS, "shingles", "prefixes", "anchor"])
+        columns = [*batch.select(SET_FACTS).columns, packed, prefixes, np.array(anchors)]
+        yield pa.record_batch(columns, [*SET_COLUMNS, "anchor"])
 
 
 def block_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's prefix shingles, with the orders under which any of its sets has them there."""
+    """Per batch, each name's prefix shingles and the orders under which a set has them there."""
     for batch in filter(len, batches):
-        postings = []
-        for number, block in zip(batch["block"].to_numpy(), Block.each(batch["sets"])):
-            marked = np.flatnonzero(block.prefixes)
-            marked = marked[block.shingles[marked].argsort()]
-            starts = np.flatnonzero(run_starts(block.shingles[marked]))
-            orders = np.bitwise_or.reduceat(block.prefixes[marked], starts)
-            postings.append((np.full(len(starts), number), block.shingles[marked[starts]], orders))
+        offsets, shingles, prefixes = _unpacked(batch)
+        names, postings = batch["name"].to_numpy(), []
+        for first, end in pairwise(_borders(batch, "name")):
+            marked = offsets[first] + np.flatnonzero(prefixes[offsets[first] : offsets[end]])
+            marked = marked[shingles[marked].argsort()]
+            starts = np.flatnonzero(run_starts(shingles[marked]))
+            orders = np.bitwise_or.reduceat(prefixes[marked], starts)
+            postings.append((np.full(len(starts), names[first]), shingles[marked[starts]], orders))
         columns = list(map(np.concatenate, zip(*postings)))
-        yield pa.record_batch(columns, ["block", "shingle", "orders"])
+        yield pa.record_batch(columns, ["name", "shingle", "orders"])
 
 
 def link(
@@ -103,14 +106,16 @@ def link(
 ) -> Iterator[pa.RecordBatch]:
     """Per tile and linked set: the documents it links with there, and the smallest id it reaches.
 
-    A tile is a pair of blocks; without a ``right`` block, ``left`` is compared with itself. The
-    result grows with the sides of a tile, not with its area.
+    The sets come in the order of ``host, tile, is_guest``. A host's sets are compared with its
+    guests', or with each other in a tile without guests. The result grows with the sides of a
+    tile, not with its area.
     """
-    for batch in batches:
-        found = []
-        for left, right in zip(Block.each(batch["left"]), Block.each(batch["right"])):
-            sides = [left, right] if len(right) else [left]
-            links = similar(left, sides[-1], threshold, orders)
+    for batch in _whole_tiles(batches):
+        sets, is_guest, found = Block.of(batch), np.asarray(batch["is_guest"]), []
+        for start, end in pairwise(_borders(batch, "host", "tile")):
+            middle = end - np.count_nonzero(is_guest[start:end])
+            sides = [sets.part(*side) for side in pairwise(sorted({start, middle, end}))]
+            links = similar(sides[0], sides[-1], threshold, orders)
             if links.any():
                 found.append(_summarize(links, sides))
         if found:
@@ -140,6 +145,30 @@ def similar(left: Block, right: Block, threshold: Fraction, orders: int) -> np.n
     return passed & (common * threshold.denominator >= union * threshold.numerator)
 
 
+def _unpacked(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offsets of the sets, and their shingles and prefix marks end to end."""
+    prefixes, offsets = utf8(sets["prefixes"])
+    return offsets, utf8(sets["shingles"])[0].view(np.int64), prefixes.view(np.int8)
+
+
+def _borders(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
+    """Where each run of rows with equal ``keys`` starts, and where the last one ends."""
+    starts = np.any([run_starts(rows[key].to_numpy()) for key in keys], axis=0)
+    return np.append(np.flatnonzero(starts), len(rows))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that cut no tile in two."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last = _borders(rows, "host", "tile")[-2]
+        if last:
+            yield rows.slice(0, last)
+        held = [rows.slice(last)]
+    yield from held
+
+
 def _overlaps(left: Block, right: Block, order: int | None = None) -> np.ndarray:
     """How many shingles each left set has in common with each other right set."""
     sides = [block.postings(order) for block in ([left] if left is right else [left, right])]

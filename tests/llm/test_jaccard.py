@@ -4,11 +4,12 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from starsift.llm import jaccard_tiles, jobs
+from starsift.llm import jaccard, jaccard_tiles, jobs
 from starsift.llm.components import connected_components
 from starsift.llm.jaccard import JaccardJoin
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, stored, words_of
@@ -109,6 +110,37 @@ def test_a_large_group_of_near_copies_is_counted_in_full(spark):
     assert rows_of(found.groupBy("component_id", "n_links").count()) == [(-499, 3498, 3499)]
 
 
+def family_with_quoted_endings(size: int) -> list[str]:
+    """Near copies with endings of their own, then two short linked texts that quote each ending."""
+    body, endings = made_up_words(0, 200), [made_up_words(i, 12) for i in range(1, size + 1)]
+    quotes = [[*ending, last] for ending in endings for last in ("x", "y")]
+    return [" ".join(words) for words in [body + ending for ending in endings] + quotes]
+
+
+@pytest.fixture
+def compared_bytes(spark, monkeypatch):
+    """Counts the bytes that reach the tasks which compare sets."""
+    total, link = spark.sparkContext.accumulator(0), jaccard_tiles.link
+
+    def counted(batches):
+        for batch in batches:
+            total.add(batch.nbytes)
+            yield batch
+
+    counting = SimpleNamespace(**vars(jaccard_tiles))
+    counting.link = lambda batches, **how: link(counted(batches), **how)
+    monkeypatch.setattr(jaccard, "tiles", counting)
+    return total
+
+
+@pytest.mark.parametrize("block_sets", [64, 1024])
+def test_deduplication_does_not_copy_a_family_for_each_neighbour(spark, compared_bytes, block_sets):
+    texts = family_with_quoted_endings(200)
+    kept = JaccardJoin(block_sets=block_sets).deduplicate(documents(spark, enumerate(texts)))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(200, 600, 2)]
+    assert 0 < compared_bytes.value < 30 * sum(map(len, texts))
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(1, 20), prose(2, 20)
     rows = [("a", 5, text), ("a", 5, text), ("b", 9, text + " more"), ("c", 7, other)]
