@@ -13,7 +13,7 @@ from starsift.llm import jaccard, jaccard_tiles, jobs
 from starsift.llm.components import connected_components
 from starsift.llm.jaccard import JaccardJoin
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, stored, words_of
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def smallest_reachable(nodes, edges) -> dict:
@@ -141,6 +141,15 @@ def test_deduplication_does_not_copy_a_family_for_each_neighbour(spark, compared
     assert 0 < compared_bytes.value < 30 * sum(map(len, texts))
 
 
+def test_counting_links_does_not_copy_a_family_for_each_neighbour(spark, compared_bytes):
+    texts = family_with_quoted_endings(200)
+    # Batches this small cut many tiles in two.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = outcome(JaccardJoin().components(documents(spark, enumerate(texts))))
+    assert [row[2:] for row in found] == [(0, 199)] * 200 + [(i & ~1, 1) for i in range(200, 600)]
+    assert 0 < compared_bytes.value < 30 * sum(map(len, texts))
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(1, 20), prose(2, 20)
     rows = [("a", 5, text), ("a", 5, text), ("b", 9, text + " more"), ("c", 7, other)]
