@@ -89,6 +89,19 @@ def test_training_does_not_depend_on_cores_or_partitions(spark, verdicts, monkey
     assert [epoch.learning_rate for epoch in many.history] == [0.001, 0.001]
 
 
+def test_many_rows_are_all_trained_on_by_more_copies(spark, verdicts, monkeypatch):
+    copies, rows = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counted(arrays, seen, as_blocks=training._as_blocks):
+        copies.add(1)
+        rows.add(seen)
+        return as_blocks(arrays, seen)
+
+    monkeypatch.setattr(training, "_as_blocks", counted)
+    NeuralClassifier.fit(verdicts, TrainingSettings(epochs=1, rows_per_leg=60))
+    assert (copies.value, rows.value) == (12, 2000)
+
+
 def test_a_saved_network_keeps_its_scores_and_history(verdicts, store):
     model = NeuralClassifier.fit(verdicts, TrainingSettings(epochs=1)).save(store, "model")
     loaded = load_model(store)
