@@ -1,6 +1,7 @@
 """Edit fingerprints against a walk taken one step at a time, and the search built on them."""
 
 import random
+from fractions import Fraction
 from functools import partial
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm import edit_embedding, edit_join, jobs
-from starsift.llm.edit_distance import within
+from starsift.llm.edit_distance import each_within, within
 from starsift.llm.edit_embedding import EditEmbedding
 from starsift.llm.words import scramble
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
@@ -63,6 +64,36 @@ def test_the_distance_test_agrees_with_the_full_table(left, right):
     assert within(left, right, distance) and not within(left, right, distance - 1)
 
 
+@pytest.mark.parametrize("columns_per_step", [1, 5, 128])
+def test_texts_verified_together_agree_with_the_full_table(monkeypatch, columns_per_step):
+    monkeypatch.setattr("starsift.llm.edit_distance._COLUMNS_PER_STEP", columns_per_step)
+    draw = np.random.default_rng(0)
+    texts = ["".join(draw.choice(list("aab🙂"), size)) for size in [0, *draw.integers(30, size=15)]]
+    for text in texts:
+        distances = np.array([edit_distance(text, other) for other in texts])
+        for limit in range(25):
+            assert each_within(text, texts, limit).tolist() == (distances <= limit).tolist()
+
+
+def test_a_text_on_the_fringe_meets_a_whole_family_in_a_few_passes(monkeypatch):
+    passes = []
+
+    def recorded(text, others, limit):
+        passes.append(text)
+        return each_within(text, others, limit)
+
+    monkeypatch.setattr(edit_join, "each_within", recorded)
+    # Damage made up for the test: the last text is a few edits too far from all the others.
+    body = prose(0, 30)[:997]
+    texts = [f"{number:03}{body}" for number in range(200)] + ["#" * 103 + body[100:]]
+    facts = {"length": 1000, "home": 0, "level": 0, "part": 0, "parts": 1, "tile": 0}
+    columns = {name: [value] * len(texts) for name, value in facts.items()}
+    tile = pa.table({"text": texts, "node": range(201), "class": [0] * 200 + [200], **columns})
+    tried = sorted(edit_join._search_tile(tile, Fraction(1, 10)))
+    assert tried == [(200, other, False) for other in range(200)]
+    assert len(passes) <= 4
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = [*ODD_TEXTS, prose(1, 3), prose(2, 400), prose(1, 3)]
     docs = documents(spark, enumerate(texts)).selectExpr("*", "1 AS Fingerprint")
