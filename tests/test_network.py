@@ -102,6 +102,19 @@ def test_many_rows_are_all_trained_on_by_more_copies(spark, verdicts, monkeypatc
     assert (copies.value, rows.value) == (12, 2000)
 
 
+def test_one_model_is_collected_per_epoch_however_many_rows(verdicts, monkeypatch):
+    frame, collected = type(verdicts.train), []
+
+    def recorded(df, collect=frame.toArrow):
+        collected.append(collect(df))
+        return collected[-1]
+
+    monkeypatch.setattr(frame, "toArrow", recorded)
+    model = NeuralClassifier.fit(verdicts, TrainingSettings(epochs=2, rows_per_leg=60))
+    with_moments = 3 * sum(values.nbytes for values in model.weights.values())
+    assert round(sum(table.nbytes for table in collected) / with_moments) == 2
+
+
 def test_a_saved_network_keeps_its_scores_and_history(verdicts, store):
     model = NeuralClassifier.fit(verdicts, TrainingSettings(epochs=1)).save(store, "model")
     loaded = load_model(store)
