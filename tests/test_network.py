@@ -76,6 +76,13 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else():
     np.testing.assert_array_equal(together, alone)
 
 
+def test_the_moments_of_a_silent_unit_never_become_subnormal():
+    state, silent = np.ones((3, 4), np.float32), (..., np.zeros(4, np.float32))
+    for step in range(1, 1200):
+        network.adam_step({"bias0": state}, {"bias0": silent}, 0.001, step)
+        assert np.all((state == 0) | (np.abs(state) >= np.finfo(np.float32).smallest_normal))
+
+
 def test_training_does_not_depend_on_cores_or_partitions(spark, verdicts, monkeypatch):
     def fit(parallelism):
         monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
