@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.network import EMBEDDING_SIZE
+from starsift.models.sharing import copies_for
 from starsift.operators.sampling import DEFAULT_SEED
 from starsift.operators.sequences import MAX_WORDS, WordIndex
 from starsift.sources.scratch import materialize
 
 PARTITIONS = 4
 
+# With more words than this for each task, further tasks join in.
+_WORDS_PER_PARTITION = 1_000_000
+
 
 def fit_word_vectors(
     df: DataFrame,
@@ -27,13 +31,15 @@ def fit_word_vectors(
 
     Spark ML keeps its vocabulary in one process. It is therefore given word ids, of which there
     are fewer than ``max_words`` however large the corpus. Each of ``partitions`` tasks trains a
-    copy of the vectors and needs some 25,000 words to learn anything; raise it with the data.
+    copy of the vectors and needs some 25,000 words to learn anything. Beyond a million words for
+    each, the number of tasks grows with the square root of the corpus.
     """
     index = WordIndex.fit(df, text_col, max_words)
     words = index.words.agg(F.sum("occurrences")).first()[0]
     if not words:
         return index.words.withColumn("vector", F.lit(None).cast("array<float>"))
 
+    partitions = copies_for(words, partitions, _WORDS_PER_PARTITION)
     encoded = index.encode(df, id_col, text_col)
     sentences = materialize(encoded.select(id_col, F.col("word_ids").cast("array<string>")))
     sentences = sentences.repartition(partitions, id_col).sortWithinPartitions(id_col)
