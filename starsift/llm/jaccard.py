@@ -18,6 +18,7 @@ more than one set, since Spark buffers rows by their number, whatever their size
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -34,12 +35,16 @@ from starsift.llm.batches import annotate, column, lists_of, offsets_of
 from starsift.llm.components import connected_components
 from starsift.llm.steps import settle
 from starsift.llm.words import Words, distinct
+from starsift.session import unless_set
 from starsift.sources.small_tables import broadcast_if_small
 
 # The first filter's prefix is longer than needed by one shingle in this many, and asks for as many
 # more matches. Otherwise a single stock phrase would get most long documents through.
 _EXTENSION = 25
 
+# A task reads and writes stored sets in pieces of about this size; a shingle takes nine bytes.
+_PIECE_BYTES, _SHINGLE_BYTES = 16 << 20, 9
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The hashes of each text's distinct shingles, in ascending order."""
@@ -110,7 +115,9 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
 
-        links = find_links(self._prefixed(docs, self._screened(docs, sets)))
+        prefixed = self._prefixed(docs, self._screened(docs, sets))
+        with _in_small_pieces(prefixed):
+            links = find_links(prefixed)
         partners = links.groupBy("set_id", "doc_id").agg(F.sum("partners").alias("partners"))
         linked = partners.join(_reached(links), "doc_id", "left").drop("doc_id")
         outcome = sets.join(linked, "set_id", "left").selectExpr(
@@ -194,7 +201,8 @@ class JaccardJoin:
             .select(*tiles.SET_FACTS, "overlap", "shared.shingle", "shared.tier")
         )
         mark = partial(tiles.mark_prefixes, orders=self.orders)
-        return settle(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
+        with _in_small_pieces(sets):
+            return settle(shared.mapInArrow(mark, tiles.MARKED_SCHEMA))
 
     def _all_links(self, sets: DataFrame) -> DataFrame:
         blocks = self._blocks(sets)
@@ -304,5 +312,21 @@ class JaccardJoin:
         )
 
 
+def _in_small_pieces(sets: DataFrame) -> AbstractContextManager:
+    """Settings that bound the bytes of such ``sets`` that a task holds to read or write them.
+
+    Left alone, Spark decodes 4,096 Parquet rows at once, which for long texts fills the heap.
+    """
+    largest = sets.agg(F.max("n_shingles")).first()[0] or 1
+    rows = min(max(_PIECE_BYTES // (largest * _SHINGLE_BYTES), 1), 4096)
+    pieces = {
+        "spark.sql.parquet.columnarReaderBatchSize": str(rows),
+        "parquet.block.size": str(_PIECE_BYTES),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": str(rows),
+    }
+    return unless_set(sets.sparkSession, pieces)
+
+
 def _reached(links: DataFrame) -> DataFrame:
     return connected_components(links.select("doc_id", "root")).toDF("doc_id", "component")

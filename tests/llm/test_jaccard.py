@@ -150,6 +150,22 @@ def test_counting_links_does_not_copy_a_family_for_each_neighbour(spark, compare
     assert 0 < compared_bytes.value < 30 * sum(map(len, texts))
 
 
+def test_the_sets_of_long_texts_are_read_a_few_at_a_time(spark, monkeypatch):
+    setting, rows_at_once = "spark.sql.parquet.columnarReaderBatchSize", []
+
+    def watched(df, settle=jaccard.settle):
+        if "prefixes" in df.columns or "root" in df.columns:
+            rows_at_once.append(int(df.sparkSession.conf.get(setting)))
+        return settle(df)
+
+    monkeypatch.setattr(jaccard, "settle", watched)
+    text = " ".join(f"w{number}" for number in range(20_003))
+    found = JaccardJoin().components(documents(spark, [(i, f"{text} {i}") for i in range(3)]))
+    assert outcome(found) == [(i, 20_000, 0, 2) for i in range(3)]
+    assert max(rows_at_once) * 20_000 * 9 <= 16 << 20
+    assert spark.conf.get(setting, None) is None
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(1, 20), prose(2, 20)
     rows = [("a", 5, text), ("a", 5, text), ("b", 9, text + " more"), ("c", 7, other)]
