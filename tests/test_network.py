@@ -83,6 +83,21 @@ def test_the_moments_of_a_silent_unit_never_become_subnormal():
         assert np.all((state == 0) | (np.abs(state) >= np.finfo(np.float32).smallest_normal))
 
 
+@pytest.mark.parametrize("classes", [2, 3])
+def test_one_update_of_all_layers_equals_an_update_of_each(classes):
+    start, rng = network.initial_weights(9, classes, 5, seed=0), np.random.default_rng(0)
+    apart = {name: np.stack([values, 0 * values, 0 * values]) for name, values in start.items()}
+    joined, views = network.joined_layers(apart)
+    weights = {name: state[0] for name, state in views.items()}
+    for step in range(1, 120):
+        texts = pa.array([rng.integers(9, size=length) for length in (1, 4, 30)])
+        _, found = network.gradients(weights, texts, rng.integers(classes, size=3), classes, rng)
+        network.adam_step(apart, found, 0.001, step)
+        network.adam_step(joined, network.joined_gradients(found), 0.001, step)
+    assert len(joined) == 2 and list(views) == list(apart)
+    np.testing.assert_equal(views, apart)
+
+
 def test_training_does_not_depend_on_cores_or_partitions(spark, verdicts, monkeypatch):
     def fit(parallelism):
         monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
