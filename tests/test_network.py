@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,17 @@ def test_train_rows_are_measured_on_the_way_or_exactly(verdicts):
     assert on_the_way == pytest.approx(model.history[0], abs=0.05)
 
 
+@pytest.mark.parametrize("val_rows", [400, 0])
+def test_one_pass_per_epoch_measures_both_sets(verdicts, val_rows):
+    data = verdicts if val_rows else replace(verdicts, val=None)
+    with patch.object(training, "_measure", wraps=training._measure) as passes:
+        model = NeuralClassifier.fit(data, TrainingSettings(epochs=1, remeasure_train=True))
+    (epoch,) = model.history
+    assert (passes.call_count, epoch.val_rows) == (1, val_rows)
+    assert epoch.train_accuracy == pytest.approx(accuracy(model, data.train))
+    assert epoch.val_accuracy == (pytest.approx(accuracy(model, data.val)) if val_rows else None)
+
+
 def test_a_callback_sees_each_epoch_and_can_end_training(verdicts):
     seen = []
 
