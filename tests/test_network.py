@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.models import network, training
 from starsift.models.examples import TrainingData
+from starsift.models.mini_batches import mini_batches
 from starsift.models.neural import NeuralClassifier
 from starsift.models.saved import load_model
 from starsift.models.training import TrainingSettings
@@ -99,6 +100,33 @@ def test_one_update_of_all_layers_equals_an_update_of_each(classes):
     np.testing.assert_equal(views, apart)
 
 
+def test_mini_batches_laid_out_together_keep_every_word_and_little_else():
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(50, size=length) for length in (5000, *rng.integers(1, 90, size=69))]
+    embedding = rng.normal(size=(50, 6)).astype(np.float32)
+    batches = list(mini_batches(pa.array(texts), np.arange(70), 32, np.float32))
+    assert [len(batch.labels) for batch in batches] == [32, 32, 6]
+    for batch in batches:
+        own = [texts[row] for row in batch.labels]
+        np.testing.assert_array_equal(batch.sums(embedding), [sum(embedding[ids]) for ids in own])
+        np.testing.assert_array_equal(batch.words, np.unique(np.concatenate(own)))
+        shares = [np.bincount(ids, minlength=50)[batch.words] / len(ids) ** 0.5 for ids in own]
+        np.testing.assert_allclose(batch.shares.T, shares, rtol=1e-5)
+        assert len(batch.blocks) < 2 * batch.lengths.sum()
+
+
+def test_a_shard_lays_out_its_mini_batches_together(spark, verdicts, monkeypatch):
+    layouts = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments, lay_out=mini_batches):
+        layouts.add(1)
+        return lay_out(*arguments)
+
+    monkeypatch.setattr(training, "mini_batches", counted)
+    NeuralClassifier.fit(verdicts, TrainingSettings(epochs=1))
+    assert layouts.value == TrainingSettings().shards
+
+
 def test_training_does_not_depend_on_cores_or_partitions(spark, verdicts, monkeypatch):
     def fit(parallelism):
         monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
