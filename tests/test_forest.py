@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 
 from starsift.models.examples import TrainingData
 from starsift.models.forest import ForestClassifier, ForestSettings
 from starsift.operators.scoring import predict
 from starsift.sources.small_tables import table_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 SMALL = ForestSettings(trees=10, max_depth=6)
 
@@ -50,3 +51,17 @@ def test_the_trees_do_not_depend_on_how_rows_are_dealt_to_tasks(reviews):
         for rows in (reviews, reviews.repartition(5))
     )
     assert first == second
+
+
+def test_batches_get_exactly_the_scores_of_spark_ml(spark):
+    """Made-up texts with random labels, which make the trees deep."""
+    rng, words = random.Random(0), [f"word{i}" for i in range(40)]
+    rows = [(i, " ".join(rng.choices(words, k=i % 12)), rng.choice("abc")) for i in range(500)]
+    noisy = table_of(spark, rows, "review_id int, processed_text string, sentiment string")
+    model = ForestClassifier.fit(TrainingData(noisy), ForestSettings(trees=5))
+    scored = model.score(noisy, "review_id").select("review_id", "scores")
+    assert physical_plan(scored).count("ArrowEvalPython") == 1
+
+    vectors = model.vocabulary.with_vectors(noisy, "review_id", "processed_text")
+    one_by_one = model.trees.transform(vectors).select("review_id", vector_to_array("probability"))
+    assert dict(scored.collect()) == dict(one_by_one.collect())
