large_lexicon_features: build only the word runs that can be a term

Symptom: Every term length in the lexicon added another pass over each review, so the cost was words times term lengths, whether or not anything could match.
Evidence: The one scan stage used 52 of 53.7 CPU seconds on 600,000 reviews. A profile puts most of that in cutting, de-duplicating and looking up a run of every length at every word.
Fix: Look each word up among the terms' first words, and build runs only in the lengths listed for it. The reviews are still one narrow pass. A lexicon with too many first words to inline builds all runs as before.
Effect: at 1 GB of input CPU 1094 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 89 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5800 -> 1264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 173 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1000 -> 383 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 83 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import let
 from starsift.functions.lexicon import sentiment_ratio
 from starsift.functions.rules import HIT_COLUMNS, MODERATE_NEGATIVE, STRONG_NEGATIVE, rule_label
-from starsift.functions.text import clean_text, or_empty, word_count
+from starsift.functions.text import clean_text, or_empty, split_on_spaces, word_count
 from starsift.labels import POSITIVE
 from starsift.operators.lookup import Dictionary
 from starsift.sources.scratch import materialize
@@ -39,7 +39,7 @@ def with_listed_lexicon_features(
 ) -> DataFrame:
     """Count the terms of a ``term, polarity`` table that occur as whole words in cleaned text.
 
-    Each run of as many words as some term has is looked up in the list.
+    Each run of words that could be a term is looked up in the list.
     """
     polarity = F.col("polarity")
     kinds = {
@@ -49,20 +49,15 @@ def with_listed_lexicon_features(
     flags = [(F.count_if(holds) > 0).alias(kind) for kind, holds in kinds.items()]
     listed = terms.groupBy(clean_text(F.col("term")).alias("term")).agg(*flags).where("term != ''")
     listed = materialize(listed)
-    widths = listed.select(word_count(F.col("term"))).distinct().collect()
 
-    def word_runs(cleaned: Column) -> Column:
-        patterns = [rf"\G(?=((?:[^ ]++ ){{{width - 1}}}[^ ]++))[^ ]++ ?" for (width,) in widths]
-        runs = [F.regexp_extract_all(cleaned, F.lit(pattern)) for pattern in patterns]
-        return F.array_distinct(F.concat(F.array().cast("array<string>"), *runs))
-
-    runs = let(clean_text(F.col(text_col)), word_runs)
-    found = Dictionary(listed, "term", F.array(*kinds)).translate(reviews, id_col, runs, "_found")
+    cut = _with_candidate_runs(reviews, id_col, clean_text(F.col(text_col)), listed)
+    runs = F.array_distinct("_runs")
+    found = Dictionary(listed, "term", F.array(*kinds)).translate(cut, id_col, runs, "_found")
     counts = {
         "positive_term_count": F.size(F.filter("_found", lambda found: found[0])),
         "negative_term_count": F.size(F.filter("_found", lambda found: found[1])),
     }
-    counted = found.withColumns(counts).drop("_found")
+    counted = found.withColumns(counts).drop("_runs", "_found")
     return counted.withColumn("sentiment_ratio", sentiment_ratio(*map(F.col, kinds)))
 
 
@@ -87,6 +82,41 @@ def count_phrases(
     return counted.select(*df.columns, *counts)
 
 
+def _with_candidate_runs(
+    df: DataFrame, id_col: str, cleaned: Column, listed: DataFrame
+) -> DataFrame:
+    """Add ``_runs``: the runs of words that have the first word and the width of a listed term.
+
+    If the terms have too many first words to inline, runs are chosen by their width alone.
+    """
+    widths = F.collect_set(word_count(F.col("term"))).alias("widths")
+    by_word = listed.groupBy(F.substring_index("term", " ", 1).alias("word")).agg(widths)
+    widths_by_word = Dictionary(materialize(by_word), "word", F.col("widths"))
+    if widths_by_word.inlined is None:
+        all_widths = listed.agg(widths).first().widths
+        return df.withColumn("_runs", let(cleaned, lambda text: _all_runs(text, all_widths)))
+
+    split = df.withColumn("_words", split_on_spaces(cleaned))
+    sized = widths_by_word.translate(split, id_col, F.col("_words"), "_widths")
+    runs = let(F.col("_words"), lambda words: _chosen_runs(words, F.col("_widths")))
+    return sized.withColumn("_runs", runs).drop("_words", "_widths")
+
+
+def _chosen_runs(words: Column, widths_per_word: Column) -> Column:
+    """From each word, a run in each of its own widths. The end of the text may cut one short."""
+
+    def runs_from(widths: Column, index: Column) -> Column:
+        return F.transform(widths, lambda n: F.array_join(F.slice(words, index + 1, n), " "))
+
+    return F.flatten(F.array_compact(F.transform(widths_per_word, runs_from)))
+
+
+def _all_runs(cleaned: Column, widths: Sequence[int]) -> Column:
+    """All runs of words in each of the ``widths``."""
+    patterns = [rf"\G(?=((?:[^ ]++ ){{{width - 1}}}[^ ]++))[^ ]++ ?" for width in widths]
+    return F.concat(*[F.regexp_extract_all(cleaned, F.lit(pattern)) for pattern in patterns])
+
+
 def _hits_by_automaton(df: DataFrame, text: Column, phrases: pa.Table, kinds: int) -> Column:
     """Sum the flags of the phrases in each text with an Aho-Corasick automaton per task."""
     if not len(phrases):
